@@ -1,0 +1,28 @@
+"""The sample of encounters that the coding auditors check by hand."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardtally.operators.joins import join_null_safe, totals_by
+from wardtally.operators.picking import keep_top
+from wardtally.sources.encounters import read_classified
+
+_STRATUM = ["service", "category"]
+
+
+def coding_audit_sample(
+    spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0
+) -> DataFrame:
+    """Draw a repeatable random sample from every service and category, with weights.
+
+    Each encounter's lot is a hash of its identity and ``seed``, and the ``size`` lowest lots are
+    drawn. So the sample depends neither on the order of the rows nor on which tasks were retried.
+    """
+    rows = read_classified(spark, data_dir, "source_row")
+    lots = rows.withColumn("lot", F.xxhash64(F.lit(seed), "service", "source_row"))
+    drawn = keep_top(lots, _STRATUM, ["lot", "source_row"], size)
+    strata = totals_by(rows, _STRATUM, stratum_rows=F.count("*"))
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
+    return join_null_safe(drawn, strata, _STRATUM).select(
+        "service", "source_row", "code", "label", "category", "stratum_rows", weight.alias("weight")
+    )

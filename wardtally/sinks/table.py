@@ -88,7 +88,7 @@ class Table:
             folders = before.folders | {part: written.get(part, []) for part in parts}
         self._commit(before, rows, folders, batch)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows without touching the stored ones. New columns are null in earlier rows."""
         if self.has_applied(batch):
             return

@@ -35,6 +35,21 @@ entries AS (
       AND source_row IN (SELECT min(source_row) FROM diagnosis_catalog GROUP BY cod_4)
 ),
 classified AS (SELECT * FROM counted LEFT JOIN entries USING (code)),
+corrected AS (
+    SELECT service, source_row, status, kept_status, correction_id,
+           CASE WHEN change_kind = 'recode' THEN new_code ELSE code END AS code,
+           CASE WHEN change_kind = 'recode' THEN new_label ELSE label END AS label
+    FROM delivered
+    LEFT JOIN (
+        SELECT *
+        FROM coding_corrections
+        WHERE change_kind IN ('recode', 'void')
+        QUALIFY row_number() OVER (
+            PARTITION BY service, episode_id ORDER BY corrected_at DESC, correction_id DESC
+        ) = 1
+    ) USING (service, episode_id)
+    WHERE change_kind IS DISTINCT FROM 'void'
+),
 code_counts AS (
     SELECT service, code, count(label) AS code_count
     FROM eligible
