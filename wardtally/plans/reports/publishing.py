@@ -12,7 +12,13 @@ from wardtally.operators.report import REPORT_COLUMNS, Variant, build_frequency_
 from wardtally.scratch import output_folder
 from wardtally.services import SERVICE_NAMES, service_named
 from wardtally.sinks.merge import in_even_files
-from wardtally.sinks.reports import REPORT_HEADERS, catalog_table, publish_reports, report_table
+from wardtally.sinks.reports import (
+    REPORT_HEADERS,
+    catalog_table,
+    publish_reports,
+    report_csv_table,
+    report_table,
+)
 from wardtally.sinks.table import Table
 from wardtally.sources.catalog import read_clean_catalog, read_entries
 from wardtally.sources.encounters import read_eligible
@@ -131,6 +137,22 @@ def report_replace_service(
     return reports.read()
 
 
+def reports_as_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the published reports to flat CSV files under the sheet headers, and read those back.
+
+    If nothing has been published yet, all four inclusive reports are published first.
+    """
+    out_dir = output_folder(spark, out_dir)
+    reports = report_table(spark, out_dir)
+    if not reports.exists():
+        all_services_report(spark, data_dir, out_dir)
+    copies = report_csv_table(spark, out_dir)
+    stored_as = {"service": "service", "position": "position", **REPORT_HEADERS}
+    in_order = reports.read().orderBy("service", "position")
+    copies.replace(in_order.select(*stored_as).toDF(*stored_as.values()))
+    return select_as(copies.read(), stored_as)
+
+
 def facility_monthly_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

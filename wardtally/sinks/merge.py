@@ -1,10 +1,11 @@
-"""Merging changes into a large published table, rewriting only the parts that they touch."""
+"""Merging changes into published tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardtally.operators.joins import totals_by
 from wardtally.scratch import materialise, scratch_scope
 from wardtally.sinks.table import Table
 
@@ -24,7 +25,8 @@ def merge_into(
 ) -> None:
     """Fold ``changes`` into a table whose parts are periods of time, such as months.
 
-    Changes mostly concern recent rows, so most parts are only probed for their keys.
+    Only the parts that the changes touch are rewritten. Changes mostly concern recent rows, so
+    the other parts are just probed for their keys.
 
     Args:
         table: The table to change.
@@ -46,3 +48,11 @@ def merge_into(
         parts = [name for (name,) in touched.distinct().collect()]
         merged = combine(table.read(parts).unionByName(changes))
         table.replace(in_even_files(merged, table), parts, batch)
+
+
+def add_counts(table: Table, changes: DataFrame, keys: Sequence[str], batch: str) -> None:
+    """Add changes, which may be negative, to a table of counts. A row of zeros is dropped."""
+    measures = [name for name in changes.columns if name not in keys]
+    rows = changes.unionByName(table.read()) if table.exists() else changes
+    totals = totals_by(rows, keys, **{name: F.sum(name) for name in measures})
+    table.replace(totals.where(" OR ".join(f"{name} <> 0" for name in measures)), batch=batch)

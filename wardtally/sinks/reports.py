@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.operators.columns import select_as
 from wardtally.operators.groups import Groups
 from wardtally.operators.report import REPORT_COLUMNS, Variant
 from wardtally.sinks.table import Table
@@ -23,10 +22,13 @@ REPORT_HEADERS = {
     "category_pct_of_total": "GROUP_PERCENTAGE",
 }
 
-# Standard CSV: quotes are doubled, and white space around a value is part of it.
-CSV_OPTIONS = {
+# Standard CSV: quotes are doubled, and white space and line breaks are part of a value. Null is
+# spelt as spreadsheets spell it, since Spark would read an empty field and empty text alike.
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "multiLine": "true",
+    "nullValue": "#N/A",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -42,6 +44,11 @@ def report_table(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/reports", ["service"])
 
 
+def report_csv_table(spark: SparkSession, out_dir: str) -> Table:
+    """Flat copies of the reports, for those who open them in a spreadsheet."""
+    return Table(spark, f"{out_dir}/reports_csv", ["service"], format="csv", **_CSV_OPTIONS)
+
+
 def publish_reports(
     table: Table,
     report: Groups,
@@ -54,10 +61,3 @@ def publish_reports(
     further = [name for name in rows.columns if name not in ("service", *REPORT_COLUMNS)]
     stored = rows.select("service", F.lit(str(variant)).alias("variant"), *REPORT_COLUMNS, *further)
     table.replace(stored, services, batch)
-
-
-def export_csv(reports: DataFrame, folder: str) -> None:
-    """Write reports to a new folder as flat CSV, per service, in order, under the sheet headers."""
-    sources = {"service": "service"} | {header: name for name, header in REPORT_HEADERS.items()}
-    flat = select_as(reports.orderBy("service", "position"), sources, "The report")
-    flat.write.partitionBy("service").options(**CSV_OPTIONS).csv(folder)

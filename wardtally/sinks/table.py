@@ -41,10 +41,14 @@ class Table:
     A change whose batch is already recorded does nothing, so a job can be repeated after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), **options: str
+    ):
+        """``options`` go to Spark's reader and writer, for a ``format`` other than Parquet."""
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self._options = {"format": "parquet", **options}
         self._known = _Manifest()
 
     def exists(self) -> bool:
@@ -70,7 +74,8 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self._paths(manifest, parts)).selectExpr(*map(quoted, schema.names))
+        rows = reader.load(self._paths(manifest, parts), **self._options)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def replace(
         self, rows: DataFrame, parts: Collection[str] | None = None, batch: str | None = None
@@ -102,7 +107,7 @@ class Table:
     def _write(self, rows: DataFrame, before: _Manifest) -> dict[str, list[str]]:
         # The random ending keeps this write apart from what a stopped attempt left behind.
         folder = f"table_version=v{before.number + 1}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{folder}", **self._options)
         if not self.partition_by:
             return {_WHOLE: [folder]}
         prefix = f"{self.partition_by[0]}="

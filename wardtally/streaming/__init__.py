@@ -1 +1,9 @@
-"""Streaming jobs."""
+"""Streaming jobs.
+
+Each follows the files of its input tables and keeps a published table current. By default it
+takes what has arrived and returns that table; run again with the same ``out_dir``, it takes only
+what is new. With ``every="5 minutes"`` or the like, it keeps running until it is stopped.
+
+Rows come months late and none may be dropped, so there are no watermarks. State either has the
+size of a report, or is kept on disk: in RocksDB or in a published table.
+"""
