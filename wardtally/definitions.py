@@ -16,7 +16,12 @@ def with_terms(statement: str) -> str:
     return f"{_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
 
 
-def sql_definition(job: Callable) -> str | None:
-    """The statement in ``<job>.sql`` beside the job's module, or ``None`` if there is none."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def sql_beside(job: Callable, name: str) -> str | None:
+    """The statement in ``<name>.sql`` beside the job's module, or ``None`` if there is none."""
+    path = Path(inspect.getfile(job)).with_name(f"{name}.sql")
     return with_terms(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def sql_definition(job: Callable) -> str | None:
+    """The statement of the job's whole result, if SQL can state it."""
+    return sql_beside(job, job.__name__)

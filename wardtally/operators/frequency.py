@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.columns import require_columns
 from wardtally.operators.joins import totals_by, with_totals
+from wardtally.scratch import materialise
 
 
 def count_encounters(encounters: DataFrame, *keys: str | Column, **extras: Column) -> DataFrame:
@@ -39,7 +40,8 @@ def count_codes(label_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def attach_labels(label_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per code and label, each showing the whole ``code_count`` of its code."""
-    attached = with_totals(label_counts, [*by, "code"], code_count=F.sum("label_count"))
+    stored = materialise(label_counts)
+    attached = with_totals(stored, [*by, "code"], code_count=F.sum("label_count"))
     return attached.select(*by, "code", "code_count", "label")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.joins import join_null_safe, totals_by
 from wardtally.scratch import materialise
+from wardtally.session import shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.wardtally.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -140,7 +141,9 @@ def _running_in_blocks(
     carried = totals_by(blocks, block_keys, _own=fold.aggregate(value)).select(
         *block_keys, _so_far(fold, "_own", keys, ["_block"], last_row=-1).alias("_before")
     )
-    inside = blocks.withColumn(name, _so_far(fold, value, block_keys, order))
+    # Hashing would give some tasks several blocks and others none.
+    one_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+    inside = one_per_task.withColumn(name, _so_far(fold, value, block_keys, order))
     return (
         join_null_safe(inside, materialise(carried), block_keys)
         .withColumn(name, fold.combine(F.col("_before"), F.col(name)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.joins import totals_by, union_all
 from wardtally.scratch import materialise
+from wardtally.session import shuffle_partitions
 
 _ITEMS_PER_SLICE = 32
 
@@ -43,12 +44,11 @@ def frequent_pairs(baskets: DataFrame, min_patients: int) -> DataFrame:
         set_aside=F.collect_list("set_aside"),
     ).where(F.col("patients") >= min_patients)
 
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     proposals = (
         marked.where("set_aside IS NULL AND size(items) > 1")
         .selectExpr("items", f"explode(sequence(1, size(items) - 1, {_ITEMS_PER_SLICE})) AS start")
         .selectExpr("slice(items, start, size(items)) AS items")
-        .repartition(tasks)
+        .repartition(shuffle_partitions(baskets.sparkSession))
         .selectExpr("items", f"posexplode(slice(items, 1, {_ITEMS_PER_SLICE})) AS (place, item_a)")
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
     )

@@ -35,7 +35,6 @@ def totals_by(rows: DataFrame, keys: Sequence[str | Column], **aggregates: Colum
 def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add its group's aggregates to every row, without gathering any group in one task.
 
-    The plan refers to ``rows`` twice, so they should be stored or come out of an aggregation,
-    whose shuffle Spark then reuses.
+    The plan reads ``rows`` twice, so they should be stored.
     """
     return join_null_safe(rows, totals_by(rows, keys, **aggregates), keys)

@@ -79,7 +79,7 @@ def write_workbooks(
         for name, others in groupby(in_order, itemgetter("file_name")):
             first = next(others)
             body = (row for row in chain([first], others) if row["position"])
-            with _replacing(folder, name) as target:
+            with replacing(folder, name) as target:
                 counts = write_sheet(
                     target, titles, (([row[each] for each in columns], row["spans"]) for row in body)
                 )
@@ -100,7 +100,7 @@ def write_workbooks(
 
 
 @contextmanager
-def _replacing(folder: str, name: str) -> Iterator[BinaryIO]:
+def replacing(folder: str, name: str) -> Iterator[BinaryIO]:
     """Write under a hidden name of this attempt's own, and move the file into place when whole."""
     system, base = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
     system.create_dir(base)

@@ -1,5 +1,6 @@
 """Workbooks as rows of ``file_id``, ``folder``, ``file_name``, ``loaded_at`` and ``file_bytes``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,11 @@ def read_workbook_folder(spark: SparkSession, path: str, *, stream: bool = False
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Spark lists a file of no bytes but gives it no row, and it must be rejected on record."""
-    listed = files.sparkSession.createDataFrame(
-        [(uri,) for uri in files.inputFiles()], "uri string"
-    )
-    empty = listed.subtract(files.select("_metadata.file_path")).select(
-        F.expr("url_decode(replace(uri, '+', '%2B'))").alias("path"),
-        F.lit(b"").alias("content"),
+    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    listed = files.sparkSession.createDataFrame(uris).selectExpr(
+        "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path"
     )
+    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
     return files.unionByName(empty, allowMissingColumns=True)
 
 
