@@ -28,7 +28,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The sample network at a size at which estimates and models can be judged."""
+    """The sample network at a size at which estimates and models can be scored."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -74,8 +74,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def encounter(kept: str) -> dict:
         attended = moment()
         later = [timedelta(hours=count) for count in (-1, 0, 24, 168, 169, 864, 8760, 8761)]
+        not_kept = [kept.swapcase(), f"{kept}.", f"NO {kept}", "REPETIDO", None]
         return {
-            "status": pick([*[kept] * 12, kept.swapcase(), f"{kept}.", f"NO {kept}", "REPETIDO", None]),
+            "status": pick([*[kept] * 12, *not_kept]),
             "code": pick([*known * 3, *["A001"] * 15, *junk]),
             "label": pick([*labels, *["Tos"] * 12]),
             "loaded_at": (attended or START) + pick(later),

@@ -1,4 +1,4 @@
-"""The models, judged on data that they did not learn from."""
+"""The models, scored on data that they did not learn from."""
 
 import random
 from datetime import datetime
@@ -58,8 +58,8 @@ def test_admission_risk_without_examples(spark, make_data):
 def test_the_forecast_beats_repeating_last_year(spark, request, folder):
     result = forecast_category_volume(spark, request.getfixturevalue(folder)).toArrow().to_pandas()
     assert result.forecast.between(0, 1e9).all()
-    error, naive = ((result[name] - result.actual).abs().sum() for name in ("forecast", "year_before"))
-    assert error < 0.85 * naive
+    errors = result[["forecast", "year_before"]].sub(result.actual, axis=0).abs().sum()
+    assert errors.forecast < 0.85 * errors.year_before
 
 
 def test_the_forecast_does_not_see_the_months_that_it_forecasts(spark, make_data):
@@ -77,7 +77,8 @@ def test_the_forecast_does_not_see_the_months_that_it_forecasts(spark, make_data
         **visits("emergency", (2024, 8)),
         **visits("inpatient", (2024, 8), code="K359"),
     )
-    after = rows_of(forecast_category_volume(spark, data), "month", "forecast", "actual", "year_before")
+    again = forecast_category_volume(spark, data)
+    after = rows_of(again, "month", "forecast", "actual", "year_before")
     assert after == [(*row, actual, 10) for row, actual in zip(before, [99, 0, 0, 0, 0, 0])]
 
 

@@ -4,7 +4,7 @@ import random
 import string
 import unicodedata
 from collections import Counter
-from itertools import accumulate, combinations, product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -25,7 +25,8 @@ from wardtally.operators.spelling import one_slip_apart
 
 
 def test_selection_keeps_what_exists_in_the_order_asked(spark):
-    sheet = table_of(spark, [("a", "b", "c")], "`Diag.Princ` string, `Código` string, `x``y` string")
+    schema = "`Diag.Princ` string, `Código` string, `x``y` string"
+    sheet = table_of(spark, [("a", "b", "c")], schema)
     kept = select_existing(sheet, ["Código", "código", "Edad", "Diag.Princ"])
     assert (kept.columns, rows_of(kept)) == (["Código", "Diag.Princ"], [("b", "a")])
     assert rows_of(select_as(sheet, {"code": "x`y"}), "code") == [("c",)]
@@ -66,15 +67,12 @@ def test_heavy_and_light_groups_follow_the_same_rules(spark, drawn):
         .with_running("max", MAX, "value", ["step"])
     )
 
-    def running(values, combine):
-        return accumulate(values, lambda a, b: a if b is None else b if a is None else combine(a, b))
-
     expected = []
-    for key in {row[0] for row in rows}:
+    for key, step, value in rows:
         group = [row for row in rows if row[0] == key]
-        values = [row[2] for row in group]
-        folds = zip(group, running(values, int.__add__), running(values, max))
-        expected += [(*row, len(group), total, highest) for row, total, highest in folds]
+        seen = [other for _, when, other in group if when <= step and other is not None]
+        folds = (sum(seen), max(seen)) if seen else (None, None)
+        expected.append((key, step, value, len(group), *folds))
     assert rows_of(result.rows()) == in_order(expected)
 
 
@@ -98,7 +96,9 @@ def test_links_are_followed_to_their_end_or_into_their_loop(spark):
         while node in links and node not in path:
             path.append(node)
             node = links[node]
-        return (min(path[path.index(node) :]), None, True) if node in path else (node, len(path), False)
+        if node in path:
+            return min(path[path.index(node) :]), None, True
+        return node, len(path), False
 
     ends = follow_links(table_of(spark, list(links.items()), "node bigint, target bigint"))
     assert rows_of(ends) == in_order((node, *walk(node)) for node in links)
@@ -165,7 +165,7 @@ def test_percentiles_interpolate_like_numpy(spark):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     table = table_of(spark, [*rows, ("none", None)], "key string, value int")
     expected = [
-        (key, len(values) + 1, len(values), sum(values), *np.quantile(values, [0.5, 0.937]).tolist())
+        (key, len(values) + 1, len(values), sum(values), *np.quantile(values, [0.5, 0.937]))
         for key, values in groups.items()
     ]
     summary = summarise_values(table, ["key"], "value", {"middle": 0.5, "high": 0.937})

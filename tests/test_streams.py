@@ -13,7 +13,7 @@ from tests.spreadsheets import workbook
 from tests.test_workbook_loading import HEADERS, NAME, VISIT
 from wardtally.definitions import sql_definition
 from wardtally.services import SERVICES
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 from wardtally.sources.tables import BATCH_SIZE_SETTING
 from wardtally.streaming.episodes import stream_corrected_counts, stream_distinct_episodes
 from wardtally.streaming.inbox import stream_workbook_inbox
@@ -97,18 +97,18 @@ def test_a_running_stream_publishes_what_arrives(spark, make_data, out_dir):
     data = make_data(**extract("emergency", [{"attended_at": START}]))
     table = Table(spark, f"{out_dir}/rolling_counts")
 
-    def wait_for(batch: str) -> None:
+    def wait_for(number: int) -> None:
         deadline = time.monotonic() + 120
-        while not table.has_applied(batch):
+        while not table.has_applied(Batch("rolling_counts", number)):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
     with ThreadPoolExecutor() as pool:
         running = pool.submit(stream_rolling_week_counts, spark, data, out_dir, every="1 second")
         try:
-            wait_for("rolling_counts 0")
+            wait_for(0)
             make_data(**extract("emergency", [{"attended_at": START}], first_row=2))
-            wait_for("rolling_counts 1")
+            wait_for(1)
         finally:
             for active in spark.streams.active:
                 active.stop()

@@ -9,7 +9,7 @@ from tests.comparing import rows_of, table_of
 from wardtally import files
 from wardtally.scratch import materialise, scratch_scope, shared_folder
 from wardtally.sinks.merge import add_counts
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 
 
 @pytest.fixture
@@ -46,16 +46,22 @@ def test_a_reader_keeps_its_version_while_the_table_changes(spark, table, rows):
 
 
 def test_a_batch_is_applied_once_even_after_a_stop(table, rows, stop_before_commit):
-    table.append(rows(("a", 1)), "first")
+    table.append(rows(("a", 1)), Batch("stream", 0))
     stop_before_commit("numbers")
     with pytest.raises(InterruptedError):
-        table.append(rows(("a", 2)), "second")
+        table.append(rows(("a", 2)), Batch("stream", 1))
     assert rows_of(table.read()) == [("a", 1)]
-    for batch in ("second", "second", "first"):
-        table.append(rows(("a", 2)), batch)
+    for number in (1, 1, 0):
+        table.append(rows(("a", 2)), Batch("stream", number))
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 
 
+def test_a_new_reader_finds_the_latest_of_many_versions(spark, table, rows):
+    for number in range(1, 7):
+        table.replace(rows(("a", number)))
+        assert rows_of(Table(spark, table.path).read()) == [("a", number)]
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, out_dir):
     files.create_text(spark, f"{out_dir}/1.json", "first ñ")
     with pytest.raises(FileExistsError):
@@ -65,8 +71,8 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, out_dir):
 
 def test_counts_that_fall_to_zero_disappear(spark, out_dir, rows):
     counts = Table(spark, out_dir)
-    add_counts(counts, rows(("a", 2), ("b", 1)), ["part"], "first")
-    add_counts(counts, rows(("a", -2), ("b", 1)), ["part"], "second")
+    add_counts(counts, rows(("a", 2), ("b", 1)), ["part"], Batch("first"))
+    add_counts(counts, rows(("a", -2), ("b", 1)), ["part"], Batch("second"))
     assert rows_of(counts.read()) == [("b", 2)]
 
 

@@ -13,13 +13,15 @@ from tests.test_reports import CATALOG, INCLUSIVE, visits
 from tests.test_workbook_loading import HEADERS, NAME, VISIT, delivered
 from wardtally.definitions import sql_beside
 from wardtally.plans.workbooks.exporting import (
+    clean_catalog_workbook,
     combine_report_workbooks,
-    read_report_workbooks,
+    frequency_workbook,
     workbook_export,
     workbook_to_workbook_report,
 )
 from wardtally.sinks.table import Table
 from wardtally.sinks.workbooks import replacing, write_report_workbooks, write_workbooks
+from wardtally.sources.reports import read_report_workbooks
 
 CATALOG_HEADERS = ("COD_4", "CATEGORÍA", "SUBCATEGORÍA", "AGRUPACIÓN SUGERIDA")
 REPORT_HEADERS = (
@@ -29,13 +31,16 @@ REPORT_HEADERS = (
 
 
 def catalog_files(*contents: bytes) -> dict:
-    numbered = enumerate(contents, start=1)
-    files = [{"file_id": n, "file_name": f"{9 - n}.xlsx", "file_bytes": each} for n, each in numbered]
+    files = [
+        {"file_id": number, "file_name": f"{9 - number}.xlsx", "file_bytes": content}
+        for number, content in enumerate(contents, start=1)
+    ]
     return {"catalog_workbooks": files[::-1]}
 
 
 def test_cells_and_merged_ranges_of_a_report(spark, make_data, out_dir):
-    (listed,) = workbook_export(spark, make_data(**CATALOG, **visits("emergency")), out_dir).collect()
+    data = make_data(**CATALOG, **visits("emergency"))
+    (listed,) = workbook_export(spark, data, out_dir).collect()
     assert listed[:5] == ("emergency", 1, 10, 9, 25)
     values, merged = first_sheet(Path(listed.file_path).read_bytes())
     runs = [(2, 5), (6, 7), (8, 9)]
@@ -120,6 +125,26 @@ def test_from_folders_with_the_suggested_grouping(spark, tmp_path, out_dir):
     assert rows_of(report, "code", "category", "total_count") == [("J00X", "Agudas", 1)]
 
 
+def test_the_frequency_workbook_keeps_the_services_headers(spark, make_data, out_dir):
+    extracts = workbook(HEADERS, ("Urgencias", "A09X"), VISIT, VISIT, ("Control", "J00X", "Tos"))
+    ranked = frequency_workbook(spark, make_data(**delivered(extracts)), out_dir)
+    assert rows_of(ranked) == [(1, "J00X", 2, "Resfriado"), (2, "A09X", 0, None)]
+    values, merged = first_sheet(Path(out_dir, "emergency_frequency/resultados.xlsx").read_bytes())
+    assert [values[1, column] for column in "ABC"] == ["Cod Diag Princl", "Count", "Diag.Princ"]
+    assert not merged
+
+
+def test_a_clean_catalog_workbook_serves_later_reports(spark, make_data, out_dir):
+    main = workbook(CATALOG_HEADERS, ("J00X", "Respiratorio", "Altas", "Agudas"))
+    annex = workbook(CATALOG_HEADERS[:3], ("J00X", "Tarde"))
+    data = make_data(**delivered(workbook(HEADERS, VISIT)), **catalog_files(main, annex))
+    cleaned = clean_catalog_workbook(spark, data, out_dir)
+    assert rows_of(cleaned) == [(1, "J00X", "Respiratorio", "Altas"), (2, "J00X", "Tarde", None)]
+    options = {"catalog_path": f"{out_dir}/CID10_clean.xlsx", "code_header": "Codigo_Diagnostico"}
+    report = workbook_to_workbook_report(spark, data, out_dir, **options)
+    assert rows_of(report, "category") == [("Respiratorio",)]
+
+
 @pytest.mark.parametrize(
     ("annex", "message"),
     [(b"", "unreadable"), (workbook(CATALOG_HEADERS[:2]), "SUBCATEGORÍA")],

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,27 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def parquet_columns(spark: SparkSession, path: str) -> set[str] | None:
+    """The columns of the first data file at or under ``path``; ``None`` if there is none yet.
+
+    This is what Spark's schema inference looks at, but without listing the table or a job.
+    """
+    system, located = _locate(spark, path)
+    if not system.exists(located):
+        raise FileNotFoundError(f"There is no table at {path}")
+    root, listing = qualified(spark, path), system.listFiles(located, True)
+    while listing.hasNext():
+        file = listing.next().getPath()
+        names = file.toString().removeprefix(root).split("/")
+        if not any(name.startswith(("_", ".")) for name in names):
+            opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            with closing(opener.open(system.getConf(), file)) as reader:
+                fields = reader.getFileMetaData().getSchema().getFields()
+                partitions = {name.split("=")[0] for name in names[:-1] if "=" in name}
+                return partitions | {fields.get(index).getName() for index in range(len(fields))}
+    return None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

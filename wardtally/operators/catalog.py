@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from wardtally.operators.columns import require_columns
 from wardtally.operators.picking import keep_first
 
+MAX_CATEGORIES = 100_000
+
 
 def catalog_entries(catalog: DataFrame, order: Sequence[str] = ("source_row",)) -> DataFrame:
     """Each code's *entry*: its first catalog row, even if a later one is more complete."""
@@ -14,6 +16,14 @@ def catalog_entries(catalog: DataFrame, order: Sequence[str] = ("source_row",))
     return keep_first(catalog.where("code IS NOT NULL"), ["code"], order)
 
 
+def category_names(entries: DataFrame) -> list[str]:
+    """The catalog's categories in order, for jobs that number them. A hundred or so is usual."""
+    names = entries.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
+    if len(names) > MAX_CATEGORIES:
+        raise ValueError(f"The catalog has more than {MAX_CATEGORIES} categories")
+    return sorted(name for (name,) in names)
+
+
 def classify(
     rows: DataFrame, entries: DataFrame, columns: Sequence[str] = ("category",)
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardtally.operators.episodes import EPISODE
+from wardtally.operators.joins import join_null_safe
 from wardtally.operators.picking import keep_last
 from wardtally.scratch import materialise
 
-EPISODE = ["service", "episode_id"]
-
 
 def effective(corrections: DataFrame) -> DataFrame:
     """The entries of the log that change something; others, such as queries, are only notes."""
@@ -36,8 +36,9 @@ def correct_encounters(encounters: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_corrections(corrections: DataFrame, encounters: DataFrame) -> DataFrame:
+def unmatched_corrections(
+    corrections: DataFrame, standing: DataFrame, encounters: DataFrame
+) -> DataFrame:
     """The effective corrections that name no known episode, each once."""
-    named = effective(corrections)
-    known = encounters.select(*EPISODE).join(named, EPISODE, "semi").distinct()
-    return named.join(known, EPISODE, "left_anti").distinct()
+    known = encounters.select(*EPISODE).join(standing, EPISODE, "semi").distinct()
+    return join_null_safe(effective(corrections), known, EPISODE, "left_anti").distinct()

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.operators.columns import require_columns
-from wardtally.operators.joins import totals_by, with_totals
-from wardtally.scratch import materialise
+from wardtally.operators.groups import Groups
+from wardtally.operators.joins import totals_by
 
 
 def count_encounters(encounters: DataFrame, *keys: str | Column, **extras: Column) -> DataFrame:
@@ -38,11 +38,13 @@ def count_codes(label_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def attach_labels(label_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per code and label, each showing the whole ``code_count`` of its code."""
-    stored = materialise(label_counts)
-    attached = with_totals(stored, [*by, "code"], code_count=F.sum("label_count"))
-    return attached.select(*by, "code", "code_count", "label")
+def attach_labels(label_counts: DataFrame, by: Sequence[str] = ()) -> Groups:
+    """One group per report, in which each row of a code shows the whole ``code_count``."""
+    return (
+        Groups.of(label_counts, by)
+        .with_totals(within=["code"], code_count=F.sum("label_count"))
+        .transform(lambda rows: rows.drop("label_count"))
+    )
 
 
 def keep_one_label(label_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,3 +57,8 @@ def keep_one_label(label_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame
 def frequency_order() -> list[Column]:
     """Most frequent code first. Code and label settle ties, so the order is total."""
     return [F.desc("code_count"), F.asc("code"), F.asc_nulls_last("label")]
+
+
+def build_frequency_list(label_counts: DataFrame, by: Sequence[str] = ()) -> Groups:
+    """The report that needs no catalog: codes and labels, numbered by frequency."""
+    return attach_labels(label_counts, by).with_position(frequency_order())

@@ -24,8 +24,10 @@ from wardtally.scratch import materialise
 from wardtally.session import shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.wardtally.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Spark sizes tasks by their bytes, but a chain of windows is worth a task for far fewer rows.
+_MIN_TASK_ROWS = 4_000
 _WHOLE_TABLE = "_whole_table"
 
 Order = Sequence[str | Column]
@@ -62,15 +64,17 @@ class Groups:
     @classmethod
     def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Measure the groups of rows that are a plain scan, and so cheap to read again."""
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        if rows.count() > limit:
+        spark, total = rows.sparkSession, rows.count()
+        limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        light, heavy = rows, None
+        if total > limit:
             sizes = totals_by(rows, keys, _size=F.count("*"))
             heavy_keys = materialise(sizes.where(F.col("_size") > limit))
             if not heavy_keys.isEmpty():
                 light = join_null_safe(rows, heavy_keys, keys, "left_anti")
                 heavy = join_null_safe(rows, heavy_keys, keys, "left_semi")
-                return cls(tuple(keys), light.repartition(*keys), heavy)
-        return cls(tuple(keys), rows.repartition(*keys))
+        tasks = min(shuffle_partitions(spark), 1 + total // _MIN_TASK_ROWS)
+        return cls(tuple(keys), light.repartition(tasks, *keys), heavy)
 
     def transform(self, step: Step) -> Self:
         """Apply a step that works row by row, keeps the keys and adds no rows."""
@@ -103,7 +107,10 @@ class Groups:
     def with_position(
         self, order: Order, within: Sequence[str] = (), name: str = "position"
     ) -> Self:
-        """Number the rows of each group from 1 in ``order``."""
+        """Number the rows of each group from 1 in ``order``.
+
+        This leaves a group's rows in tasks that follow each other in that order.
+        """
         return self.with_running(name, SUM, F.lit(1), order, within)
 
     def rows(self) -> DataFrame:
@@ -111,12 +118,13 @@ class Groups:
         both = self.light if self.heavy is None else self.light.unionByName(self.heavy)
         return both.drop(_WHOLE_TABLE)
 
-    def sorted_rows(self, order: Order) -> DataFrame:
-        """All rows, arranged so that a write stores each group's rows in ``order``."""
-        return self._apply(
-            lambda rows: rows.repartition(*self.keys).sortWithinPartitions(*self.keys, *order),
-            lambda rows: rows.orderBy(*self.keys, *order),
-        ).rows()
+    def rows_by_position(self) -> DataFrame:
+        """All rows, so arranged that a write stores each group in position order.
+
+        It takes no shuffle, and so only row-by-row steps may have followed :meth:`with_position`.
+        """
+        keys = [key for key in self.keys if key != _WHOLE_TABLE]
+        return self.rows().sortWithinPartitions(*keys, "position")
 
     def _apply(self, to_light: Step, to_heavy: Step) -> Self:
         heavy = None if self.heavy is None else to_heavy(self.heavy)
@@ -141,11 +149,11 @@ def _running_in_blocks(
     carried = totals_by(blocks, block_keys, _own=fold.aggregate(value)).select(
         *block_keys, _so_far(fold, "_own", keys, ["_block"], last_row=-1).alias("_before")
     )
-    # Hashing would give some tasks several blocks and others none.
-    one_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
-    inside = one_per_task.withColumn(name, _so_far(fold, value, block_keys, order))
+    # Each block goes to the task with its number. Hashing would leave some tasks several.
     return (
-        join_null_safe(inside, materialise(carried), block_keys)
+        join_null_safe(blocks, materialise(carried), block_keys)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+        .withColumn(name, _so_far(fold, value, block_keys, order))
         .withColumn(name, fold.combine(F.col("_before"), F.col(name)))
         .drop("_block", "_before")
     )

@@ -20,7 +20,8 @@ def collect_baskets(rows: DataFrame, item: str) -> DataFrame:
     Repeats are dropped first, in a shuffle that spreads a very frequent patient by item.
     """
     distinct = rows.select("patient_id", item).where("patient_id IS NOT NULL").distinct()
-    return materialise(totals_by(distinct, ["patient_id"], items=F.sort_array(F.collect_list(item))))
+    items = F.sort_array(F.collect_list(item))
+    return materialise(totals_by(distinct, ["patient_id"], items=items))
 
 
 def frequent_pairs(baskets: DataFrame, min_patients: int) -> DataFrame:

@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 from wardtally.functions.shares import percent
 from wardtally.operators.catalog import classify
 from wardtally.operators.columns import require_columns
-from wardtally.operators.frequency import frequency_order
+from wardtally.operators.frequency import attach_labels, frequency_order
 from wardtally.operators.groups import Groups
 from wardtally.operators.joins import totals_by
 
-REPORT_COLUMNS = (
-    "position",
-    "code",
-    "code_count",
-    "label",
-    "category",
-    "subcategory",
-    "category_count",
-    "pct_of_category",
-    "total_count",
-    "category_pct_of_total",
-)
+# The report's columns in sheet order, and the headers under which the hospital's staff know them.
+REPORT_HEADERS = {
+    "code": "Codigo_Diagnostico",
+    "code_count": "Count",
+    "label": "Diagnostico",
+    "category": "CATEGORÍA",
+    "subcategory": "SUBCATEGORÍA",
+    "category_count": "SUM_COUNT",
+    "pct_of_category": "PERCENTAGE_GROUP",
+    "total_count": "TOTAL_COUNT",
+    "category_pct_of_total": "GROUP_PERCENTAGE",
+}
+
+REPORT_COLUMNS = ("position", *REPORT_HEADERS)
 
 
 class Variant(StrEnum):
@@ -48,25 +50,20 @@ def report_order(variant: Variant) -> list[Column]:
     return [F.desc_nulls_last("category_count"), *together, *frequency_order()]
 
 
-def start_report(label_counts: DataFrame, by: Sequence[str] = ()) -> Groups:
-    """One group per report, with ``code_count`` on each row of a code."""
-    return (
-        Groups.of(label_counts, by)
-        .with_totals(within=["code"], code_count=F.sum("label_count"))
-        .transform(lambda rows: rows.drop("label_count"))
-    )
-
-
 def with_categories(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``category`` and ``subcategory`` from the catalog's entries."""
     return classify(rows, entries, ["category", "subcategory"])
 
 
+def only_categorised(rows: DataFrame) -> DataFrame:
+    """Drop the rows whose code has no entry, or an entry with a blank category."""
+    return rows.where("category IS NOT NULL")
+
+
 def category_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per category of report rows, with its ``category_count``."""
     require_columns(rows, [*by, "category", "code_count"], "The report")
-    categorised = rows.where("category IS NOT NULL")
-    return totals_by(categorised, [*by, "category"], category_count=F.sum("code_count"))
+    return totals_by(only_categorised(rows), [*by, "category"], category_count=F.sum("code_count"))
 
 
 def with_category_count(report: Groups) -> Groups:
@@ -90,11 +87,6 @@ def with_category_share(rows: DataFrame) -> DataFrame:
     return rows.withColumn("category_pct_of_total", percent("category_count", "total_count"))
 
 
-def build_frequency_list(label_counts: DataFrame, by: Sequence[str] = ()) -> Groups:
-    """The report without a catalog: codes and labels, numbered by frequency."""
-    return start_report(label_counts, by).with_position(frequency_order())
-
-
 def build_report(
     label_counts: DataFrame,
     entries: DataFrame,
@@ -106,11 +98,12 @@ def build_report(
     Further columns of ``label_counts`` are carried along.
     """
     variant = Variant(variant)
-    report = start_report(label_counts, by).transform(lambda rows: with_categories(rows, entries))
+    report = attach_labels(label_counts, by).transform(lambda rows: with_categories(rows, entries))
     if variant == Variant.MATCHED:
-        report = report.transform(lambda rows: rows.where("category IS NOT NULL"))
+        report = report.transform(only_categorised)
     return (
-        with_total_count(with_category_count(report).with_position(report_order(variant)))
+        with_total_count(with_category_count(report))
+        .with_position(report_order(variant))
         .transform(with_code_share)
         .transform(with_category_share)
     )

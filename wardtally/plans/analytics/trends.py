@@ -76,7 +76,7 @@ def weekly_excess_alerts(
 
     # Whole numbers throughout, so that a count exactly at the threshold is never flagged.
     count = F.col("encounters").cast("decimal(14, 0)")
-    judged = weeks.withColumns(
+    compared = weeks.withColumns(
         {
             "total": F.sum(count).over(baseline(*_SERIES)).cast("decimal(15, 0)"),
             "squares": F.sum(count * count).over(baseline(*_SERIES)).cast("decimal(30, 0)"),
@@ -87,7 +87,7 @@ def weekly_excess_alerts(
     excess = count * n - total
     spread = F.col("squares") * n - total * total
     is_far_above = (excess > 0) & (excess * excess * (n - 1) > spread * (deviations**2 * n))
-    return judged.where(
+    return compared.where(
         (F.col("encounters") >= min_encounters) & (F.col("active_weeks") == n) & is_far_above
     ).select(
         *weeks.columns,

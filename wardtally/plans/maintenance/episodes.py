@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wardtally.functions.dates import day_of, month_of
 from wardtally.operators.batches import in_arrival_order
 from wardtally.operators.corrections import (
-    EPISODE,
     correct_encounters,
     standing_corrections,
     unmatched_corrections,
 )
+from wardtally.operators.episodes import EPISODE, of_same_episodes
 from wardtally.operators.joins import totals_by
-from wardtally.scratch import output_folder
+from wardtally.scratch import output_folder, scratch_scope
 from wardtally.sinks.merge import merge_into
 from wardtally.sinks.table import Table
 from wardtally.sources.encounters import read_eligible, read_encounters
@@ -24,7 +24,7 @@ _CURRENT_ROW = ("source_row", "patient_id", "code", "label")
 def episode_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
-    """Maintain a table with the current row of every episode, as extracts resend and change rows."""
+    """Keep a table of every episode's current row, as extracts resend and change rows."""
     table = episode_table(spark, output_folder(spark, out_dir))
     rows = read_eligible(spark, data_dir, "episode_id", "source_row", "patient_id", "loaded_at")
     for batch in in_arrival_order(rows, "loaded_at", batches).values():
@@ -46,12 +46,8 @@ def merge_episodes(table: Table, eligible: DataFrame) -> None:
     changes = eligible.where("episode_id IS NOT NULL").withColumns(
         {"first_loaded": day_of("loaded_at"), "first_month": month_of("loaded_at")}
     )
-    merge_into(
-        table,
-        changes,
-        affected=lambda stored, new: stored.join(new.select(*EPISODE).distinct(), EPISODE, "semi"),
-        combine=_current_rows,
-    )
+    with scratch_scope():
+        merge_into(table, changes, affected=of_same_episodes, combine=_current_rows)
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,10 +58,11 @@ def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     encounters = read_encounters(spark, data_dir, "source_row", "episode_id")
     corrections = read_table(spark, data_dir, "coding_corrections")
+    standing = standing_corrections(corrections)
     corrected = Table(spark, f"{out_dir}/corrected_encounters", ["service"])
-    corrected.replace(correct_encounters(encounters, standing_corrections(corrections)))
+    corrected.replace(correct_encounters(encounters, standing))
     unmatched = Table(spark, f"{out_dir}/unmatched_corrections")
-    unmatched.replace(unmatched_corrections(corrections, encounters))
+    unmatched.replace(unmatched_corrections(corrections, standing, encounters))
     return corrected.read().select(
         "service", "source_row", "status", "code", "label", "correction_id"
     )

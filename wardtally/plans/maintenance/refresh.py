@@ -11,7 +11,7 @@ from wardtally.operators.report import build_report
 from wardtally.scratch import output_folder, scratch_scope
 from wardtally.services import SERVICE_NAMES
 from wardtally.sinks.reports import publish_reports, report_table
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible
 
@@ -34,14 +34,14 @@ def incremental_report_refresh(
     entries = read_entries(spark, data_dir, "subcategory")
     deliveries = {delivery: rows} if delivery else in_arrival_order(rows, "loaded_at", batches)
     for name, eligible in deliveries.items():
-        add_delivery(eligible, name, entries, out_dir)
+        add_delivery(eligible, Batch(name), entries, out_dir)
     return report_table(spark, out_dir).read().drop("variant")
 
 
-def add_delivery(eligible: DataFrame, name: str, entries: DataFrame, out_dir: str) -> None:
+def add_delivery(eligible: DataFrame, batch: Batch, entries: DataFrame, out_dir: str) -> None:
     """Merge one delivery's eligible rows into ``label_counts`` and publish the reports anew.
 
-    Both tables record ``name`` with their change. So a delivery applied twice counts once, and
+    Both tables record ``batch`` with their change. So a delivery applied twice counts once, and
     after a stop between the two, only the reports remain to be made.
     """
     spark = eligible.sparkSession
@@ -54,8 +54,8 @@ def add_delivery(eligible: DataFrame, name: str, entries: DataFrame, out_dir: st
             label_count=F.sum("label_count"),
             last_loaded=F.max("last_loaded"),
         )
-    counts.replace(merged, batch=name)
-    if not reports.has_applied(name):
+    counts.replace(merged, batch=batch)
+    if not reports.has_applied(batch):
         with scratch_scope():
             report = build_report(counts.read(), entries, ["service"])
-            publish_reports(reports, report, SERVICE_NAMES, batch=name)
+            publish_reports(reports, report, SERVICE_NAMES, batch=batch)

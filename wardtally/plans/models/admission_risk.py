@@ -49,7 +49,8 @@ def emergency_admission_risk(
     is_example = is_past & F.col("admitted").isNotNull()
     target = F.col("admitted").cast("double").alias("target")
     examples = materialise(count_encounters(visits.where(is_example), *_INPUTS, target))
-    return _score(visits.where(~is_example), examples).select("source_row", "admitted", "probability")
+    scored = _score(visits.where(~is_example), examples)
+    return scored.select("source_row", "admitted", "probability")
 
 
 def _score(visits: DataFrame, examples: DataFrame) -> DataFrame:

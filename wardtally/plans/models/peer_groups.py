@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.vectors import constant, difference, length
+from wardtally.operators.catalog import category_names
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.joins import totals_by
 from wardtally.scratch import materialise
+from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_categorised
 from wardtally.sources.tables import read_table
 
@@ -37,21 +39,17 @@ def facility_mix_clusters(spark: SparkSession, data_dir: str, *, clusters: int =
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per facility, its share of each category in use, as an array in category order."""
+    """Per facility, its share of each of the catalog's categories, as an array in their order."""
     facilities = read_table(spark, data_dir, "facilities", ["facility_id", "care_level"])
     rows = read_categorised(spark, data_dir, "facility_id")
-    counts = materialise(
-        totals_by(
-            count_encounters(rows, "facility_id", "category").join(facilities, "facility_id"),
-            ["facility_id", "care_level"],
-            by_category=F.expr("map_from_entries(collect_list(struct(category, encounters)))"),
-            encounters=F.sum("encounters"),
-        )
+    counts = totals_by(
+        count_encounters(rows, "facility_id", "category").join(facilities, "facility_id"),
+        ["facility_id", "care_level"],
+        by_category=F.expr("map_from_entries(collect_list(struct(category, encounters)))"),
+        encounters=F.sum("encounters"),
     )
-    in_use = counts.selectExpr("explode(map_keys(by_category)) AS category")
-    categories = in_use.selectExpr("sort_array(collect_set(category))").first()[0]
     shares = F.transform(
-        constant(categories, "array<string>"),
+        constant(category_names(read_entries(spark, data_dir)), "array<string>"),
         lambda name: F.coalesce(F.col("by_category")[name], F.lit(0)) / F.col("encounters"),
     )
     return materialise(counts.withColumn("profile", shares).drop("by_category"))

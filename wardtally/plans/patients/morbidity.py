@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.dates import month_of
 from wardtally.functions.shares import percent
-from wardtally.operators.catalog import classify
+from wardtally.functions.vectors import constant
+from wardtally.operators.catalog import category_names, classify
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.itemsets import collect_baskets, frequent_pairs, frequent_sets
 from wardtally.operators.joins import totals_by
 from wardtally.sources.catalog import read_catalog, read_entries
-from wardtally.sources.encounters import read_categorised, read_counted
+from wardtally.sources.encounters import read_counted
 
 
 def new_and_repeat_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +62,18 @@ def frequent_category_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Find the combinations of two or more categories that many patients have together."""
-    baskets = collect_baskets(read_categorised(spark, data_dir, "patient_id"), "category")
+    entries = read_entries(spark, data_dir).where("category IS NOT NULL")
+    # Sets of small numbers are much cheaper to build and compare than sets of names.
+    names = constant(category_names(entries), "array<string>")
+    numbered = entries.withColumn("number", F.array_position(names, F.col("category")).cast("int"))
+    rows = read_counted(spark, data_dir, "patient_id").join(numbered, "code")
+    baskets = collect_baskets(rows, "number")
     everyone = baskets.count()
     needed = max(min_patients, math.ceil(everyone * Fraction(str(min_share))))
-    members = [F.get("members", index).alias(f"category_{index + 1}") for index in range(max_size)]
+    members = [
+        F.element_at(names, F.get("members", index)).alias(f"category_{index + 1}")
+        for index in range(max_size)
+    ]
     return (
         frequent_sets(baskets, needed, max_size)
         .select(*members, F.size("members").alias("set_size"), "patients")

@@ -24,14 +24,17 @@ _INPATIENT = ["inpatient"]
 _STAY = ("episode_id", "source_row", "attended_at", "discharged_at", "previous_episode_id")
 
 
-def stay_length_by_category(spark: SparkSession, data_dir: str, *, max_days: int = 365) -> DataFrame:
+def stay_length_by_category(
+    spark: SparkSession, data_dir: str, *, max_days: int = 365
+) -> DataFrame:
     """Weigh discharge diagnoses by the bed days they take, not only by how often they occur.
 
     A stay that ends before it starts, or lasts over ``max_days``, is counted but not timed.
     """
     stays = read_classified(spark, data_dir, "attended_at", "discharged_at", services=_INPATIENT)
     seconds = seconds_between("attended_at", "discharged_at")
-    timed = stays.withColumn("seconds", F.when(seconds.between(0, max_days * SECONDS_PER_DAY), seconds))
+    is_plausible = seconds.between(0, max_days * SECONDS_PER_DAY)
+    timed = stays.withColumn("seconds", F.when(is_plausible, seconds))
     summary = summarise_values(timed, ["category"], "seconds", {"median": 0.5, "p90": 0.9})
     categories = summary.selectExpr(
         "category",

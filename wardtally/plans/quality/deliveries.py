@@ -9,8 +9,8 @@ from wardtally.functions.dates import month_number, month_of
 from wardtally.functions.lookups import kept_status
 from wardtally.functions.text import fold
 from wardtally.operators.catalog import classify
-from wardtally.operators.corrections import EPISODE
 from wardtally.operators.eligibility import has_diagnosis, is_eligible
+from wardtally.operators.episodes import EPISODE
 from wardtally.operators.groups import Groups
 from wardtally.operators.joins import totals_by
 from wardtally.scratch import materialise, output_folder
@@ -31,7 +31,7 @@ def eligibility_funnel(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The rows that aren't counted also go to the table ``quarantine``, with the reason.
     """
-    incomplete = F.expr("CASE WHEN code IS NULL THEN 'no_code' WHEN label IS NULL THEN 'no_label' END")
+    incomplete = F.when(F.isnull("code"), "no_code").when(F.isnull("label"), "no_label")
     rows = read_encounters(spark, data_dir, "source_row", "facility_id").withColumn(
         "reason", F.when(is_eligible(), incomplete).otherwise("wrong_status")
     )

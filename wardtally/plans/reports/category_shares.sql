@@ -1,2 +1,2 @@
-SELECT service, code, code_count, label, category_count, total_count, category_pct_of_total
+SELECT DISTINCT service, category, category_count, total_count, category_pct_of_total
 FROM inclusive_reports

@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardtally.functions.dates import month_of
 from wardtally.operators.catalog import catalog_entries
 from wardtally.operators.columns import select_as
-from wardtally.operators.frequency import count_labels
-from wardtally.operators.report import REPORT_COLUMNS, Variant, build_frequency_list, build_report
+from wardtally.operators.frequency import build_frequency_list, count_labels
+from wardtally.operators.report import REPORT_COLUMNS, REPORT_HEADERS, Variant, build_report
 from wardtally.scratch import output_folder
 from wardtally.services import SERVICE_NAMES, service_named
 from wardtally.sinks.merge import in_even_files
-from wardtally.sinks.reports import (
-    REPORT_HEADERS,
-    catalog_table,
-    publish_reports,
-    report_csv_table,
-    report_table,
-)
+from wardtally.sinks.reports import catalog_table, publish_reports, report_csv_table, report_table
 from wardtally.sinks.table import Table
 from wardtally.sources.catalog import read_clean_catalog, read_entries
 from wardtally.sources.encounters import read_eligible
@@ -39,7 +33,7 @@ def frequency_report(
         "label": headers.label,
     }
     label_counts = count_labels(read_eligible(spark, data_dir, services=[service]))
-    ranked = build_frequency_list(label_counts).sorted_rows(["position"])
+    ranked = build_frequency_list(label_counts).rows_by_position()
     table = Table(spark, f"{output_folder(spark, out_dir)}/frequency_lists/{service}")
     table.replace(ranked.select(*stored_as).toDF(*stored_as.values()))
     return select_as(table.read(), stored_as)

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.operators.frequency import count_labels
+from wardtally.operators.frequency import build_frequency_list, count_labels
 from wardtally.operators.groups import Groups
 from wardtally.operators.joins import union_all, with_totals
 from wardtally.operators.report import (
     REPORT_COLUMNS,
     Variant,
-    build_frequency_list,
     report_order,
     with_categories,
     with_category_count,

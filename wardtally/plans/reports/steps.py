@@ -4,20 +4,29 @@ When a figure in a report is questioned, these show the table as it stands after
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wardtally.operators.catalog import catalog_entries
 from wardtally.operators.columns import select_existing
-from wardtally.operators.frequency import attach_labels, count_codes, count_labels
+from wardtally.operators.frequency import (
+    attach_labels,
+    build_frequency_list,
+    count_codes,
+    count_labels,
+)
 from wardtally.operators.groups import Groups
-from wardtally.operators.joins import with_totals
 from wardtally.operators.picking import keep_first
 from wardtally.operators.report import (
     Variant,
-    build_frequency_list,
-    build_report,
     category_totals,
+    only_categorised,
+    report_order,
     with_categories,
+    with_category_count,
+    with_category_share,
+    with_code_share,
+    with_total_count,
 )
+from wardtally.plans.reports.publishing import prepare_catalog
 from wardtally.services import SERVICES, service_named
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible, read_encounters
@@ -66,7 +75,7 @@ def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each code's count once for each of its labels."""
-    return attach_labels(_label_counts(spark, data_dir), _BY)
+    return attach_labels(_label_counts(spark, data_dir), _BY).rows().select(*_ROW)
 
 
 def counts_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +84,17 @@ def counts_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.rows().select(*_ROW, "position")
 
 
+def clean_catalog_use(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the clean catalog, load it again, and count the encounters that each row decides."""
+    codes = count_codes(count_labels(read_eligible(spark, data_dir)))
+    catalog = prepare_catalog(spark, data_dir, out_dir)
+    decided = catalog_entries(catalog).join(codes, "code").select("source_row", "code_count")
+    return catalog.join(decided, "source_row", "left").fillna({"code_count": 0})
+
+
 def classified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add category and subcategory to the labelled counts."""
-    entries = read_entries(spark, data_dir, "subcategory")
-    classified = with_categories(labelled_counts(spark, data_dir), entries)
-    return classified.select(*_ROW, "category", "subcategory")
+    return _classified(spark, data_dir).rows().select(*_ROW, "category", "subcategory")
 
 
 def totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,46 +103,56 @@ def totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the uncategorised rows and join each category's total to the others."""
-    matched = classified_counts(spark, data_dir).where("category IS NOT NULL")
-    return with_totals(matched, [*_BY, "category"], category_count=F.sum("code_count"))
+    """Join each category's total to its rows, which leaves out the uncategorised ones."""
+    rows = classified_counts(spark, data_dir)
+    matched = rows.join(category_totals(rows, _BY), [*_BY, "category"])
+    return matched.select(*rows.columns, "category_count")
 
 
 def inclusive_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show its category's total on every row, and none on uncategorised rows."""
-    return _report(spark, data_dir).rows().select(*_ROW, "category", "category_count")
+    rows = with_category_count(_classified(spark, data_dir)).rows()
+    return rows.select(*_ROW, "category", "category_count")
 
 
 def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show its service's grand total on every row."""
-    return with_totals(labelled_counts(spark, data_dir), _BY, total_count=F.sum("code_count"))
+    rows = with_total_count(attach_labels(_label_counts(spark, data_dir), _BY)).rows()
+    return rows.select(*_ROW, "total_count")
 
 
 def code_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each code's percentage of its category."""
-    return _report(spark, data_dir).rows().select(*_ROW, "category_count", "pct_of_category")
+    return with_code_share(inclusive_category_counts(spark, data_dir))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show on every row its category's percentage of the grand total."""
-    rows = _report(spark, data_dir).rows()
-    return rows.select(*_ROW, "category_count", "total_count", "category_pct_of_total")
+    """Show each category's percentage of its service's grand total."""
+    rows = with_total_count(with_category_count(_classified(spark, data_dir))).rows()
+    totals = rows.select(*_BY, "category", "category_count", "total_count").distinct()
+    return with_category_share(totals)
 
 
 def inclusive_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows as the inclusive report does: category by category, uncategorised last."""
-    return _report(spark, data_dir).rows().select(*_ROW, "category", "position")
+    return _ordered(_classified(spark, data_dir), Variant.INCLUSIVE)
 
 
 def matched_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows as the matched-only report does: by category total, then by code count."""
-    return _report(spark, data_dir, Variant.MATCHED).rows().select(*_ROW, "category", "position")
+    return _ordered(_classified(spark, data_dir).transform(only_categorised), Variant.MATCHED)
 
 
 def _label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_labels(read_eligible(spark, data_dir), _BY)
 
 
-def _report(spark: SparkSession, data_dir: str, variant: Variant = Variant.INCLUSIVE) -> Groups:
+def _classified(spark: SparkSession, data_dir: str) -> Groups:
     entries = read_entries(spark, data_dir, "subcategory")
-    return build_report(_label_counts(spark, data_dir), entries, _BY, variant)
+    labelled = attach_labels(_label_counts(spark, data_dir), _BY)
+    return labelled.transform(lambda rows: with_categories(rows, entries))
+
+
+def _ordered(classified: Groups, variant: Variant) -> DataFrame:
+    rows = with_category_count(classified).with_position(report_order(variant)).rows()
+    return rows.select(*_ROW, "category", "position")

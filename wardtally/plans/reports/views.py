@@ -25,7 +25,8 @@ from wardtally.sources.tables import table_path
 def top_codes(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Show the first rows of each service's frequency list."""
     label_counts = count_labels(read_eligible(spark, data_dir), ["service"])
-    top = keep_top(attach_labels(label_counts, ["service"]), ["service"], frequency_order(), count)
+    rows = attach_labels(label_counts, ["service"]).rows()
+    top = keep_top(rows, ["service"], frequency_order(), count)
     return top.select("service", "position", "code", "code_count", "label")
 
 

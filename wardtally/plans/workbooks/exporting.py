@@ -9,31 +9,25 @@ from pyspark.sql import functions as F
 from wardtally.functions.lookups import translated
 from wardtally.operators.catalog import catalog_entries
 from wardtally.operators.eligibility import is_eligible
-from wardtally.operators.frequency import count_labels
+from wardtally.operators.frequency import build_frequency_list, count_labels
+from wardtally.operators.groups import Groups
 from wardtally.operators.joins import totals_by
 from wardtally.operators.layout import mark_runs
-from wardtally.operators.report import REPORT_COLUMNS, Variant, build_report
+from wardtally.operators.report import REPORT_COLUMNS, REPORT_HEADERS, Variant, build_report
 from wardtally.plans.workbooks.loading import workbook_ingest
 from wardtally.scratch import materialise, output_folder
-from wardtally.services import SERVICE_NAMES, SERVICES, services_named
-from wardtally.sinks.reports import REPORT_HEADERS, catalog_table
+from wardtally.services import SERVICE_NAMES, SERVICES, service_named, services_named
+from wardtally.sinks.reports import catalog_table
 from wardtally.sinks.table import Table
-from wardtally.sinks.workbooks import write_report_workbooks
+from wardtally.sinks.workbooks import write_report_workbooks, write_workbooks
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible
-from wardtally.sources.sheets import DATA, named_cells, read_columns, rejected_files
-from wardtally.sources.tables import read_table
+from wardtally.sources.reports import read_report_workbooks, read_written_sheets
+from wardtally.sources.sheets import DATA, rejected_files
 from wardtally.sources.workbook_files import read_workbook_folder
-from wardtally.sources.workbooks import decode_catalog
+from wardtally.sources.workbooks import CATALOG_HEADERS, read_workbook_catalog
 
 _TITLES = {service.name: service.title for service in SERVICES}
-_NUMBER_TYPES = {
-    "code_count": "bigint",
-    "category_count": "bigint",
-    "pct_of_category": "double",
-    "total_count": "bigint",
-    "category_pct_of_total": "double",
-}
 
 
 def workbook_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,6 +57,7 @@ def workbook_to_workbook_report(
     *,
     inbox: str | None = None,
     catalog_path: str | None = None,
+    code_header: str = CATALOG_HEADERS["code"],
     services: Sequence[str] = SERVICE_NAMES,
     variant: Variant = Variant.INCLUSIVE,
     grouping: str = "category",
@@ -71,29 +66,66 @@ def workbook_to_workbook_report(
     """Do the whole job on files: xlsx extracts and catalog in, a report workbook per service out.
 
     ``inbox`` and ``catalog_path`` name xlsx files or folders to read in place of the tables
-    ``extract_workbooks`` and ``catalog_workbooks``. The other options are as for
-    ``all_services_report``. A service without kept rows gets a workbook of headers alone.
-    Returns the written sheets' rows as their cells stand.
+    ``extract_workbooks`` and ``catalog_workbooks``. For an already cleaned catalog workbook,
+    ``code_header`` is ``Codigo_Diagnostico``. The other options are as for ``all_services_report``.
+
+    A service without kept rows gets a workbook of headers alone. Returns the written sheets' rows
+    as their cells stand.
     """
     names = {each.name: f"{each.title}_processed.xlsx" for each in services_named(services)}
     variant = Variant(variant)
     out_dir = output_folder(spark, out_dir)
     catalog = catalog_table(spark, out_dir)
     if not load_catalog:
-        catalog.replace(_read_workbook_catalog(spark, data_dir, catalog_path, grouping))
+        catalog.replace(read_workbook_catalog(spark, data_dir, catalog_path, grouping, code_header))
     entries = catalog_entries(catalog.read())
 
-    chosen = F.col("service").isin(*names)
-    eligible = workbook_ingest(spark, data_dir, out_dir, inbox=inbox).where(chosen & is_eligible())
-    report = build_report(count_labels(eligible, ["service"]), entries, ["service"], variant)
+    rows = workbook_ingest(spark, data_dir, out_dir, inbox=inbox, services=services)
+    label_counts = count_labels(rows.where(is_eligible()), ["service"])
+    report = build_report(label_counts, entries, ["service"], variant)
     folder = f"{out_dir}/service_workbooks"
     write_report_workbooks(
         mark_runs(report).rows().withColumn("file_name", translated("service", names)),
         folder,
         always=list(names.values()),
     )
-    written = read_report_workbooks(spark, folder, fill_merged=False)
-    return written.where(DATA).where(chosen).select("service", *REPORT_COLUMNS)
+    sheets = read_report_workbooks(spark, folder, fill_merged=False).where(DATA)
+    return sheets.where(F.col("file_name").isin(*names.values())).select("service", *REPORT_COLUMNS)
+
+
+def frequency_workbook(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    service: str = "emergency",
+) -> DataFrame:
+    """Rank the codes in one service's xlsx extracts, and write the list as ``resultados.xlsx``.
+
+    The sheet keeps the service's own headers. Returns its rows as they were written.
+    """
+    own = service_named(service).headers
+    headers = {"code": own.code, "code_count": REPORT_HEADERS["code_count"], "label": own.label}
+    out_dir = output_folder(spark, out_dir)
+    rows = workbook_ingest(spark, data_dir, out_dir, inbox=inbox, services=[service])
+    ranked = build_frequency_list(count_labels(rows.where(is_eligible()))).rows()
+    return _through_workbook(ranked, f"{out_dir}/{service}_frequency", "resultados.xlsx", headers)
+
+
+def clean_catalog_workbook(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    catalog_path: str | None = None,
+    grouping: str = "category",
+) -> DataFrame:
+    """Reduce the xlsx catalog to three columns in ``CID10_clean.xlsx``, for its keepers to edit."""
+    headers = {name: REPORT_HEADERS[name] for name in ("code", "category", "subcategory")}
+    catalog = read_workbook_catalog(spark, data_dir, catalog_path, grouping)
+    rows = Groups.of(catalog).with_position(["source_row"]).rows()
+    return _through_workbook(rows, output_folder(spark, out_dir), "CID10_clean.xlsx", headers)
 
 
 def combine_report_workbooks(
@@ -127,25 +159,10 @@ def combine_report_workbooks(
     )
 
 
-def read_report_workbooks(spark: SparkSession, folder: str, *, fill_merged: bool) -> DataFrame:
-    """Head and data rows of the report workbooks under ``folder``. Text is taken as written."""
-    services = {title: name for name, title in _TITLES.items()}
-    service = translated(F.substring_index("file_name", "_", 1), services)
-    files = read_workbook_folder(spark, folder).withColumn("service", service)
-    wanted = F.when(F.expr("service IS NOT NULL"), F.lit(list(REPORT_HEADERS.values())))
-    return (
-        read_columns(files, wanted, fill_merged=fill_merged)
-        .select("*", F.expr("sheet_row - 1 AS position"), *named_cells(REPORT_HEADERS, markers=()))
-        .withColumns({name: F.col(name).cast(kind) for name, kind in _NUMBER_TYPES.items()})
-        .drop("cells")
-    )
-
-
-def _read_workbook_catalog(
-    spark: SparkSession, data_dir: str, path: str | None, grouping: str
+def _through_workbook(
+    rows: DataFrame, folder: str, name: str, headers: dict[str, str]
 ) -> DataFrame:
-    if path is None:
-        return decode_catalog(read_table(spark, data_dir, "catalog_workbooks"), "file_id", grouping)
-    files = read_workbook_folder(spark, path)
-    in_order = files.withColumn("path", F.concat_ws("/", "folder", "file_name"))
-    return decode_catalog(in_order, "path", grouping)
+    """Write rows as one flat workbook, and read that back."""
+    write_workbooks(rows.withColumn("file_name", F.lit(name)), folder, headers, always=[name])
+    written = read_workbook_folder(rows.sparkSession, f"{folder}/{name}")
+    return read_written_sheets(written, headers).where(DATA).select("position", *headers)

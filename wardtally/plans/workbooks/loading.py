@@ -4,6 +4,7 @@ Each reads the table ``extract_workbooks``, or else the folder tree that ``inbox
 """
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from wardtally.operators.batches import in_arrival_order
 from wardtally.operators.eligibility import is_counted
 from wardtally.operators.joins import totals_by
 from wardtally.operators.picking import keep_last
-from wardtally.scratch import materialise, output_folder
+from wardtally.scratch import materialise, output_folder, scratch_scope
+from wardtally.services import SERVICE_NAMES, SERVICES, services_named
 from wardtally.sinks.merge import merge_into
 from wardtally.sinks.table import Table
 from wardtally.sources.sheets import DATA, HEAD, rejected_files
@@ -25,15 +27,22 @@ _VERSION = ["loaded_at", "file_id"]
 
 
 def workbook_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    services: Sequence[str] = SERVICE_NAMES,
 ) -> DataFrame:
     """Load xlsx extracts into one table of service, status, code and label, with each row's place.
 
     A file that cannot be used doesn't stop the job; it goes to ``rejected_files`` with its reason.
     """
     out_dir = output_folder(spark, out_dir)
+    skipped = [each.workbook for each in set(SERVICES) - set(services_named(services))]
+    files = read_extract_files(spark, data_dir, inbox).where(~F.col("file_name").isin(skipped))
     decoded = Table(spark, f"{out_dir}/decoded_extracts")
-    decoded.replace(decode_extracts(read_extract_files(spark, data_dir, inbox)))
+    decoded.replace(decode_extracts(files))
     rows = decoded.read()
     Table(spark, f"{out_dir}/rejected_files").replace(rejected_files(rows))
     return rows.where(DATA).select("file_id", "sheet_row", "service", "status", "code", "label")
@@ -92,12 +101,9 @@ def merge_workbooks(table: Table, files: DataFrame) -> None:
     """
     if table.exists():
         files = files.join(table.read().where(HEAD), "file_id", "left_anti")
-    merge_into(
-        table,
-        decode_extracts(files).withColumn("loaded_month", month_of("loaded_at")),
-        affected=lambda stored, new: stored.where(HEAD).join(new.where(HEAD), _EXTRACT, "semi"),
-        combine=_without_displaced_rows,
-    )
+    with scratch_scope():
+        rows = materialise(decode_extracts(files).withColumn("loaded_month", month_of("loaded_at")))
+        merge_into(table, rows, affected=_earlier_versions, combine=_without_displaced_rows)
 
 
 def summarise_extracts(rows: DataFrame) -> DataFrame:
@@ -120,6 +126,10 @@ def summarise_extracts(rows: DataFrame) -> DataFrame:
     return extracts.where("file_id IS NOT NULL")
 
 
+def _earlier_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.where(HEAD).join(new.where(HEAD).select(*_EXTRACT).distinct(), _EXTRACT, "semi")
+
+
 def _without_displaced_rows(rows: DataFrame) -> DataFrame:
     heads = rows.where(HEAD)
     usable = heads.where("verdict = 'ok'").select(*_EXTRACT, *_VERSION)

@@ -33,14 +33,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/wardtally-run-{uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of that table.
 
     Besides cutting the lineage, this replaces Spark's estimate of the rows' size by a measured
     one, which it checks against its broadcast threshold in later joins. The table is removed
     when the enclosing :func:`scratch_scope` ends, or else with the application.
     """
-    spark = rows.sparkSession
+    spark = read_by or rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "wardtally-scratch")
     rows.write.parquet(folder.path)
     scoped = _scoped_folders.get()

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.operators.joins import totals_by
-from wardtally.scratch import materialise, scratch_scope
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 
 
 def in_even_files(rows: DataFrame, table: Table) -> DataFrame:
@@ -21,7 +20,7 @@ def merge_into(
     *,
     affected: Callable[[DataFrame, DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    batch: str | None = None,
+    batch: Batch | None = None,
 ) -> None:
     """Fold ``changes`` into a table whose parts are periods of time, such as months.
 
@@ -30,27 +29,24 @@ def merge_into(
 
     Args:
         table: The table to change.
-        changes: New rows, with the table's columns.
+        changes: New rows with the table's columns. They are read more than once.
         affected: Given the stored rows and the changes, picks the stored rows that may change.
         combine: Reduces stored and new rows together to what is to be stored. Each result must
             lie in the part of one of the rows that it was made from.
-        batch: A name for these changes. Needed only if merging them twice would do harm.
+        batch: Identifies these changes. Needed only if merging them twice would do harm.
     """
     if table.has_applied(batch):
         return
-    with scratch_scope():
-        changes = materialise(changes)
-        if not table.exists():
-            table.replace(in_even_files(combine(changes), table), batch=batch)
-            return
+    rows, parts = changes, None
+    if table.exists():
         part = F.col(table.partition_by[0]).cast("string")
         touched = affected(table.read(), changes).select(part).union(changes.select(part))
         parts = [name for (name,) in touched.distinct().collect()]
-        merged = combine(table.read(parts).unionByName(changes))
-        table.replace(in_even_files(merged, table), parts, batch)
+        rows = table.read(parts).unionByName(changes)
+    table.replace(in_even_files(combine(rows), table), parts, batch)
 
 
-def add_counts(table: Table, changes: DataFrame, keys: Sequence[str], batch: str) -> None:
+def add_counts(table: Table, changes: DataFrame, keys: Sequence[str], batch: Batch) -> None:
     """Add changes, which may be negative, to a table of counts. A row of zeros is dropped."""
     measures = [name for name in changes.columns if name not in keys]
     rows = changes.unionByName(table.read()) if table.exists() else changes

@@ -7,20 +7,7 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.groups import Groups
 from wardtally.operators.report import REPORT_COLUMNS, Variant
-from wardtally.sinks.table import Table
-
-# The headers under which the hospital's staff know the report's columns, in sheet order.
-REPORT_HEADERS = {
-    "code": "Codigo_Diagnostico",
-    "code_count": "Count",
-    "label": "Diagnostico",
-    "category": "CATEGORÍA",
-    "subcategory": "SUBCATEGORÍA",
-    "category_count": "SUM_COUNT",
-    "pct_of_category": "PERCENTAGE_GROUP",
-    "total_count": "TOTAL_COUNT",
-    "category_pct_of_total": "GROUP_PERCENTAGE",
-}
+from wardtally.sinks.table import Batch, Table
 
 # Standard CSV: quotes are doubled, and white space and line breaks are part of a value. Null is
 # spelt as spreadsheets spell it, since Spark would read an empty field and empty text alike.
@@ -54,10 +41,10 @@ def publish_reports(
     report: Groups,
     services: Sequence[str],
     variant: Variant = Variant.INCLUSIVE,
-    batch: str | None = None,
+    batch: Batch | None = None,
 ) -> None:
     """Replace the stored reports of ``services`` together, each in position order."""
-    rows = report.sorted_rows(["position"])
+    rows = report.rows_by_position()
     further = [name for name in rows.columns if name not in ("service", *REPORT_COLUMNS)]
     stored = rows.select("service", F.lit(str(variant)).alias("variant"), *REPORT_COLUMNS, *further)
     table.replace(stored, services, batch)

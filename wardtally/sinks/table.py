@@ -12,8 +12,10 @@ A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -26,18 +28,25 @@ from wardtally.operators.columns import quoted
 _WHOLE = ""
 
 
+class Batch(NamedTuple):
+    """Identifies a change: a delivery by its name, or a micro-batch by its stream and number."""
+
+    source: str
+    number: int = 0
+
+
 @dataclass(frozen=True)
 class _Manifest:
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
     """A published table. The values of its first ``partition_by`` column are its *parts*.
 
-    A change may carry the name of a *batch*, which is recorded in the same step as its rows.
+    A change may carry a :class:`Batch`, which is recorded in the same step as its rows.
     A change whose batch is already recorded does nothing, so a job can be repeated after a stop.
     """
 
@@ -63,9 +72,10 @@ class Table:
         """The Parquet folders in force, for other tools to read. All others are superseded."""
         return self._paths(self._current(), None)
 
-    def has_applied(self, batch: str | None) -> bool:
-        """Whether a change with this batch name has been published."""
-        return batch in self._current().batches
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether a change with this batch, or a later one of its source, is published."""
+        last_batches = self._current().last_batches
+        return batch is not None and last_batches.get(batch.source, -1) >= batch.number
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all parts or some. Later changes don't affect them."""
@@ -78,7 +88,7 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def replace(
-        self, rows: DataFrame, parts: Collection[str] | None = None, batch: str | None = None
+        self, rows: DataFrame, parts: Collection[str] | None = None, batch: Batch | None = None
     ) -> None:
         """Replace the whole table, or only ``parts``; one of those without rows becomes empty."""
         if self.has_applied(batch):
@@ -93,7 +103,7 @@ class Table:
             folders = before.folders | {part: written.get(part, []) for part in parts}
         self._commit(before, rows, folders, batch)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without touching the stored ones. New columns are null in earlier rows."""
         if self.has_applied(batch):
             return
@@ -118,19 +128,23 @@ class Table:
         }
 
     def _commit(
-        self, before: _Manifest, rows: DataFrame, folders: dict[str, list[str]], batch: str | None
+        self, before: _Manifest, rows: DataFrame, folders: dict[str, list[str]], batch: Batch | None
     ) -> None:
-        batches = before.batches if batch is None else [*before.batches, batch]
+        batches = before.last_batches | ({batch.source: batch.number} if batch else {})
         after = _Manifest(before.number + 1, rows.schema.jsonValue(), folders, batches)
         files.create_text(self.spark, self._manifest_path(after.number), json.dumps(asdict(after)))
         self._known = after
 
     def _current(self) -> _Manifest:
-        number = self._known.number
-        while files.exists(self.spark, self._manifest_path(number + 1)):
-            number += 1
-        if number > self._known.number:
-            stored = files.read_text(self.spark, self._manifest_path(number))
+        def is_absent(ahead: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(self._known.number + ahead))
+
+        # Manifests are numbered without gaps, so the last one is found without listing them all.
+        reach = 1
+        while not is_absent(reach):
+            reach *= 2
+        if newer := bisect_left(range(1, reach), True, key=is_absent):
+            stored = files.read_text(self.spark, self._manifest_path(self._known.number + newer))
             self._known = _Manifest(**json.loads(stored))
         return self._known
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import chain, groupby
-from operator import itemgetter
+from functools import partial
+from itertools import chain, groupby, pairwise
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from pyspark.sql.types import StructType
 from wardtally import files
 from wardtally.operators.columns import require_columns
 from wardtally.operators.layout import RUN_COLUMNS, WHOLE_REPORT_COLUMNS, blank_repeats
+from wardtally.operators.report import REPORT_HEADERS
 from wardtally.scratch import materialise
-from wardtally.sinks.reports import REPORT_HEADERS
-from wardtally.sinks.xlsx import write_sheet
+from wardtally.session import shuffle_partitions
+from wardtally.sinks.xlsx import merged_ranges, pack_sheet, row_xml
 from wardtally.sources.xlsx import SHEET_ROWS
 
 MAX_DATA_ROWS = SHEET_ROWS - 1
@@ -69,34 +71,57 @@ def write_workbooks(
         Per file: the ``listed`` columns, ``file_path``, ``data_rows`` and ``merged_ranges``.
     """
     require_columns(rows, ["file_name", "position", *headers, *listed], "The sheet")
-    spark, columns, titles = rows.sparkSession, list(headers), list(headers.values())
-    folder = files.qualified(spark, folder)
-    schema = StructType([*rows.select(*listed).schema, *StructType.fromDDL(_LISTING)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = (row for batch in batches for row in batch.to_pylist())
-        for name, others in groupby(in_order, itemgetter("file_name")):
-            first = next(others)
-            body = (row for row in chain([first], others) if row["position"])
-            with replacing(folder, name) as target:
-                counts = write_sheet(
-                    target, titles, (([row[each] for each in columns], row["spans"]) for row in body)
-                )
-            path = f"{folder}/{name}".removeprefix("file:")
-            entry = [*(first[each] for each in listed), path, *counts]
-            yield pa.record_batch([[value] for value in entry], schema=arrow_schema)
-
+    spark, columns = rows.sparkSession, rows.select(*headers).schema
     too_long = F.format_string(f"%s would have more than {MAX_DATA_ROWS} rows", "file_name")
-    sheets = rows.where(F.assert_true(F.col("position") <= MAX_DATA_ROWS, too_long).isNull()).select(
-        *dict.fromkeys(["file_name", "position", *columns, *listed]),
-        F.array(*((spans or {}).get(each, F.lit(0)) for each in columns)).alias("spans"),
-    )
+    sheets = rows.where(F.assert_true(F.col("position") <= MAX_DATA_ROWS, too_long).isNull())
     if always:
         names = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(always))).alias("file_name"))
         sheets = sheets.unionByName(names, allowMissingColumns=True)
-    by_file = sheets.repartition("file_name").sortWithinPartitions("file_name", "position")
-    return materialise(by_file.mapInArrow(write_files, schema))
+
+    number = F.col("position") + 1
+    spelt_out = (
+        sheets.repartition(shuffle_partitions(spark), "file_name")
+        .sortWithinPartitions("file_name", "position")
+        .select(
+            *dict.fromkeys(["file_name", *listed]),
+            row_xml(number, columns, spans or {}).alias("xml"),
+            merged_ranges(number, columns, spans or {}).alias("ranges"),
+        )
+    )
+    schema = StructType([*rows.select(*listed).schema, *StructType.fromDDL(_LISTING)]).toNullable()
+    write = partial(
+        _write_files,
+        files.qualified(spark, folder),
+        list(headers.values()),
+        listed,
+        to_arrow_schema(schema),
+    )
+    return materialise(spelt_out.mapInArrow(write, schema))
+
+
+def _write_files(
+    folder: str,
+    headers: Sequence[str],
+    listed: Sequence[str],
+    listing: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()])
+    )
+    for name, others in groupby(pieces, lambda piece: piece["file_name"][0].as_py()):
+        first = next(others)
+        chunks = (
+            (piece["xml"].drop_null().to_pylist(), piece["ranges"].flatten().to_pylist())
+            for piece in chain([first], others)
+        )
+        with replacing(folder, name) as target:
+            counts = pack_sheet(target, headers, chunks)
+        path = f"{folder}/{name}".removeprefix("file:")
+        entry = [*(first[column][0].as_py() for column in listed), path, *counts]
+        yield pa.record_batch([[value] for value in entry], schema=listing)
 
 
 @contextmanager

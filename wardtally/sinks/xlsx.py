@@ -1,14 +1,15 @@
-"""Packs rows into one single-sheet xlsx file. This is all that runs in Python on export."""
+"""Single-sheet xlsx files. Spark expressions spell out the rows, and Python only zips them."""
 
-import io
-import re
-import string
 import zipfile
-from collections.abc import Iterable, Sequence
-from itertools import chain
+from collections.abc import Iterable, Mapping, Sequence
+from string import ascii_uppercase
 from typing import BinaryIO
 from xml.sax.saxutils import escape
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -52,44 +53,75 @@ _FIXED_PARTS = {
     </styleSheet>""",
 }
 
-# Characters that XML cannot carry, and underscores that would read as the start of their escape.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
+_TEXT = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+_NUMBER = ("><v>", "</v></c>")
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+
+
+def row_xml(number: Column, columns: StructType, spans: Mapping[str, Column]) -> Column:
+    """The XML of sheet row ``number``, with up to 26 ``columns``. A null value has no cell."""
+    cells = []
+    for index, field in enumerate(columns):
+        is_number = isinstance(field.dataType, NumericType)
+        before, after = _NUMBER if is_number else _TEXT
+        value = F.col(field.name) if is_number else _escaped(F.col(field.name))
+        style = F.when(spans[field.name] > 0, ' s="1"').otherwise("") if field.name in spans else ""
+        address = _join(f'<c r="{ascii_uppercase[index]}', number, '"')
+        cells.append(_join(address, style, before, value, after))
+    return _join('<row r="', number, '">', F.concat_ws("", *cells), "</row>")
 
-Value = str | int | float | None
-Row = tuple[Sequence[Value], Sequence[int | None]]
-"""A row's values, and for each the number of rows that its cell is merged over, if any."""
 
+def merged_ranges(number: Column, columns: StructType, spans: Mapping[str, Column]) -> Column:
+    """The ranges, such as ``D2:D5``, that start in row ``number`` and cover ``spans`` rows."""
+    ranges = [
+        _join(letter, number, f":{letter}", number + spans[name] - 1)
+        for letter, name in zip(ascii_uppercase, columns.names)
+        if name in spans
+    ]
+    return F.array_compact(F.array(*ranges).cast("array<string>"))
 
-def write_sheet(target: BinaryIO, headers: Sequence[str], rows: Iterable[Row]) -> tuple[int, int]:
-    """Stream a sheet of up to 26 columns. Returns its numbers of data rows and merged ranges."""
-    letters = string.ascii_uppercase[: len(headers)]
-    merged_ranges = []
+
+def pack_sheet(
+    target: BinaryIO, headers: Sequence[str], chunks: Iterable[tuple[list[str], list[str]]]
+) -> tuple[int, int]:
+    """Stream chunks of row XML and merged ranges into a file. Returns the number of each."""
+    row_count, ranges = 0, []
+    titles = "".join(
+        f'<c r="{letter}1"{escape(header).join(_TEXT)}'
+        for letter, header in zip(ascii_uppercase, headers)
+    )
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, content in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + content)
-        with io.TextIOWrapper(archive.open(_SHEET, "w"), encoding="utf-8", newline="") as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>')
-            header_row = (headers, [None] * len(headers))
-            for number, (values, spans) in enumerate(chain([header_row], rows), start=1):
-                cells = []
-                for letter, value, span in zip(letters, values, spans, strict=True):
-                    if span:
-                        merged_ranges.append(f"{letter}{number}:{letter}{number + span - 1}")
-                    if value is not None:
-                        cells.append(_cell(f"{letter}{number}", value, centred=bool(span)))
-                sheet.write(f'<row r="{number}">{"".join(cells)}</row>')
-            sheet.write("</sheetData>")
-            if merged_ranges:
-                merges = "".join(f'<mergeCell ref="{cells}"/>' for cells in merged_ranges)
-                sheet.write(f'<mergeCells count="{len(merged_ranges)}">{merges}</mergeCells>')
-            sheet.write("</worksheet>")
-    return number - 1, len(merged_ranges)
-
-
-def _cell(address: str, value: str | int | float, centred: bool) -> str:
-    opening = f'<c r="{address}" s="1"' if centred else f'<c r="{address}"'
-    if not isinstance(value, str):
-        return f"{opening}><v>{value}</v></c>"
-    text = escape(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", value))
-    text = text.replace("\r", "&#13;")
-    return f'{opening} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+        with archive.open(_SHEET, "w") as sheet:
+            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            sheet.write(f'<row r="1">{titles}</row>'.encode())
+            for rows, starting in chunks:
+                sheet.write("".join(rows).encode())
+                row_count += len(rows)
+                ranges += starting
+            sheet.write(b"</sheetData>")
+            if ranges:
+                merges = "".join(f'<mergeCell ref="{cells}"/>' for cells in ranges)
+                sheet.write(f'<mergeCells count="{len(ranges)}">{merges}</mergeCells>'.encode())
+            sheet.write(b"</worksheet>")
+    return row_count, len(ranges)
+
+
+def _escaped(text: Column) -> Column:
+    """Text as a cell holds it. What XML cannot carry is spelt ``_x001B_``, as spreadsheets do."""
+    plain = F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4})", "_x005F_")
+    for character, entity in _ENTITIES.items():
+        plain = F.replace(plain, F.lit(character), F.lit(entity))
+
+    def spelt(character: Column) -> Column:
+        by_number = F.format_string("_x%04X_", F.ascii(character))
+        return F.when(character.rlike(_NOT_IN_XML), by_number).otherwise(character)
+
+    one_by_one = F.array_join(F.transform(F.split(plain, ""), spelt), "")
+    return F.when(text.rlike(_NOT_IN_XML), one_by_one).otherwise(plain)
+
+
+def _join(*pieces: str | Column) -> Column:
+    return F.concat(*map(F.lit, pieces))

@@ -4,11 +4,8 @@ Each reader takes the further columns that a job needs, and only those have to e
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardtally.operators.catalog import classify
 from wardtally.operators.columns import select_as
@@ -28,15 +25,12 @@ def read_encounters(
 ) -> DataFrame:
     """Every delivered row. An unknown service or a missing column raises ``ValueError``."""
 
-    @inheritable_thread_target(spark)
     def read_extract(service: Service) -> DataFrame:
         sources = service.columns._asdict() | {name: name for name in columns}
         extract = read_table(spark, data_dir, service.table, sources.values(), stream=stream)
-        return select_as(extract, sources).select(F.lit(service.name).alias("service"), "*")
+        return select_as(extract, sources).selectExpr(f"'{service.name}' AS service", "*")
 
-    # Opening a table means listing its files and fetching a footer: waits that can overlap.
-    with ThreadPoolExecutor() as pool:
-        return union_all(pool.map(read_extract, services_named(services)))
+    return union_all(map(read_extract, services_named(services)))
 
 
 def read_eligible(spark: SparkSession, data_dir: str, *columns: str, **options) -> DataFrame:

@@ -104,10 +104,11 @@ def read_typed_cells(files: DataFrame) -> DataFrame:
     return _unpack(files, records, added, consumed=["file_bytes"]).withColumn("cells", filled)
 
 
-def named_cells(names: Iterable[str], markers: Iterable[str] = MISSING_MARKERS) -> list[Column]:
+def named_cells(names: Iterable[str]) -> list[Column]:
     """The array ``cells`` as columns called ``names``, with null for a missing-value marker."""
     cells = {name: F.get("cells", index) for index, name in enumerate(names)}
-    return [F.when(~cell.isin(*markers), cell).alias(name) for name, cell in cells.items()]
+    markers = [F.lit(marker) for marker in MISSING_MARKERS]
+    return [F.when(~cell.isin(markers), cell).alias(name) for name, cell in cells.items()]
 
 
 def rejected_files(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardtally.operators.columns import MissingColumnsError, require_columns
+from wardtally.files import parquet_columns
+from wardtally.operators.columns import MissingColumnsError
 
 BATCH_SIZE_SETTING = "spark.wardtally.maxBytesPerTrigger"
 DEFAULT_BATCH_SIZE = str(256 * 2**30)
@@ -124,10 +125,10 @@ def read_table(
     """
     types = SCHEMAS[name]
     wanted = list(dict.fromkeys(columns or types))
-    if undeclared := [column for column in wanted if column not in types]:
-        raise MissingColumnsError(name, undeclared)
     path = table_path(data_dir, name)
-    require_columns(spark.read.parquet(path), wanted, name)
+    available = types.keys() & (parquet_columns(spark, path) or types)
+    if missing := [column for column in wanted if column not in available]:
+        raise MissingColumnsError(name, missing)
 
     schema = ", ".join(f"{column} {types[column]}" for column in wanted)
     if not stream:

@@ -1,13 +1,15 @@
 """Extracts and catalogs that arrive as xlsx workbooks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.lookups import translated
 from wardtally.scratch import materialise
 from wardtally.services import SERVICES, Roles
 from wardtally.sources.catalog import clean_catalog_columns
-from wardtally.sources.sheets import DATA, named_cells, read_columns, rejected_files
+from wardtally.sources.sheets import DATA, HEAD, named_cells, read_columns
+from wardtally.sources.tables import read_table
+from wardtally.sources.workbook_files import read_workbook_folder
 
 # The catalog sheet's headers.
 CATALOG_HEADERS = {
@@ -35,15 +37,32 @@ def decode_extracts(files: DataFrame) -> DataFrame:
     return rows.select("*", *named_cells(Roles._fields)).drop("cells")
 
 
-def decode_catalog(files: DataFrame, file_order: str, grouping: str = "category") -> DataFrame:
-    """The clean catalog held in ``files``, which are read in the order of column ``file_order``.
+def read_workbook_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    grouping: str = "category",
+    code_header: str = CATALOG_HEADERS["code"],
+) -> DataFrame:
+    """The clean catalog, from the xlsx files at ``path`` or else the table ``catalog_workbooks``.
 
+    Files count in the order of their paths or ids, so ``source_row`` is a file and a sheet row.
     One unusable file raises ``ValueError``: without it, codes would go uncategorised unnoticed.
     """
+    if path:
+        files = read_workbook_folder(spark, path)
+        file_order = F.concat_ws("/", "folder", "file_name")
+    else:
+        files = read_table(spark, data_dir, "catalog_workbooks")
+        file_order = F.col("file_id")
     columns = clean_catalog_columns(grouping)
-    headers = F.lit([CATALOG_HEADERS[source] for source in columns.values()])
-    rows = materialise(read_columns(files, headers))
-    if bad := rejected_files(rows.withColumn("folder", F.lit(None))).first():
-        raise ValueError(f"Cannot use catalog file {bad.file_name}: {bad.reason} ({bad.detail})")
-    place = F.struct(F.col(file_order).alias("file"), "sheet_row")
+    headers = CATALOG_HEADERS | {"code": code_header}
+    rows = materialise(read_columns(files, F.lit([headers[each] for each in columns.values()])))
+    worst = rows.where(HEAD).orderBy(F.col("verdict") == "ok").first()
+    if worst is None:
+        raise ValueError("There is no catalog file")
+    if worst.verdict != "ok":
+        detail = worst.problem or ", ".join(worst.missing_headers)
+        raise ValueError(f"Cannot use catalog file {worst.file_name}: {worst.verdict} ({detail})")
+    place = F.struct(file_order.alias("file"), "sheet_row")
     return rows.where(DATA).select(place.alias("source_row"), *named_cells(columns))

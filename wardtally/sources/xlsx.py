@@ -52,37 +52,35 @@ def read_sheet(content: bytes, wanted: Collection[str] | None = None) -> Sheet:
     """Read the first sheet in workbook order, keeping the columns whose header is ``wanted``."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _Workbook(archive)
-        headers, cells, merged_ranges = {}, defaultdict(dict), []
+        headers, cells, merged_ranges, kept = {}, defaultdict(dict), [], None
         number = last_row = 0
         for element in book.elements(book.first_sheet, "row", "mergeCell"):
             if "ref" in element.attrib:
                 merged_ranges.append(element.get("ref"))
                 continue
-            number = int(element.get("r", number + 1))
-            if not 1 <= number <= SHEET_ROWS:
-                raise ValueError(f"row {number} lies outside the sheet")
-            column = ""
-            for node in element:
-                column = node.get("r", "").rstrip(string.digits) or next_column(column)
-                kept = number == 1 or wanted is None or headers.get(column) in wanted
-                # Of other columns it only matters whether they make the row count as filled.
-                cell = book.value(node) if kept or last_row < number else None
-                if cell and cell[1]:
-                    last_row = max(last_row, number)
-                if cell and kept and cell[0] != "error":
-                    if number > 1:
-                        cells[column][number] = cell
-                    elif cell[1]:
-                        headers[column] = cell[1]
+            previous, number = number, int(element.get("r", number + 1))
+            if not previous < number <= SHEET_ROWS:
+                raise ValueError(f"row {number} is out of order or outside the sheet")
+            row = book.cells(element, kept)
+            # Cells that aren't kept are only looked at to tell whether the row is blank.
+            if _is_filled(row) or _is_filled(book.cells(element)):
+                last_row = number
+            if number == 1:
+                headers = {at: text for at, (kind, text) in row.items() if text and kind != "error"}
+                kept = wanted and {column for column, text in headers.items() if text in wanted}
+                continue
+            for column, cell in row.items():
+                if cell[0] != "error":
+                    cells[column][number] = cell
         return Sheet(headers, cells, last_row, merged_ranges, book.day_zero)
 
 
-def next_column(letters: str) -> str:
+def _next_column(letters: str) -> str:
     """The column to the right: ``A`` after none, ``AA`` after ``Z``."""
     if not letters:
         return "A"
     if letters[-1] == "Z":
-        return next_column(letters[:-1]) + "A"
+        return _next_column(letters[:-1]) + "A"
     return letters[:-1] + chr(ord(letters[-1]) + 1)
 
 
@@ -113,7 +111,16 @@ class _Workbook:
                     yield element
                     element.clear()
 
-    def value(self, node: Element) -> Cell | None:
+    def cells(self, row: Element, columns: Collection[str] | None = None) -> dict[str, Cell]:
+        """The cells of a row that hold something, in all columns or just some."""
+        found, column = {}, ""
+        for node in row:
+            column = node.get("r", "").rstrip(string.digits) or _next_column(column)
+            if (columns is None or column in columns) and (cell := self._value(node)):
+                found[column] = cell
+        return found
+
+    def _value(self, node: Element) -> Cell | None:
         """What a cell holds; for a formula, its cached result."""
         kind = node.get("t", "n")
         if kind == "inlineStr":
@@ -132,8 +139,10 @@ class _Workbook:
         return ("error" if kind == "e" else "text"), _unescaped(stored)
 
     def _text(self, item: Element) -> str:
-        pieces = [item, *item.findall(self._space + "r")]
-        return _unescaped("".join(piece.findtext(self._space + "t", "") for piece in pieces))
+        text = item.findtext(self._space + "t", "")
+        for run in item.findall(self._space + "r"):
+            text += run.findtext(self._space + "t", "")
+        return _unescaped(text)
 
     def _links(self, path: str) -> dict[str, str]:
         """The parts that ``path`` links to, by link id and by kind."""
@@ -156,7 +165,13 @@ class _Workbook:
         return {str(index) for index, style in numbered if style.get("numFmtId") in formats}
 
 
+def _is_filled(row: dict[str, Cell]) -> bool:
+    return any(text for _, text in row.values())
+
+
 def _number(stored: str) -> Cell:
+    if stored.isdecimal() and len(stored) < 19:
+        return "whole", stored.lstrip("0") or "0"
     if not float(stored).is_integer() or (exact := Decimal(stored)) != exact.to_integral_value():
         return "decimal", stored
     return ("whole" if abs(exact) < 2**63 else "decimal"), str(int(exact))

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.catalog import classify
-from wardtally.operators.corrections import EPISODE, effective, standing_corrections
+from wardtally.operators.corrections import effective, standing_corrections
+from wardtally.operators.episodes import EPISODE, of_same_episodes
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.joins import totals_by, union_all
-from wardtally.scratch import output_folder
+from wardtally.scratch import materialise, output_folder
 from wardtally.sinks.merge import add_counts
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_counted, read_eligible
 from wardtally.sources.tables import read_table
 from wardtally.streaming.runner import run_stream
 
+_ENCOUNTERS = "side = 'encounter'"
+_CORRECTIONS = "side = 'correction'"
+
 
 def stream_distinct_episodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
@@ -64,7 +68,7 @@ def stream_corrected_counts(
     counts = Table(spark, f"{out_dir}/corrected_counts")
     ledger = Table(spark, f"{out_dir}/correction_ledger", ["side"])
 
-    def publish(lines: DataFrame, batch: str) -> None:
+    def publish(lines: DataFrame, batch: Batch) -> None:
         if ledger.exists():
             earlier = _lines_concerned(ledger.read(), lines)
             changes = _tally(lines.unionByName(earlier), 1).unionByName(_tally(earlier, -1))
@@ -100,21 +104,16 @@ def stream_corrected_counts(
 
 def _lines_concerned(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """Earlier corrections of any episode in ``lines``, and earlier rows of those it corrects."""
-    episodes = lines.select(*EPISODE).distinct()
-    corrected = lines.where("side = 'correction'").select(*EPISODE).distinct()
-    return union_all(
-        [
-            ledger.where("side = 'correction'").join(episodes, EPISODE, "semi"),
-            ledger.where("side = 'encounter'").join(corrected, EPISODE, "semi"),
-        ]
-    )
+    corrections = of_same_episodes(ledger.where(_CORRECTIONS), lines)
+    encounters = of_same_episodes(ledger.where(_ENCOUNTERS), lines.where(_CORRECTIONS))
+    return materialise(corrections.unionByName(encounters))
 
 
 def _tally(lines: DataFrame, sign: int) -> DataFrame:
     """What the encounters among ledger lines count for under the corrections among them."""
     standing = standing_corrections(lines).selectExpr(*EPISODE, "struct(code) AS correction")
     return (
-        lines.where("side = 'encounter'")
+        lines.where(_ENCOUNTERS)
         .join(standing, EPISODE, "left")
         .selectExpr(
             "service",

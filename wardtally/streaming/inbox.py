@@ -7,7 +7,7 @@ from wardtally.operators.eligibility import is_counted
 from wardtally.operators.frequency import count_encounters
 from wardtally.scratch import output_folder
 from wardtally.sinks.merge import add_counts
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 from wardtally.sources.sheets import rejected_files
 from wardtally.sources.workbook_files import read_extract_files
 from wardtally.sources.workbooks import decode_extracts
@@ -34,7 +34,7 @@ def stream_workbook_inbox(
     counts = Table(spark, f"{out_dir}/inbox_counts")
     rejected = Table(spark, f"{out_dir}/inbox_rejected_files")
 
-    def publish(rows: DataFrame, batch: str) -> None:
+    def publish(rows: DataFrame, batch: Batch) -> None:
         rejected.append(rejected_files(rows), batch)
         files = F.count_distinct("file_id")
         added = count_encounters(rows.where(is_counted()), "service", "code", files=files)
@@ -42,8 +42,6 @@ def stream_workbook_inbox(
 
     rows = decode_extracts(_without_copies(read_extract_files(spark, data_dir, inbox, stream=True)))
     run_stream(rows, publish, name="inbox", out_dir=out_dir, every=every, state_on_disk=True)
-    if not counts.exists():
-        publish(spark.createDataFrame([], rows.schema), "nothing yet")
     return counts.read()
 
 

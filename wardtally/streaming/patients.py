@@ -9,7 +9,7 @@ from wardtally.functions.dates import SECONDS_PER_DAY, day_of, hours, month_of,
 from wardtally.operators.joins import totals_by
 from wardtally.scratch import output_folder
 from wardtally.sinks.merge import merge_into
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 from wardtally.sources.encounters import read_categorised, read_eligible
 from wardtally.streaming.runner import run_stream
 
@@ -32,7 +32,7 @@ def stream_care_spells(
     out_dir = output_folder(spark, out_dir)
     table = Table(spark, f"{out_dir}/care_spells", ["last_month"])
 
-    def publish(pieces: DataFrame, batch: str) -> None:
+    def publish(pieces: DataFrame, batch: Batch) -> None:
         merge_into(
             table,
             pieces,
@@ -45,7 +45,7 @@ def stream_care_spells(
         spark, data_dir, "patient_id", "attended_at", services=["outpatient"], stream=True
     )
     run_stream(
-        visits.select(*_CARE, "attended_at").where("patient_id IS NOT NULL AND attended_at IS NOT NULL"),
+        visits.select(*_CARE, "attended_at").dropna(),
         publish,
         name="care_spells",
         out_dir=out_dir,
@@ -109,8 +109,8 @@ def stream_emergency_admissions(
 def _pieces_of_spells(visits: DataFrame, gap_days: int) -> DataFrame:
     """One piece per slot of ``gap_days`` days: visits that close together share a spell anyway."""
     slot = F.floor(F.unix_date(day_of("attended_at")) / gap_days)
-    rows = visits.selectExpr(*_CARE, "attended_at AS first_at", "attended_at AS last_at", "1 AS visits", "attended_at")
-    return _spans(rows.withColumn("span", slot))
+    as_piece = ["attended_at AS first_at", "attended_at AS last_at", "1 AS visits"]
+    return _spans(visits.withColumn("span", slot).selectExpr("*", *as_piece))
 
 
 def _join_pieces(pieces: DataFrame, gap_days: int) -> DataFrame:

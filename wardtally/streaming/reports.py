@@ -10,7 +10,7 @@ from wardtally.operators.report import build_report
 from wardtally.scratch import output_folder
 from wardtally.services import SERVICE_NAMES
 from wardtally.sinks.reports import publish_reports, report_table
-from wardtally.sinks.table import Table
+from wardtally.sinks.table import Batch, Table
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_classified, read_eligible
 from wardtally.streaming.runner import run_stream
@@ -24,7 +24,7 @@ def stream_category_report(
     reports = report_table(spark, out_dir)
     entries = read_entries(spark, data_dir, "subcategory")
 
-    def publish(label_counts: DataFrame, batch: str) -> None:
+    def publish(label_counts: DataFrame, batch: Batch) -> None:
         report = build_report(label_counts, entries, ["service"])
         publish_reports(reports, report, SERVICE_NAMES, batch=batch)
 
@@ -50,7 +50,7 @@ def stream_rolling_week_counts(
     out_dir = output_folder(spark, out_dir)
     table = Table(spark, f"{out_dir}/rolling_counts")
 
-    def publish(daily: DataFrame, batch: str) -> None:
+    def publish(daily: DataFrame, batch: Batch) -> None:
         first_day = F.explode(F.sequence(F.date_sub("day", days - 1), "day"))
         windows = totals_by(
             daily.withColumn("first_day", first_day),
@@ -62,7 +62,7 @@ def stream_rolling_week_counts(
 
     visits = read_classified(
         spark, data_dir, "attended_at", "loaded_at", services=["emergency"], stream=True
-    )
+    ).where("attended_at IS NOT NULL")
     is_late = F.col("loaded_at") > F.col("attended_at") + hours(late_hours)
     daily = count_encounters(
         visits, day_of("attended_at").alias("day"), "category", late_encounters=F.count_if(is_late)

@@ -5,7 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardtally import files
 from wardtally.scratch import materialise, scratch_scope
+from wardtally.sinks.table import Batch
 
 # For state that grows with the data. Spark's default keeps all of it on the executors' heaps.
 DISK_STATE = {
@@ -19,7 +21,7 @@ DISK_STATE = {
 
 def run_stream(
     stream: DataFrame,
-    publish: Callable[[DataFrame, str], None],
+    publish: Callable[[DataFrame, Batch], None],
     *,
     name: str,
     out_dir: str,
@@ -32,8 +34,8 @@ def run_stream(
 
     Args:
         stream: The streaming rows.
-        publish: Takes a batch's rows and its name. After a stop it may get the last batch again,
-            under the same name, so it must pass that name on to the tables that it changes.
+        publish: Takes a batch's rows and its identity. After a stop it may get the last batch
+            again, so it must pass the identity on to the tables that it changes.
         name: Names the query and its checkpoint under ``out_dir``.
         out_dir: The job's output folder. The checkpoint and the tables belong together.
         every: The time between batches, or ``None`` to take what has arrived and return.
@@ -41,23 +43,28 @@ def run_stream(
         reduce: Shrinks a batch before it is stored for ``publish``, which may then read it often.
         state_on_disk: Use ``DISK_STATE`` wherever the session has no settings of its own.
     """
+    spark, checkpoint = stream.sparkSession, f"{out_dir}/checkpoints/{name}"
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            publish(materialise(reduce(rows)), f"{name} {number}")
+            # A stateful query's own session has no adaptive execution, so cannot split hot keys.
+            publish(materialise(reduce(rows), read_by=spark), Batch(name, number))
 
     writer = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with _defaults(stream.sparkSession, DISK_STATE if state_on_disk else {}):
+    with _defaults(spark, DISK_STATE if state_on_disk else {}):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.names_in(spark, f"{checkpoint}/offsets"):
+        # Nothing has ever arrived. Empty tables say so better than missing ones.
+        publish(reduce(spark.createDataFrame([], stream.schema)), Batch(f"{name} idle"))
 
 
 @contextmanager
