@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 from tests.comparing import assert_matches_statement, in_order, query, rows_of
 from tests.made_up import odd_tables
 from wardtally.definitions import with_terms
+from wardtally.plans.quality.auditors import coding_audit_sample
 from wardtally.plans.quality.codes import code_label_families
 from wardtally.plans.quality.deliveries import eligibility_funnel
-from wardtally.plans.quality.sampling import coding_audit_sample
 from wardtally.sinks.table import Table
 
 

@@ -24,6 +24,7 @@ def test_on_odd_rows(spark, odd_dir, name):
         "all_services_report",
         "code_cooccurrence",
         "code_repair_candidates",
+        "publishable_counts",
         "resolve_retired_codes",
         "run_spans",
         "transfer_chains",

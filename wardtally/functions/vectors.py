@@ -12,10 +12,9 @@ def constant(values: Sequence, kind: str = "array<double>") -> Column:
     return F.from_json(F.lit(json.dumps(values)), kind)
 
 
-def mean_vector(vector: str, size: int, weight: str = "1") -> Column:
-    """Aggregate: the weighted mean of a column of arrays with ``size`` elements."""
-    means = (f"try_divide(sum({weight} * {vector}[{i}]), sum({weight}))" for i in range(size))
-    return F.expr(f"array({', '.join(means)})")
+def mean_vector(vector: str, size: int) -> Column:
+    """Aggregate: the mean of a column of arrays with ``size`` elements."""
+    return F.expr(f"array({', '.join(f'avg({vector}[{index}])' for index in range(size))})")
 
 
 def scaled(vector: str | Column, factor: Column) -> Column:

@@ -58,6 +58,37 @@ def service_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumn("pct_of_district", percent_within("encounters", "district"))
 
 
+def publishable_counts(spark: SparkSession, data_dir: str, *, min_count: int = 5) -> DataFrame:
+    """Give yearly encounters per district and category, with counts too small to publish hidden.
+
+    A count under ``min_count`` could identify someone, and is null. If a district's hidden counts
+    together stay under it, subtraction from the total would give them away, so the next smallest
+    count is hidden with them. A total under ``min_count`` is null too.
+    """
+    districts = read_table(spark, data_dir, "facilities", ["facility_id", "district"])
+    rows = read_classified(spark, data_dir, "facility_id", "attended_at")
+    cells = count_encounters(
+        rows.join(districts, "facility_id", "left"),
+        "district",
+        F.year("attended_at").alias("year"),
+        "category",
+    )
+    table = Window.partitionBy("district", "year")
+    smaller = table.orderBy("encounters", "category").rowsBetween(Window.unboundedPreceding, -1)
+    hidden = F.when(F.col("encounters") < min_count, "small").when(
+        F.sum("encounters").over(smaller) < min_count, "complement"
+    )
+    total = F.sum("encounters").over(table)
+    return cells.select(
+        "district",
+        "year",
+        "category",
+        F.when(hidden.isNull(), F.col("encounters")).alias("encounters"),
+        hidden.alias("hidden_as"),
+        F.when(total >= min_count, total).alias("district_encounters"),
+    )
+
+
 def regrouping_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how encounters move if reports switch from categories to the suggested grouping."""
     cells = totals_by(

@@ -25,9 +25,9 @@ from wardtally.services import SERVICE_NAMES
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_counted
 
-_FRAGMENT_LENGTH = 6
+_FRAGMENT_LENGTH = 7
 _DIMENSIONS = 16
-_WORDING_PASSES = 8
+_WORDING_PASSES = 6
 
 # The evidence of this many patients or encounters counts half.
 _HALF_WEIGHT_USE = 20
@@ -68,11 +68,11 @@ def _wording(entries: DataFrame, groups: int, seed: int) -> DataFrame:
     uses = with_totals(entries.select("code", fragment), ["fragment"], codes=F.count("*"))
     # A fragment of one code links nothing, and one of more codes than a group has is mere phrasing.
     telling = uses.where(F.col("codes").between(2, max(2, entries.count() // groups)))
-    links = materialise(telling.selectExpr("code", "fragment", "1 / sqrt(codes) AS rarity"))
+    links = materialise(telling.drop("codes"))
 
     start = (f"xxhash64({seed:d}, {axis}, code) / pow(2, 63)" for axis in range(_DIMENSIONS))
     codes = entries.selectExpr("code", f"array({', '.join(start)}) AS wording")
-    mean = mean_vector("wording", _DIMENSIONS, weight="rarity")
+    mean = mean_vector("wording", _DIMENSIONS)
     for _ in range(_WORDING_PASSES):
         fragments = totals_by(links.join(codes, "code"), ["fragment"], wording=mean)
         codes = materialise(totals_by(links.join(fragments, "fragment"), ["code"], wording=mean))
