@@ -122,3 +122,16 @@ def test_code_grouping_recovers_planted_families(spark, make_data):
     rows = rows_of(grouped, "code", "proposed_group", "group_codes")
     assert [(code.split()[0], 12) for code, *_ in rows] == [(g.split()[0], n) for _, g, n in rows]
     assert len(rows) == 24
+
+
+@pytest.mark.parametrize(
+    "job", [facility_mix_clusters, forecast_category_volume, learn_category_from_label]
+)
+def test_empty_tables_give_an_empty_result(spark, make_data, job):
+    assert job(spark, make_data()).isEmpty()
+
+
+def test_code_grouping_with_fewer_codes_than_groups(spark, odd_dir):
+    grouped = learn_code_grouping(spark, odd_dir).where("proposed_group IS NOT NULL")
+    every_code = with_terms("SELECT code FROM entries")
+    assert_matches_statement(grouped.select("code"), odd_dir, every_code)

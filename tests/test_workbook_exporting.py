@@ -84,7 +84,7 @@ def test_unfit_reports_are_refused_before_any_file_is_written(spark, out_dir):
         write_workbooks(rows, out_dir, {"code": "Code"})
     with pytest.raises(ValueError, match="category_count.*total_count"):
         write_report_workbooks(rows, out_dir)
-    assert not Path(out_dir).exists()
+    assert not list(Path(out_dir).glob("*"))
 
 
 def test_a_stopped_write_leaves_the_earlier_file(tmp_path):

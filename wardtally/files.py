@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside ``folder``."""
     system, located = _locate(spark, folder)

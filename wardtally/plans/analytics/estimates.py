@@ -17,6 +17,7 @@ _PATIENT_SKETCH_BITS = 14
 
 # With this many counters, a code's estimate is off by about 0.02% of all rows at most.
 _CODES_TRACKED = 10_000
+_MERGE_LANES = 1_000
 
 # A percentile's rank is off by about one part in this many.
 _RANK_ACCURACY = 2_000
@@ -62,12 +63,20 @@ def approx_frequent_codes(
     """
     cut = 0.9 * min_share
     room = math.ceil(2 / cut)
-    leaders = f"approx_top_k(code, {room}, {max(_CODES_TRACKED, 20 * room)})"
+    tracked = max(_CODES_TRACKED, 20 * room)
+    # With so few groups, the map tasks' summaries would all meet in four tasks; merge in two steps.
+    lane = F.spark_partition_id() % _MERGE_LANES
+    lanes = count_encounters(
+        read_counted(spark, data_dir).withColumn("lane", lane),
+        "service",
+        "lane",
+        summary=F.expr(f"approx_top_k_accumulate(code, {tracked})"),
+    )
     services = totals_by(
-        read_counted(spark, data_dir),
+        lanes,
         ["service"],
-        leaders=F.expr(leaders),
-        service_encounters=F.count("*"),
+        leaders=F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {room})"),
+        service_encounters=F.sum("encounters"),
     )
     codes = services.selectExpr(
         "service", "inline(leaders) AS (code, encounters)", "service_encounters"

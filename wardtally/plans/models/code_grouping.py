@@ -54,15 +54,22 @@ def learn_code_grouping(
     points = codes.select(
         "code", "description", "suggested_group", "encounters", _features(codes).alias("features")
     )
-    model = KMeans(k=groups, seed=seed, predictionCol="cluster").fit(points)
     return with_totals(
-        materialise(model.transform(points).drop("features")),
+        materialise(_clustered(materialise(points), groups, seed).drop("features")),
         ["cluster"],
         proposed_group=F.expr("min_by(code, struct(-encounters, code))"),
         group_codes=F.count("*"),
     ).drop("cluster")
 
 
+def _clustered(points: DataFrame, groups: int, seed: int) -> DataFrame:
+    # KMeans fails if asked for more clusters than there are different points.
+    clusters = len(points.select("features").distinct().take(groups))
+    if clusters < 2:
+        return points.withColumn("cluster", F.lit(0))
+    return KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points).transform(points)
+
+
 def _wording(entries: DataFrame, groups: int, seed: int) -> DataFrame:
     fragment = F.explode(word_fragments("description", _FRAGMENT_LENGTH)).alias("fragment")
     uses = with_totals(entries.select("code", fragment), ["fragment"], codes=F.count("*"))

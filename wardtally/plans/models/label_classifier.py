@@ -29,17 +29,19 @@ def learn_category_from_label(
     """
     entries = materialise(read_entries(spark, data_dir, "description"))
     taught = entries.where("category IS NOT NULL").where(F.col("source_row") % hold_out_every != 0)
-    model = train_label_model(taught.selectExpr("description AS label", "category").dropna())
-
+    examples = taught.selectExpr("description AS label", "category").dropna()
     in_question = read_counted(spark, data_dir).join(taught, "code", "left_anti")
     labels = classify(count_encounters(in_question, "code", "label"), entries)
-    return suggest_categories(model, labels.withColumnRenamed("category", "known_category"))
+    labels = labels.withColumnRenamed("category", "known_category")
+    if not examples.isEmpty():
+        return suggest_categories(train_label_model(examples), labels)
+    if not labels.isEmpty():
+        raise ValueError("The catalog has no entry with a description and a category to learn from")
+    return labels.selectExpr("*", "'' AS predicted_category", "0D AS confidence")
 
 
 def train_label_model(examples: DataFrame) -> PipelineModel:
     """Fit a model on rows of ``label`` and ``category``."""
-    if examples.isEmpty():
-        raise ValueError("The catalog has no entry with both a description and a category")
     stages = [
         StringIndexer(inputCol="category", outputCol="class", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="fragments", outputCol="features", numFeatures=_FEATURES),

@@ -29,6 +29,11 @@ from wardtally.sources.workbooks import CATALOG_HEADERS, read_workbook_catalog
 
 _TITLES = {service.name: service.title for service in SERVICES}
 
+# The names under which the hospital's staff look for the results.
+_REPORT_FILE = "{title}_processed.xlsx"
+_FREQUENCY_FILE = "resultados.xlsx"
+_CLEAN_CATALOG_FILE = "CID10_clean.xlsx"
+
 
 def workbook_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each facility's report for each service as a merged-cell workbook, and list the files.
@@ -72,7 +77,7 @@ def workbook_to_workbook_report(
     A service without kept rows gets a workbook of headers alone. Returns the written sheets' rows
     as their cells stand.
     """
-    names = {each.name: f"{each.title}_processed.xlsx" for each in services_named(services)}
+    names = {each.name: _REPORT_FILE.format(title=each.title) for each in services_named(services)}
     variant = Variant(variant)
     out_dir = output_folder(spark, out_dir)
     catalog = catalog_table(spark, out_dir)
@@ -110,7 +115,7 @@ def frequency_workbook(
     out_dir = output_folder(spark, out_dir)
     rows = workbook_ingest(spark, data_dir, out_dir, inbox=inbox, services=[service])
     ranked = build_frequency_list(count_labels(rows.where(is_eligible()))).rows()
-    return _through_workbook(ranked, f"{out_dir}/{service}_frequency", "resultados.xlsx", headers)
+    return _through_workbook(ranked, f"{out_dir}/{service}_frequency", _FREQUENCY_FILE, headers)
 
 
 def clean_catalog_workbook(
@@ -125,7 +130,7 @@ def clean_catalog_workbook(
     headers = {name: REPORT_HEADERS[name] for name in ("code", "category", "subcategory")}
     catalog = read_workbook_catalog(spark, data_dir, catalog_path, grouping)
     rows = Groups.of(catalog).with_position(["source_row"]).rows()
-    return _through_workbook(rows, output_folder(spark, out_dir), "CID10_clean.xlsx", headers)
+    return _through_workbook(rows, output_folder(spark, out_dir), _CLEAN_CATALOG_FILE, headers)
 
 
 def combine_report_workbooks(

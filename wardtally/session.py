@@ -30,3 +30,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session's shuffles are planned for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -21,7 +21,6 @@ from wardtally.operators.columns import require_columns
 from wardtally.operators.layout import RUN_COLUMNS, WHOLE_REPORT_COLUMNS, blank_repeats
 from wardtally.operators.report import REPORT_HEADERS
 from wardtally.scratch import materialise
-from wardtally.session import shuffle_partitions
 from wardtally.sinks.xlsx import merged_ranges, pack_sheet, row_xml
 from wardtally.sources.xlsx import SHEET_ROWS
 
@@ -80,7 +79,7 @@ def write_workbooks(
 
     number = F.col("position") + 1
     spelt_out = (
-        sheets.repartition(shuffle_partitions(spark), "file_name")
+        sheets.repartition("file_name")
         .sortWithinPartitions("file_name", "position")
         .select(
             *dict.fromkeys(["file_name", *listed]),
@@ -96,6 +95,7 @@ def write_workbooks(
         listed,
         to_arrow_schema(schema),
     )
+    files.make_folder(spark, folder)
     return materialise(spelt_out.mapInArrow(write, schema))
 
 
@@ -128,7 +128,6 @@ def _write_files(
 def replacing(folder: str, name: str) -> Iterator[BinaryIO]:
     """Write under a hidden name of this attempt's own, and move the file into place when whole."""
     system, base = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
-    system.create_dir(base)
     draft = f"{base}/.{uuid4().hex}.tmp"
     target = system.open_output_stream(draft)
     try:

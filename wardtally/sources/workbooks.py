@@ -7,7 +7,7 @@ from wardtally.functions.lookups import translated
 from wardtally.scratch import materialise
 from wardtally.services import SERVICES, Roles
 from wardtally.sources.catalog import clean_catalog_columns
-from wardtally.sources.sheets import DATA, HEAD, named_cells, read_columns
+from wardtally.sources.sheets import DATA, named_cells, read_columns
 from wardtally.sources.tables import read_table
 from wardtally.sources.workbook_files import read_workbook_folder
 
@@ -58,11 +58,10 @@ def read_workbook_catalog(
     columns = clean_catalog_columns(grouping)
     headers = CATALOG_HEADERS | {"code": code_header}
     rows = materialise(read_columns(files, F.lit([headers[each] for each in columns.values()])))
-    worst = rows.where(HEAD).orderBy(F.col("verdict") == "ok").first()
-    if worst is None:
-        raise ValueError("There is no catalog file")
-    if worst.verdict != "ok":
-        detail = worst.problem or ", ".join(worst.missing_headers)
-        raise ValueError(f"Cannot use catalog file {worst.file_name}: {worst.verdict} ({detail})")
+    if path and rows.isEmpty():
+        raise ValueError(f"There is no xlsx file at {path}")
+    if bad := rows.where("verdict <> 'ok'").first():
+        detail = bad.problem or ", ".join(bad.missing_headers)
+        raise ValueError(f"Cannot use catalog file {bad.file_name}: {bad.verdict} ({detail})")
     place = F.struct(file_order.alias("file"), "sheet_row")
     return rows.where(DATA).select(place.alias("source_row"), *named_cells(columns))

@@ -16,8 +16,9 @@ from wardtally.sources.encounters import read_counted, read_eligible
 from wardtally.sources.tables import read_table
 from wardtally.streaming.runner import run_stream
 
-_ENCOUNTERS = "side = 'encounter'"
-_CORRECTIONS = "side = 'correction'"
+_ENCOUNTER = [*EPISODE, "code"]
+_ENCOUNTER_LINES = "side = 'encounter'"
+_CORRECTION_LINES = "side = 'correction'"
 
 
 def stream_distinct_episodes(
@@ -25,32 +26,29 @@ def stream_distinct_episodes(
 ) -> DataFrame:
     """Drop resent rows from the outpatient stream and count each episode's diagnosis once.
 
-    Each encounter is appended to ``distinct_encounters`` when it is first seen. A row without an
-    episode is an encounter of its own.
+    Each encounter is appended to ``distinct_encounters`` when it is first seen, and that table is
+    also the memory of what has been seen. A row without an episode is an encounter of its own.
     """
     out_dir = output_folder(spark, out_dir)
     table = Table(spark, f"{out_dir}/distinct_encounters")
     entries = read_entries(spark, data_dir)
+
+    def publish(encounters: DataFrame, batch: Batch) -> None:
+        if table.exists():
+            seen = of_same_episodes(table.read(), encounters)
+            encounters = encounters.join(seen, _ENCOUNTER, "left_anti")
+        table.append(encounters, batch)
+
     rows = read_counted(
         spark, data_dir, "episode_id", "source_row", services=["outpatient"], stream=True
     )
-    # dropDuplicates would send every copy of an episode to one task; an aggregation combines them
-    # before the shuffle. The clock stands still during a batch, also when the batch is repeated,
-    # so a key is new exactly if it was first and last seen at the same time.
-    sightings = totals_by(
-        rows.withColumn("seen_at", F.current_timestamp()),
-        ["episode_id", "code", F.expr("IF(episode_id IS NULL, source_row, NULL) AS lone_row")],
-        source_row=F.min("source_row"),
-        is_new=F.min("seen_at") == F.max("seen_at"),
-    )
     run_stream(
-        sightings.where("is_new").select("episode_id", "code", "source_row"),
-        table.append,
+        rows.drop("label"),
+        publish,
         name="distinct_encounters",
         out_dir=out_dir,
         every=every,
-        mode="update",
-        state_on_disk=True,
+        reduce=_first_sightings,
     )
     counts = classify(count_encounters(table.read(), "code"), entries)
     return counts.select("code", "category", "encounters")
@@ -91,21 +89,20 @@ def stream_corrected_counts(
         "corrected_at",
         "correction_id",
     )
-    run_stream(
-        union_all([encounters, corrections]),
-        publish,
-        name="corrected_counts",
-        out_dir=out_dir,
-        every=every,
-        reduce=lambda rows: totals_by(rows, rows.columns, copies=F.count("*")),
-    )
+    lines = union_all([encounters, corrections])
+    run_stream(lines, publish, name="corrected_counts", out_dir=out_dir, every=every)
     return counts.read()
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    lone_row = F.expr("IF(episode_id IS NULL, source_row, NULL) AS lone_row")
+    return totals_by(rows, [*_ENCOUNTER, lone_row], source_row=F.min("source_row")).drop("lone_row")
+
+
 def _lines_concerned(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """Earlier corrections of any episode in ``lines``, and earlier rows of those it corrects."""
-    corrections = of_same_episodes(ledger.where(_CORRECTIONS), lines)
-    encounters = of_same_episodes(ledger.where(_ENCOUNTERS), lines.where(_CORRECTIONS))
+    corrections = of_same_episodes(ledger.where(_CORRECTION_LINES), lines)
+    encounters = of_same_episodes(ledger.where(_ENCOUNTER_LINES), lines.where(_CORRECTION_LINES))
     return materialise(corrections.unionByName(encounters))
 
 
@@ -113,13 +110,13 @@ def _tally(lines: DataFrame, sign: int) -> DataFrame:
     """What the encounters among ledger lines count for under the corrections among them."""
     standing = standing_corrections(lines).selectExpr(*EPISODE, "struct(code) AS correction")
     return (
-        lines.where(_ENCOUNTERS)
+        lines.where(_ENCOUNTER_LINES)
         .join(standing, EPISODE, "left")
         .selectExpr(
             "service",
             "IF(correction IS NULL, code, correction.code) AS code",
-            f"{sign} * copies AS encounters",
-            f"{sign} * IF(correction IS NULL, 0, copies) AS recoded",
+            f"{sign}L AS encounters",
+            f"IF(correction IS NULL, 0, {sign}L) AS recoded",
         )
         .where("code IS NOT NULL")
     )

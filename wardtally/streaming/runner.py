@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardtally import files
 from wardtally.scratch import materialise, scratch_scope
+from wardtally.session import is_local, shuffle_partitions
 from wardtally.sinks.table import Batch
 
 # For state that grows with the data. Spark's default keeps all of it on the executors' heaps.
@@ -56,7 +57,7 @@ def run_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with _defaults(spark, DISK_STATE if state_on_disk else {}):
+    with _changed(spark, _state_settings(spark, state_on_disk)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -67,14 +68,27 @@ def run_stream(
         publish(reduce(spark.createDataFrame([], stream.schema)), Batch(f"{name} idle"))
 
 
+def _state_settings(spark: SparkSession, on_disk: bool) -> dict[str, str]:
+    wanted = DISK_STATE if on_disk else {}
+    settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # Every partition of the state costs a commit per batch, and one machine will never grow.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
+    return settings
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need only hold until then."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
