@@ -7,10 +7,17 @@ import zipfile
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
+from tests.made_up import START
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
+# An emergency extract's file name and headers, and a made-up visit.
+NAME = "BD Urgencias.xlsx"
+HEADERS = ("Clase de consulta", "Cod Diag Princl", "Diag.Princ")
+VISIT = ("Urgencias", "J00X", "Resfriado")
+
 
 class Raw(str):
     """The XML of a cell after its address, such as ``t="e"><v>#REF!</v>``."""
@@ -78,6 +85,14 @@ def workbook(*rows, shared: str = "", merged=(), xml: str = "", from_1904: bool
     return content.getvalue()
 
 
+def delivered(*files: bytes | dict) -> dict:
+    """The table of delivered files, each given by its bytes or by the columns that differ."""
+    usual = {"folder": "sede 1", "file_name": NAME, "loaded_at": START}
+    described = (file if isinstance(file, dict) else {"file_bytes": file} for file in files)
+    rows = [usual | {"file_id": number} | file for number, file in enumerate(described, start=1)]
+    return {"extract_workbooks": rows}
+
+
 def first_sheet(content: bytes) -> tuple[dict[tuple[int, str], str | float], set[str]]:
     """The first sheet's values by row and column letters, and its merged ranges."""
     archive = zipfile.ZipFile(io.BytesIO(content))

@@ -38,12 +38,24 @@ def test_a_late_label_multiplies_earlier_deliveries_and_a_repeat_adds_nothing(
     ]
 
 
+def test_a_refresh_of_growing_tables_takes_only_the_new_rows(spark, make_data, out_dir):
+    data = make_data()
+    assert incremental_report_refresh(spark, data, out_dir).isEmpty()
+    make_data(**extract("surgery", [{"loaded_at": JANUARY}, {"loaded_at": FEBRUARY}]))
+    incremental_report_refresh(spark, data, out_dir, batches=1)
+    make_data(**extract("surgery", [{"loaded_at": MARCH}], first_row=3))
+    for batches in (2, 3):
+        report = incremental_report_refresh(spark, data, out_dir, batches=batches)
+        assert rows_of(report, "code_count", "last_loaded") == [(3, MARCH.date())]
+
+
 def test_a_refresh_stopped_between_counts_and_reports_goes_on(
     spark, odd_dir, out_dir, stop_before_commit
 ):
-    stop_before_commit("reports", skip=1)
-    with pytest.raises(InterruptedError):
-        incremental_report_refresh(spark, odd_dir, out_dir)
+    for batches in (3, 1):
+        stop_before_commit("reports", skip=1)
+        with pytest.raises(InterruptedError):
+            incremental_report_refresh(spark, odd_dir, out_dir, batches=batches)
     resumed = incremental_report_refresh(spark, odd_dir, out_dir)
     assert_matches_statement(resumed, odd_dir, sql_definition(incremental_report_refresh))
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of
 from tests.made_up import catalog, extract
+from tests.worked_example import CATALOG, INCLUSIVE, visits
 from wardtally.definitions import sql_definition
 from wardtally.plans.reports.details import service_source
 from wardtally.plans.reports.publishing import (
@@ -26,61 +27,10 @@ from wardtally.plans.reports.views import (
     run_spans,
     suppress_repeats,
 )
-from wardtally.services import SERVICE_NAMES, service_named
+from wardtally.services import SERVICE_NAMES
 from wardtally.sinks.reports import report_table
 from wardtally.sinks.table import Table
 
-CATALOG = catalog(
-    ("J00X", "Respiratorio", "Vías altas", "Agudas"),
-    ("J189", "Respiratorio", "Neumonías", "Agudas"),
-    ("A09X", "Infecciosas", "Intestinales", "Agudas"),
-    ("B349", "Infecciosas", "Virales", "Agudas"),
-    ("I10X", "Circulatorio", "Hipertensivas", "Crónicas"),
-    ("I219", "Circulatorio", "Isquémicas", "Agudas"),
-    ("R51X", "Síntomas", "Generales", "Otras"),
-    ("J00X", "Duplicada", "Duplicada", "Otras"),
-    ("K359", "Digestivo", "Apéndice", "Agudas"),
-)
-
-INCLUSIVE = [
-    (1, "J00X", 4, "Resfriado", "Respiratorio", "Vías altas", 12, 100 / 3, 25, 48.0),
-    (2, "J00X", 4, "Rinofaringitis", "Respiratorio", "Vías altas", 12, 100 / 3, 25, 48.0),
-    (3, "J189", 2, "Neumonía", "Respiratorio", "Neumonías", 12, 100 / 6, 25, 48.0),
-    (4, "J189", 2, None, "Respiratorio", "Neumonías", 12, 100 / 6, 25, 48.0),
-    (5, "I10X", 2, "Hipertensión", "Circulatorio", "Hipertensivas", 4, 50.0, 25, 16.0),
-    (6, "I219", 2, "Infarto", "Circulatorio", "Isquémicas", 4, 50.0, 25, 16.0),
-    (7, "A09X", 3, "Diarrea", "Infecciosas", "Intestinales", 4, 75.0, 25, 16.0),
-    (8, "B349", 1, "Virosis", "Infecciosas", "Virales", 4, 25.0, 25, 16.0),
-    (9, "R51X", 0, None, "Síntomas", "Generales", 0, None, 25, 0.0),
-    (10, "Z999", 5, "Sin catálogo", None, None, None, None, 25, None),
-]
-
-
-def visits(service: str) -> dict:
-    kept = service_named(service).kept_status
-    kinds = [
-        (kept, "J00X", "Resfriado", 3),
-        (kept, "J00X", "Rinofaringitis", 1),
-        (kept, "J189", "Neumonía", 2),
-        (kept, "J189", None, 1),
-        (kept, "A09X", "Diarrea", 3),
-        (kept, "B349", "Virosis", 1),
-        (kept, "I10X", "Hipertensión", 2),
-        (kept, "I219", "Infarto", 2),
-        (kept, "R51X", None, 1),
-        (kept, "Z999", "Sin catálogo", 5),
-        (kept, None, "Sin código", 1),
-        (kept.swapcase(), "J00X", "Resfriado", 1),
-        (kept + " ", "J00X", "Resfriado", 1),
-        (None, "J00X", "Resfriado", 1),
-    ]
-    rows = [
-        {"status": status, "code": code, "label": label, "facility_id": 1}
-        for status, code, label, copies in kinds
-        for _ in range(copies)
-    ]
-    return extract(service, rows)
-
 
 @pytest.fixture
 def data(make_data) -> str:
@@ -210,13 +160,19 @@ def test_snapshots_resume_after_a_stop(spark, odd_dir, out_dir, stop_before_comm
     stop_before_commit("ordered")
     with pytest.raises(InterruptedError):
         stage_snapshots(spark, odd_dir, out_dir, services=["surgery"])
-    counted = Table(spark, f"{out_dir}/snapshots/counted")
+    counted = Table(spark, f"{out_dir}/snapshots/run-1/counted")
     (kept,) = counted.folders()
     resumed = stage_snapshots(spark, odd_dir, out_dir)
     assert kept in counted.folders()
     assert_matches_statement(resumed, odd_dir, sql_definition(stage_snapshots))
 
 
+def test_a_finished_snapshot_run_is_not_reused(spark, make_data, out_dir):
+    stage_snapshots(spark, make_data(), out_dir, services=["surgery"])
+    data = make_data(**extract("surgery", [{}]))
+    assert stage_snapshots(spark, data, out_dir, services=["surgery"]).count() == 4
+
+
 def test_csv_copies_carry_the_sheet_headers(spark, data, out_dir):
     assert_same_rows(rows_of(reports_as_csv(spark, data, out_dir).drop("service")), INCLUSIVE)
     (path,) = Path(out_dir).rglob("*.csv")

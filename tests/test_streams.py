@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_statement, rows_of
 from tests.made_up import START, catalog, extract, odd_tables
-from tests.spreadsheets import workbook
-from tests.test_workbook_loading import HEADERS, NAME, VISIT
+from tests.spreadsheets import HEADERS, NAME, VISIT, workbook
 from wardtally.definitions import sql_definition
 from wardtally.services import SERVICES
 from wardtally.sinks.table import Batch, Table

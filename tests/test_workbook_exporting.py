@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_statement, rows_of, table_of
 from tests.made_up import extract
-from tests.spreadsheets import first_sheet, workbook
-from tests.test_reports import CATALOG, INCLUSIVE, visits
-from tests.test_workbook_loading import HEADERS, NAME, VISIT, delivered
+from tests.spreadsheets import HEADERS, NAME, VISIT, delivered, first_sheet, workbook
+from tests.worked_example import CATALOG, INCLUSIVE, visits
 from wardtally.definitions import sql_beside
 from wardtally.plans.workbooks.exporting import (
     clean_catalog_workbook,

@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import in_order, rows_of
 from tests.made_up import START
-from tests.spreadsheets import Raw, first_sheet, row_xml, workbook
+from tests.spreadsheets import HEADERS, NAME, VISIT, Raw, delivered, first_sheet, row_xml, workbook
 from wardtally.plans.workbooks.archive import (
     archive_table,
     archive_workbooks,
@@ -30,17 +30,6 @@ from wardtally.sources.sheets import MISSING_MARKERS
 from wardtally.sources.workbook_files import read_extract_files
 from wardtally.streaming.inbox import stream_workbook_inbox
 
-NAME = "BD Urgencias.xlsx"
-HEADERS = ("Clase de consulta", "Cod Diag Princl", "Diag.Princ")
-VISIT = ("Urgencias", "J00X", "Resfriado")
-
-
-def delivered(*files: bytes | dict) -> dict:
-    usual = {"folder": "sede 1", "file_name": NAME, "loaded_at": START}
-    described = (file if isinstance(file, dict) else {"file_bytes": file} for file in files)
-    rows = [usual | {"file_id": number} | file for number, file in enumerate(described, start=1)]
-    return {"extract_workbooks": rows}
-
 
 @pytest.fixture(scope="module")
 def sample_files(sample_dir) -> list[dict]:

@@ -1,27 +1,35 @@
 """Cutting a backlog into successive batches, so that a long load commits as it goes."""
 
-from itertools import pairwise
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Arrival = datetime | int
 
-def in_arrival_order(rows: DataFrame, arrival: str, count: int) -> dict[str, DataFrame]:
-    """Cut rows into ``count`` named batches that cover equal spans of the column ``arrival``.
 
-    The column holds times or numbers and is never null. Every row is in exactly one batch, and
-    the cuts reach the scan as filters. The same rows give the same batches under the same names.
+def in_arrival_order(rows: DataFrame, arrival: str, count: int) -> dict[Arrival | None, DataFrame]:
+    """Cut rows into ``count`` batches that cover equal spans of the column ``arrival``.
+
+    The column holds times or numbers and is never null. Every row is in exactly one batch, whose
+    key is the last value that it covers. No rows give one empty batch, under ``None``.
     """
     if count < 1:
         raise ValueError("There must be at least one batch")
-    names = [f"backlog {number} of {count}" for number in range(1, count + 1)]
     low, high = rows.agg(F.min(arrival), F.max(arrival)).first()
     if low is None:
-        return {names[0]: rows}
+        return {None: rows}
+    ends = sorted({low + (high - low) * step // count for step in range(1, count + 1)})
+    return {end: arrived(rows, arrival, start, end) for start, end in zip([None, *ends], ends)}
+
+
+def arrived(
+    rows: DataFrame, arrival: str, after: Arrival | None, until: Arrival | None = None
+) -> DataFrame:
+    """The rows in a span of ``arrival`` that may be open at either end, filtered in the scan."""
     kind = rows.schema[arrival].dataType
-    cuts = [F.lit(str(low + (high - low) * step // count)).cast(kind) for step in range(1, count)]
-    reached = [F.lit(True), *(F.col(arrival) >= cut for cut in cuts), F.lit(False)]
-    return {
-        name: rows.where(this & ~following)
-        for name, (this, following) in zip(names, pairwise(reached))
-    }
+    if after is not None:
+        rows = rows.where(F.col(arrival) > F.lit(str(after)).cast(kind))
+    if until is not None:
+        rows = rows.where(F.col(arrival) <= F.lit(str(until)).cast(kind))
+    return rows

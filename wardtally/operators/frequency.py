@@ -7,12 +7,13 @@ columns that tell reports apart, such as ``service``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.operators.columns import require_columns
 from wardtally.operators.groups import Groups
 from wardtally.operators.joins import totals_by
+from wardtally.operators.picking import keep_top
 
 
 def count_encounters(encounters: DataFrame, *keys: str | Column, **extras: Column) -> DataFrame:
@@ -62,3 +63,22 @@ def frequency_order() -> list[Column]:
 def build_frequency_list(label_counts: DataFrame, by: Sequence[str] = ()) -> Groups:
     """The report that needs no catalog: codes and labels, numbered by frequency."""
     return attach_labels(label_counts, by).with_position(frequency_order())
+
+
+def head_of_frequency_list(label_counts: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each frequency list, found without ordering the others.
+
+    A code's total travels as one more row, ahead of its labels. No code can show more than
+    ``count`` labels, so the rest are dropped before the total is copied to them.
+    """
+    code = [*by, "code"]
+    rows = label_counts.groupingSets([code, [*code, "label"]], *code, "label").agg(
+        F.sum("label_count").alias("code_count"), F.grouping("label").alias("is_total")
+    )
+    showable = (
+        keep_top(rows, code, [F.desc("is_total"), F.asc_nulls_last("label")], count + 1)
+        .withColumn("code_count", F.max("code_count").over(Window.partitionBy(*code)))
+        .where("is_total = 0")
+    )
+    head = keep_top(showable, by, frequency_order(), count)
+    return head.select(*by, "position", "code", "code_count", "label")

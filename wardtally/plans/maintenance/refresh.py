@@ -1,10 +1,12 @@
 """Keeping the published reports current without reading earlier deliveries again."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.dates import day_of
-from wardtally.operators.batches import in_arrival_order
+from wardtally.operators.batches import arrived, in_arrival_order
 from wardtally.operators.frequency import count_labels
 from wardtally.operators.joins import totals_by
 from wardtally.operators.report import build_report
@@ -15,6 +17,9 @@ from wardtally.sinks.table import Batch, Table
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible
 
+_ARRIVALS = "arrivals"
+_TICK = timedelta(microseconds=1)
+
 
 def incremental_report_refresh(
     spark: SparkSession,
@@ -26,26 +31,36 @@ def incremental_report_refresh(
 ) -> DataFrame:
     """Add deliveries to the stored counts, refreshing the published reports after each.
 
-    With a ``delivery`` name, the extracts in ``data_dir`` are that one delivery. Without, they are
-    the backlog, which is taken in ``batches`` deliveries by time of arrival.
+    By default it takes the rows whose ``loaded_at`` lies after all that it has taken before, cut
+    into ``batches`` successive deliveries. If deliveries come in folders of their own instead,
+    pass each as ``data_dir`` with a ``delivery`` name; a name counts once.
     """
     out_dir = output_folder(spark, out_dir)
+    counts, reports = Table(spark, f"{out_dir}/label_counts"), report_table(spark, out_dir)
     rows = read_eligible(spark, data_dir, "loaded_at")
     entries = read_entries(spark, data_dir, "subcategory")
-    deliveries = {delivery: rows} if delivery else in_arrival_order(rows, "loaded_at", batches)
-    for name, eligible in deliveries.items():
-        add_delivery(eligible, Batch(name), entries, out_dir)
-    return report_table(spark, out_dir).read().drop("variant")
 
+    last = counts.last_batch(_ARRIVALS)
+    if last:
+        # The run before may have stopped between the counts and the reports.
+        _refresh_reports(reports, counts, entries, last)
+    deliveries = {Batch(f"delivery {delivery}"): rows} if delivery else _since(last, rows, batches)
+    for batch, eligible in deliveries.items():
+        _add_to_counts(counts, eligible, batch)
+        _refresh_reports(reports, counts, entries, batch)
+    return reports.read().drop("variant")
 
-def add_delivery(eligible: DataFrame, batch: Batch, entries: DataFrame, out_dir: str) -> None:
-    """Merge one delivery's eligible rows into ``label_counts`` and publish the reports anew.
 
-    Both tables record ``batch`` with their change. So a delivery applied twice counts once, and
-    after a stop between the two, only the reports remain to be made.
-    """
-    spark = eligible.sparkSession
-    counts, reports = Table(spark, f"{out_dir}/label_counts"), report_table(spark, out_dir)
+def _since(last: Batch | None, rows: DataFrame, count: int) -> dict[Batch, DataFrame]:
+    """The deliveries after ``last``. Each is numbered by the last microsecond that it covers."""
+    new = arrived(rows, "loaded_at", last and datetime.min + last.number * _TICK)
+    return {
+        Batch(_ARRIVALS, (end - datetime.min) // _TICK if end else 0): delivered
+        for end, delivered in in_arrival_order(new, "loaded_at", count).items()
+    }
+
+
+def _add_to_counts(counts: Table, eligible: DataFrame, batch: Batch) -> None:
     merged = count_labels(eligible, ["service"], last_loaded=day_of(F.max("loaded_at")))
     if counts.exists():
         merged = totals_by(
@@ -55,6 +70,9 @@ def add_delivery(eligible: DataFrame, batch: Batch, entries: DataFrame, out_dir:
             last_loaded=F.max("last_loaded"),
         )
     counts.replace(merged, batch=batch)
+
+
+def _refresh_reports(reports: Table, counts: Table, entries: DataFrame, batch: Batch) -> None:
     if not reports.has_applied(batch):
         with scratch_scope():
             report = build_report(counts.read(), entries, ["service"])

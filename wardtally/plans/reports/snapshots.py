@@ -1,6 +1,7 @@
 """The report's intermediate tables, saved so that a run can be inspected or resumed."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,10 @@ def stage_snapshots(
 ) -> DataFrame:
     """Save each service's report after counting, classifying, ordering and totalling.
 
-    Every stage reads the snapshot before it. ``out_dir`` stands for one run: given the same folder
-    again, the job makes only the snapshots that are not complete there.
+    Every stage reads the snapshot before it. Runs are kept as ``snapshots/run-1`` and so on. If the
+    last one was stopped, it is continued, and only its missing snapshots are made.
     """
-    out_dir = output_folder(spark, out_dir)
+    run = _run_folder(spark, output_folder(spark, out_dir))
     rows = read_eligible(spark, data_dir, services=services)
     entries = read_entries(spark, data_dir, "subcategory")
     stages = {
@@ -46,7 +47,7 @@ def stage_snapshots(
     }
     snapshots = []
     for stage, advance in stages.items():
-        table = Table(spark, f"{out_dir}/snapshots/{stage}", ["service"])
+        table = Table(spark, f"{run}/{stage}", ["service"])
         if pending := sorted(set(services) - table.parts()):
             table.replace(advance(rows.where(F.col("service").isin(pending))), pending)
         rows = table.read(services)
@@ -55,6 +56,15 @@ def stage_snapshots(
     return union_all(snapshots).select("service", "stage", *reached)
 
 
+def _run_folder(spark: SparkSession, out_dir: str) -> str:
+    """The first run that has not started, or has not finished every service that it started."""
+    for number in count(1):
+        run = f"{out_dir}/snapshots/run-{number}"
+        started = Table(spark, f"{run}/counted").parts()
+        if not started or started != Table(spark, f"{run}/totalled").parts():
+            return run
+
+
 def _count(eligible: DataFrame) -> DataFrame:
     return build_frequency_list(count_labels(eligible, ["service"]), ["service"]).rows()
 

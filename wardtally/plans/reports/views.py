@@ -7,15 +7,14 @@ from wardtally.operators.catalog import catalog_entries, classify
 from wardtally.operators.columns import select_as
 from wardtally.operators.eligibility import is_eligible
 from wardtally.operators.frequency import (
-    attach_labels,
     count_codes,
     count_labels,
-    frequency_order,
+    head_of_frequency_list,
     keep_one_label,
 )
 from wardtally.operators.joins import totals_by
 from wardtally.operators.layout import blank_repeats, mark_runs, merge_spans
-from wardtally.operators.picking import keep_top, position_within
+from wardtally.operators.picking import position_within
 from wardtally.operators.report import REPORT_COLUMNS, Variant, build_report
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible
@@ -25,9 +24,7 @@ from wardtally.sources.tables import table_path
 def top_codes(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Show the first rows of each service's frequency list."""
     label_counts = count_labels(read_eligible(spark, data_dir), ["service"])
-    rows = attach_labels(label_counts, ["service"]).rows()
-    top = keep_top(rows, ["service"], frequency_order(), count)
-    return top.select("service", "position", "code", "code_count", "label")
+    return head_of_frequency_list(label_counts, ["service"], count)
 
 
 def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:

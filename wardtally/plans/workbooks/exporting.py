@@ -38,7 +38,8 @@ _CLEAN_CATALOG_FILE = "CID10_clean.xlsx"
 def workbook_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each facility's report for each service as a merged-cell workbook, and list the files.
 
-    They go to ``facility_workbooks``, under names such as ``Urgencias_facility_12.xlsx``.
+    They go to ``facility_workbooks``, under names such as ``Urgencias_facility_12.xlsx``. Nothing
+    is deleted there, so a facility that no longer has any rows keeps its last file.
     """
     by = ["service", "facility_id"]
     encounters = read_eligible(spark, data_dir, "facility_id").where("facility_id IS NOT NULL")

@@ -72,10 +72,15 @@ class Table:
         """The Parquet folders in force, for other tools to read. All others are superseded."""
         return self._paths(self._current(), None)
 
+    def last_batch(self, source: str) -> Batch | None:
+        """The latest published batch of ``source``, if there is one."""
+        number = self._current().last_batches.get(source)
+        return None if number is None else Batch(source, number)
+
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether a change with this batch, or a later one of its source, is published."""
-        last_batches = self._current().last_batches
-        return batch is not None and last_batches.get(batch.source, -1) >= batch.number
+        last = batch and self.last_batch(batch.source)
+        return last is not None and last.number >= batch.number
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all parts or some. Later changes don't affect them."""
