@@ -62,7 +62,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     pick = random.Random(seed).choice
     known = ["A00X", "A001", "A002", "A012", "B10X", "B101", "C200", "C201", "D30X", "é1", "a00x"]
     junk = ["A00", "a0.01", "A001 ", "A0011", "B1O1", "", " ", "N/A", "😀001", "Ｚ001", None]
-    labels = ["Tos", "tos", "Tós", "Tós", "Fiebre", "", "a\r\nb <&>", "😀", "Ｚ", None, None]
+    labels = ["Tos", "tos", "Tós", "To\u0301s", "Fiebre", "", "a\r\nb <&>", "😀", "Ｚ", None, None]
     categories = ["Zeta", "alfa", "Álgida", "Zeta ", "", "😀", "Ｚ", None]
 
     def moment() -> datetime | None:

@@ -17,6 +17,7 @@ from wardtally.functions.text import fold, tidy_code, word_fragments
 from wardtally.operators.batches import in_arrival_order
 from wardtally.operators.columns import require_columns, select_as, select_existing
 from wardtally.operators.eligibility import is_eligible
+from wardtally.operators.episodes import of_same_episodes
 from wardtally.operators.graph import connected_components, follow_links
 from wardtally.operators.groups import MAX, SUM, Groups
 from wardtally.operators.itemsets import collect_baskets, frequent_pairs, frequent_sets
@@ -178,6 +179,14 @@ def test_every_row_is_in_exactly_one_batch(spark, values):
     assert [value for batch in batches.values() for (value,) in rows_of(batch)] == values
 
 
+def test_a_batchs_episodes_are_found_whatever_their_ids(spark):
+    schema = "service string, episode_id bigint"
+    wanted = [("surgery", number) for number in (-(2**63), -1, 255, 256, 2**63 - 1)]
+    others = [("surgery", 5000), ("surgery", None), ("emergency", 255)]
+    batch = table_of(spark, [*wanted, ("surgery", None), (None, 5000)], schema)
+    assert rows_of(of_same_episodes(table_of(spark, wanted + others, schema), batch)) == wanted
+
+
 def test_folding_agrees_with_unicode_decomposition_for_every_character(spark):
     characters = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
     plain = set(string.ascii_letters + string.digits)
@@ -190,5 +199,5 @@ def test_tidy_codes_and_word_fragments(spark):
     tidy = {"j18.9": "J189", " j00": "J00X", "ß12": "12", "A1234": "A1234", "": "", None: None}
     typed = table_of(spark, list(zip(tidy)), "code string")
     assert dict(rows_of(typed.select("code", tidy_code("code")))) == tidy
-    fragments = spark.range(1).select(word_fragments(F.lit("Tós, OTÍTIS"), 5)).first()[0]
+    fragments = spark.range(1).select(word_fragments(F.lit("Tós, OTI\u0301TIS"), 5)).first()[0]
     assert fragments == ["tos", "otitis", "otiti", "titis"]

@@ -64,7 +64,7 @@ def test_the_listing(spark, odd_dir):
 
 def test_any_text_survives_and_a_rerun_replaces_the_file(spark, make_data, out_dir):
     workbook_export(spark, make_data(**extract("surgery", [{"facility_id": 1}])), out_dir)
-    texts = ["", " ", "N/A", "=1+1", "a\r\nb\t<&>]]>", "\x00\x1b￿", "_x0041_", "_x0041\x01", "😀"]
+    texts = ["", " ", "N/A", "=1+1", "a\r\nb\t<&>]]>", "\x00\x1b\uffff", "_x0041_", "_x0041\x01", "😀"]
     texts += ["largo " * 9000]
     data = make_data(**extract("surgery", [{"facility_id": 1, "label": t} for t in texts], 2))
     workbook_export(spark, data, out_dir)

@@ -26,7 +26,7 @@ def in_arrival_order(rows: DataFrame, arrival: str, count: int) -> dict[Arrival
 def arrived(
     rows: DataFrame, arrival: str, after: Arrival | None, until: Arrival | None = None
 ) -> DataFrame:
-    """The rows in a span of ``arrival`` that may be open at either end, filtered in the scan."""
+    """The rows in a span of ``arrival`` that may be open at either end."""
     kind = rows.schema[arrival].dataType
     if after is not None:
         rows = rows.where(F.col(arrival) > F.lit(str(after)).cast(kind))

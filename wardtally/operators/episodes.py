@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.scratch import materialise
+from wardtally.scratch import materialise_lookup
 from wardtally.services import SERVICE_NAMES
 
 # Each service numbers its own episodes.
@@ -19,7 +19,7 @@ def of_same_episodes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Ids tend to rise with time, so each service's range of ids in the batch is passed to the scan,
     which then skips the files that lie outside it. The result doesn't depend on that tendency.
     """
-    episodes = materialise(batch.select(*EPISODE).dropna().distinct())
+    episodes = materialise_lookup(batch.select(*EPISODE).dropna().distinct())
     known = episodes.where(F.col("service").isin(*SERVICE_NAMES))
     ranges = known.groupBy("service").agg(F.min("episode_id"), F.max("episode_id")).collect()
     in_range = [

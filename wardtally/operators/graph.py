@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.operators.joins import totals_by, union_all
-from wardtally.scratch import materialise
+from wardtally.scratch import materialise, materialise_lookup
 
 # Each jump extends a walk by a whole stored walk, so a pass makes the walks four times as long.
 _JUMPS_PER_PASS = 3
@@ -20,7 +20,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     that has no link of its own, which may be null. If the links run into a loop instead, it is
     that loop's lowest node, and ``hops`` is null.
     """
-    walks = materialise(
+    walks = materialise_lookup(
         links.selectExpr("node", "target", "1L AS hops", "node AS lowest", "'open' AS state")
     )
     finished = []
@@ -29,7 +29,7 @@ def follow_links(links: DataFrame) -> DataFrame:
         finished.append(walks.where("state <> 'open'"))
         for _ in range(_JUMPS_PER_PASS):
             unfinished = _jump(unfinished, onward)
-        walks = materialise(unfinished)
+        walks = materialise_lookup(unfinished)
     return union_all([walks, *finished]).selectExpr(
         "node", "target", "IF(state = 'loop', NULL, hops) AS hops", "state = 'loop' AS loops"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.operators.joins import join_null_safe, totals_by
-from wardtally.scratch import materialise
+from wardtally.scratch import materialise, materialise_lookup
 from wardtally.session import shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.wardtally.maxGroupRows"
@@ -69,7 +69,7 @@ class Groups:
         light, heavy = rows, None
         if total > limit:
             sizes = totals_by(rows, keys, _size=F.count("*"))
-            heavy_keys = materialise(sizes.where(F.col("_size") > limit))
+            heavy_keys = materialise_lookup(sizes.where(F.col("_size") > limit))
             if not heavy_keys.isEmpty():
                 light = join_null_safe(rows, heavy_keys, keys, "left_anti")
                 heavy = join_null_safe(rows, heavy_keys, keys, "left_semi")
@@ -87,7 +87,8 @@ class Groups:
         windowed = {name: value.over(window) for name, value in aggregates.items()}
 
         def joined(rows: DataFrame) -> DataFrame:
-            return join_null_safe(rows, materialise(totals_by(rows, keys, **aggregates)), keys)
+            totals = materialise_lookup(totals_by(rows, keys, **aggregates))
+            return join_null_safe(rows, totals, keys)
 
         return self._apply(lambda rows: rows.withColumns(windowed), joined)
 
@@ -151,7 +152,7 @@ def _running_in_blocks(
     )
     # Each block goes to the task with its number. Hashing would leave some tasks several.
     return (
-        join_null_safe(blocks, materialise(carried), block_keys)
+        join_null_safe(blocks, materialise_lookup(carried), block_keys)
         .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
         .withColumn(name, _so_far(fold, value, block_keys, order))
         .withColumn(name, fold.combine(F.col("_before"), F.col(name)))

@@ -13,7 +13,7 @@ from wardtally.operators.eligibility import has_diagnosis, is_eligible
 from wardtally.operators.episodes import EPISODE
 from wardtally.operators.groups import Groups
 from wardtally.operators.joins import totals_by
-from wardtally.scratch import materialise, output_folder
+from wardtally.scratch import materialise, materialise_lookup, output_folder
 from wardtally.services import SERVICE_NAMES, service_named
 from wardtally.sinks.table import Table
 from wardtally.sources.catalog import read_entries
@@ -67,7 +67,7 @@ def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_eligible(spark, data_dir, "episode_id", "source_row", "loaded_at")
     # Few episodes repeat. Finding them by key alone keeps the others out of the distinct counts.
     sizes = rows.where("episode_id IS NOT NULL").groupBy(*EPISODE).count()
-    repeated = materialise(sizes.where("count > 1").drop("count"))
+    repeated = materialise_lookup(sizes.where("count > 1").drop("count"))
     return totals_by(
         rows.join(repeated, EPISODE, "semi"),
         EPISODE,

@@ -16,6 +16,7 @@ from wardtally.operators.joins import totals_by
 from wardtally.operators.layout import blank_repeats, mark_runs, merge_spans
 from wardtally.operators.picking import position_within
 from wardtally.operators.report import REPORT_COLUMNS, Variant, build_report
+from wardtally.scratch import materialise
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible
 from wardtally.sources.tables import table_path
@@ -102,4 +103,5 @@ def custom_source_report(
         catalog_table,
     )
     label_counts = count_labels(events.where(is_eligible(kept_status)))
-    return build_report(label_counts, catalog_entries(catalog)).rows().select(*REPORT_COLUMNS)
+    entries = materialise(catalog_entries(catalog))
+    return build_report(label_counts, entries).rows().select(*REPORT_COLUMNS)

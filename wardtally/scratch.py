@@ -37,19 +37,20 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def materialise(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of that table.
 
-    Besides cutting the lineage, this replaces Spark's estimate of the rows' size by a measured
-    one, which it checks against its broadcast threshold in later joins. The table is removed
-    when the enclosing :func:`scratch_scope` ends, or else with the application.
+    The table is removed when the enclosing :func:`scratch_scope` ends, or else with the
+    application. The scan belongs to the session ``read_by``, by default that of the rows.
     """
-    spark = read_by or rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "wardtally-scratch")
-    rows.write.parquet(folder.path)
-    scoped = _scoped_folders.get()
-    if scoped is None:
-        folder.remove_at_exit()
-    else:
-        scoped.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _through_scratch(rows, read_by or rows.sparkSession, {})
+
+
+def materialise_lookup(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialise`, for the smaller side of a join, if it may grow with the data.
+
+    Spark checks a table's file size against its broadcast threshold, and packed Parquet can hide
+    millions of rows under that. This table is stored unpacked, so the check sees its true size.
+    """
+    unpacked = {"compression": "none", "parquet.enable.dictionary": "false"}
+    return _through_scratch(rows, rows.sparkSession, unpacked)
 
 
 @contextmanager
@@ -63,3 +64,14 @@ def scratch_scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _through_scratch(rows: DataFrame, spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    folder = OwnFolder(spark, shared_folder(spark), "wardtally-scratch")
+    rows.write.options(**options).parquet(folder.path)
+    scoped = _scoped_folders.get()
+    if scoped is None:
+        folder.remove_at_exit()
+    else:
+        scoped.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)

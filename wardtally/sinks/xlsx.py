@@ -56,7 +56,8 @@ _FIXED_PARTS = {
 _TEXT = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 _NUMBER = ("><v>", "</v></c>")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+_NOT_PLAIN = r"[\x00-\x1f&<>_\x{fffe}\x{ffff}]"
 
 
 def row_xml(number: Column, columns: StructType, spans: Mapping[str, Column]) -> Column:
@@ -111,16 +112,20 @@ def pack_sheet(
 
 def _escaped(text: Column) -> Column:
     """Text as a cell holds it. What XML cannot carry is spelt ``_x001B_``, as spreadsheets do."""
-    plain = F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4})", "_x005F_")
+    with_entities = F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4})", "_x005F_")
     for character, entity in _ENTITIES.items():
-        plain = F.replace(plain, F.lit(character), F.lit(entity))
+        with_entities = F.replace(with_entities, F.lit(character), F.lit(entity))
 
     def spelt(character: Column) -> Column:
         by_number = F.format_string("_x%04X_", F.ascii(character))
         return F.when(character.rlike(_NOT_IN_XML), by_number).otherwise(character)
 
-    one_by_one = F.array_join(F.transform(F.split(plain, ""), spelt), "")
-    return F.when(text.rlike(_NOT_IN_XML), one_by_one).otherwise(plain)
+    one_by_one = F.array_join(F.transform(F.split(with_entities, ""), spelt), "")
+    return (
+        F.when(~text.rlike(_NOT_PLAIN), text)
+        .when(text.rlike(_NOT_IN_XML), one_by_one)
+        .otherwise(with_entities)
+    )
 
 
 def _join(*pieces: str | Column) -> Column:
