@@ -7,7 +7,11 @@ import zipfile
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
+import pyarrow.parquet as pq
+
 from tests.made_up import START
+from wardtally.services import SERVICES
+from wardtally.sources.sheets import MISSING_MARKERS
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -110,3 +114,35 @@ def first_sheet(content: bytes) -> tuple[dict[tuple[int, str], str | float], set
         elif stored := cell.findtext("{*}v"):
             values[int(row), column] = convert[cell.get("t")](stored)
     return values, {merge.get("ref") for merge in sheet.iterfind(".//{*}mergeCell")}
+
+
+def sheet_rows(content: bytes, wanted) -> tuple[str, list[tuple] | None]:
+    """A file's verdict and, if that is ``ok``, the wanted columns of its data rows as text."""
+
+    def as_text(value):
+        if isinstance(value, float):
+            return str(int(value) if value.is_integer() else value)
+        return None if value in MISSING_MARKERS else value
+
+    try:
+        values, _ = first_sheet(content)
+    except zipfile.BadZipFile:
+        return "unreadable", None
+    headers = {value: column for (row, column), value in reversed(values.items()) if row == 1}
+    columns = [headers[name] for name in wanted if name in headers]
+    if len(columns) < len(wanted):
+        return "missing_columns" if columns else "no_columns", None
+    numbers = range(2, 1 + max(row for (row, _), value in values.items() if value != ""))
+    return "ok", [tuple(as_text(values.get((row, at))) for at in columns) for row in numbers]
+
+
+def decoded_extracts(data_dir: str) -> list[dict]:
+    """A data folder's extract files, each with its ``service``, ``verdict`` and ``rows``."""
+    files = pq.read_table(f"{data_dir}/extract_workbooks.parquet").to_pylist()
+    for file in files:
+        file.update(service=None, verdict="unknown_name", rows=None)
+        for service in SERVICES:
+            if service.workbook == file["file_name"]:
+                verdict, rows = sheet_rows(file["file_bytes"], service.headers)
+                file.update(service=service.name, verdict=verdict, rows=rows)
+    return files

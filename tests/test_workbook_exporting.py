@@ -2,13 +2,23 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_statement, rows_of, table_of
-from tests.made_up import extract
-from tests.spreadsheets import HEADERS, NAME, VISIT, delivered, first_sheet, workbook
+from tests.made_up import catalog, extract
+from tests.spreadsheets import (
+    HEADERS,
+    NAME,
+    VISIT,
+    decoded_extracts,
+    delivered,
+    first_sheet,
+    sheet_rows,
+    workbook,
+)
 from tests.worked_example import CATALOG, INCLUSIVE, visits
 from wardtally.definitions import sql_beside
 from wardtally.plans.workbooks.exporting import (
@@ -18,6 +28,7 @@ from wardtally.plans.workbooks.exporting import (
     workbook_export,
     workbook_to_workbook_report,
 )
+from wardtally.services import SERVICE_NAMES
 from wardtally.sinks.table import Table
 from wardtally.sinks.workbooks import replacing, write_report_workbooks, write_workbooks
 from wardtally.sources.reports import read_report_workbooks
@@ -64,8 +75,8 @@ def test_the_listing(spark, odd_dir):
 
 def test_any_text_survives_and_a_rerun_replaces_the_file(spark, make_data, out_dir):
     workbook_export(spark, make_data(**extract("surgery", [{"facility_id": 1}])), out_dir)
-    texts = ["", " ", "N/A", "=1+1", "a\r\nb\t<&>]]>", "\x00\x1b\uffff", "_x0041_", "_x0041\x01", "😀"]
-    texts += ["largo " * 9000]
+    texts = ["", " ", "N/A", "=1+1", "a\r\nb\t<&>]]>", "\x00\x1b\uffff", "_x0041_", "_x0041\x01"]
+    texts += ["😀", "largo " * 9000]
     data = make_data(**extract("surgery", [{"facility_id": 1, "label": t} for t in texts], 2))
     workbook_export(spark, data, out_dir)
     folder = Path(out_dir, "facility_workbooks")
@@ -112,6 +123,20 @@ def test_from_workbooks_to_workbooks(spark, make_data, out_dir):
     assert (list(values.values()), merged) == (REPORT_HEADERS, set())
 
 
+def test_the_sample_workbooks_give_the_report_of_their_rows(spark, sample_dir, make_data):
+    catalogs = pq.read_table(f"{sample_dir}/catalog_workbooks.parquet").sort_by("file_id")
+    sheets = [sheet_rows(each, CATALOG_HEADERS[:3]) for each in catalogs["file_bytes"].to_pylist()]
+    tables = catalog(*(row for _, rows in sheets for row in rows))
+    files = decoded_extracts(sample_dir)
+    for service in SERVICE_NAMES:
+        rows = [row for file in files if file["service"] == service for row in file["rows"] or []]
+        tables |= extract(service, [dict(zip(("status", "code", "label"), row)) for row in rows])
+
+    statement = sql_beside(workbook_to_workbook_report, "merged_sheet_rows")
+    report = workbook_to_workbook_report(spark, sample_dir)
+    assert_matches_statement(report, make_data(**tables), statement)
+
+
 def test_from_folders_with_the_suggested_grouping(spark, tmp_path, out_dir):
     inbox, sheet = tmp_path / "extractos", tmp_path / "CIE10 AGRUPADO.xlsx"
     inbox.mkdir()

@@ -3,14 +3,21 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
-from zipfile import BadZipFile
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import in_order, rows_of
 from tests.made_up import START
-from tests.spreadsheets import HEADERS, NAME, VISIT, Raw, delivered, first_sheet, row_xml, workbook
+from tests.spreadsheets import (
+    HEADERS,
+    NAME,
+    VISIT,
+    Raw,
+    decoded_extracts,
+    delivered,
+    row_xml,
+    workbook,
+)
 from wardtally.plans.workbooks.archive import (
     archive_table,
     archive_workbooks,
@@ -24,43 +31,15 @@ from wardtally.plans.workbooks.loading import (
     workbook_ingest,
     workbook_redelivery_merge,
 )
-from wardtally.services import SERVICES, service_named
+from wardtally.services import service_named
 from wardtally.sinks.table import Table
-from wardtally.sources.sheets import MISSING_MARKERS
 from wardtally.sources.workbook_files import read_extract_files
 from wardtally.streaming.inbox import stream_workbook_inbox
 
 
 @pytest.fixture(scope="module")
 def sample_files(sample_dir) -> list[dict]:
-    """The sample's files with their service and, if usable, their rows, read by brute force."""
-
-    def as_text(value):
-        if isinstance(value, float):
-            return str(int(value) if value.is_integer() else value)
-        return None if value in MISSING_MARKERS else value
-
-    files = pq.read_table(f"{sample_dir}/extract_workbooks.parquet").to_pylist()
-    for file in files:
-        service = next((each for each in SERVICES if each.workbook == file["file_name"]), None)
-        file.update(service=service and service.name, rows=None, verdict="unknown_name")
-        if not service:
-            continue
-        try:
-            values, _ = first_sheet(file["file_bytes"])
-        except BadZipFile:
-            file["verdict"] = "unreadable"
-            continue
-        headers = {value: column for (row, column), value in reversed(values.items()) if row == 1}
-        columns = [headers[name] for name in service.headers if name in headers]
-        file["verdict"] = {0: "no_columns", 3: "ok"}.get(len(columns), "missing_columns")
-        if file["verdict"] == "ok":
-            last = max(row for (row, _), value in values.items() if value != "")
-            file["rows"] = [
-                tuple(as_text(values.get((row, column))) for column in columns)
-                for row in range(2, last + 1)
-            ]
-    return files
+    return decoded_extracts(sample_dir)
 
 
 def counted_codes(file: dict) -> list[str]:
