@@ -16,8 +16,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run many small jobs, which are over before the optimising compiler pays off.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/Santiago",

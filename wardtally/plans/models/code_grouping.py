@@ -90,7 +90,9 @@ def _wording(entries: DataFrame, groups: int, seed: int) -> DataFrame:
 
 
 def _company(rows: DataFrame, wording: DataFrame) -> DataFrame:
-    cases = rows.select("patient_id", "code").dropna().distinct().join(wording, "code")
+    described = rows.select("patient_id", "code").dropna().join(wording, "code", "semi").distinct()
+    # Shuffled by patient first, so that the vectors themselves need not travel.
+    cases = described.repartition("patient_id").join(wording, "code")
     patients = totals_by(
         cases, ["patient_id"], codes=F.collect_list("code"), mix=mean_vector("wording", _DIMENSIONS)
     )
