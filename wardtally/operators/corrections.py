@@ -40,5 +40,5 @@ def unmatched_corrections(
     corrections: DataFrame, standing: DataFrame, encounters: DataFrame
 ) -> DataFrame:
     """The effective corrections that name no known episode, each once."""
-    known = encounters.select(*EPISODE).join(standing, EPISODE, "semi").distinct()
+    known = encounters.select(*EPISODE).distinct().join(standing, EPISODE, "semi")
     return join_null_safe(effective(corrections), known, EPISODE, "left_anti").distinct()
