@@ -29,8 +29,8 @@ def frequent_pairs(baskets: DataFrame, min_patients: int) -> DataFrame:
 
     Such a pair cannot lie in the ``min_patients - 1`` largest baskets alone. So those baskets,
     whose pairs could outnumber everyone else's, propose none, and are only checked against the
-    pairs that the others propose. The others are dealt out to tasks in slices of a few items, and
-    their pairs are counted as they arise.
+    pairs that the others propose. Nor does an item propose any if it is too rare by itself. The
+    rest are dealt out to tasks in slices of a few items, and their pairs are counted as they arise.
     """
     largest = materialise(
         baskets.orderBy(F.desc(F.size("items")), "patient_id")
@@ -43,7 +43,8 @@ def frequent_pairs(baskets: DataFrame, min_patients: int) -> DataFrame:
         ["item"],
         patients=F.count("*"),
         set_aside=F.collect_list("set_aside"),
-    ).where(F.col("patients") >= min_patients)
+    )
+    items = materialise(items.where(F.col("patients") >= min_patients))
 
     proposals = (
         marked.where("set_aside IS NULL AND size(items) > 1")
@@ -51,6 +52,7 @@ def frequent_pairs(baskets: DataFrame, min_patients: int) -> DataFrame:
         .selectExpr("slice(items, start, size(items)) AS items")
         .repartition(shuffle_partitions(baskets.sparkSession))
         .selectExpr("items", f"posexplode(slice(items, 1, {_ITEMS_PER_SLICE})) AS (place, item_a)")
+        .join(items.selectExpr("item AS item_a"), "item_a", "semi")
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
     )
     return (
