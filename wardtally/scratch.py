@@ -4,9 +4,10 @@ That folder is shared by the cluster, so whatever is written there survives the
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def keeping_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result and then remove the scratch tables that led to it."""
+
+    @wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialise, operator(*arguments, **options))
+
+    return run
+
+
 def _through_scratch(rows: DataFrame, spark: SparkSession, options: dict[str, str]) -> DataFrame:
     folder = OwnFolder(spark, shared_folder(spark), "wardtally-scratch")
     rows.write.options(**options).parquet(folder.path)
