@@ -24,6 +24,7 @@ from wardtally.llm.packing import (
     pack_documents,
 )
 from wardtally.llm.token_counts import MergeCounter, count_tokens
+from wardtally.llm.token_ids import ChunkEncoder
 from wardtally.llm.vocabularies import ChunkMemo, tokenizer_path
 
 COUNTING = tokenizer_path(queries.COUNTING_TOKENIZER)
@@ -31,10 +32,12 @@ PACKING = tokenizer_path(queries.PACKING_TOKENIZER)
 DEFINITIONS = {path: Path(path.removeprefix("file:")).read_text() for path in (COUNTING, PACKING)}
 LIBRARY = {path: Tokenizer.from_str(definition) for path, definition in DEFINITIONS.items()}
 COUNTER = MergeCounter(DEFINITIONS[COUNTING])
+MEMOS = {path: ChunkMemo(ChunkEncoder(definition)) for path, definition in DEFINITIONS.items()}
 
 ODD_ROWS = [*enumerate([*AWKWARD_TEXTS, prose(1, 30_000)]), (3, "one"), (3, "more"), (None, "anon")]
 FRAGMENTS = [*"aaB1 \n\t.,!?'|éΣ́  \u0085日😀", "the", "'s", "'ll", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
+LATIN = st.text(st.characters(max_codepoint=0x24F, categories=["L"]))
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2) | LATIN).map("".join)
 
 
 def library_ids(path: str, text: str | None) -> list[int]:
@@ -53,25 +56,26 @@ def assert_sequences_are_gapless(pieces: list[dict]) -> dict[int, int]:
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TEXTS, max_size=4))
 def test_merges_are_counted_as_the_library_makes_them(texts):
-    counts, offsets = ChunkMemo(COUNTER).apply(pa.array(texts, pa.string()), pa.int32())
+    counts, offsets = ChunkMemo(COUNTER).apply(pa.array(texts, pa.string()))
     expected = [len(library_ids(COUNTING, text)) for text in texts]
-    assert run_sums(counts.to_numpy(), offsets).tolist() == expected
+    assert run_sums(np.frombuffer(counts, "<u4"), offsets // 4).tolist() == expected
 
 
 @settings(deadline=None, max_examples=300)
 @given(TEXTS, st.sampled_from([COUNTING, PACKING]))
 def test_chunks_give_the_ids_of_the_whole_text(text, path):
-    memo = ChunkMemo(lambda chunks: [library_ids(path, chunk) for chunk in chunks])
-    ids, _ = memo.apply(pa.array([text]), pa.list_(pa.int64()))
-    assert ids.flatten().to_pylist() == library_ids(path, text)
+    ids, _ = MEMOS[path].apply(pa.array([text]))
+    assert np.frombuffer(ids, "<u4").tolist() == library_ids(path, text)
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(vocabularies, "_MEMO_BYTES", 1)
+def test_a_full_memo_starts_afresh_and_clashing_hashes_do_no_harm(monkeypatch):
+    monkeypatch.setattr(vocabularies, "_MEMO_BYTES", 2000)
+    monkeypatch.setattr(vocabularies, "_SLOT_BITS", 2)
     memo = ChunkMemo(COUNTER)
-    for text in ("one two", "three"):
-        memo.apply(pa.array([text]), pa.int32())
-    assert memo.known == {b"three": 1}
+    for text in (prose(seed, 50) for seed in range(30)):
+        counts, _ = memo.apply(pa.array([text]))
+        assert np.frombuffer(counts, "<u4").sum() == len(library_ids(COUNTING, text))
+        assert memo.held_bytes() < 4000
 
 
 def test_tokenizers_that_would_be_miscounted_are_refused():

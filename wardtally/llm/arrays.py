@@ -61,7 +61,7 @@ def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
 
 def as_binaries(data, offsets: np.ndarray) -> pa.BinaryArray:
     """One byte string of ``data`` between each two offsets, without copying the bytes."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

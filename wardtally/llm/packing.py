@@ -8,29 +8,21 @@ tier are grouped into training steps whose devices have about the same work to d
 A task tokenizes and packs the documents that it reads, so no token is shuffled for packing.
 """
 
-import json
-from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from wardtally.llm.arrays import bytes_of, text_slices
-from wardtally.llm.vocabularies import (
-    TOKEN_SLICE_BYTES,
-    SharedTokenizer,
-    Tokenize,
-    require_chunkable,
-)
+
+from wardtally.llm.arrays import text_slices
+from wardtally.llm.token_ids import ID_BYTES, ChunkEncoder
+from wardtally.llm.vocabularies import SharedTokenizer
 from wardtally.operators.columns import require_columns
 from wardtally.operators.groups import Groups
 from wardtally.operators.joins import totals_by
@@ -38,7 +30,6 @@ from wardtally.scratch import materialise, materialise_lookup
 
 TIERS = (256, 1024, 4096)
 POOL_TOKENS = 4_000_000
-ID_BYTES = 4
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier")
 _PIECES_PER_BATCH = 1000
@@ -88,7 +79,7 @@ def pack_documents(
     require_columns(documents, ["doc_id", "text"], "The corpus")
     if min(tiers, default=0) < 1:
         raise ValueError("There must be at least one tier, and each must hold a token")
-    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file, _encoder)
+    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file, ChunkEncoder)
     pack = partial(_pack_partition, tokenizer, end_id, sorted(set(tiers)), pool_tokens)
     schema = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "ids binary"])
     return documents.select("doc_id", "text").mapInArrow(pack, schema)
@@ -179,30 +170,15 @@ class TieredPool:
         return start
 
 
-def _encoder(definition_json: str) -> Tokenize:
-    require_chunkable(json.loads(definition_json))
-    tokenizer = Tokenizer.from_str(definition_json)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    return encode
-
-
 def _tokenized(
     tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Piece]:
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in text_slices(batch["text"], TOKEN_SLICE_BYTES):
-            chunks, chunk_offsets = tokenizer.memo().apply(texts, pa.binary())
-            data, byte_offsets = bytes_of(chunks)
-            bounds = np.take(byte_offsets, chunk_offsets).tolist()
-            for start, end in zip(bounds, bounds[1:]):
+        for texts in text_slices(batch["text"]):
+            data, offsets = tokenizer.memo().apply(texts)
+            for start, end in pairwise(offsets.tolist()):
                 ids = data[start:end] + ending
                 yield Piece(next(doc_ids), ids, 0, len(ids) // ID_BYTES)
 

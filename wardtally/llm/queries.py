@@ -27,10 +27,17 @@ VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 FOLDS, HELD_OUT_FOLD = 4, 2
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of a data folder."""
+    """One table of a data folder.
+
+    Unless the session says otherwise, it is set to hand rows to Python a few megabytes at a time.
+    By default a batch of documents is so large that every task has to grow new buffers for it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -9,6 +9,7 @@ import re
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wardtally.llm.arrays import run_sums, text_function
 from wardtally.llm.rows import text_or_empty
-from wardtally.llm.vocabularies import TOKEN_SLICE_BYTES, SharedTokenizer, require_chunkable
+from wardtally.llm.vocabularies import SharedTokenizer, require_chunkable
 from wardtally.operators.columns import require_columns
 
 
@@ -34,13 +35,13 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file, MergeCounter)
 
     def count(texts: pa.Array) -> pa.Array:
-        counts, offsets = tokenizer.memo().apply(texts, pa.int32())
-        return pa.array(run_sums(counts.to_numpy(), offsets))
+        counts, offsets = tokenizer.memo().apply(texts)
+        return pa.array(run_sums(np.frombuffer(counts, "<u4"), offsets // 4))
 
     return documents.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
-        text_function(count, "bigint", TOKEN_SLICE_BYTES)("text").alias("n_tokens"),
+        text_function(count, "bigint")("text").alias("n_tokens"),
     )
 
 
@@ -61,16 +62,14 @@ class MergeCounter:
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self._words = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
-    def __call__(self, texts: list[str]) -> list[int]:
-        counts = []
-        for text in texts:
-            stretches = self._special.split(text)
-            count = len(stretches) - 1
-            for stretch in stretches:
-                for word, _ in self._words(stretch):
-                    count += len(word) - self.merges_in(word)
-            counts.append(count)
-        return counts
+    def __call__(self, text: str) -> bytes:
+        """The count, as a little-endian 32-bit integer."""
+        stretches = self._special.split(text)
+        count = len(stretches) - 1
+        for stretch in stretches:
+            for word, _ in self._words(stretch):
+                count += len(word) - self.merges_in(word)
+        return count.to_bytes(4, "little")
 
     def merges_in(self, word: str) -> int:
         """How many merges apply to a word that is spelt with one character for each byte."""

@@ -1,22 +1,21 @@
 """Getting a tokenizer file to the tasks, and tokenizing each distinct word only once there."""
 
 import os
+from array import array
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from wardtally import files
 from wardtally.llm.arrays import as_binaries, bytes_of
+from wardtally.llm.words import span_hashes
 
-# A longer slice repeats more of its words, and so needs fewer lookups for each byte.
-TOKEN_SLICE_BYTES = 1 << 21
-
-_MEMO_BYTES = 160 << 20
-_ENTRY_BYTES = 100
-_CHUNKS_PER_CALL = 2000
+_SLOT_BITS = 22
+_MEMO_BYTES = 64 << 20
 
 _BYTES = [bytes([value]) for value in range(256)]
 _IS_LETTER = bytes(byte.isalpha() for byte in _BYTES)
@@ -27,7 +26,7 @@ _IS_STOP = bytes(byte in b".,;:!?" for byte in _BYTES)
 _LEADS_TWO = bytes(b"\xc3" <= byte <= b"\xdf" for byte in _BYTES)
 _LEADS_THREE = bytes(b"\xe4" <= byte <= b"\xef" or byte == b"\xe0" for byte in _BYTES)
 
-Tokenize = Callable[[list[str]], list]
+Tokenize = Callable[[str], bytes]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -66,39 +65,66 @@ def require_chunkable(definition: dict) -> None:
             raise ValueError(f"The added token {token['content']!r} reaches across words")
 
 
-@dataclass
 class ChunkMemo:
     """Cuts texts into word-sized chunks, and remembers what ``tokenize`` made of each.
 
-    It starts afresh when it is full, which costs time but changes no result.
+    A chunk's hash points to one entry, and their bytes are compared. The memo starts afresh when it
+    is full. Neither that nor a clash of hashes changes a result; they only cost time.
     """
 
-    tokenize: Tokenize
-    known: dict = field(default_factory=dict)
-    held_bytes: int = 0
+    def __init__(self, tokenize: Tokenize):
+        self._tokenize = tokenize
+        self._forget()
 
-    def apply(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        """The result for every chunk in order, and the offsets of the texts among the chunks."""
+    def apply(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The results for all chunks, end to end, and the offsets of the texts in them."""
+        if self.held_bytes() > _MEMO_BYTES:
+            self._forget()
         data, byte_offsets = bytes_of(texts)
         flags = chunk_starts(data)
         flags[byte_offsets] = True
         starts = np.flatnonzero(flags)
-        chunks = as_binaries(data, starts).dictionary_encode()
-        results = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(results, kind).take(chunks.indices), np.searchsorted(starts, byte_offsets)
-
-    def _look_up(self, chunks: list[bytes]) -> list:
-        if self.held_bytes > _MEMO_BYTES:
-            self.known, self.held_bytes = {}, 0
-        results = list(map(self.known.get, chunks))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            new = [chunks[place].decode(errors="replace") for place in places]
-            for place, result in zip(places, self.tokenize(new)):
-                results[place] = self.known[chunks[place]] = result
-            self.held_bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return results
+        slots = span_hashes(data, starts[:-1], np.diff(starts)) >> (64 - _SLOT_BITS)
+        entries = self._entries_of(as_binaries(data, starts), slots.view(np.int64))
+        results, offsets = bytes_of(self._results.take(entries))
+        return results, offsets[np.searchsorted(starts, byte_offsets)]
+
+    def held_bytes(self) -> int:
+        """The size of the chunks and results that it remembers."""
+        return self._chunks.size() + self._results.size()
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._chunks, self._results = _Shelf(), _Shelf()
+
+    def _entries_of(self, chunks: pa.BinaryArray, slots: np.ndarray) -> np.ndarray:
+        entries = self._slots[slots]
+        missed = pc.indices_nonzero(pc.not_equal(self._chunks.take(entries), chunks)).to_numpy()
+        new = chunks.take(missed).dictionary_encode()
+        spellings = new.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._results.add([self._tokenize(chunk.decode(errors="replace")) for chunk in spellings])
+        entries[missed] = self._chunks.add(spellings) + new.indices.to_numpy()
+        self._slots[slots[missed]] = entries[missed]
+        return entries
+
+
+class _Shelf:
+    """Byte strings stored end to end, with none of the weight of objects. Entry 0 is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def add(self, strings: list[bytes]) -> int:
+        first = len(self._offsets) - 1
+        self._offsets.extend(accumulate(map(len, strings), initial=self._offsets.pop()))
+        self._data += b"".join(strings)
+        return first
+
+    def take(self, entries: np.ndarray) -> pa.BinaryArray:
+        return as_binaries(self._data, self._offsets).take(entries)
+
+    def size(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
 
 
 class SharedTokenizer:

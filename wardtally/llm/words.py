@@ -53,20 +53,25 @@ class Words:
         return as_binaries(self.data.translate(None, self.separators), offsets_of(self.lengths))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        octets = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-
-        def hash_at(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            left = left.astype(np.uint64)
-            return _mix((octets[starts] << (64 - 8 * np.minimum(left, 8))) ^ (left * _GOLDEN))
-
-        hashes = hash_at(self.starts, self.lengths)
-        long = np.flatnonzero(self.lengths > 8)
-        further = (self.lengths[long] - 1) // 8
-        word, first = np.repeat(long, further), offsets_of(further)[:-1]
-        skipped = 8 * (1 + np.arange(len(word)) - np.repeat(first, further))
-        np.add.at(hashes, word, hash_at(self.starts[word] + skipped, self.lengths[word] - skipped))
-        return hashes
+        """A 64-bit hash of each whole word."""
+        return span_hashes(self.data, self.starts, self.lengths)
+
+
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, none of them empty, taken eight bytes at a time."""
+    octets = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+
+    def hash_at(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.astype(np.uint64)
+        return _mix((octets[places] << (64 - 8 * np.minimum(left, 8))) ^ (left * _GOLDEN))
+
+    hashes = hash_at(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, first = np.repeat(long, further), offsets_of(further)[:-1]
+    skipped = 8 * (1 + np.arange(len(span)) - np.repeat(first, further))
+    np.add.at(hashes, span, hash_at(starts[span] + skipped, lengths[span] - skipped))
+    return hashes
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
