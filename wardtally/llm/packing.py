@@ -94,7 +94,9 @@ def balance_steps(pieces: DataFrame, devices: int = 8, device_tokens: int = 16_3
     """
     pieces = materialise(pieces.drop("step", "device"))
     costs = totals_by(pieces, ["tier", "sequence_id"], cost=F.expr("sum(length * length)"))
-    ranked = Groups.of(costs, ["tier"]).with_position([F.desc("cost"), "sequence_id"]).rows()
+    # There are only a few tiers, so each is ranked in blocks without being measured first.
+    tiers = Groups(("tier",), light=costs.limit(0), heavy=costs)
+    ranked = tiers.with_position([F.desc("cost"), "sequence_id"]).rows()
     turn = f"(position - 1) % {2 * devices}"
     schedule = ranked.selectExpr(
         "sequence_id",
