@@ -1,10 +1,16 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The names that Spark takes for hidden: a leading dot, a leading underscore unless the name is a
+# partition's, and the ending that Hadoop gives a copy in progress.
+HIDDEN_PATH = r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)"
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -35,25 +41,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def parquet_columns(spark: SparkSession, path: str) -> set[str] | None:
-    """The columns of the first data file at or under ``path``; ``None`` if there is none yet.
-
-    This is what Spark's schema inference looks at, but without listing the table or a job.
-    """
+def parquet_columns(spark: SparkSession, path: str) -> Iterator[tuple[str, set[str]]]:
+    """The data files at or under ``path`` and the columns of each, read only as they are taken."""
     system, located = _locate(spark, path)
     if not system.exists(located):
         raise FileNotFoundError(f"There is no table at {path}")
     root, listing = qualified(spark, path), system.listFiles(located, True)
+    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     while listing.hasNext():
-        file = listing.next().getPath()
-        names = file.toString().removeprefix(root).split("/")
-        if not any(name.startswith(("_", ".")) for name in names):
-            opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        status = listing.next()
+        file = status.getPath()
+        if status.getLen() and not re.search(HIDDEN_PATH, file.toString().removeprefix(root)):
             with closing(opener.open(system.getConf(), file)) as reader:
                 fields = reader.getFileMetaData().getSchema().getFields()
-                partitions = {name.split("=")[0] for name in names[:-1] if "=" in name}
-                return partitions | {fields.get(index).getName() for index in range(len(fields))}
-    return None
+                names = {fields.get(index).getName() for index in range(len(fields))}
+            yield file.toString(), names
 
 
 def read_text(spark: SparkSession, path: str) -> str:

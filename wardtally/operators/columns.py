@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 class MissingColumnsError(ValueError):
     """A table or sheet lacks columns that a job needs."""
 
-    def __init__(self, source: str, missing: Iterable[str]):
-        super().__init__(f"{source} lacks the columns: {', '.join(missing)}")
+    def __init__(self, source: str, missing: Iterable[str], file: str | None = None):
+        place = f" (in {file})" if file else ""
+        super().__init__(f"{source} lacks the columns: {', '.join(missing)}{place}")
 
 
 def quoted(name: str) -> str:

@@ -19,6 +19,7 @@ from wardtally.operators.report import REPORT_COLUMNS, Variant, build_report
 from wardtally.scratch import materialise
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible
+from wardtally.sources.footers import require_stored_columns
 from wardtally.sources.tables import table_path
 
 
@@ -87,20 +88,19 @@ def custom_source_report(
     Codes keep their type. If a code repeats in the catalog, the row that is lowest in the column
     ``catalog_order`` wins. The defaults report on order lines by type of part.
     """
-    events = select_as(
-        spark.read.parquet(table_path(data_dir, table)),
-        {"status": status, "code": code, "label": label},
-        table,
-    )
-    catalog = select_as(
-        spark.read.parquet(table_path(data_dir, catalog_table)),
-        {
-            "source_row": catalog_order or catalog_code,
-            "code": catalog_code,
-            "category": category,
-            "subcategory": subcategory,
-        },
+
+    def read(name: str, **sources: str) -> DataFrame:
+        path = table_path(data_dir, name)
+        require_stored_columns(spark, path, list(dict.fromkeys(sources.values())), name)
+        return select_as(spark.read.parquet(path), sources, name)
+
+    events = read(table, status=status, code=code, label=label)
+    catalog = read(
         catalog_table,
+        source_row=catalog_order or catalog_code,
+        code=catalog_code,
+        category=category,
+        subcategory=subcategory,
     )
     label_counts = count_labels(events.where(is_eligible(kept_status)))
     entries = materialise(catalog_entries(catalog))

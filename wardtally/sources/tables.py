@@ -7,8 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardtally.files import parquet_columns
 from wardtally.operators.columns import MissingColumnsError
+from wardtally.sources.footers import require_stored_columns
 
 BATCH_SIZE_SETTING = "spark.wardtally.maxBytesPerTrigger"
 DEFAULT_BATCH_SIZE = str(256 * 2**30)
@@ -105,9 +105,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def batch_size_option(spark: SparkSession) -> dict[str, str]:
-    """The reader option that makes a file stream work through a backlog in bounded batches."""
-    return {"maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, DEFAULT_BATCH_SIZE)}
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """Make a file stream work through a backlog in bounded batches, and take files of any age.
+
+    Spark would ignore a file that is dated a week before the newest, as a copied one may be.
+    """
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, DEFAULT_BATCH_SIZE)
+    return {"maxBytesPerTrigger": batch_size, "maxFileAge": "36500d"}
 
 
 def read_table(
@@ -120,19 +124,19 @@ def read_table(
 ) -> DataFrame:
     """Read ``columns`` of a table, by default all, or follow its files as a stream.
 
-    A declared schema would silently fill an absent column with nulls, so the stored columns are
+    A declared schema would silently fill an absent column with nulls, so every file's columns are
     checked first, and ``ValueError`` names those that are missing.
     """
     types = SCHEMAS[name]
     wanted = list(dict.fromkeys(columns or types))
     path = table_path(data_dir, name)
-    available = types.keys() & (parquet_columns(spark, path) or types)
-    if missing := [column for column in wanted if column not in available]:
-        raise MissingColumnsError(name, missing)
+    if undeclared := [column for column in wanted if column not in types]:
+        raise MissingColumnsError(name, undeclared)
+    require_stored_columns(spark, path, wanted, name)
 
     schema = ", ".join(f"{column} {types[column]}" for column in wanted)
     if not stream:
         return spark.read.schema(schema).parquet(path)
     # A stream refuses the path of a single file, but takes a pattern that matches just that path.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(schema).options(**batch_size_option(spark)).parquet(pattern)
+    return spark.readStream.schema(schema).options(**file_stream_options(spark)).parquet(pattern)

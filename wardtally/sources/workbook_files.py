@@ -1,51 +1,64 @@
 """Workbooks as rows of ``file_id``, ``folder``, ``file_name``, ``loaded_at`` and ``file_bytes``."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.sources.tables import batch_size_option, read_table
+from wardtally.sources.listing import list_files
+from wardtally.sources.tables import file_stream_options, read_table
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "loaded_at", "file_bytes")
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.xlsx"}
+_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 
 
 def read_extract_files(
     spark: SparkSession, data_dir: str, inbox: str | None = None, *, stream: bool = False
 ) -> DataFrame:
-    """The delivered extracts: those under the folder ``inbox``, or else the table of them."""
+    """The delivered extracts: those under the folder ``inbox``, or else the table of them.
+
+    A stream of a folder lacks its :func:`passed_over_files`.
+    """
+    if inbox and stream:
+        return read_workbooks(spark, inbox, stream=True)
     if inbox:
-        return read_workbook_folder(spark, inbox, stream=stream)
+        return read_workbook_folder(spark, inbox)
     files = read_table(spark, data_dir, "extract_workbooks", FILE_COLUMNS, stream=stream)
-    return files if stream else _spread(files)
+    return files if stream else spread(files)
 
 
-def read_workbook_folder(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
-    """Every xlsx file at or under ``path``. A file's id changes when the file is replaced."""
-    reader = spark.readStream.options(**batch_size_option(spark)) if stream else spark.read
-    files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_FOLDER_OPTIONS)
-    return (files if stream else _with_empty_files(files)).selectExpr(
-        "xxhash64(path, modificationTime, length) AS file_id",
-        "regexp_replace(path, '/[^/]*$', '') AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS loaded_at",
-        "content AS file_bytes",
-    )
+def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every file that was delivered at or under ``path``, so that each gets a verdict."""
+    return read_workbooks(spark, path).unionByName(passed_over_files(spark, path))
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists a file of no bytes but gives it no row, and it must be rejected on record."""
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    listed = files.sparkSession.createDataFrame(uris).selectExpr(
-        "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path"
-    )
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+def read_workbooks(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
+    """The xlsx files at or under ``path`` that are neither empty nor hidden."""
+    reader = spark.readStream.options(**file_stream_options(spark)) if stream else spark.read
+    return _described(reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_FOLDER_OPTIONS))
+
+
+def passed_over_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that :func:`read_workbooks` gives no row, with no bytes, or null if hidden.
 
+    A hidden path is how an upload in progress is marked, so such a file is never opened.
+    """
+    listed = list_files(spark, path).where("hidden OR length = 0 OR path NOT ILIKE '%.xlsx'")
+    return _described(listed.withColumn("content", F.when(~F.col("hidden"), F.lit(b""))))
 
-def _spread(files: DataFrame) -> DataFrame:
+
+def spread(files: DataFrame) -> DataFrame:
     """Unpacking costs far more than moving the bytes, so a table of few splits is dealt out."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
+
+
+def _described(files: DataFrame) -> DataFrame:
+    """A file's id changes when the file is replaced."""
+    return files.selectExpr(
+        "xxhash64(path, modificationTime, length) AS file_id",
+        "regexp_replace(path, '/[^/]*$', '') AS folder",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS loaded_at",
+        "content AS file_bytes",
+    )
