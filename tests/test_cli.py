@@ -1,5 +1,8 @@
 """The command line."""
 
+import os
+import subprocess
+import sys
 from datetime import date
 
 import pytest
@@ -37,3 +40,15 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert "--data" in capsys.readouterr().out
+
+
+def test_settings_of_the_launcher_win_over_the_defaults():
+    script = """if True:
+        from wardtally.session import build_session
+        settings = build_session("local[1]").conf
+        assert settings.get("spark.sql.adaptive.enabled") == "false"
+        assert settings.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    """
+    given = "--conf spark.sql.adaptive.enabled=false --conf spark.ui.enabled=false pyspark-shell"
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": given, "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", script], env=environment, check=True, timeout=300)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -20,11 +21,16 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("wardtally")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. Leave ``master`` out under ``spark-submit``, which supplies it.
+
+    ``settings`` come first, then those of ``spark-submit``, and lastly ``DEFAULT_SETTINGS``.
+    """
+    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
+    # The launcher's settings are known only once its JVM is joined, or one is started.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    launched = SparkConf()
+    unset = {key: value for key, value in DEFAULT_SETTINGS.items() if not launched.contains(key)}
+    return SparkSession.builder.appName("wardtally").config(map=unset | chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
