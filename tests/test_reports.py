@@ -42,8 +42,8 @@ def stored_positions(folder: str) -> list[int]:
     return [row for part in parts for row in pq.ParquetFile(part).read()["position"].to_pylist()]
 
 
-def drop_column(data: str, table: str, column: str) -> None:
-    path = Path(data, f"{table}.parquet", "part-0.parquet")
+def drop_column(data: str, table: str, column: str, part: int = 0) -> None:
+    path = Path(data, f"{table}.parquet", f"part-{part}.parquet")
     pq.write_table(pq.read_table(path).drop_columns(column), path)
 
 
@@ -133,6 +133,24 @@ def test_bad_requests_fail_before_any_write(spark, data, out_dir):
     assert not Path(out_dir).exists()
 
 
+@pytest.mark.parametrize(("files", "damaged"), [(2, 0), (2, 1), (40, 23)])
+def test_a_column_missing_from_any_one_file_is_named(spark, make_data, out_dir, files, damaged):
+    for number in range(files):
+        data = make_data(**extract("outpatient", [{}], first_row=number))
+    assert rows_of(category_report(spark, data), "code_count") == [(files,)]
+    drop_column(data, "outpatient_visits", "diag_princ", damaged)
+    with pytest.raises(ValueError, match=f"lacks the columns: diag_princ .*part-{damaged}.parquet"):
+        category_report(spark, data, out_dir)
+    assert not Path(out_dir).exists()
+
+
+def test_a_regrouped_run_leaves_the_catalog_that_others_load(spark, data, out_dir):
+    prepare_catalog(spark, data, out_dir)
+    category_report_regrouped(spark, data, out_dir)
+    report = all_services_report(spark, data, out_dir, load_catalog=True)
+    assert_same_rows(rows_of(report.drop("service")), INCLUSIVE)
+
+
 def test_columns_that_a_job_does_not_use_may_be_absent(spark, data):
     drop_column(data, "emergency_visits", "patient_id")
     assert frequency_report(spark, data).count() == 10
@@ -179,3 +197,9 @@ def test_csv_copies_carry_the_sheet_headers(spark, data, out_dir):
     header, first, *_ = path.read_text(encoding="utf-8").splitlines()
     assert header.startswith("position,Codigo_Diagnostico,Count,Diagnostico,CATEGORÍA,")
     assert first.startswith("1,J00X,4,Resfriado,Respiratorio,")
+
+
+def test_text_that_looks_like_the_null_marker_survives_csv(spark, make_data):
+    labels = [None, "#N/A", "#N/A\n", "'#N/A", "''#N/A"]
+    data = make_data(**extract("surgery", [{"code": "#N/A", "label": text} for text in labels]))
+    assert rows_of(reports_as_csv(spark, data), "code", "label") == [("#N/A", t) for t in labels]

@@ -12,7 +12,14 @@ from wardtally.operators.report import REPORT_COLUMNS, REPORT_HEADERS, Variant,
 from wardtally.scratch import output_folder
 from wardtally.services import SERVICE_NAMES, service_named
 from wardtally.sinks.merge import in_even_files
-from wardtally.sinks.reports import catalog_table, publish_reports, report_csv_table, report_table
+from wardtally.sinks.reports import (
+    catalog_table,
+    escape_csv_texts,
+    publish_reports,
+    report_csv_table,
+    report_table,
+    unescape_csv_texts,
+)
 from wardtally.sinks.table import Table
 from wardtally.sources.catalog import read_clean_catalog, read_entries
 from wardtally.sources.encounters import read_eligible
@@ -45,9 +52,10 @@ def prepare_catalog(
     """Reduce the raw catalog to code, category and subcategory, and publish it for later runs.
 
     ``grouping`` names the catalog column that serves as category. Repeated codes stay, and so
-    does ``source_row``, which decides between them when a report is made.
+    does ``source_row``, which decides between them when a report is made. Each grouping has a clean
+    catalog of its own.
     """
-    table = catalog_table(spark, output_folder(spark, out_dir))
+    table = catalog_table(spark, output_folder(spark, out_dir), grouping)
     table.replace(read_clean_catalog(spark, data_dir, grouping))
     return table.read()
 
@@ -72,7 +80,7 @@ def all_services_report(
     out_dir = output_folder(spark, out_dir)
     label_counts = count_labels(read_eligible(spark, data_dir, services=services), ["service"])
     if load_catalog:
-        catalog = catalog_table(spark, out_dir).read()
+        catalog = catalog_table(spark, out_dir, grouping).read()
     else:
         catalog = prepare_catalog(spark, data_dir, out_dir, grouping=grouping)
     return _publish(label_counts, catalog, out_dir, services, variant)
@@ -142,9 +150,9 @@ def reports_as_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         all_services_report(spark, data_dir, out_dir)
     copies = report_csv_table(spark, out_dir)
     stored_as = {"service": "service", "position": "position", **REPORT_HEADERS}
-    in_order = reports.read().orderBy("service", "position")
+    in_order = escape_csv_texts(reports.read()).orderBy("service", "position")
     copies.replace(in_order.select(*stored_as).toDF(*stored_as.values()))
-    return select_as(copies.read(), stored_as)
+    return unescape_csv_texts(select_as(copies.read(), stored_as))
 
 
 def facility_monthly_reports(

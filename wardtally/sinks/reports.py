@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.groups import Groups
@@ -11,19 +11,21 @@ from wardtally.sinks.table import Batch, Table
 
 # Standard CSV: quotes are doubled, and white space and line breaks are part of a value. Null is
 # spelt as spreadsheets spell it, since Spark would read an empty field and empty text alike.
+_CSV_NULL = "#N/A"
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "#N/A",
+    "nullValue": _CSV_NULL,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def catalog_table(spark: SparkSession, out_dir: str) -> Table:
-    """The clean catalog, which later runs can load without the raw one."""
-    return Table(spark, f"{out_dir}/clean_catalog")
+def catalog_table(spark: SparkSession, out_dir: str, grouping: str = "category") -> Table:
+    """The clean catalog of one grouping, which later runs can load without the raw one."""
+    ending = "" if grouping == "category" else f"_by_{grouping}"
+    return Table(spark, f"{out_dir}/clean_catalog{ending}")
 
 
 def report_table(spark: SparkSession, out_dir: str) -> Table:
@@ -36,6 +38,16 @@ def report_csv_table(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/reports_csv", ["service"], format="csv", **_CSV_OPTIONS)
 
 
+def escape_csv_texts(rows: DataFrame) -> DataFrame:
+    """Put an apostrophe, as spreadsheets do, before text that would be read back as null."""
+    return _replace_in_texts(rows, rf"\A(?='*{_CSV_NULL}\z)", "'")
+
+
+def unescape_csv_texts(rows: DataFrame) -> DataFrame:
+    """Undo :func:`escape_csv_texts`."""
+    return _replace_in_texts(rows, rf"\A'(?='*{_CSV_NULL}\z)", "")
+
+
 def publish_reports(
     table: Table,
     report: Groups,
@@ -48,3 +60,8 @@ def publish_reports(
     further = [name for name in rows.columns if name not in ("service", *REPORT_COLUMNS)]
     stored = rows.select("service", F.lit(str(variant)).alias("variant"), *REPORT_COLUMNS, *further)
     table.replace(stored, services, batch)
+
+
+def _replace_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
