@@ -1,18 +1,18 @@
 """Cutting a backlog into successive batches, so that a long load commits as it goes."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Arrival = datetime | int
+Arrival = date | int
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, count: int) -> dict[Arrival | None, DataFrame]:
     """Cut rows into ``count`` batches that cover equal spans of the column ``arrival``.
 
-    The column holds times or numbers and is never null. Every row is in exactly one batch, whose
-    key is the last value that it covers. No rows give one empty batch, under ``None``.
+    The column holds dates, times or numbers and is never null. Every row is in exactly one batch,
+    whose key is the last value that it covers. No rows give one empty batch, under ``None``.
     """
     if count < 1:
         raise ValueError("There must be at least one batch")

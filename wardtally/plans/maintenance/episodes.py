@@ -1,6 +1,6 @@
 """Tables of episodes and encounters that follow resent rows and the auditors' corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.dates import day_of, month_of
@@ -12,8 +12,8 @@ from wardtally.operators.corrections import (
 )
 from wardtally.operators.episodes import EPISODE, of_same_episodes
 from wardtally.operators.joins import totals_by
-from wardtally.scratch import output_folder, scratch_scope
-from wardtally.sinks.merge import merge_into
+from wardtally.scratch import materialise_by, output_folder, scratch_scope
+from wardtally.sinks.merge import in_even_files, merge_into
 from wardtally.sinks.table import Table
 from wardtally.sources.encounters import read_eligible, read_encounters
 from wardtally.sources.tables import read_table
@@ -24,10 +24,19 @@ _CURRENT_ROW = ("source_row", "patient_id", "code", "label")
 def episode_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
-    """Keep a table of every episode's current row, as extracts resend and change rows."""
+    """Keep a table of every episode's current row, as extracts resend and change rows.
+
+    The extracts are read once, and reduced to a row for each episode and month of arrival. Each of
+    the ``batches`` then reads only its own months of those.
+    """
     table = episode_table(spark, output_folder(spark, out_dir))
     rows = read_eligible(spark, data_dir, "episode_id", "source_row", "patient_id", "loaded_at")
-    for batch in in_arrival_order(rows, "loaded_at", batches).values():
+    changes = rows.where("episode_id IS NOT NULL").withColumns(
+        {"first_loaded": day_of("loaded_at"), "first_month": month_of("loaded_at")}
+    )
+    monthly = _current_rows(changes, F.col("first_month").alias("month"))
+    landed = materialise_by(in_even_files(monthly, table), "first_month")
+    for batch in in_arrival_order(landed, "first_month", batches).values():
         merge_episodes(table, batch)
     return table.read().select(*EPISODE, *_CURRENT_ROW, "first_loaded")
 
@@ -37,15 +46,12 @@ def episode_table(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/episodes", ["first_month"])
 
 
-def merge_episodes(table: Table, eligible: DataFrame) -> None:
+def merge_episodes(table: Table, changes: DataFrame) -> None:
     """Insert new episodes and update known ones.
 
     The row that arrived last wins, then the one with the highest ``source_row``. So batches may
     come in any order, or twice.
     """
-    changes = eligible.where("episode_id IS NOT NULL").withColumns(
-        {"first_loaded": day_of("loaded_at"), "first_month": month_of("loaded_at")}
-    )
     with scratch_scope():
         merge_into(table, changes, affected=of_same_episodes, combine=_current_rows)
 
@@ -68,10 +74,10 @@ def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _current_rows(rows: DataFrame) -> DataFrame:
+def _current_rows(rows: DataFrame, *within: Column) -> DataFrame:
     episodes = totals_by(
         rows,
-        ["episode_id", "service"],
+        ["episode_id", "service", *within],
         latest=F.max(F.struct("loaded_at", *_CURRENT_ROW)),
         first_loaded=F.min("first_loaded"),
         first_month=F.min("first_month"),

@@ -1,6 +1,6 @@
 """Keeping the published reports current without reading earlier deliveries again."""
 
-from datetime import datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from wardtally.sinks.reports import publish_reports, report_table
 from wardtally.sinks.table import Batch, Table
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_eligible
+from wardtally.streaming.runner import run_stream
 
-_ARRIVALS = "arrivals"
-_TICK = timedelta(microseconds=1)
+_DAYS = date.max.toordinal() + 1
 
 
 def incremental_report_refresh(
@@ -31,44 +31,61 @@ def incremental_report_refresh(
 ) -> DataFrame:
     """Add deliveries to the stored counts, refreshing the published reports after each.
 
-    By default it takes the rows whose ``loaded_at`` lies after all that it has taken before, cut
-    into ``batches`` successive deliveries. If deliveries come in folders of their own instead,
-    pass each as ``data_dir`` with a ``delivery`` name; a name counts once.
+    By default it takes the tables' files that it has not taken before, whatever ``loaded_at`` their
+    rows have. It reads them once, and adds their counts in ``batches`` successive deliveries. If
+    deliveries come in folders of their own instead, pass each as ``data_dir`` with a ``delivery``
+    name; a name counts once.
     """
     out_dir = output_folder(spark, out_dir)
     counts, reports = Table(spark, f"{out_dir}/label_counts"), report_table(spark, out_dir)
-    rows = read_eligible(spark, data_dir, "loaded_at")
+    rows = read_eligible(spark, data_dir, "loaded_at", stream=not delivery)
     entries = read_entries(spark, data_dir, "subcategory")
 
-    last = counts.last_batch(_ARRIVALS)
-    if last:
-        # The run before may have stopped between the counts and the reports.
-        _refresh_reports(reports, counts, entries, last)
-    deliveries = {Batch(f"delivery {delivery}"): rows} if delivery else _since(last, rows, batches)
-    for batch, eligible in deliveries.items():
-        _add_to_counts(counts, eligible, batch)
+    def add(daily: DataFrame, batch: Batch) -> None:
+        _add_to_counts(counts, daily, batch)
         _refresh_reports(reports, counts, entries, batch)
+
+    def add_new_files(daily: DataFrame, intake: Batch) -> None:
+        if last := counts.last_batch(intake.source):
+            # The run before may have stopped between the counts and the reports.
+            _refresh_reports(reports, counts, entries, last)
+        for batch, delivered in _deliveries(daily, intake, last, batches).items():
+            add(delivered, batch)
+
+    if delivery:
+        add(_daily_counts(rows), Batch(f"delivery {delivery}"))
+    else:
+        run_stream(
+            rows, add_new_files, name="new_files", out_dir=out_dir, every=None, reduce=_daily_counts
+        )
     return reports.read().drop("variant")
 
 
-def _since(last: Batch | None, rows: DataFrame, count: int) -> dict[Batch, DataFrame]:
-    """The deliveries after ``last``. Each is numbered by the last microsecond that it covers."""
-    new = arrived(rows, "loaded_at", last and datetime.min + last.number * _TICK)
+def _daily_counts(eligible: DataFrame) -> DataFrame:
+    dated = eligible.withColumn("last_loaded", day_of("loaded_at"))
+    return count_labels(dated, ["service", "last_loaded"])
+
+
+def _deliveries(
+    daily: DataFrame, intake: Batch, last: Batch | None, count: int
+) -> dict[Batch, DataFrame]:
+    """Cut what is left of an intake of files. A delivery is numbered by it and by its last day."""
+    first_number = intake.number * _DAYS
+    if last and last.number > first_number:
+        daily = arrived(daily, "last_loaded", date.fromordinal(last.number - first_number))
     return {
-        Batch(_ARRIVALS, (end - datetime.min) // _TICK if end else 0): delivered
-        for end, delivered in in_arrival_order(new, "loaded_at", count).items()
+        Batch(intake.source, first_number + (end.toordinal() if end else 0)): delivered
+        for end, delivered in in_arrival_order(daily, "last_loaded", count).items()
     }
 
 
-def _add_to_counts(counts: Table, eligible: DataFrame, batch: Batch) -> None:
-    merged = count_labels(eligible, ["service"], last_loaded=day_of(F.max("loaded_at")))
-    if counts.exists():
-        merged = totals_by(
-            counts.read().unionByName(merged),
-            ["service", "code", "label"],
-            label_count=F.sum("label_count"),
-            last_loaded=F.max("last_loaded"),
-        )
+def _add_to_counts(counts: Table, daily: DataFrame, batch: Batch) -> None:
+    merged = totals_by(
+        counts.read().unionByName(daily) if counts.exists() else daily,
+        ["service", "code", "label"],
+        label_count=F.sum("label_count"),
+        last_loaded=F.max("last_loaded"),
+    )
     counts.replace(merged, batch=batch)
 
 

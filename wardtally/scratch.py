@@ -44,6 +44,11 @@ def materialise(rows: DataFrame, read_by: SparkSession | None = None) -> DataFra
     return _through_scratch(rows, read_by or rows.sparkSession, {})
 
 
+def materialise_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialise`, but a filter on ``column`` then reads only the rows that pass."""
+    return _through_scratch(rows, rows.sparkSession, {}, column)
+
+
 def materialise_lookup(rows: DataFrame) -> DataFrame:
     """Like :func:`materialise`, for the smaller side of a join, if it may grow with the data.
 
@@ -79,9 +84,11 @@ def keeping_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, Da
     return run
 
 
-def _through_scratch(rows: DataFrame, spark: SparkSession, options: dict[str, str]) -> DataFrame:
+def _through_scratch(
+    rows: DataFrame, spark: SparkSession, options: dict[str, str], *partition_by: str
+) -> DataFrame:
     folder = OwnFolder(spark, shared_folder(spark), "wardtally-scratch")
-    rows.write.options(**options).parquet(folder.path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
     scoped = _scoped_folders.get()
     if scoped is None:
         folder.remove_at_exit()
