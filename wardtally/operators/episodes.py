@@ -1,29 +1,34 @@
-"""Finding a batch's episodes in a table that is far larger than the batch."""
+"""Finding a batch's episodes, or other keys, in a table that is far larger than the batch."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.scratch import materialise_lookup
-from wardtally.services import SERVICE_NAMES
 
 # Each service numbers its own episodes.
 EPISODE = ["service", "episode_id"]
 
+_ID_RANGES = 64
+
 
 def of_same_episodes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose episode also occurs in ``batch``.
+    """The stored rows whose episode also occurs in ``batch``."""
+    return with_same_keys(stored, batch, EPISODE)
+
+
+def with_same_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose ``keys``, the last of which is an id, also occur in ``batch``.
 
-    Ids tend to rise with time, so each service's range of ids in the batch is passed to the scan,
-    which then skips the files that lie outside it. The result doesn't depend on that tendency.
+    Ids tend to rise with time. So the scan is given a few tight ranges that cover the batch's ids,
+    and skips what lies between them; one old id adds a range and widens no other. The result
+    doesn't depend on that tendency.
     """
-    episodes = materialise_lookup(batch.select(*EPISODE).dropna().distinct())
-    known = episodes.where(F.col("service").isin(*SERVICE_NAMES))
-    ranges = known.groupBy("service").agg(F.min("episode_id"), F.max("episode_id")).collect()
-    in_range = [
-        (F.col("service") == service) & F.col("episode_id").between(low, high)
-        for service, low, high in ranges
-    ]
-    return stored.where(reduce(or_, in_range, F.lit(False))).join(episodes, EPISODE, "semi")
+    wanted, own_id = materialise_lookup(batch.select(*keys).dropna().distinct()), keys[-1]
+    bounds = F.min(own_id), F.max(own_id)
+    low, high = wanted.agg(*bounds).first()
+    width = 1 if low is None else 1 + (high - low) // _ID_RANGES
+    ranges = wanted.groupBy(F.expr(f"{own_id} DIV {width}")).agg(*bounds).collect()
+    in_range = " OR ".join(f"{own_id} BETWEEN {start}L AND {end}L" for _, start, end in ranges)
+    return stored.where(in_range or "false").join(wanted, list(keys), "semi")

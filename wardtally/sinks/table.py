@@ -72,6 +72,10 @@ class Table:
         """The Parquet folders in force, for other tools to read. All others are superseded."""
         return self._paths(self._current(), None)
 
+    def folder_counts(self) -> dict[str, int]:
+        """How many folders each part is spread over."""
+        return {part: len(folders) for part, folders in self._current().folders.items()}
+
     def last_batch(self, source: str) -> Batch | None:
         """The latest published batch of ``source``, if there is one."""
         number = self._current().last_batches.get(source)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.catalog import classify
 from wardtally.operators.corrections import effective, standing_corrections
-from wardtally.operators.episodes import EPISODE, of_same_episodes
+from wardtally.operators.episodes import EPISODE
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.joins import totals_by, union_all
 from wardtally.scratch import materialise, output_folder
+from wardtally.sinks.ledger import Ledger
 from wardtally.sinks.merge import add_counts
 from wardtally.sinks.table import Batch, Table
 from wardtally.sources.catalog import read_entries
@@ -30,14 +31,13 @@ def stream_distinct_episodes(
     also the memory of what has been seen. A row without an episode is an encounter of its own.
     """
     out_dir = output_folder(spark, out_dir)
-    table = Table(spark, f"{out_dir}/distinct_encounters")
+    seen = Ledger(spark, f"{out_dir}/distinct_encounters", EPISODE)
     entries = read_entries(spark, data_dir)
 
     def publish(encounters: DataFrame, batch: Batch) -> None:
-        if table.exists():
-            seen = of_same_episodes(table.read(), encounters)
-            encounters = encounters.join(seen, _ENCOUNTER, "left_anti")
-        table.append(encounters, batch)
+        if seen.table.exists():
+            encounters = encounters.join(seen.matching(encounters), _ENCOUNTER, "left_anti")
+        seen.append(encounters, batch)
 
     rows = read_counted(
         spark, data_dir, "episode_id", "source_row", services=["outpatient"], stream=True
@@ -50,7 +50,7 @@ def stream_distinct_episodes(
         every=every,
         reduce=_first_sightings,
     )
-    counts = classify(count_encounters(table.read(), "code"), entries)
+    counts = classify(count_encounters(seen.read(), "code"), entries)
     return counts.select("code", "category", "encounters")
 
 
@@ -64,11 +64,11 @@ def stream_corrected_counts(
     """
     out_dir = output_folder(spark, out_dir)
     counts = Table(spark, f"{out_dir}/corrected_counts")
-    ledger = Table(spark, f"{out_dir}/correction_ledger", ["side"])
+    ledger = Ledger(spark, f"{out_dir}/correction_ledger", EPISODE)
 
     def publish(lines: DataFrame, batch: Batch) -> None:
-        if ledger.exists():
-            earlier = _lines_concerned(ledger.read(), lines)
+        if ledger.table.exists():
+            earlier = _lines_concerned(ledger, lines)
             changes = _tally(lines.unionByName(earlier), 1).unionByName(_tally(earlier, -1))
         else:
             changes = _tally(lines, 1)
@@ -99,10 +99,10 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
     return totals_by(rows, [*_ENCOUNTER, lone_row], source_row=F.min("source_row")).drop("lone_row")
 
 
-def _lines_concerned(ledger: DataFrame, lines: DataFrame) -> DataFrame:
+def _lines_concerned(ledger: Ledger, lines: DataFrame) -> DataFrame:
     """Earlier corrections of any episode in ``lines``, and earlier rows of those it corrects."""
-    corrections = of_same_episodes(ledger.where(_CORRECTION_LINES), lines)
-    encounters = of_same_episodes(ledger.where(_ENCOUNTER_LINES), lines.where(_CORRECTION_LINES))
+    corrections = ledger.matching(lines).where(_CORRECTION_LINES)
+    encounters = ledger.matching(lines.where(_CORRECTION_LINES)).where(_ENCOUNTER_LINES)
     return materialise(corrections.unionByName(encounters))
 
 

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.eligibility import is_counted
 from wardtally.operators.frequency import count_encounters
-from wardtally.scratch import output_folder
+from wardtally.operators.joins import totals_by
+from wardtally.scratch import materialise, materialise_lookup, output_folder, scratch_scope
+from wardtally.sinks.ledger import IDS_PER_RANGE, Ledger
 from wardtally.sinks.merge import add_counts
 from wardtally.sinks.table import Batch, Table
 from wardtally.sources.sheets import rejected_files
-from wardtally.sources.workbook_files import read_extract_files
+from wardtally.sources.workbook_files import passed_over_files, read_extract_files, spread
 from wardtally.sources.workbooks import decode_extracts
 from wardtally.streaming.runner import run_stream
 
-# Copies of one file are first thinned out in this many places, so that no task gets them all.
-_COPY_SALTS = 256
+_CONTENT = ["file_name", "digest", "content_id"]
+_CONTENT_SHARDS = 16
 
 
 def stream_workbook_inbox(
@@ -29,29 +31,43 @@ def stream_workbook_inbox(
 
     It follows the table ``extract_workbooks``, or else the folder ``inbox``, into which files must
     be moved whole and under new paths. Unusable files are recorded in ``inbox_rejected_files``.
+    So are those that start no batch because they are empty, hidden or not named as workbooks.
     """
     out_dir = output_folder(spark, out_dir)
     counts = Table(spark, f"{out_dir}/inbox_counts")
     rejected = Table(spark, f"{out_dir}/inbox_rejected_files")
+    seen = Ledger(spark, f"{out_dir}/inbox_contents", _CONTENT)
 
-    def publish(rows: DataFrame, batch: Batch) -> None:
+    def publish(files: DataFrame, batch: Batch) -> None:
+        new = totals_by(files, _CONTENT, file_id=F.min("file_id"))
+        if seen.table.exists():
+            new = new.join(seen.matching(files), _CONTENT, "left_anti")
+        new = materialise_lookup(new)
+        rows = materialise(decode_extracts(spread(files).join(new, "file_id", "left_semi")))
         rejected.append(rejected_files(rows), batch)
-        files = F.count_distinct("file_id")
-        added = count_encounters(rows.where(is_counted()), "service", "code", files=files)
+        holders = F.count_distinct("file_id")
+        added = count_encounters(rows.where(is_counted()), "service", "code", files=holders)
         add_counts(counts, added, ["service", "code"], batch)
+        # Last, so that a batch repeated after a stop doesn't take its files for copies.
+        seen.append(new, batch)
+        if inbox and every:
+            _record_passed_over(rejected, inbox)
 
-    rows = decode_extracts(_without_copies(read_extract_files(spark, data_dir, inbox, stream=True)))
-    run_stream(rows, publish, name="inbox", out_dir=out_dir, every=every, state_on_disk=True)
+    if inbox:
+        _record_passed_over(rejected, inbox)
+    files = (
+        read_extract_files(spark, data_dir, inbox, stream=True)
+        .withColumn("digest", F.sha2("file_bytes", 256))
+        .withColumn("content_id", F.pmod(F.xxhash64("digest"), _CONTENT_SHARDS * IDS_PER_RANGE))
+    )
+    run_stream(files, publish, name="inbox_files", out_dir=out_dir, every=every)
     return counts.read()
 
 
-def _without_copies(files: DataFrame) -> DataFrame:
-    """Pass on the first file with each name and content. Only their digests stay in the state."""
-    identity = ["file_name", "digest"]
-    return (
-        files.withColumn("digest", F.sha2("file_bytes", 256))
-        .withColumn("salt", F.pmod(F.xxhash64("file_id"), F.lit(_COPY_SALTS)))
-        .dropDuplicates([*identity, "salt"])
-        .dropDuplicates(identity)
-        .drop("digest", "salt")
-    )
+def _record_passed_over(rejected: Table, inbox: str) -> None:
+    with scratch_scope():
+        files = passed_over_files(rejected.spark, inbox)
+        if rejected.exists():
+            files = files.join(rejected.read(), "file_id", "left_anti")
+        if not files.isEmpty():
+            rejected.append(rejected_files(decode_extracts(files)))

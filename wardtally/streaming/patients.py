@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtally.functions.dates import SECONDS_PER_DAY, day_of, hours, month_of, seconds_between
+from wardtally.functions.dates import SECONDS_PER_DAY, day_of, hours, seconds_between
 from wardtally.operators.joins import totals_by
+from wardtally.operators.picking import keep_last
 from wardtally.scratch import output_folder
-from wardtally.sinks.merge import merge_into
+from wardtally.sinks.ledger import Ledger
 from wardtally.sinks.table import Batch, Table
 from wardtally.sources.encounters import read_categorised, read_eligible
 from wardtally.streaming.runner import run_stream
@@ -26,20 +27,20 @@ def stream_care_spells(
 ) -> DataFrame:
     """Gather a patient's outpatient visits for one category into spells of care.
 
-    A pause of more than ``gap_days`` starts a new spell. Spells stay open to change in the table
-    ``care_spells``, so a late visit can still join two of them into one.
+    A pause of more than ``gap_days`` starts a new spell. Spells stay open to change, so a late
+    visit can still join two into one. A batch adds to ``care_spells`` a new version of the spells
+    of each patient and category that it has visits for, and leaves all others alone.
     """
     out_dir = output_folder(spark, out_dir)
-    table = Table(spark, f"{out_dir}/care_spells", ["last_month"])
+    latest = partial(keep_last, keys=_CARE, order=["version"])
+    ledger = Ledger(spark, f"{out_dir}/care_spells", ["category", "patient_id"], latest)
 
     def publish(pieces: DataFrame, batch: Batch) -> None:
-        merge_into(
-            table,
-            pieces,
-            affected=partial(_spells_within_reach, gap_days=gap_days),
-            combine=partial(_join_pieces, gap_days=gap_days),
-            batch=batch,
-        )
+        if ledger.table.exists():
+            pieces = pieces.unionByName(_spells(ledger.matching(pieces)))
+        spells = F.collect_list(F.struct("first_at", "last_at", "visits"))
+        versions = totals_by(_join_pieces(pieces, gap_days), _CARE, spells=spells)
+        ledger.append(versions.withColumn("version", F.lit(batch.number).cast("bigint")), batch)
 
     visits = read_categorised(
         spark, data_dir, "patient_id", "attended_at", services=["outpatient"], stream=True
@@ -52,7 +53,7 @@ def stream_care_spells(
         every=every,
         reduce=partial(_pieces_of_spells, gap_days=gap_days),
     )
-    return table.read().select(
+    return _spells(ledger.read()).select(
         *_CARE, day_of("first_at").alias("first_day"), day_of("last_at").alias("last_day"), "visits"
     )
 
@@ -128,12 +129,8 @@ def _spans(pieces: DataFrame) -> DataFrame:
         first_at=F.min("first_at"),
         last_at=F.max("last_at"),
         visits=F.sum("visits"),
-        last_month=month_of(F.max("last_at")),
     ).drop("span")
 
 
-def _spells_within_reach(spells: DataFrame, pieces: DataFrame, gap_days: int) -> DataFrame:
-    gap = f"INTERVAL {24 * gap_days} HOURS"
-    near = f"""spell.patient_id = piece.patient_id AND spell.category = piece.category
-        AND piece.first_at <= spell.last_at + {gap} AND spell.first_at <= piece.last_at + {gap}"""
-    return spells.alias("spell").join(pieces.alias("piece"), F.expr(near), "semi")
+def _spells(versions: DataFrame) -> DataFrame:
+    return versions.select(*_CARE, F.inline("spells"))
