@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_statement, rows_of, table_of
-from tests.made_up import catalog, extract
+from tests.made_up import catalog, extract, write_tables
 from tests.spreadsheets import (
     HEADERS,
     NAME,
@@ -25,14 +25,19 @@ from wardtally.plans.workbooks.exporting import (
     clean_catalog_workbook,
     combine_report_workbooks,
     frequency_workbook,
+    matched_workbook_export,
     workbook_export,
     workbook_to_workbook_report,
 )
 from wardtally.services import SERVICE_NAMES
 from wardtally.sinks.table import Table
-from wardtally.sinks.workbooks import replacing, write_report_workbooks, write_workbooks
+from wardtally.sinks.workbooks import published_workbooks, write_report_workbooks, write_workbooks
 from wardtally.sources.reports import read_report_workbooks
+from wardtally.sources.sheets import Merged
+from wardtally.sources.workbook_files import read_workbooks
+from wardtally.task_files import creating
 
+FACILITIES = "facility_workbooks/inclusive_by_category"
 CATALOG_HEADERS = ("COD_4", "CATEGORÍA", "SUBCATEGORÍA", "AGRUPACIÓN SUGERIDA")
 REPORT_HEADERS = (
     "Codigo_Diagnostico Count Diagnostico CATEGORÍA SUBCATEGORÍA "
@@ -48,6 +53,11 @@ def catalog_files(*contents: bytes) -> dict:
     return {"catalog_workbooks": files[::-1]}
 
 
+def published(spark, out_dir: str, folder: str) -> dict[str, Path]:
+    listing = published_workbooks(spark, f"{out_dir}/{folder}")
+    return {name: Path(path) for name, path in rows_of(listing, "file_name", "file_path")}
+
+
 def test_cells_and_merged_ranges_of_a_report(spark, make_data, out_dir):
     data = make_data(**CATALOG, **visits("emergency"))
     (listed,) = workbook_export(spark, data, out_dir).collect()
@@ -79,9 +89,10 @@ def test_any_text_survives_and_a_rerun_replaces_the_file(spark, make_data, out_d
     texts += ["😀", "largo " * 9000]
     data = make_data(**extract("surgery", [{"facility_id": 1, "label": t} for t in texts], 2))
     workbook_export(spark, data, out_dir)
-    folder = Path(out_dir, "facility_workbooks")
+    (folder,) = (path.parent for path in published(spark, out_dir, FACILITIES).values())
     assert [path.name for path in folder.iterdir()] == ["Cirugia_facility_1.xlsx"]
-    rows = read_report_workbooks(spark, str(folder), fill_merged=True).where("position > 0")
+    files = read_workbooks(spark, str(folder))
+    rows = read_report_workbooks(files, Merged.FILLED).where("position > 0")
     expected = [(text, 11, 11 * 11) for text in sorted([*texts, "Resfriado"])]
     assert rows_of(rows, "label", "code_count", "total_count") == expected
 
@@ -94,17 +105,58 @@ def test_unfit_reports_are_refused_before_any_file_is_written(spark, out_dir):
         write_workbooks(rows, out_dir, {"code": "Code"})
     with pytest.raises(ValueError, match="category_count.*total_count"):
         write_report_workbooks(rows, out_dir)
-    assert not list(Path(out_dir).glob("*"))
+    assert not list(Path(out_dir).rglob("*.xlsx"))
 
 
-def test_a_stopped_write_leaves_the_earlier_file(tmp_path):
+def test_a_stopped_or_repeated_write_leaves_the_earlier_file(tmp_path):
     (tmp_path / "report.xlsx").write_bytes(b"earlier")
-    with pytest.raises(InterruptedError), replacing(f"file:{tmp_path}", "report.xlsx") as target:
+    with pytest.raises(InterruptedError), creating(f"file:{tmp_path}/report.xlsx") as target:
         target.write(b"half")
         raise InterruptedError
+    with creating(f"file:{tmp_path}/report.xlsx") as target:
+        target.write(b"again")
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"earlier"]
 
 
+def test_a_rerun_publishes_exactly_the_current_files(spark, tmp_path, out_dir, stop_before_commit):
+    before, after = (
+        write_tables(tmp_path / str(number), **extract("surgery", [{"facility_id": number}] * 2))
+        for number in (1, 2)
+    )
+    workbook_export(spark, before, out_dir)
+    stop_before_commit("listing")
+    with pytest.raises(InterruptedError):
+        workbook_export(spark, after, out_dir)
+    assert list(published(spark, out_dir, FACILITIES)) == ["Cirugia_facility_1.xlsx"]
+    workbook_export(spark, after, out_dir)
+    (path,) = published(spark, out_dir, FACILITIES).values()
+    assert path.name == "Cirugia_facility_2.xlsx"
+    assert rows_of(combine_report_workbooks(spark, str(path.parent)), "encounters") == [(2,)]
+
+
+def test_matched_workbooks_merge_interleaved_categories_run_by_run(spark, make_data, out_dir):
+    rows = matched_workbook_export(spark, make_data(**CATALOG, **visits("emergency")), out_dir)
+    # By category, the two infections (positions 5 and 8) tie with, and enclose, another category.
+    starting = {
+        "category": [(1, "D2:D5|F2:F5|H2:H10|I2:I5"), (6, "D7:D8|F7:F8|I7:I8")],
+        "suggested_group": [(1, "D2:D8|F2:F8|H2:H10|I2:I8")],
+    }
+    listed = rows_of(rows.where("merged_ranges <> ''"), "grouped_by", "position", "merged_ranges")
+    assert listed == [(grouping, *row) for grouping, own in starting.items() for row in own]
+    for grouping, own in starting.items():
+        (path,) = published(spark, out_dir, f"facility_workbooks/matched_by_{grouping}").values()
+        _, merged = first_sheet(path.read_bytes())
+        assert merged == {cells for _, ranges in own for cells in ranges.split("|")}
+
+
+def test_matched_reports_that_have_become_empty_keep_no_file(spark, make_data, tmp_path, out_dir):
+    options = {"out_dir": out_dir, "groupings": ["category"]}
+    matched_workbook_export(spark, make_data(**CATALOG, **visits("surgery")), **options)
+    without_catalog = write_tables(tmp_path / "later", **visits("surgery"))
+    assert matched_workbook_export(spark, without_catalog, **options).isEmpty()
+    assert not published(spark, out_dir, "facility_workbooks/matched_by_category")
+
+
 def test_from_workbooks_to_workbooks(spark, make_data, out_dir):
     extracts = workbook(HEADERS, VISIT, ("Urgencias", 123, "Otro"), ("Urgencias", "J189", "Tos"))
     main = workbook(CATALOG_HEADERS, ("J189", None, "Bajas"), (123, "Respiratorio"), ("123", "No"))
@@ -116,12 +168,16 @@ def test_from_workbooks_to_workbooks(spark, make_data, out_dir):
         (3, "J189", 2, "Tos", None, "Bajas", None, None, None, None),
     ]
     assert Table(spark, f"{out_dir}/rejected_files").read().count() == 1
-    folder = Path(out_dir, "service_workbooks")
+    (folder,) = {path.parent for path in published(spark, out_dir, "service_workbooks").values()}
     titles = ["Cirugia", "Consulta externa", "Internacion", "Urgencias"]
     assert sorted(folder.iterdir()) == [folder / f"{title}_processed.xlsx" for title in titles]
     values, merged = first_sheet((folder / "Cirugia_processed.xlsx").read_bytes())
     assert (list(values.values()), merged) == (REPORT_HEADERS, set())
 
+    workbook_to_workbook_report(spark, data, out_dir, services=["surgery"], load_catalog=True)
+    in_force = published(spark, out_dir, "service_workbooks").values()
+    assert [path.parent == folder for path in in_force] == [False, True, True, True]
+
 
 def test_the_sample_workbooks_give_the_report_of_their_rows(spark, sample_dir, make_data):
     catalogs = pq.read_table(f"{sample_dir}/catalog_workbooks.parquet").sort_by("file_id")
@@ -153,7 +209,8 @@ def test_the_frequency_workbook_keeps_the_services_headers(spark, make_data, out
     extracts = workbook(HEADERS, ("Urgencias", "A09X"), VISIT, VISIT, ("Control", "J00X", "Tos"))
     ranked = frequency_workbook(spark, make_data(**delivered(extracts)), out_dir)
     assert rows_of(ranked) == [(1, "J00X", 2, "Resfriado"), (2, "A09X", 0, None)]
-    values, merged = first_sheet(Path(out_dir, "emergency_frequency/resultados.xlsx").read_bytes())
+    path = published(spark, out_dir, "emergency_frequency")["resultados.xlsx"]
+    values, merged = first_sheet(path.read_bytes())
     assert [values[1, column] for column in "ABC"] == ["Cod Diag Princl", "Count", "Diag.Princ"]
     assert not merged
 
@@ -164,7 +221,8 @@ def test_a_clean_catalog_workbook_serves_later_reports(spark, make_data, out_dir
     data = make_data(**delivered(workbook(HEADERS, VISIT)), **catalog_files(main, annex))
     cleaned = clean_catalog_workbook(spark, data, out_dir)
     assert rows_of(cleaned) == [(1, "J00X", "Respiratorio", "Altas"), (2, "J00X", "Tarde", None)]
-    options = {"catalog_path": f"{out_dir}/CID10_clean.xlsx", "code_header": "Codigo_Diagnostico"}
+    path = published(spark, out_dir, "catalog_workbook_by_category")["CID10_clean.xlsx"]
+    options = {"catalog_path": str(path), "code_header": "Codigo_Diagnostico"}
     report = workbook_to_workbook_report(spark, data, out_dir, **options)
     assert rows_of(report, "category") == [("Respiratorio",)]
 

@@ -2,31 +2,36 @@
 
 import warnings
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.lookups import translated
 from wardtally.operators.catalog import catalog_entries
-from wardtally.operators.eligibility import is_eligible
 from wardtally.operators.frequency import build_frequency_list, count_labels
 from wardtally.operators.groups import Groups
-from wardtally.operators.joins import totals_by
+from wardtally.operators.joins import totals_by, union_all
 from wardtally.operators.layout import mark_runs
 from wardtally.operators.report import REPORT_COLUMNS, REPORT_HEADERS, Variant, build_report
-from wardtally.plans.workbooks.loading import workbook_ingest
+from wardtally.plans.workbooks.loading import count_workbook_labels
 from wardtally.scratch import materialise, output_folder
 from wardtally.services import SERVICE_NAMES, SERVICES, service_named, services_named
 from wardtally.sinks.reports import catalog_table
 from wardtally.sinks.table import Table
-from wardtally.sinks.workbooks import write_report_workbooks, write_workbooks
-from wardtally.sources.catalog import read_entries
+from wardtally.sinks.workbooks import Edition, write_report_workbooks, write_workbooks
+from wardtally.sources.catalog import read_clean_catalog
 from wardtally.sources.encounters import read_eligible
 from wardtally.sources.reports import read_report_workbooks, read_written_sheets
-from wardtally.sources.sheets import DATA, rejected_files
-from wardtally.sources.workbook_files import read_workbook_folder
+from wardtally.sources.sheets import DATA, Merged, rejected_files
+from wardtally.sources.workbook_files import (
+    read_extract_files,
+    read_workbook_folder,
+    read_workbooks,
+)
 from wardtally.sources.workbooks import CATALOG_HEADERS, read_workbook_catalog
 
+_FACILITY = ["service", "facility_id"]
 _TITLES = {service.name: service.title for service in SERVICES}
 
 # The names under which the hospital's staff look for the results.
@@ -35,27 +40,54 @@ _FREQUENCY_FILE = "resultados.xlsx"
 _CLEAN_CATALOG_FILE = "CID10_clean.xlsx"
 
 
-def workbook_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def workbook_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    variant: Variant = Variant.INCLUSIVE,
+    grouping: str = "category",
+) -> DataFrame:
     """Write each facility's report for each service as a merged-cell workbook, and list the files.
 
-    They go to ``facility_workbooks``, under names such as ``Urgencias_facility_12.xlsx``. Nothing
-    is deleted there, so a facility that no longer has any rows keeps its last file.
+    They are published under ``facility_workbooks``, apart for each variant and grouping, with names
+    such as ``Urgencias_facility_12.xlsx``. A facility that no longer has any rows has no file.
     """
-    by = ["service", "facility_id"]
-    encounters = read_eligible(spark, data_dir, "facility_id").where("facility_id IS NOT NULL")
-    entries = read_entries(spark, data_dir, "subcategory")
-    marked = mark_runs(build_report(count_labels(encounters, by), entries, by)).rows()
-    name = F.format_string("%s_facility_%s.xlsx", translated("service", _TITLES), "facility_id")
-    listing = write_report_workbooks(
-        marked.withColumn("file_name", name),
-        f"{output_folder(spark, out_dir)}/facility_workbooks",
-        listed=[*by, "total_count"],
-    )
-    return listing.selectExpr(
-        *by, "data_rows", "merged_ranges - 1 AS category_merges", "total_count", "file_path"
+    label_counts = _facility_label_counts(spark, data_dir)
+    catalog = read_clean_catalog(spark, data_dir, grouping)
+    out_dir = output_folder(spark, out_dir)
+    edition = _export_facilities(label_counts, catalog, out_dir, Variant(variant), grouping)
+    return edition.listing.selectExpr(
+        *_FACILITY, "data_rows", "merged_ranges - 1 AS category_merges", "total_count", "file_path"
     )
 
 
+def matched_workbook_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    groupings: Sequence[str] = ("category", "suggested_group"),
+) -> DataFrame:
+    """Publish each facility's matched-only workbooks for every grouping, and read them back.
+
+    The encounters are counted once for all ``groupings``, and the files are published as by
+    ``workbook_export``. Returns their rows as the cells stand, with the ranges that start in each.
+    """
+    label_counts = _facility_label_counts(spark, data_dir)
+    catalogs = {grouping: read_clean_catalog(spark, data_dir, grouping) for grouping in groupings}
+    label_counts, out_dir = materialise(label_counts), output_folder(spark, out_dir)
+
+    def export(grouping: str, catalog: DataFrame) -> DataFrame:
+        edition = _export_facilities(label_counts, catalog, out_dir, Variant.MATCHED, grouping)
+        return read_workbooks(spark, edition.folder).withColumn("grouped_by", F.lit(grouping))
+
+    facility = F.regexp_extract("file_name", r"_facility_(-?\d+)", 1).cast("bigint")
+    written = union_all(starmap(export, catalogs.items())).withColumn("facility_id", facility)
+    rows = read_report_workbooks(written, Merged.LISTED).where(DATA)
+    return rows.select("grouped_by", *_FACILITY, *REPORT_COLUMNS, "merged_ranges")
+
+
 def workbook_to_workbook_report(
     spark: SparkSession,
     data_dir: str,
@@ -81,22 +113,21 @@ def workbook_to_workbook_report(
     names = {each.name: _REPORT_FILE.format(title=each.title) for each in services_named(services)}
     variant = Variant(variant)
     out_dir = output_folder(spark, out_dir)
-    catalog = catalog_table(spark, out_dir)
+    catalog = catalog_table(spark, out_dir, grouping)
     if not load_catalog:
         catalog.replace(read_workbook_catalog(spark, data_dir, catalog_path, grouping, code_header))
     entries = catalog_entries(catalog.read())
 
-    rows = workbook_ingest(spark, data_dir, out_dir, inbox=inbox, services=services)
-    label_counts = count_labels(rows.where(is_eligible()), ["service"])
+    extracts = read_extract_files(spark, data_dir, inbox)
+    label_counts = count_workbook_labels(extracts, out_dir, services)
     report = build_report(label_counts, entries, ["service"], variant)
-    folder = f"{out_dir}/service_workbooks"
-    write_report_workbooks(
+    edition = write_report_workbooks(
         mark_runs(report).rows().withColumn("file_name", translated("service", names)),
-        folder,
+        f"{out_dir}/service_workbooks",
         always=list(names.values()),
     )
-    sheets = read_report_workbooks(spark, folder, fill_merged=False).where(DATA)
-    return sheets.where(F.col("file_name").isin(*names.values())).select("service", *REPORT_COLUMNS)
+    sheets = read_report_workbooks(read_workbooks(spark, edition.folder))
+    return sheets.where(DATA).select("service", *REPORT_COLUMNS)
 
 
 def frequency_workbook(
@@ -114,8 +145,8 @@ def frequency_workbook(
     own = service_named(service).headers
     headers = {"code": own.code, "code_count": REPORT_HEADERS["code_count"], "label": own.label}
     out_dir = output_folder(spark, out_dir)
-    rows = workbook_ingest(spark, data_dir, out_dir, inbox=inbox, services=[service])
-    ranked = build_frequency_list(count_labels(rows.where(is_eligible()))).rows()
+    extracts = read_extract_files(spark, data_dir, inbox)
+    ranked = build_frequency_list(count_workbook_labels(extracts, out_dir, [service])).rows()
     return _through_workbook(ranked, f"{out_dir}/{service}_frequency", _FREQUENCY_FILE, headers)
 
 
@@ -131,7 +162,8 @@ def clean_catalog_workbook(
     headers = {name: REPORT_HEADERS[name] for name in ("code", "category", "subcategory")}
     catalog = read_workbook_catalog(spark, data_dir, catalog_path, grouping)
     rows = Groups.of(catalog).with_position(["source_row"]).rows()
-    return _through_workbook(rows, output_folder(spark, out_dir), _CLEAN_CATALOG_FILE, headers)
+    folder = f"{output_folder(spark, out_dir)}/catalog_workbook_by_{grouping}"
+    return _through_workbook(rows, folder, _CLEAN_CATALOG_FILE, headers)
 
 
 def combine_report_workbooks(
@@ -143,7 +175,7 @@ def combine_report_workbooks(
     ``encounters`` takes each code once per file. A workbook that lacks a report header, or whose
     name starts with no service's title, is left out and goes to ``rejected_reports``.
     """
-    rows = materialise(read_report_workbooks(spark, data_dir, fill_merged=True))
+    rows = materialise(read_report_workbooks(read_workbook_folder(spark, data_dir), Merged.FILLED))
     rejected = Table(spark, f"{output_folder(spark, out_dir)}/rejected_reports")
     rejected.replace(rejected_files(rows))
     if count := rejected.read().count():
@@ -169,6 +201,24 @@ def _through_workbook(
     rows: DataFrame, folder: str, name: str, headers: dict[str, str]
 ) -> DataFrame:
     """Write rows as one flat workbook, and read that back."""
-    write_workbooks(rows.withColumn("file_name", F.lit(name)), folder, headers, always=[name])
-    written = read_workbook_folder(rows.sparkSession, f"{folder}/{name}")
+    named = rows.withColumn("file_name", F.lit(name))
+    edition = write_workbooks(named, folder, headers, always=[name])
+    written = read_workbooks(rows.sparkSession, edition.folder)
     return read_written_sheets(written, headers).where(DATA).select("position", *headers)
+
+
+def _facility_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    encounters = read_eligible(spark, data_dir, "facility_id").where("facility_id IS NOT NULL")
+    return count_labels(encounters, _FACILITY)
+
+
+def _export_facilities(
+    label_counts: DataFrame, catalog: DataFrame, out_dir: str, variant: Variant, grouping: str
+) -> Edition:
+    report = build_report(label_counts, catalog_entries(catalog), _FACILITY, variant)
+    name = F.format_string("%s_facility_%s.xlsx", translated("service", _TITLES), "facility_id")
+    return write_report_workbooks(
+        mark_runs(report).rows().withColumn("file_name", name),
+        f"{out_dir}/facility_workbooks/{variant}_by_{grouping}",
+        listed=[*_FACILITY, "total_count"],
+    )

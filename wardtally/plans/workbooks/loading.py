@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.dates import month_of
 from wardtally.operators.batches import in_arrival_order
-from wardtally.operators.eligibility import is_counted
+from wardtally.operators.eligibility import is_counted, is_eligible
 from wardtally.operators.joins import totals_by
 from wardtally.operators.picking import keep_last
 from wardtally.scratch import materialise, output_folder, scratch_scope
@@ -39,8 +39,7 @@ def workbook_ingest(
     A file that cannot be used doesn't stop the job; it goes to ``rejected_files`` with its reason.
     """
     out_dir = output_folder(spark, out_dir)
-    skipped = [each.workbook for each in set(SERVICES) - set(services_named(services))]
-    files = read_extract_files(spark, data_dir, inbox).where(~F.col("file_name").isin(skipped))
+    files = _of_services(read_extract_files(spark, data_dir, inbox), services)
     decoded = Table(spark, f"{out_dir}/decoded_extracts")
     decoded.replace(decode_extracts(files))
     rows = decoded.read()
@@ -48,6 +47,22 @@ def workbook_ingest(
     return rows.where(DATA).select("file_id", "sheet_row", "service", "status", "code", "label")
 
 
+def count_workbook_labels(files: DataFrame, out_dir: str, services: Sequence[str]) -> DataFrame:
+    """The label counts of xlsx extracts by service, without storing their rows.
+
+    The same pass finds the files that cannot be used, and they go to ``rejected_files``.
+    """
+    rows = decode_extracts(_of_services(files, services))
+    is_rejected = F.col("verdict") != "ok"
+    head = F.struct("file_id", *_EXTRACT, "verdict", "problem", "missing_headers")
+    keys = ["service", "code", "label", F.when(is_rejected, head).alias("head")]
+    tallies = totals_by(rows.where(is_eligible() | is_rejected), keys, label_count=F.count("label"))
+    tallies = materialise(tallies)
+    rejected = Table(files.sparkSession, f"{out_dir}/rejected_files")
+    rejected.replace(rejected_files(tallies.select("head.*")))
+    return tallies.where("code IS NOT NULL").drop("head")
+
+
 def workbook_header_check(
     spark: SparkSession, data_dir: str, *, inbox: str | None = None
 ) -> DataFrame:
@@ -55,7 +70,7 @@ def workbook_header_check(
 
     The selection is the tolerant one: with none of the wanted columns, it warns and keeps all.
     """
-    heads = materialise(decode_extracts(read_extract_files(spark, data_dir, inbox)).where(HEAD))
+    heads = materialise(decode_extracts(read_extract_files(spark, data_dir, inbox), head_only=True))
     if strangers := heads.where("verdict = 'no_columns'").count():
         warnings.warn(f"{strangers} workbook(s) have none of the wanted columns", stacklevel=2)
     found = F.array_intersect(wanted_headers(), "headers")
@@ -126,6 +141,12 @@ def summarise_extracts(rows: DataFrame) -> DataFrame:
     return extracts.where("file_id IS NOT NULL")
 
 
+def _of_services(files: DataFrame, services: Sequence[str]) -> DataFrame:
+    """Leave out the other services' files. Those of no service stay, to be rejected on record."""
+    others = [each.workbook for each in set(SERVICES) - set(services_named(services))]
+    return files.where(~F.col("file_name").isin(others))
+
+
 def _earlier_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.where(HEAD).join(new.where(HEAD).select(*_EXTRACT).distinct(), _EXTRACT, "semi")
 

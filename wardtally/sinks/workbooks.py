@@ -1,17 +1,22 @@
-"""Writing a table as many xlsx workbooks, each by the task that holds its rows."""
+"""Writing a table as many xlsx workbooks, each by the task that holds its rows.
+
+Every export goes to a new folder, and is published by replacing the table that lists the files::
+
+    facility_workbooks/edition-3fa2c1d0e4b7/Urgencias_facility_12.xlsx
+    facility_workbooks/listing/
+
+So no file is ever written over, and one that a later export lacks is no longer listed.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from functools import partial
 from itertools import chain, groupby, pairwise
-from typing import BinaryIO
-from urllib.parse import quote
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,18 +25,32 @@ from wardtally import files
 from wardtally.operators.columns import require_columns
 from wardtally.operators.layout import RUN_COLUMNS, WHOLE_REPORT_COLUMNS, blank_repeats
 from wardtally.operators.report import REPORT_HEADERS
-from wardtally.scratch import materialise
+from wardtally.sinks.table import Table
 from wardtally.sinks.xlsx import merged_ranges, pack_sheet, row_xml
 from wardtally.sources.xlsx import SHEET_ROWS
+from wardtally.task_files import creating
 
 MAX_DATA_ROWS = SHEET_ROWS - 1
 
+_LISTING_TABLE = "listing"
 _LISTING = "file_path string, data_rows bigint, merged_ranges bigint"
 
 
+class Edition(NamedTuple):
+    """What one export wrote: the folder that holds just its files, and their listing."""
+
+    folder: str
+    listing: DataFrame
+
+
+def published_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of the workbooks under ``folder`` that are in force."""
+    return Table(spark, f"{folder}/{_LISTING_TABLE}").read()
+
+
 def write_report_workbooks(
     marked: DataFrame, folder: str, *, listed: Sequence[str] = (), always: Sequence[str] = ()
-) -> DataFrame:
+) -> Edition:
     """Write reports with cells merged over each run of a category and over the grand total.
 
     ``marked`` comes from ``layout.mark_runs``. The rest is as in :func:`write_workbooks`.
@@ -52,11 +71,11 @@ def write_workbooks(
     *,
     listed: Sequence[str] = (),
     always: Sequence[str] = (),
-) -> DataFrame:
+) -> Edition:
     """Write one workbook per ``file_name``, its rows in ``position`` order, and list the files.
 
-    Each file replaces an earlier one in a single step. If any would exceed the rows of a sheet,
-    the job fails before it writes.
+    The files replace all that were published under ``folder``, in a single step. If any would
+    exceed the rows of a sheet, the job fails before it writes.
 
     Args:
         rows: The sheets' rows, with ``file_name`` and a ``position`` that runs from 1.
@@ -64,10 +83,11 @@ def write_workbooks(
         headers: The columns to write, in order, and the header of each.
         spans: For a column, the number of rows that a row's cell is merged over, or null.
         listed: Columns of a file's first row to copy into the listing.
-        always: Names of files to write even without rows, so that no stale edition remains.
+        always: If given, only these files are replaced, and they are written even without rows.
 
     Returns:
-        Per file: the ``listed`` columns, ``file_path``, ``data_rows`` and ``merged_ranges``.
+        The edition. Its listing has ``file_name``, the ``listed`` columns, ``file_path``,
+        ``data_rows`` and ``merged_ranges``.
     """
     require_columns(rows, ["file_name", "position", *headers, *listed], "The sheet")
     spark, columns = rows.sparkSession, rows.select(*headers).schema
@@ -77,26 +97,23 @@ def write_workbooks(
         names = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(always))).alias("file_name"))
         sheets = sheets.unionByName(names, allowMissingColumns=True)
 
-    number = F.col("position") + 1
+    number, listed = F.col("position") + 1, ["file_name", *listed]
     spelt_out = (
         sheets.repartition("file_name")
         .sortWithinPartitions("file_name", "position")
         .select(
-            *dict.fromkeys(["file_name", *listed]),
+            *listed,
             row_xml(number, columns, spans or {}).alias("xml"),
             merged_ranges(number, columns, spans or {}).alias("ranges"),
         )
     )
     schema = StructType([*rows.select(*listed).schema, *StructType.fromDDL(_LISTING)]).toNullable()
-    write = partial(
-        _write_files,
-        files.qualified(spark, folder),
-        list(headers.values()),
-        listed,
-        to_arrow_schema(schema),
-    )
-    files.make_folder(spark, folder)
-    return materialise(spelt_out.mapInArrow(write, schema))
+    edition = files.qualified(spark, f"{folder}/edition-{uuid4().hex[:12]}")
+    write = partial(_write_files, edition, list(headers.values()), listed, to_arrow_schema(schema))
+    files.make_folder(spark, edition)
+    listing = Table(spark, f"{folder}/{_LISTING_TABLE}", ["file_name"] if always else [])
+    listing.replace(spelt_out.mapInArrow(write, schema), always or None)
+    return Edition(edition, listing.read(always or None))
 
 
 def _write_files(
@@ -117,23 +134,8 @@ def _write_files(
             (piece["xml"].drop_null().to_pylist(), piece["ranges"].flatten().to_pylist())
             for piece in chain([first], others)
         )
-        with replacing(folder, name) as target:
+        with creating(f"{folder}/{name}") as target:
             counts = pack_sheet(target, headers, chunks)
         path = f"{folder}/{name}".removeprefix("file:")
         entry = [*(first[column][0].as_py() for column in listed), path, *counts]
         yield pa.record_batch([[value] for value in entry], schema=listing)
-
-
-@contextmanager
-def replacing(folder: str, name: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name of this attempt's own, and move the file into place when whole."""
-    system, base = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
-    draft = f"{base}/.{uuid4().hex}.tmp"
-    target = system.open_output_stream(draft)
-    try:
-        with target:
-            yield target
-    except BaseException:
-        system.delete_file(draft)
-        raise
-    system.move(draft, f"{base}/{name}")

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions.lookups import translated
 from wardtally.operators.report import REPORT_HEADERS
 from wardtally.services import SERVICES
-from wardtally.sources.sheets import read_columns
-from wardtally.sources.workbook_files import read_workbook_folder
+from wardtally.sources.sheets import Merged, read_columns
 
 _NUMBER_TYPES = {
     "code_count": "bigint",
@@ -20,13 +19,12 @@ _NUMBER_TYPES = {
 }
 
 
-def read_report_workbooks(spark: SparkSession, folder: str, *, fill_merged: bool) -> DataFrame:
-    """Head and data rows of the reports under ``folder``, whose names start with their service."""
+def read_report_workbooks(files: DataFrame, merged: Merged = Merged.IGNORED) -> DataFrame:
+    """Head and data rows of report files, whose names start with their service's title."""
     services = {service.title: service.name for service in SERVICES}
     service = translated(F.substring_index("file_name", "_", 1), services)
-    files = read_workbook_folder(spark, folder).withColumn("service", service)
-    is_known = F.col("service").isNotNull()
-    return read_written_sheets(files, REPORT_HEADERS, is_known=is_known, fill_merged=fill_merged)
+    named, is_known = files.withColumn("service", service), F.isnotnull("service")
+    return read_written_sheets(named, REPORT_HEADERS, is_known=is_known, merged=merged)
 
 
 def read_written_sheets(
@@ -34,13 +32,17 @@ def read_written_sheets(
     headers: Mapping[str, str],
     *,
     is_known: Column | bool = True,
-    fill_merged: bool = False,
+    merged: Merged = Merged.IGNORED,
 ) -> DataFrame:
-    """Head and data rows of files, with ``position`` and the report columns in ``headers``."""
+    """Head and data rows of files, with ``position`` and the report columns in ``headers``.
+
+    ``merged_ranges`` is empty unless they are to be listed.
+    """
     wanted = F.when(F.lit(is_known), F.lit(list(headers.values())))
     cells = [
         f"CAST(cells[{index}] AS {_NUMBER_TYPES.get(name, 'string')}) AS {name}"
         for index, name in enumerate(headers)
     ]
-    rows = read_columns(files, wanted, fill_merged=fill_merged)
-    return rows.selectExpr("*", "sheet_row - 1 AS position", *cells).drop("cells")
+    ranges = f"coalesce(get(cells, {len(headers)}), '') AS merged_ranges"
+    rows = read_columns(files, wanted, merged=merged)
+    return rows.selectExpr("*", "sheet_row - 1 AS position", *cells, ranges).drop("cells")

@@ -7,7 +7,8 @@ also gives its rows from 2 to the last that holds any value. The files' other co
 import re
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
-from itertools import batched
+from enum import StrEnum
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,29 +46,46 @@ MISSING_MARKERS = (
 
 _ROWS_PER_BATCH = 10_000
 _RANGE = re.compile(r"([A-Z]+)(\d+):([A-Z]+)(\d+)")
+_HIDDEN = "a name in its path marks the file as hidden"
 
 
-def read_columns(files: DataFrame, wanted: Column, *, fill_merged: bool = False) -> DataFrame:
+class Merged(StrEnum):
+    """What a reader does about a sheet's merged ranges."""
+
+    IGNORED = "ignored"
+
+    FILLED = "filled"
+    """Every cell of a range takes the value of the range's first cell."""
+
+    LISTED = "listed"
+    """One further cell names the ranges of two or more cells that start in the row."""
+
+
+def read_columns(
+    files: DataFrame, wanted: Column, *, merged: Merged = Merged.IGNORED, head_only: bool = False
+) -> DataFrame:
     """Read from each file the columns whose headers the array ``wanted`` names.
 
     Data rows have those cells as text in the array ``cells``; of a repeated header the leftmost
     counts. A file that lacks one of them gives no data rows. Head rows have all ``headers``, the
     ``missing_headers``, any ``problem`` in unpacking, and a ``verdict``: ``unknown_name`` (where
-    ``wanted`` is null), ``unreadable``, ``no_columns``, ``missing_columns`` or ``ok``.
+    ``wanted`` is null), ``hidden``, ``unreadable``, ``no_columns``, ``missing_columns`` or ``ok``.
 
-    With ``fill_merged``, every cell of a merged range takes the value of the range's first cell.
+    With ``head_only``, a file is still read to its end to prove it whole, but gives no data rows.
     """
 
     def records(file: dict) -> Iterable[tuple]:
         if file["wanted"] is None:
             return [(1, None, None, None)]
         try:
-            sheet = read_sheet(file["file_bytes"], None if fill_merged else file["wanted"])
+            kept = () if head_only else None if merged == Merged.FILLED else file["wanted"]
+            sheet = read_sheet(_content(file), kept)
         except DAMAGE as error:
             return [(1, _describe(error), None, None)]
-        if fill_merged:
+        if merged == Merged.FILLED:
             _fill_merged_ranges(sheet)
-        return _column_records(sheet, file["wanted"])
+        further = [_ranges_by_first_row(sheet)] if merged == Merged.LISTED else []
+        return islice(_column_records(sheet, file["wanted"], further), 1 if head_only else None)
 
     rows = _unpack(
         files.withColumn("wanted", wanted),
@@ -79,6 +97,7 @@ def read_columns(files: DataFrame, wanted: Column, *, fill_merged: bool = False)
     verdict = (
         F.when(F.expr(DATA) | (F.array_size(missing) == 0), "ok")
         .when(wanted.isNull(), "unknown_name")
+        .when(F.col("problem").endswith(_HIDDEN), "hidden")
         .when(F.expr("problem IS NOT NULL"), "unreadable")
         .when(missing == F.array_distinct(wanted), "no_columns")
         .otherwise("missing_columns")
@@ -95,7 +114,7 @@ def read_typed_cells(files: DataFrame) -> DataFrame:
 
     def records(file: dict) -> Iterable[tuple]:
         try:
-            return _cell_records(read_sheet(file["file_bytes"]))
+            return _cell_records(read_sheet(_content(file)))
         except DAMAGE as error:
             return [(1, _describe(error), None)]
 
@@ -141,11 +160,19 @@ def _unpack(
     return files.mapInArrow(unpack, schema)
 
 
-def _column_records(sheet: Sheet, wanted: list[str]) -> Iterator[tuple]:
+def _content(file: dict) -> bytes:
+    if file["file_bytes"] is None:
+        raise PermissionError(_HIDDEN)
+    return file["file_bytes"]
+
+
+def _column_records(
+    sheet: Sheet, wanted: list[str], further: list[dict[int, Cell]]
+) -> Iterator[tuple]:
     yield 1, None, list(sheet.headers.values()), None
     leftmost = {header: column for column, header in reversed(sheet.headers.items())}
     if all(header in leftmost for header in wanted):
-        columns = [sheet.cells[leftmost[header]] for header in wanted]
+        columns = [sheet.cells[leftmost[header]] for header in wanted] + further
         for row in range(2, sheet.last_row + 1):
             yield row, None, None, [cells[row][1] if row in cells else None for cells in columns]
 
@@ -183,6 +210,15 @@ def _fill_merged_ranges(sheet: Sheet) -> None:
                     sheet.cells[column].update(dict.fromkeys(rows, first))
 
 
+def _ranges_by_first_row(sheet: Sheet) -> dict[int, Cell]:
+    ranges: dict[int, list[str]] = {}
+    found = filter(None, map(_RANGE.fullmatch, sheet.merged_ranges))
+    for corners in sorted(found, key=lambda corners: _left_to_right(corners[1])):
+        if corners.group(1, 2) != corners.group(3, 4):
+            ranges.setdefault(int(corners[2]), []).append(corners[0])
+    return {row: ("text", "|".join(starting)) for row, starting in ranges.items()}
+
+
 def _left_to_right(column: str) -> tuple[int, str]:
     return len(column), column
 

@@ -31,9 +31,9 @@ def wanted_headers() -> Column:
     return translated("service", {service.name: list(service.headers) for service in SERVICES})
 
 
-def decode_extracts(files: DataFrame) -> DataFrame:
+def decode_extracts(files: DataFrame, *, head_only: bool = False) -> DataFrame:
     """Head and data rows of extract files, the latter with ``status``, ``code`` and ``label``."""
-    rows = read_columns(with_service(files), wanted_headers())
+    rows = read_columns(with_service(files), wanted_headers(), head_only=head_only)
     return rows.select("*", *named_cells(Roles._fields)).drop("cells")
 
 
@@ -50,7 +50,7 @@ def read_workbook_catalog(
     One unusable file raises ``ValueError``: without it, codes would go uncategorised unnoticed.
     """
     if path:
-        files = read_workbook_folder(spark, path)
+        files = read_workbook_folder(spark, path).where("file_name ILIKE '%.xlsx'")
         file_order = F.concat_ws("/", "folder", "file_name")
     else:
         files = read_table(spark, data_dir, "catalog_workbooks")
