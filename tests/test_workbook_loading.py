@@ -18,11 +18,7 @@ from tests.spreadsheets import (
     row_xml,
     workbook,
 )
-from wardtally.plans.workbooks.archive import (
-    archive_table,
-    archive_workbooks,
-    workbook_typed_archive,
-)
+from wardtally.plans.workbooks.archive import archive_table, workbook_typed_archive
 from wardtally.plans.workbooks.loading import (
     current_extracts_table,
     merge_workbooks,
@@ -171,6 +167,28 @@ def test_a_folder_tree_with_awkward_names(spark, tmp_path, out_dir):
     assert rejected.folder.endswith("/vacío + 1%") and rejected.reason == "unreadable"
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(workbook_ingest, "rejected_files"), (stream_workbook_inbox, "inbox_rejected_files")],
+)
+def test_every_file_in_a_folder_is_loaded_or_recorded_once(spark, tmp_path, out_dir, job, table):
+    good = workbook(HEADERS, VISIT)
+    files = {NAME: good, f"_sede/{NAME}": good, f"vacía/{NAME}": b""}
+    files |= {"BD Urgencias.XLSX": good, "notas.txt": b"made-up notes"}
+    for name, content in files.items():
+        path = Path(tmp_path, "bandeja", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    for _ in range(2):
+        assert job(spark, "", out_dir, inbox=f"{tmp_path}/bandeja").count() == 1
+    assert rows_of(Table(spark, f"{out_dir}/{table}").read(), "reason", "file_name") == [
+        ("hidden", NAME),
+        ("unknown_name", "BD Urgencias.XLSX"),
+        ("unknown_name", "notas.txt"),
+        ("unreadable", NAME),
+    ]
+
+
 @pytest.mark.parametrize("order", [[(1, 2), (3, 4, 5), (2, 3)], [(3, 5), (4, 1, 2)]])
 def test_the_latest_usable_version_wins_in_any_order(spark, make_data, out_dir, order):
     later = START + timedelta(days=40)
@@ -214,15 +232,23 @@ def test_the_archive_infers_types_and_grows(spark, make_data, out_dir):
         (None, "cuarenta", datetime(1904, 1, 2), None, None, None, None, "007"),
         (41, None, None, None, None, None, None, None),
     ]
-    assert rows_of(archive, "other_cells") == [(None,)] * 4
     assert rows_of(workbook_typed_archive(spark, data, out_dir, batches=1)) == rows_of(archive)
     problems = archive_table(spark, out_dir).read().where("problem IS NOT NULL")
     assert rows_of(problems, "file_id") == [(3,)]
 
 
-def test_the_archive_keeps_cells_beyond_its_widest_schema(spark, make_data, out_dir):
-    data = make_data(**delivered(workbook(("Edad", "Sala"), (1, "norte"), (2,))))
-    archive = archive_table(spark, out_dir)
-    archive_workbooks(archive, read_extract_files(spark, data), max_columns=1)
-    rows = rows_of(archive.read().where("sheet_row > 1"), "edad", "other_cells")
-    assert rows == [(1, '{"Sala":"norte"}'), (2, None)]
+def test_the_archive_types_any_number_of_columns(spark, make_data):
+    headers = "".join(f'<c t="inlineStr"><is><t>H{n}</t></is></c>' for n in range(600))
+    numbers = "".join(f"<c><v>{n}</v></c>" for n in range(600))
+    data = make_data(**delivered(workbook(xml=f"<row>{headers}</row><row>{numbers}</row>")))
+    (row,) = workbook_typed_archive(spark, data).collect()
+    assert [row[f"h{n}"] for n in range(600)] == list(range(600))
+
+
+def test_the_archive_changes_no_whole_number(spark, make_data):
+    data = make_data(**delivered(workbook(("Peso",), (2**53 + 1,), (1.5,), (2**64 + 1,))))
+    assert rows_of(workbook_typed_archive(spark, data), "sheet_row", "peso", "peso_2", "peso_3") == [
+        (2, 2**53 + 1, None, None),
+        (3, None, 1.5, None),
+        (4, None, None, str(2**64 + 1)),
+    ]

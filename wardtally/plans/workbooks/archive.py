@@ -1,47 +1,36 @@
 """A typed archive of everything that the xlsx extracts hold.
 
-Each header becomes a column of the narrowest type that holds its cells. Stored rows are never
-rewritten: a new header adds a column, and so do cells that a header's columns cannot hold, such as
-text turning up under ``edad``, which then go to ``edad_2``. A column's comment is its header.
+A stored row maps each header to its cell, which has a field for every type and its value in one of
+them. So any number of headers fit, no value is converted, and stored rows are never rewritten.
+:func:`as_columns` shows the archive as an ordinary table, whose schema grows with the sheets.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from itertools import chain, count
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.text import folded_words
 from wardtally.operators.batches import in_arrival_order
 from wardtally.operators.joins import totals_by
-from wardtally.scratch import materialise, output_folder, scratch_scope
+from wardtally.scratch import output_folder
 from wardtally.sinks.table import Table
 from wardtally.sources.sheets import DATA, HEAD, read_typed_cells
 from wardtally.sources.workbook_files import read_extract_files
 from wardtally.sources.workbooks import with_service
 
-# Cells for which there is no room among this many columns are kept as text in ``other_cells``.
-MAX_COLUMNS = 500
-
 _ORIGIN = ("file_id", "folder", "file_name", "loaded_at", "service", "sheet_row")
 
-# The kinds of cell that each column type holds, narrowest type first.
-_KINDS_HELD = {
-    "boolean": {"boolean"},
-    "bigint": {"whole"},
-    "double": {"whole", "decimal"},
-    "timestamp_ntz": {"date"},
-    "string": {"boolean", "whole", "decimal", "date", "text"},
+# The type that holds each kind of cell.
+_TYPES = {
+    "boolean": "boolean",
+    "whole": "bigint",
+    "decimal": "double",
+    "date": "timestamp_ntz",
+    "text": "string",
 }
-
-
-class ArchiveColumn(NamedTuple):
-    """A column of the archive, and the header whose cells it holds."""
-
-    name: str
-    type: str
-    header: str
+_EXACT_IN_DOUBLE = 2**53
 
 
 def workbook_typed_archive(
@@ -58,69 +47,53 @@ def workbook_typed_archive(
     archive = archive_table(spark, out_dir)
     for batch in in_arrival_order(files, "loaded_at", batches).values():
         archive_workbooks(archive, batch)
-    return archive.read().where(DATA).drop("problem")
+    return as_columns(archive.read().where(DATA))
 
 
 def archive_table(spark: SparkSession, out_dir: str) -> Table:
     """Every file's data rows, and a head row that says if there was a ``problem`` reading it."""
-    return Table(spark, f"{out_dir}/archive")
+    return Table(spark, f"{out_dir}/typed_archive")
 
 
-def archive_workbooks(archive: Table, files: DataFrame, max_columns: int = MAX_COLUMNS) -> None:
-    """Append the files that the archive doesn't have yet, adding the columns that they need."""
-    columns = []
+def archive_workbooks(archive: Table, files: DataFrame) -> None:
+    """Append the files that the archive doesn't have yet."""
     if archive.exists():
-        stored = archive.read()
-        files = files.join(stored.where(HEAD), "file_id", "left_anti")
-        columns = [
-            ArchiveColumn(field.name, field.dataType.simpleString(), field.metadata["comment"])
-            for field in stored.schema
-            if "comment" in field.metadata
-        ]
-    with scratch_scope():
-        rows = materialise(read_typed_cells(with_service(files)))
-        columns = _grown(columns, _headers_in_use(rows, max_columns))[:max_columns]
-        archive.append(rows.select(*_ORIGIN, "problem", *_typed_columns(columns)))
-
-
-def _headers_in_use(rows: DataFrame, limit: int) -> list[Row]:
-    """The most used headers, each with the kinds of its cells and a plain name for it."""
-    headers = totals_by(
-        rows.selectExpr("explode(cells) AS (header, cell)"),
-        ["header"],
-        kinds=F.collect_set("cell.kind"),
-        uses=F.count("*"),
+        files = files.join(archive.read().where(HEAD), "file_id", "left_anti")
+    cells = F.transform_values("cells", lambda _, cell: _typed(cell)).alias("cells")
+    archive.append(read_typed_cells(with_service(files)).select(*_ORIGIN, "problem", cells))
+
+
+def as_columns(rows: DataFrame, headers: Sequence[str] | None = None) -> DataFrame:
+    """Archived rows with a column for each type that occurs under ``headers``, by default all.
+
+    Text that turns up among the numbers of ``edad`` is shown as ``edad_2``. Whole numbers share a
+    column with decimals only if all of them fit it exactly. A column's comment is its header.
+    """
+    cells = rows.selectExpr("explode(cells) AS (header, cell)")
+    in_use = totals_by(
+        cells if headers is None else cells.where(F.col("header").isin(*headers)),
+        ["header", F.array_join(folded_words("header"), "_").alias("name")],
+        inexact=F.count_if(~F.col("cell.whole").between(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE)),
+        **{kind: F.count(f"cell.{kind}") for kind in _TYPES},
     )
-    named = headers.withColumn("name", F.array_join(folded_words("header"), "_"))
-    return named.orderBy(F.desc("uses"), "header").take(limit)
+    columns = {name: F.col(name) for name in _ORIGIN}
+    for used in sorted(in_use.collect()):
+        cell = F.col("cells")[used.header]
+        values = {kind: cell[kind] for kind in _TYPES if used[kind]}
+        if used.whole and used.decimal and not used.inexact:
+            values["decimal"] = F.coalesce(values["decimal"], values.pop("whole").cast("double"))
+        base = used.name or "column"
+        for value in values.values():
+            names = chain([base], (f"{base}_{number}" for number in count(2)))
+            name = next(name for name in names if name not in columns)
+            columns[name] = value.alias(name, metadata={"comment": used.header})
+    return rows.select(*columns.values())
 
 
-def _grown(columns: list[ArchiveColumn], headers: Iterable[Row]) -> list[ArchiveColumn]:
-    columns = list(columns)
-    taken = {*_ORIGIN, "problem", "other_cells", *(column.name for column in columns)}
-    for used in headers:
-        held = (_KINDS_HELD[column.type] for column in columns if column.header == used.header)
-        if homeless := set(used.kinds).difference(*held):
-            base = used.name or "column"
-            names = chain([base], (f"{base}_{number}" for number in count(2)))
-            name = next(name for name in names if name not in taken)
-            narrowest = next(each for each, kinds in _KINDS_HELD.items() if homeless <= kinds)
-            columns.append(ArchiveColumn(name, narrowest, used.header))
-            taken.add(name)
-    return columns
-
-
-def _typed_columns(columns: list[ArchiveColumn]) -> list[Column]:
-    """Put each cell into the first column that can hold it, or else into ``other_cells``."""
-    placed, typed = set(), []
-    for name, column_type, header in columns:
-        kinds = [kind for kind in _KINDS_HELD[column_type] if f"{kind} {header}" not in placed]
-        placed.update(f"{kind} {header}" for kind in kinds)
-        cell = F.col("cells")[header]
-        value = F.when(cell.kind.isin(kinds), cell.text).cast(column_type)
-        typed.append(value.alias(name, metadata={"comment": header}))
-    left_over = F.map_filter(
-        "cells", lambda header, cell: ~F.concat_ws(" ", cell.kind, header).isin(*placed)
+def _typed(cell: Column) -> Column:
+    # A whole number beyond 64 bits comes as a decimal, and only text keeps all its digits.
+    is_huge = (cell.kind == "decimal") & cell.text.rlike(r"^-?\d{19,}$")
+    own = F.when(is_huge, "text").otherwise(cell.kind)
+    return F.struct(
+        *(F.when(own == kind, cell.text).cast(held).alias(kind) for kind, held in _TYPES.items())
     )
-    texts = F.to_json(F.transform_values(left_over, lambda _, cell: cell.text))
-    return [*typed, F.nullif(texts, F.lit("{}")).alias("other_cells")]
