@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import assert_matches_statement
-from tests.made_up import START, extract
+from tests.made_up import START, catalog, extract
 from wardtally.definitions import sql_definition
 from wardtally.jobs import all_jobs
 from wardtally.operators.corrections import correct_encounters, standing_corrections
 from wardtally.operators.frequency import count_labels
-from wardtally.sources.encounters import read_eligible, read_encounters
+from wardtally.sources.encounters import read_classified, read_eligible, read_encounters
 from wardtally.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -64,17 +64,29 @@ def test_the_catalog_is_broadcast_only_while_it_is_small_enough(spark, small_dir
     assert_matches_statement(job(spark, small_dir), small_dir, sql_definition(job))
 
 
-def test_a_hot_episode_is_split_when_corrections_are_too_many_to_broadcast(
-    spark, make_data, configure
-):
+@pytest.fixture
+def shuffled_joins(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_a_hot_code_is_split_when_the_catalog_is_not_broadcast(spark, make_data):
+    make_data(**catalog(*((f"C{n}", "Otras") for n in range(9))))
+    for start in range(0, 8000, 2000):
+        rows = [{"code": f"C{7 if n % 4 else n}"} for n in range(start, start + 2000)]
+        data = make_data(**extract("surgery", rows, start))
+    assert "skew=true" in final_plan(read_classified(spark, data, "source_row"))
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_a_hot_episode_is_split_when_corrections_are_too_many_to_broadcast(spark, make_data):
     void = {"service": "surgery", "corrected_at": START, "change_kind": "void"}
     make_data(coding_corrections=[void | {"correction_id": n, "episode_id": n} for n in range(9)])
     for start in range(0, 8000, 2000):
         rows = [{"episode_id": 7 if n % 4 else n} for n in range(start, start + 2000)]
         data = make_data(**extract("surgery", rows, start))
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
     encounters = read_encounters(spark, data, "source_row", "episode_id")
     standing = standing_corrections(read_table(spark, data, "coding_corrections"))
     assert "skew=true" in final_plan(correct_encounters(encounters, standing))

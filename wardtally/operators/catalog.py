@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardtally.functions.text import tidy_code
 from wardtally.operators.columns import require_columns
+from wardtally.operators.groups import Groups
 from wardtally.operators.picking import keep_first
-
-MAX_CATEGORIES = 100_000
+from wardtally.scratch import materialise_lookup
 
 
 def catalog_entries(catalog: DataFrame, order: Sequence[str] = ("source_row",)) -> DataFrame:
@@ -16,12 +18,11 @@ def catalog_entries(catalog: DataFrame, order: Sequence[str] = ("source_row",))
     return keep_first(catalog.where("code IS NOT NULL"), ["code"], order)
 
 
-def category_names(entries: DataFrame) -> list[str]:
-    """The catalog's categories in order, for jobs that number them. A hundred or so is usual."""
-    names = entries.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"The catalog has more than {MAX_CATEGORIES} categories")
-    return sorted(name for (name,) in names)
+def numbered_categories(entries: DataFrame) -> DataFrame:
+    """Each ``category`` of the catalog with its ``number``, from 1 in the order of the names."""
+    names = Groups.of(entries.select("category").dropna().distinct())
+    numbered = names.with_position(["category"]).rows()
+    return materialise_lookup(numbered.selectExpr("category", "int(position) AS number"))
 
 
 def classify(
@@ -30,3 +31,12 @@ def classify(
     """Add ``columns`` from the entry of each row's code, or nulls. No row is added or lost."""
     require_columns(entries, ["code", *columns], "The catalog")
     return rows.join(entries.select("code", *columns), "code", "left")
+
+
+def repair_codes(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Tidy each ``code`` that has an entry only once it is tidied. ``typed`` is what it was."""
+    known = entries.select("code", F.lit(True).alias("known"))
+    tidy = F.when(F.col("known"), F.col("code")).otherwise(tidy_code("code"))
+    tidied = classify(rows, known, ["known"]).withColumns({"typed": F.col("code"), "code": tidy})
+    looked_up = classify(tidied.drop("known"), known, ["known"])
+    return looked_up.withColumn("code", F.expr("IF(known, code, typed)")).drop("known")

@@ -41,7 +41,7 @@ def learn_code_grouping(
     Returns every code with its present ``suggested_group`` and its ``proposed_group``, which is
     named after the group's most used code.
     """
-    entries = materialise(read_entries(spark, data_dir, "description", "suggested_group"))
+    entries = read_entries(spark, data_dir, "description", "suggested_group")
     rows = read_counted(spark, data_dir, "patient_id")
     wording = _wording(entries, groups, seed)
     shares = [F.avg((F.col("service") == name).cast("double")) for name in SERVICE_NAMES]

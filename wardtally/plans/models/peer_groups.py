@@ -1,19 +1,18 @@
 """Peer groups of facilities with a similar diagnosis mix, by k-means.
 
-Spark's ``KMeans`` estimator starts at random and may leave a cluster empty. This starts from the
-care levels, and each step can only tighten the groups, so the result is never worse than comparing
-by care level, and the same data always gives the same groups.
+MLlib's k-means is started from the means of the care levels. Its steps can only tighten the groups,
+so the result is never worse than comparing by care level, and the same data gives the same groups.
+Only its RDD interface takes starting centres.
 """
 
-import math
-
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark.mllib.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.vectors import constant, difference, length
-from wardtally.operators.catalog import category_names
+from wardtally.operators.catalog import numbered_categories
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.joins import totals_by
 from wardtally.scratch import materialise
@@ -25,6 +24,7 @@ Centre = list[float]
 
 # Profiles or centres closer than this are the same, but for floating-point noise.
 _NOISE = 1e-9
+_MAX_STEPS = 1000
 
 
 def facility_mix_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5) -> DataFrame:
@@ -34,7 +34,7 @@ def facility_mix_clusters(spark: SparkSession, data_dir: str, *, clusters: int =
     """
     profiles = _profiles(spark, data_dir)
     levels = _means(profiles.withColumn("cluster", F.col("care_level")))
-    centres = _settle(profiles, levels[:clusters], clusters)
+    centres = _fit(profiles, levels[:clusters], clusters)
     return _assign(profiles, centres).select("facility_id", "encounters", "cluster", "distance")
 
 
@@ -42,26 +42,34 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility, its share of each of the catalog's categories, as an array in their order."""
     facilities = read_table(spark, data_dir, "facilities", ["facility_id", "care_level"])
     rows = read_categorised(spark, data_dir, "facility_id")
+    numbers = numbered_categories(read_entries(spark, data_dir))
+    cells = count_encounters(rows, "facility_id", "category").join(numbers, "category")
     counts = totals_by(
-        count_encounters(rows, "facility_id", "category").join(facilities, "facility_id"),
+        cells.join(facilities, "facility_id"),
         ["facility_id", "care_level"],
-        by_category=F.expr("map_from_entries(collect_list(struct(category, encounters)))"),
+        by_category=F.expr("map_from_entries(collect_list(struct(number, encounters)))"),
         encounters=F.sum("encounters"),
     )
     shares = F.transform(
-        constant(category_names(read_entries(spark, data_dir)), "array<string>"),
-        lambda name: F.coalesce(F.col("by_category")[name], F.lit(0)) / F.col("encounters"),
+        F.sequence(F.lit(1), F.lit(numbers.count())),
+        lambda number: F.coalesce(F.col("by_category")[number], F.lit(0)) / F.col("encounters"),
     )
     return materialise(counts.withColumn("profile", shares).drop("by_category"))
 
 
-def _settle(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
-    """Lloyd's steps until no centre moves. A missing centre is seeded at the worst-fitted row."""
+def _fit(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
+    """Run k-means from ``centres``, seeding the missing ones at the worst-fitted rows.
+
+    It runs again only if a cluster ends up empty.
+    """
+    points = profiles.select("profile").rdd.map(lambda row: row.profile)
     while centres:
         while len(centres) < clusters and (seed := _worst_fitted(_assign(profiles, centres))):
             centres = [*centres, seed]
-        before, centres = centres, _means(_assign(profiles, centres))
-        if len(before) == len(centres) and max(map(math.dist, before, centres)) <= _NOISE:
+        start = KMeansModel(centres)
+        model = KMeans.train(points, start.k, _MAX_STEPS, epsilon=_NOISE, initialModel=start)
+        centres = _means(_assign(profiles, [centre.tolist() for centre in model.clusterCenters]))
+        if len(centres) == start.k:
             break
     return centres
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.dates import month_of
 from wardtally.functions.shares import percent
-from wardtally.functions.vectors import constant
-from wardtally.operators.catalog import category_names, classify
+from wardtally.operators.catalog import classify, numbered_categories
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.itemsets import collect_baskets, frequent_pairs, frequent_sets
 from wardtally.operators.joins import totals_by
+from wardtally.scratch import materialise_lookup
 from wardtally.sources.catalog import read_catalog, read_entries
 from wardtally.sources.encounters import read_counted
 
@@ -62,21 +62,18 @@ def frequent_category_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Find the combinations of two or more categories that many patients have together."""
-    entries = read_entries(spark, data_dir).where("category IS NOT NULL")
+    entries = read_entries(spark, data_dir)
     # Sets of small numbers are much cheaper to build and compare than sets of names.
-    names = constant(category_names(entries), "array<string>")
-    numbered = entries.withColumn("number", F.array_position(names, F.col("category")).cast("int"))
+    numbers = numbered_categories(entries)
+    numbered = materialise_lookup(entries.join(numbers, "category").select("code", "number"))
     rows = read_counted(spark, data_dir, "patient_id").join(numbered, "code")
     baskets = collect_baskets(rows, "number")
     everyone = baskets.count()
     needed = max(min_patients, math.ceil(everyone * Fraction(str(min_share))))
-    members = [
-        F.element_at(names, F.get("members", index)).alias(f"category_{index + 1}")
-        for index in range(max_size)
-    ]
-    return (
-        frequent_sets(baskets, needed, max_size)
-        .select(*members, F.size("members").alias("set_size"), "patients")
-        .where("set_size > 1")
-        .withColumn("pct_of_patients", percent("patients", F.lit(everyone)))
-    )
+    sets = frequent_sets(baskets, needed, max_size).where("size(members) > 1")
+    names = [f"category_{index + 1}" for index in range(max_size)]
+    for index, name in enumerate(names):
+        sets = sets.withColumn("number", F.get("members", index))
+        sets = sets.join(numbers.withColumnRenamed("category", name), "number", "left")
+    share = percent("patients", F.lit(everyone)).alias("pct_of_patients")
+    return sets.select(*names, F.size("members").alias("set_size"), "patients", share)

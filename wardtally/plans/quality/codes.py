@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.dates import day_of
-from wardtally.functions.text import fold, tidy_code
-from wardtally.operators.catalog import classify
+from wardtally.functions.text import fold
+from wardtally.operators.catalog import classify, repair_codes
 from wardtally.operators.frequency import count_encounters, count_labels
 from wardtally.operators.graph import connected_components
 from wardtally.operators.groups import Groups
@@ -62,17 +62,10 @@ def label_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalised_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count diagnoses after repairing codes that miss the catalog only by how they were typed."""
-    entries = read_entries(spark, data_dir).withColumn("known", F.lit(True))
+    entries = read_entries(spark, data_dir)
     as_typed = count_encounters(read_counted(spark, data_dir), "service", "code")
-    tidied = classify(as_typed, entries, ["known"]).select(
-        "service",
-        "encounters",
-        F.col("code").alias("typed"),
-        F.when(F.col("known"), F.col("code")).otherwise(tidy_code("code")).alias("code"),
-    )
-    repaired = classify(tidied, entries, ["known", "category"])
     return totals_by(
-        repaired.withColumn("code", F.expr("IF(known, code, typed)")),
+        classify(repair_codes(as_typed, entries), entries),
         ["service", "code", "category"],
         encounters=F.sum("encounters"),
         repaired=F.expr("sum(IF(code = typed, 0, encounters))"),

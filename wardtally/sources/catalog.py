@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardtally.operators.catalog import catalog_entries
 from wardtally.operators.columns import select_as
+from wardtally.scratch import materialise_lookup
 from wardtally.sources.tables import read_table
 
 CATALOG_COLUMNS = {
@@ -48,8 +49,11 @@ def read_clean_catalog(spark: SparkSession, data_dir: str, grouping: str = "cate
 
 
 def read_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per code, with ``source_row``, ``category`` and any further ``columns``."""
-    return catalog_entries(read_catalog(spark, data_dir, "category", *columns))
+    """One row per code, with ``source_row``, ``category`` and any further ``columns``.
+
+    They are stored, because Spark splits a hot code only in a join that shuffles both sides itself.
+    """
+    return materialise_lookup(catalog_entries(read_catalog(spark, data_dir, "category", *columns)))
 
 
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
