@@ -61,10 +61,13 @@ def service_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def publishable_counts(spark: SparkSession, data_dir: str, *, min_count: int = 5) -> DataFrame:
     """Give yearly encounters per district and category, with counts too small to publish hidden.
 
-    A count under ``min_count`` could identify someone, and is null. If a district's hidden counts
-    together stay under it, subtraction from the total would give them away, so the next smallest
-    count is hidden with them. A total under ``min_count`` is null too.
+    A count under ``min_count`` could identify someone, and is null. The district's total is null
+    too if it is that small, or if subtracting from it would give a hidden count away: when there is
+    only one, or when all are the least or all the most that they can be. So even someone who knows
+    this rule is left with two possible values or more for every hidden count.
     """
+    if min_count < 3:
+        raise ValueError("With a min_count under 3, a hidden count could only be 1")
     districts = read_table(spark, data_dir, "facilities", ["facility_id", "district"])
     rows = read_classified(spark, data_dir, "facility_id", "attended_at")
     cells = count_encounters(
@@ -74,18 +77,20 @@ def publishable_counts(spark: SparkSession, data_dir: str, *, min_count: int = 5
         "category",
     )
     table = Window.partitionBy("district", "year")
-    smaller = table.orderBy("encounters", "category").rowsBetween(Window.unboundedPreceding, -1)
-    hidden = F.when(F.col("encounters") < min_count, "small").when(
-        F.sum("encounters").over(smaller) < min_count, "complement"
+    is_small = F.col("encounters") < min_count
+    small, total = F.when(is_small, F.col("encounters")), F.sum("encounters").over(table)
+    reveals = (
+        (total < min_count)
+        | (F.count(small).over(table) == 1)
+        | F.max(small).over(table).eqNullSafe(1)
+        | F.min(small).over(table).eqNullSafe(min_count - 1)
     )
-    total = F.sum("encounters").over(table)
     return cells.select(
         "district",
         "year",
         "category",
-        F.when(hidden.isNull(), F.col("encounters")).alias("encounters"),
-        hidden.alias("hidden_as"),
-        F.when(total >= min_count, total).alias("district_encounters"),
+        F.when(~is_small, F.col("encounters")).alias("encounters"),
+        F.when(~reveals, total).alias("district_encounters"),
     )
 
 

@@ -3,17 +3,13 @@ WITH cells AS (
     FROM classified LEFT JOIN facilities USING (facility_id)
     GROUP BY ALL
 ),
-marked AS (
+totalled AS (
     SELECT *, sum(seen) OVER sheet::BIGINT AS total,
-           CASE WHEN seen < 5 THEN 'small'
-                WHEN sum(seen) FILTER (seen < 5) OVER sheet < 5
-                 AND row_number() OVER (
-                         PARTITION BY district, year, seen < 5 ORDER BY seen, category NULLS FIRST
-                     ) = 1
-                THEN 'complement' END AS hidden_as
+           coalesce(list(seen) FILTER (seen < 5) OVER sheet, []) AS hidden
     FROM cells
     WINDOW sheet AS (PARTITION BY district, year)
 )
-SELECT district, year, category, CASE WHEN hidden_as IS NULL THEN seen END AS encounters, hidden_as,
-       CASE WHEN total >= 5 THEN total END AS district_encounters
-FROM marked
+SELECT district, year, category, CASE WHEN seen >= 5 THEN seen END AS encounters,
+       CASE WHEN total < 5 OR len(hidden) = 1 OR list_distinct(hidden) IN ([1], [4]) THEN NULL
+            ELSE total END AS district_encounters
+FROM totalled
