@@ -10,6 +10,7 @@ from wardtally.operators.episodes import EPISODE
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.joins import join_null_safe, totals_by
 from wardtally.operators.picking import keep_top
+from wardtally.scratch import materialise_lookup
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_classified
 from wardtally.sources.tables import read_table
@@ -38,20 +39,23 @@ def coding_audit_sample(
 def correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each facility's counted encounters the auditors cancelled or recoded.
 
-    ``recategorised`` counts the recodings that also move the encounter to another category, and so
-    change the reports' shares.
+    ``blanked`` counts those recoded to no code or no label, which leave the reports as cancelled
+    ones do. ``recoded`` counts those that stay under another code, and ``recategorised`` the ones
+    among them that move to another category, and so change the reports' shares.
     """
     standing = standing_corrections(read_table(spark, data_dir, "coding_corrections"))
     findings = classify(
         standing.withColumnRenamed("new_code", "code"), read_entries(spark, data_dir)
-    ).selectExpr(*EPISODE, "change_kind", "code AS new_code", "category AS new_category")
+    ).withColumnsRenamed({"code": "new_code", "category": "new_category"})
     rows = read_classified(spark, data_dir, "facility_id", "episode_id")
     is_recode = F.col("change_kind") == "recode"
+    stays = is_recode & F.isnotnull("new_code") & F.isnotnull("new_label")
     return count_encounters(
-        rows.join(findings, EPISODE, "left"),
+        rows.join(materialise_lookup(findings), EPISODE, "left"),
         "service",
         "facility_id",
         voided=F.count_if(F.col("change_kind") == "void"),
-        recoded=F.count_if(is_recode & F.expr("code IS DISTINCT FROM new_code")),
-        recategorised=F.count_if(is_recode & F.expr("category IS DISTINCT FROM new_category")),
-    ).withColumn("pct_corrected", percent(F.expr("voided + recoded"), "encounters"))
+        blanked=F.count_if(is_recode & ~stays),
+        recoded=F.count_if(stays & F.expr("code IS DISTINCT FROM new_code")),
+        recategorised=F.count_if(stays & F.expr("category IS DISTINCT FROM new_category")),
+    ).withColumn("pct_corrected", percent(F.expr("voided + blanked + recoded"), "encounters"))
