@@ -83,13 +83,18 @@ def category_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def follow_retirements(revisions: DataFrame) -> DataFrame:
+    """Where each code that is retired by now ends up, in the form that ``follow_links`` gives."""
+    retired = keep_last(revisions, ["code"], ["valid_from", "revision_id"]).where("retired")
+    return follow_links(retired.selectExpr("code AS node", "replaced_by AS target"))
+
+
 def resolve_retired_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow retired codes through their successors, to count old encounters under today's code.
 
     ``outcome`` is ``current``, ``replaced``, ``withdrawn`` (the last has no successor) or ``loop``.
     """
-    latest = keep_last(read_revisions(spark, data_dir), ["code"], ["valid_from", "revision_id"])
-    ends = follow_links(latest.where("retired").selectExpr("code AS node", "replaced_by AS target"))
+    ends = follow_retirements(read_revisions(spark, data_dir))
     outcome = """CASE WHEN node IS NULL THEN 'current'
                       WHEN loops THEN 'loop'
                       WHEN target IS NULL THEN 'withdrawn'

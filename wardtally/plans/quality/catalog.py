@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.shares import percent
+from wardtally.operators.catalog import catalog_entries
 from wardtally.operators.frequency import count_encounters
 from wardtally.operators.joins import totals_by
 from wardtally.services import SERVICE_NAMES
 from wardtally.sources.catalog import read_catalog, read_entries
 from wardtally.sources.encounters import read_counted
+from wardtally.sources.workbooks import read_workbook_catalog
 
 
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,32 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         used_codes=F.expr("count_if(array_contains(used_by, service))"),
         exclusive_codes=F.expr("count_if(used_by = array(service))"),
     ).withColumn("pct_used", percent("used_codes", "catalog_codes"))
+
+
+def catalog_edition_changes(
+    spark: SparkSession, data_dir: str, *, catalog_path: str | None = None
+) -> DataFrame:
+    """List the codes that a new xlsx edition of the catalog adds, drops or regroups, and their use.
+
+    The edition is the table ``catalog_workbooks``, or else the files at ``catalog_path``.
+    """
+
+    def edition(entries: DataFrame, name: str) -> DataFrame:
+        return entries.select("code", F.struct("category", "subcategory").alias(name))
+
+    in_use = count_encounters(read_counted(spark, data_dir), "code")
+    old = edition(read_entries(spark, data_dir, "subcategory"), "old")
+    new = edition(catalog_entries(read_workbook_catalog(spark, data_dir, catalog_path)), "new")
+    compared = old.join(new, "code", "full").selectExpr(
+        "code",
+        """CASE WHEN old IS NULL THEN 'added'
+                WHEN new IS NULL THEN 'dropped'
+                WHEN NOT old.category <=> new.category THEN 'category'
+                WHEN NOT old.subcategory <=> new.subcategory THEN 'subcategory' END AS change""",
+        "old.category AS old_category",
+        "old.subcategory AS old_subcategory",
+        "new.category AS new_category",
+        "new.subcategory AS new_subcategory",
+    )
+    changed = compared.where("change IS NOT NULL")
+    return changed.join(in_use, "code", "left").fillna({"encounters": 0})
