@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from enum import Enum
 
@@ -15,9 +15,9 @@ from wardtally.jobs import Job, all_jobs
 from wardtally.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -> int:
     """Run one job and show the start of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, shown, result_dir = (options.pop(key) for key in ("job", "master", "show", "save"))
     own_session = SparkSession.getActiveSession() is None
     spark = build_session(master) if own_session else SparkSession.active()
@@ -37,14 +37,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
             spark.stop()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Build the parser from the jobs' signatures and docstrings."""
+def build_parser(jobs: Iterable[Job] | None = None) -> argparse.ArgumentParser:
+    """Build the parser from the signatures and docstrings of ``jobs``, by default all."""
     parser = argparse.ArgumentParser("wardtally", description="Diagnosis reports on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for job in sorted(jobs or all_jobs().values(), key=lambda job: job.__name__):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            name,
+            job.__name__,
             help=description.splitlines()[0],
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,

@@ -18,7 +18,7 @@ def with_terms(statement: str) -> str:
 
 def sql_beside(job: Callable, name: str) -> str | None:
     """The statement in ``<name>.sql`` beside the job's module, or ``None`` if there is none."""
-    path = Path(inspect.getfile(job)).with_name(f"{name}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{name}.sql")
     return with_terms(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
