@@ -54,6 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's documents, and return the packed pieces."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = keeping_only_result(stage)(spark, docs, sf_dir)
-    return docs
+    return last(spark, docs, sf_dir)

@@ -3,10 +3,23 @@
 import pytest
 
 from tests.comparing import assert_matches_statement
+from wardtally.cli import main
 from wardtally.definitions import sql_definition
-from wardtally.llm.queries import archived_pages, exact_copies, near_copies, nearest_embeddings
+from wardtally.llm.__main__ import JOBS
+from wardtally.llm.queries import (
+    archived_pages,
+    exact_copies,
+    near_copies,
+    nearest_embeddings,
+    read_corpus_table,
+)
 
 
 @pytest.mark.parametrize("query", [archived_pages, exact_copies, near_copies, nearest_embeddings])
 def test_on_the_sample(spark, sample_dir, query):
     assert_matches_statement(query(spark, sample_dir), sample_dir, sql_definition(query))
+
+
+def test_the_command_line_saves_a_result(spark, small_dir, out_dir):
+    assert main(["licence_summary", "--data", small_dir, "--save", out_dir, "--show", "0"], JOBS) == 0
+    assert spark.read.parquet(out_dir).count() == read_corpus_table(spark, small_dir).count()
