@@ -84,7 +84,7 @@ def test_odd_rows(spark, configure, broadcast_bytes):
         (1, None, "<p>No address 😀", "No address 😀"),
         (2, "not a url", None, ""),
         (3, "http://a.example", "", ""),
-        (4, "http://a.example", f"<nav>{MENU}</nav><footer>Only this</footer>", ""),
+        (4, "http://a.example", f"<header><h1>Site</h1></header>{MENU}<footer>Only this", ""),
         (5, "http://a.example", "<div>" * 20_000 + long, long),
         *[(None, "http://b.example", "Bare text", "Bare text")] * 2,
     ]

@@ -219,9 +219,10 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
 
     named_as_content = role == "main" or not words.isdisjoint(CONTENT_WORDS)
     element.bonus = ARTICLE_BONUS if role == "article" else CONTENT_BONUS if named_as_content else 1
-    element.in_article = parent.in_article or role == "article"
+    element.in_article = parent.in_article or role in ("article", "main")
     element.holds_article = role in ("main", "h1")
     if role == "header" or "header" in words:
         element.is_suspect = not (element.in_article or words & {"article", "entry", "post"})
+        element.is_clutter |= element.is_suspect and words <= {"header", "page", "site"}
     element.is_suspect |= role == "form" or role != "main" and not words.isdisjoint(CLUTTER_WORDS)
     return element
