@@ -84,6 +84,20 @@ def test_families_that_fill_many_tiles(spark, monkeypatch, size, percent):
     assert_same_rows(rows_of(result), brute_force(families(), size, percent))
 
 
+def test_pages_of_one_template_are_compared_once(spark):
+    def filled(template: str, blanks: int, number: int) -> str:
+        return " ".join([template, *(f"own{number}x{blank}" for blank in range(blanks))])
+
+    # The first are alike, the second are alike only to their bare template, and the third to none.
+    first, second, third = (prose(seed, 100) for seed in (7, 8, 9))
+    kinds = [(first, 2), (second, 20), (third, 20)]
+    texts = [filled(*kinds[number % 3], number) for number in [*range(150), 1, 2]] + [second]
+    documents = documents_of(spark, enumerate(texts))
+    sets = linkable_sets(documents, name_sets(documents, 5), 5, 80)
+    assert len(set(rows_of(sets, "profile"))) == 4
+    assert_same_rows(rows_of(find_near_copies(documents)), brute_force(list(enumerate(texts))))
+
+
 def test_more_links_than_a_task_may_hold(spark, configure):
     configure(MAX_GROUP_ROWS_SETTING, 5)
     result = find_near_copies(documents_of(spark, families()))

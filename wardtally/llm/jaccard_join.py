@@ -22,16 +22,17 @@ from wardtally.llm.components import components_of, lowest_reachable
 from wardtally.llm.rows import dealt_to, keep_rows
 from wardtally.llm.shingles import linkable_sets, name_sets
 from wardtally.operators.columns import require_columns
-from wardtally.operators.joins import totals_by
+from wardtally.operators.joins import totals_by, union_all
 from wardtally.scratch import keeping_only_result, materialise, materialise_lookup
 from wardtally.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-# One side of a tile has about this many sets, and fewer where they would exceed these shingles.
-SIDE_SETS = 128
-SIDE_SHINGLES = 1 << 16
+# A side of a tile has about SIDE_SETS. Where that would make more than SIDES_FOR_SPREAD, each of
+# which is copied to all others, the sides grow instead, up to the two limits.
+SIDE_SETS, SIDES_FOR_SPREAD = 128, 16
+MAX_SIDE_SETS, MAX_SIDE_SHINGLES = 512, 1 << 16
 BITS_PER_SHINGLE = 4
 
 
@@ -44,8 +45,8 @@ def find_near_copies(
     than ``shingle_words`` is one shingle. A null, empty or blank text has none and links with
     nothing. Rows that repeat or have no id link like any others.
 
-    Documents with equal sets cost no more than one. Within a family of different sets that are all
-    alike every link is counted, in tiles of bounded size, but only a spanning forest leaves them.
+    Documents cost no more than one if they differ only in shingles that no other has. In any other
+    family every link is counted, in tiles of bounded size, but only a spanning forest leaves them.
 
     Returns:
         Per input row: ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id that
@@ -70,18 +71,13 @@ def _join(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFra
         raise ValueError("A shingle needs a word, and the similarity must be 1 to 100 percent")
     named = materialise(name_sets(documents, shingle_words))
     sets = materialise(linkable_sets(documents, named, shingle_words, min_percent))
-    tiles = _lay_tiles(sets, _seat_in_cohorts(sets), min_percent)
-    link = partial(_link_tiles, min_percent)
-    links = materialise(tiles.mapInArrow(link, "set_id binary, root binary, n_links bigint"))
-
-    forest = links.selectExpr("set_id AS a", "root AS b").where("a <> b")
+    copies = totals_by(named, ["set_id", "n_shingles"], own=F.min("row"), copies=F.count("*"))
+    reach = sets.select("set_id", "profile").join(_link_profiles(sets, min_percent), "profile")
     outcomes = materialise(
-        totals_by(named.where("n_shingles > 0"), ["set_id"], own=F.min("row"), copies=F.count("*"))
-        .join(totals_by(links, ["set_id"], n_links=F.sum("n_links")), "set_id", "left")
-        .join(components_of(forest).toDF("set_id", "component"), "set_id", "left")
+        copies.join(reach, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
-        .withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
-        .where("n_links > 0")
+        .withColumn("n_links", F.expr("coalesce(within, copies) - 1 + coalesce(beyond, 0)"))
+        .where("n_links > 0 AND n_shingles > 0")
     )
     firsts = materialise_lookup(totals_by(outcomes, ["component"], first=F.min("own")))
     linked = outcomes.join(firsts, "component").select("set_id", "first", "n_links")
@@ -90,22 +86,53 @@ def _join(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     )
 
 
+def _link_profiles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Compare one set of each profile, so that pages of one template cost no more than one.
+
+    Returns:
+        Per ``profile`` with a link: its ``component``, the documents ``within`` it if those are
+        similar to each other, and the similar documents ``beyond`` it.
+    """
+    alike = {name: F.first(name) for name in ("size", "shared", "prefix")}
+    profiles = materialise(totals_by(sets, ["profile"], copies=F.sum("copies"), **alike))
+    tiles = _lay_tiles(profiles, _seat_in_cohorts(profiles), min_percent)
+    link = partial(_link_tiles, min_percent)
+    links = materialise(tiles.mapInArrow(link, "profile binary, root binary, n_links bigint"))
+
+    forest = links.selectExpr("profile AS a", "root AS b").where("a <> b")
+    cohesive = profiles.where(f"100L * size(shared) >= {min_percent} * (2 * size - size(shared))")
+    findings = [
+        links,
+        components_of(forest).toDF("profile", "component"),
+        cohesive.select("profile", "copies"),
+    ]
+    return materialise_lookup(
+        totals_by(
+            union_all(findings),
+            ["profile"],
+            component=F.coalesce(F.max("component"), "profile"),
+            within=F.max("copies"),
+            beyond=F.sum("n_links"),
+        )
+    )
+
+
 def _seat_in_cohorts(sets: DataFrame) -> DataFrame:
     """Per set and ``cohort`` that it sits in: its ``size``, and its ``earlier`` cohorts.
 
     A prefix shingle sends all its sets to the cohort of the lowest of them. Near copies have
     hundreds of such shingles in common, yet meet in only a few cohorts.
     """
-    postings = sets.select("set_id", "size", F.explode("prefix").alias("shingle"))
+    postings = sets.select("profile", "size", F.explode("prefix").alias("shingle"))
     leaders = totals_by(
-        postings, ["shingle"], cohort=F.min(F.xxhash64("set_id")), sets=F.count("*")
+        postings, ["shingle"], cohort=F.min(F.xxhash64("profile")), sets=F.count("*")
     )
     leaders = materialise_lookup(leaders.where("sets > 1").drop("sets"))
     cohorts = F.sort_array(F.collect_set("cohort"))
     return (
-        totals_by(postings.join(leaders, "shingle"), ["set_id", "size"], cohorts=cohorts)
+        totals_by(postings.join(leaders, "shingle"), ["profile", "size"], cohorts=cohorts)
         .selectExpr("*", "posexplode(cohorts) AS (place, cohort)")
-        .selectExpr("set_id", "size", "cohort", "slice(cohorts, 1, place) AS earlier")
+        .selectExpr("profile", "size", "cohort", "slice(cohorts, 1, place) AS earlier")
     )
 
 
@@ -123,20 +150,21 @@ def _lay_tiles(sets: DataFrame, seats: DataFrame, min_percent: int) -> DataFrame
             "at_home", F.col("band") == own_band
         )
     )
-    weight = F.least(F.greatest("size", F.lit(SIDE_SHINGLES // SIDE_SETS)), F.lit(SIDE_SHINGLES))
+    to_spread = f"least(count(*) / {SIDE_SETS}, {SIDES_FOR_SPREAD})"
+    to_fit = f"sum(greatest(1 / {MAX_SIDE_SETS}, least(size / {MAX_SIDE_SHINGLES}, 1)))"
     bands = totals_by(
         seats,
         ["cohort", "band"],
-        sides=F.ceil(F.sum(weight) / SIDE_SHINGLES).cast("int"),
+        sides=F.expr(f"int(ceil(greatest({to_spread}, {to_fit})))"),
         has_pairs=F.bool_or("at_home") & (F.count("*") > 1),
     )
     seated = (
         seats.drop("size")
         .join(materialise_lookup(bands.where("has_pairs")), ["cohort", "band"])
-        .join(sets.drop("prefix").hint("merge"), "set_id")
-        .withColumn("side", dealt_to("set_id", "sides"))
+        .join(sets.drop("prefix").hint("merge"), "profile")
+        .withColumn("side", dealt_to("profile", "sides"))
     )
-    member = F.struct("set_id", "copies", "size", "shared", "earlier", "at_home", "side")
+    member = F.struct("profile", "copies", "size", "shared", "earlier", "at_home", "side")
     sides = totals_by(seated, ["cohort", "band", "sides", "side"], members=F.collect_list(member))
     tile = "struct(cohort, band, least(side, other), greatest(side, other))"
     return (
@@ -157,12 +185,12 @@ def _link_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             found.append(first + similar_pairs(tile.values, _own_pairs(tile.values), min_percent))
         left, right = np.concatenate(found, axis=1)
         members = tiles.flatten()
-        set_ids, copies = members.field("set_id"), members.field("copies").to_numpy()
+        profiles, copies = members.field("profile"), members.field("copies").to_numpy()
         n_links = np.zeros(len(members), np.int64)
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
-        roots = set_ids.take(lowest_reachable(left, right, len(members)))
-        links = pa.record_batch({"set_id": set_ids, "root": roots, "n_links": n_links})
+        roots = profiles.take(lowest_reachable(left, right, len(members)))
+        links = pa.record_batch({"profile": profiles, "root": roots, "n_links": n_links})
         yield links.filter(n_links > 0)
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardtally.llm.arrays import (
     as_lists,
@@ -33,7 +34,12 @@ from wardtally.llm.words import Words, gram_hashes
 BLOCK_TEXT_BYTES = 4 << 20
 BUCKET_SHINGLES = 1 << 20
 
-_LINKABLE = "set_id binary, copies bigint, size bigint, shared array<bigint>, prefix array<bigint>"
+_LINKABLE = {
+    "profile": pa.binary(),
+    "size": pa.int64(),
+    "shared": pa.list_(pa.int64()),
+    "prefix": pa.list_(pa.int64()),
+}
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -71,6 +77,7 @@ def linkable_sets(
     Returns:
         ``set_id``, its documents as ``copies``, its ``size``, its ``shared`` shingles in sorted
         order, and its ``prefix``: so many of the rarest that any similar set's prefix has one too.
+        Sets with equal size and shared shingles have one ``profile``; no other set tells them apart.
     """
     n_bytes, n_shingles = (total or 0 for total in named.groupBy().sum().first())
     blocks = max(n_bytes // BLOCK_TEXT_BYTES, named.sparkSession.sparkContext.defaultParallelism)
@@ -78,14 +85,14 @@ def linkable_sets(
     # more frequent than they are, which loses no link.
     shift = 32 - max(blocks // 2, n_shingles // BUCKET_SHINGLES).bit_length()
 
-    distinct = partial(_distinct_in_batch, shingle_words)
+    distinct = partial(_distinct_in_task, shingle_words)
     by_block = (
         documents.select("text")
         .mapInArrow(distinct, "set_id binary, copies bigint, text string")
         .withColumn("block", dealt_to("set_id", blocks))
         .repartition("block")
         .groupBy("block", "set_id")
-        .agg(F.sum("copies").alias("copies"), F.any_value("text").alias("text"))
+        .agg(F.sum("copies").alias("copies"), F.first("text", ignorenulls=True).alias("text"))
         .groupBy("block")
     )
     lists = "block int, bucket int, keys array<int>, counts array<int>"
@@ -93,7 +100,7 @@ def linkable_sets(
     shared = held.groupBy("bucket").applyInArrow(_total_shingles, lists)
     return by_block.cogroup(shared.groupBy("block")).applyInArrow(
         lambda sets, totals: _keep_linkable(sets, totals, shingle_words, shift, min_percent),
-        _LINKABLE,
+        from_arrow_schema(pa.schema({"set_id": pa.binary(), "copies": pa.int64(), **_LINKABLE})),
     )
 
 
@@ -105,14 +112,18 @@ def _describe(shingle_words: int, texts: pa.Array) -> pa.StructArray:
     return pa.array(described, pa.struct({"set_id": pa.binary(), "n_shingles": pa.int64()}))
 
 
-def _distinct_in_batch(
+def _distinct_in_task(
     shingle_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send on one text for each set in a batch, since a text is smaller than its shingles."""
+    """Send on one text for each set in a task, since a text is smaller than its shingles."""
+    sent: set[bytes] = set()
     for batch in batches:
         set_ids = _describe(shingle_words, batch["text"]).field("set_id").dictionary_encode()
         _, firsts, copies = np.unique(set_ids.indices, return_index=True, return_counts=True)
-        text = batch["text"].take(firsts)
+        distinct = set_ids.dictionary.to_pylist()
+        repeated = np.array([set_id in sent for set_id in distinct])
+        text = batch["text"].take(pa.array(firsts, mask=repeated))
+        sent.update(distinct)
         yield pa.record_batch({"set_id": set_ids.dictionary, "copies": copies, "text": text})
 
 
@@ -158,7 +169,7 @@ def _keep_linkable(
     keys, places = np.unique(buckets << 32 | keys.view(np.uint32), return_index=True)
     counts = counts[places]
 
-    kept, sizes, shared_lists, prefixes = [], [], [], []
+    kept, described = [], []
     for row, shingles in enumerate(_sets_of_block(sets, shingle_words) if len(keys) else ()):
         own_keys = shingles >> shift
         found = keys.searchsorted(own_keys)
@@ -166,14 +177,10 @@ def _keep_linkable(
         shared, least_overlap = shingles[is_shared], -(-len(shingles) * min_percent // 100)
         if len(shared) >= least_overlap > 0:
             by_rarity = shared[np.argsort(counts[found[is_shared]], kind="stable")]
+            prefix = by_rarity[: len(shared) - least_overlap + 1]
+            profile = xxhash.xxh3_128_digest(shared.tobytes(), seed=len(shingles))
             kept.append(row)
-            sizes.append(len(shingles))
-            shared_lists.append(shared)
-            prefixes.append(by_rarity[: len(shared) - least_overlap + 1])
-    return (
-        sets.select(["set_id", "copies"])
-        .take(pa.array(kept, pa.int64()))
-        .append_column("size", pa.array(sizes, pa.int64()))
-        .append_column("shared", pa.array(shared_lists, pa.list_(pa.int64())))
-        .append_column("prefix", pa.array(prefixes, pa.list_(pa.int64())))
-    )
+            described.append((profile, len(shingles), shared, prefix))
+    named = sets.select(["set_id", "copies"]).take(pa.array(kept, pa.int64()))
+    columns = pa.array(described, pa.struct(_LINKABLE)).flatten()
+    return pa.table([*named.columns, *columns], [*named.column_names, *_LINKABLE])
