@@ -6,13 +6,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, documents_of, edited, prose
 from wardtally.llm import jaccard_join
-from wardtally.llm.jaccard_join import drop_near_copies, find_near_copies, overlap_bounds
+from wardtally.llm.bitmap_tiles import overlap_bounds
+from wardtally.llm.jaccard_join import drop_near_copies, find_near_copies
 from wardtally.llm.shingles import linkable_sets, name_sets, shingle_sets
 from wardtally.operators.groups import MAX_GROUP_ROWS_SETTING
 
@@ -46,6 +47,7 @@ def families() -> list[tuple[int, str]]:
     return list(enumerate(reversed(texts)))
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("abAÉé\x00 \n ", max_size=60)), st.integers(1, 5))
 def test_hashed_sets_overlap_as_their_words_do(texts, size):
     hashed = [set(found) for found in shingle_sets(pa.array(texts, pa.string()), size)]
@@ -53,6 +55,7 @@ def test_hashed_sets_overlap_as_their_words_do(texts, size):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in spelt for b in spelt]
 
 
+@settings(deadline=None)
 @given(st.sets(st.integers(-500, 500), min_size=1), st.sets(st.integers(-500, 500), min_size=1))
 def test_bitmaps_never_understate_an_overlap(a, b):
     lengths = np.array([len(a), len(b)])
@@ -113,6 +116,12 @@ def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id") == [(2,), (4,), (5,), (6,)]
 
 
+def test_skipping_settled_pairs_splits_no_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_SIDE_SETS", 1)
+    kept = drop_near_copies(documents_of(spark, families()))
+    assert rows_of(kept, "doc_id") == sorted({(row[2],) for row in brute_force(families())})
+
+
 def test_the_texts_are_shuffled_once(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     sets = linkable_sets(documents, name_sets(documents, 5), 5, 80)

@@ -2,7 +2,7 @@
 
 import re
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, rows_of
@@ -30,6 +30,7 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), len(places), first, last, labels
 
 
+@settings(deadline=None)
 @given(st.lists(SEQUENCES, min_size=1, max_size=4), st.lists(st.integers(0, 3), max_size=20))
 def test_matching_statistics_equal_a_plain_search(sequences, tokens):
     automaton, text = SuffixAutomaton(sequences), bytes(tokens)

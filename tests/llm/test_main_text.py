@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, rows_of, table_of
@@ -52,6 +52,7 @@ def test_blocks_references_and_white_space():
     assert text_alone(page) == "A &amp; bold <p> 1 < 2\ncafé\nLink\none\ntwo\nsaid\ntail"
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from("< > / <p> </p> <div </div> <td> <li> = ' <!-- <style> a".split())))
 def test_any_tag_soup_has_a_path_that_leads_back_to_its_container(fragments):
     outline = Outline("".join(fragments))

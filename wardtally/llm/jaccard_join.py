@@ -1,28 +1,24 @@
 """An exact Jaccard self-join of documents on word shingles.
 
-Sets are compared in *tiles*. A tile holds sets from two adjacent size bands, as sets further apart
-in size cannot be similar. In it every set is hashed into a bitmap. Each bit in which two bitmaps
-differ needs a shingle that only one set has, so a bit count bounds their overlap from above. Only
-pairs that this bound leaves possible have their sorted shingles intersected.
+Sets are compared in *tiles* of bounded size, by bitmap signatures and then exactly. A tile holds
+sets from two adjacent size bands, as sets further apart in size cannot be similar.
 
 Tiling whole size bands would take time in the square of the corpus. So tiles are laid only within
 *cohorts*: sets that have a rare shingle in common, which all similar sets do.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.llm.arrays import elements_of, offsets_of, owners_of, run_sums
-from wardtally.llm.components import components_of, lowest_reachable
+from wardtally.llm.bitmap_tiles import LINKS, link_tiles
+from wardtally.llm.components import components_of
 from wardtally.llm.rows import dealt_to, keep_rows
 from wardtally.llm.shingles import linkable_sets, name_sets
 from wardtally.operators.columns import require_columns
 from wardtally.operators.joins import totals_by, union_all
+from wardtally.operators.picking import keep_last
 from wardtally.scratch import keeping_only_result, materialise, materialise_lookup
 from wardtally.session import shuffle_partitions
 
@@ -33,7 +29,13 @@ MIN_PERCENT = 80
 # which is copied to all others, the sides grow instead, up to the two limits.
 SIDE_SETS, SIDES_FOR_SPREAD = 128, 16
 MAX_SIDE_SETS, MAX_SIDE_SHINGLES = 512, 1 << 16
-BITS_PER_SHINGLE = 4
+
+_BAND = ["cohort", "band"]
+
+# The sides of its band that a side makes a tile with. The settled sides come last.
+_EVERY_SIDE = "sequence(0, sides - 1)"
+_ADJACENT_SIDES = "sequence(greatest(side - 1, 0), least(side + 1, sides - 1))"
+_UNLESS_BOTH_SETTLED = "sequence(0, IF(side < open_sides, sides, open_sides) - 1)"
 
 
 def find_near_copies(
@@ -52,7 +54,7 @@ def find_near_copies(
         Per input row: ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id that
         links lead to, its own included, and ``n_links``, the rows that it is directly linked with.
     """
-    return _join(documents, shingle_words, min_percent).selectExpr(
+    return _join(documents, shingle_words, min_percent, every_link=True).selectExpr(
         "row.doc_id", "n_shingles", "first.doc_id AS component_id", "n_links"
     )
 
@@ -60,19 +62,27 @@ def find_near_copies(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """Of each component of :func:`find_near_copies`, the row with the smallest id, all columns."""
-    return keep_rows(documents, _join(documents, shingle_words, min_percent).where("row = first"))
+    """Of each component of :func:`find_near_copies`, the row with the smallest id, all columns.
+
+    No link has to be counted for this. So a large family is first joined up along a chain of tiles,
+    and then only the sets that this has left out of it are compared with all others.
+    """
+    components = _join(documents, shingle_words, min_percent, every_link=False)
+    return keep_rows(documents, components.where("row = first"))
 
 
 @keeping_only_result
-def _join(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+def _join(
+    documents: DataFrame, shingle_words: int, min_percent: int, *, every_link: bool
+) -> DataFrame:
     require_columns(documents, ["doc_id", "text"], "The corpus")
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be 1 to 100 percent")
     named = materialise(name_sets(documents, shingle_words))
     sets = materialise(linkable_sets(documents, named, shingle_words, min_percent))
     copies = totals_by(named, ["set_id", "n_shingles"], own=F.min("row"), copies=F.count("*"))
-    reach = sets.select("set_id", "profile").join(_link_profiles(sets, min_percent), "profile")
+    linked_profiles = _link_profiles(sets, min_percent, every_link)
+    reach = sets.select("set_id", "profile").join(linked_profiles, "profile")
     outcomes = materialise(
         copies.join(reach, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
@@ -86,29 +96,30 @@ def _join(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     )
 
 
-def _link_profiles(sets: DataFrame, min_percent: int) -> DataFrame:
+def _link_profiles(sets: DataFrame, min_percent: int, every_link: bool) -> DataFrame:
     """Compare one set of each profile, so that pages of one template cost no more than one.
 
     Returns:
         Per ``profile`` with a link: its ``component``, the documents ``within`` it if those are
-        similar to each other, and the similar documents ``beyond`` it.
+        similar to each other, and the similar documents that were found ``beyond`` it.
     """
     alike = {name: F.first(name) for name in ("size", "shared", "prefix")}
     profiles = materialise(totals_by(sets, ["profile"], copies=F.sum("copies"), **alike))
-    tiles = _lay_tiles(profiles, _seat_in_cohorts(profiles), min_percent)
-    link = partial(_link_tiles, min_percent)
-    links = materialise(tiles.mapInArrow(link, "profile binary, root binary, n_links bigint"))
+    seats = _deal_into_sides(materialise(_seat_in_bands(_seat_in_cohorts(profiles), min_percent)))
+
+    def link(seated: DataFrame, partners: str) -> DataFrame:
+        tiles = _lay_tiles(profiles, seated, partners)
+        return materialise(tiles.mapInArrow(partial(link_tiles, min_percent), LINKS))
+
+    links = link(seats, _EVERY_SIDE if every_link else _ADJACENT_SIDES)
+    if not every_link and not (crowded := seats.where("sides > 2")).isEmpty():
+        settled = _deal_into_sides(materialise(_settle(crowded, _components(links))))
+        links = links.union(link(settled, _UNLESS_BOTH_SETTLED))
 
-    forest = links.selectExpr("profile AS a", "root AS b").where("a <> b")
     cohesive = profiles.where(f"100L * size(shared) >= {min_percent} * (2 * size - size(shared))")
-    findings = [
-        links,
-        components_of(forest).toDF("profile", "component"),
-        cohesive.select("profile", "copies"),
-    ]
     return materialise_lookup(
         totals_by(
-            union_all(findings),
+            union_all([links, _components(links), cohesive.select("profile", "copies")]),
             ["profile"],
             component=F.coalesce(F.max("component"), "profile"),
             within=F.max("copies"),
@@ -117,6 +128,11 @@ def _link_profiles(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    forest = links.selectExpr("profile AS a", "root AS b").where("a <> b")
+    return components_of(forest).toDF("profile", "component")
+
+
 def _seat_in_cohorts(sets: DataFrame) -> DataFrame:
     """Per set and ``cohort`` that it sits in: its ``size``, and its ``earlier`` cohorts.
 
@@ -136,110 +152,56 @@ def _seat_in_cohorts(sets: DataFrame) -> DataFrame:
     )
 
 
-def _lay_tiles(sets: DataFrame, seats: DataFrame, min_percent: int) -> DataFrame:
-    """One row for each tile, with the list of its ``members``.
-
-    A set is at home in its own size band and a guest in the one below. A cohort's sets in a band
-    are dealt into as many sides as they need, and every two sides, or one alone, make a tile.
-    """
+def _seat_in_bands(seats: DataFrame, min_percent: int) -> DataFrame:
+    """Within each of its cohorts, a set is ``at_home`` in its size band and a guest one below."""
     # The margin keeps rounding from putting sets that are just similar enough two bands apart.
-    growth = 100 / min_percent * 1.001
-    own_band = F.floor(F.log(growth, "size"))
-    seats = materialise(
-        seats.withColumn("band", F.explode(F.array(own_band, own_band - 1))).withColumn(
-            "at_home", F.col("band") == own_band
-        )
-    )
-    to_spread = f"least(count(*) / {SIDE_SETS}, {SIDES_FOR_SPREAD})"
-    to_fit = f"sum(greatest(1 / {MAX_SIDE_SETS}, least(size / {MAX_SIDE_SHINGLES}, 1)))"
+    own_band = F.floor(F.log(100 / min_percent * 1.001, "size"))
+    banded = seats.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
+    return banded.withColumns({"at_home": F.col("band") == own_band, "settled": F.lit(False)})
+
+
+def _settle(seats: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark the sets of each band's largest component, which need not be compared any more."""
+    seats = materialise(seats.join(components, "profile", "left"))
+    sizes = totals_by(seats.dropna(subset="component"), [*_BAND, "component"], sets=F.count("*"))
+    largest = keep_last(sizes, _BAND, ["sets"]).select(*_BAND, F.col("component").alias("largest"))
+    marked = seats.drop("sides", "open_sides").join(materialise_lookup(largest), _BAND, "left")
+    return marked.withColumn("settled", F.expr("(component = largest) IS TRUE"))
+
+
+def _deal_into_sides(seats: DataFrame) -> DataFrame:
+    """Give each stored seat one of its band's ``sides``, keeping the settled seats apart."""
+
+    def sides_for(chosen: str) -> str:
+        to_spread = f"least(count_if({chosen}) / {SIDE_SETS}, {SIDES_FOR_SPREAD})"
+        room = f"greatest(1 / {MAX_SIDE_SETS}, least(size / {MAX_SIDE_SHINGLES}, 1))"
+        return f"int(ceil(greatest({to_spread}, sum({room}) FILTER (WHERE {chosen}))))"
+
     bands = totals_by(
         seats,
-        ["cohort", "band"],
-        sides=F.expr(f"int(ceil(greatest({to_spread}, {to_fit})))"),
+        _BAND,
+        open_sides=F.expr(sides_for("NOT settled")),
+        sides=F.expr(f"{sides_for('NOT settled')} + {sides_for('settled')}"),
         has_pairs=F.bool_or("at_home") & (F.count("*") > 1),
     )
-    seated = (
-        seats.drop("size")
-        .join(materialise_lookup(bands.where("has_pairs")), ["cohort", "band"])
-        .join(sets.drop("prefix").hint("merge"), "profile")
-        .withColumn("side", dealt_to("profile", "sides"))
-    )
+    needed = materialise_lookup(bands.where("has_pairs AND open_sides > 0").drop("has_pairs"))
+    first = F.expr("IF(settled, open_sides, 0)")
+    choices = F.expr("IF(settled, sides - open_sides, open_sides)")
+    return seats.join(needed, _BAND).withColumn("side", first + dealt_to("profile", choices))
+
+
+def _lay_tiles(profiles: DataFrame, seats: DataFrame, partners: str) -> DataFrame:
+    """One row for each tile, with the ``members`` of its two sides, or of one side alone."""
+    # Near copies pack so well that their file size says nothing about what a broadcast would take.
+    seated = seats.drop("size").join(profiles.drop("prefix").hint("merge"), "profile")
     member = F.struct("profile", "copies", "size", "shared", "earlier", "at_home", "side")
-    sides = totals_by(seated, ["cohort", "band", "sides", "side"], members=F.collect_list(member))
-    tile = "struct(cohort, band, least(side, other), greatest(side, other))"
+    keys = [*_BAND, "sides", "open_sides", "side"]
     return (
-        sides.selectExpr("*", "explode(sequence(0, sides - 1)) AS other")
-        .selectExpr(f"{tile} AS tile", "members")
-        .repartition(shuffle_partitions(sets.sparkSession), "tile")
+        totals_by(seated, keys, members=F.collect_list(member))
+        .selectExpr("*", f"explode({partners}) AS other")
+        .selectExpr("(cohort, band, least(side, other), greatest(side, other)) AS tile", "members")
+        .repartition(shuffle_partitions(profiles.sparkSession), "tile")
         .groupBy("tile")
         .agg(F.flatten(F.collect_list("members")).alias("members"))
         .select("members")
     )
-
-
-def _link_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set that a tile links: the ``root`` of its tree there, and its linked documents."""
-    for batch in batches:
-        tiles, found = batch["members"], []
-        for first, tile in zip(offsets_of(tiles.value_lengths()), tiles):
-            found.append(first + similar_pairs(tile.values, _own_pairs(tile.values), min_percent))
-        left, right = np.concatenate(found, axis=1)
-        members = tiles.flatten()
-        profiles, copies = members.field("profile"), members.field("copies").to_numpy()
-        n_links = np.zeros(len(members), np.int64)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        roots = profiles.take(lowest_reachable(left, right, len(members)))
-        links = pa.record_batch({"profile": profiles, "root": roots, "n_links": n_links})
-        yield links.filter(n_links > 0)
-
-
-def _own_pairs(members: pa.StructArray) -> np.ndarray:
-    """The pairs of members that this tile compares and no other does."""
-    at_home = members.field("at_home").to_numpy(zero_copy_only=False)
-    own = np.triu(at_home[:, None] | at_home, 1)
-    sides = members.field("side").to_numpy()
-    if sides[0] != sides[-1]:
-        own &= sides[:, None] != sides
-    earlier, lengths = elements_of(members.field("earlier"))
-    if len(earlier) > 1:
-        cohorts, numbers = np.unique(earlier, return_inverse=True)
-        seats = np.zeros((len(members), len(cohorts)), np.float32)
-        seats[owners_of(lengths), numbers] = 1
-        own &= seats @ seats.T == 0
-    return np.array(own.nonzero())
-
-
-def similar_pairs(members: pa.StructArray, pairs: np.ndarray, min_percent: int) -> np.ndarray:
-    """Those columns of ``pairs``, which are sorted by their first member, that are similar."""
-    if not pairs.size:
-        return pairs
-    shingles, lengths = elements_of(members.field("shared"))
-    both_sizes = members.field("size").to_numpy()[pairs].sum(axis=0)
-    needed = -(-both_sizes * min_percent // (100 + min_percent))
-    possible = overlap_bounds(shingles, lengths, pairs) >= needed
-    pairs = pairs[:, possible]
-    return pairs[:, _overlaps(shingles, lengths, pairs) >= needed[possible]]
-
-
-def overlap_bounds(shingles: np.ndarray, lengths: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The most that each pair of sets can share, by bitmaps in which every shingle flips a bit."""
-    words = 1 + lengths.max() * BITS_PER_SHINGLE // 64
-    bits = shingles % (64 * words)
-    bitmaps = np.zeros((len(lengths), words), np.uint64)
-    flipped = np.uint64(1) << (bits % 64).astype(np.uint64)
-    np.bitwise_xor.at(bitmaps.reshape(-1), owners_of(lengths) * words + bits // 64, flipped)
-    differing = np.bitwise_count(bitmaps[pairs[0]] ^ bitmaps[pairs[1]]).sum(axis=1, dtype=np.int64)
-    return (lengths[pairs].sum(axis=0) - differing) // 2
-
-
-def _overlaps(shingles: np.ndarray, lengths: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Intersect sorted sets, searching each for the shingles of all its partners at once."""
-    sets = np.split(shingles, np.cumsum(lengths)[:-1])
-    overlaps = np.zeros(pairs.shape[1], np.int64)
-    for left, start, count in zip(*np.unique(pairs[0], return_index=True, return_counts=True)):
-        partners = pairs[1, start : start + count]
-        sought = np.concatenate([sets[partner] for partner in partners])
-        found = sets[left].take(sets[left].searchsorted(sought), mode="clip") == sought
-        overlaps[start : start + count] = run_sums(found, offsets_of(lengths[partners]))
-    return overlaps
