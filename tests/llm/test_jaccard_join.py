@@ -38,6 +38,11 @@ def brute_force(rows, size: int = 5, percent: int = 80) -> list[tuple]:
     ]
 
 
+def assert_joined_as_by_brute_force(spark, rows, size: int = 5, percent: int = 80) -> None:
+    result = find_near_copies(documents_of(spark, rows), size, percent, count_links=True)
+    assert_same_rows(rows_of(result), brute_force(rows, size, percent))
+
+
 def families() -> list[tuple[int, str]]:
     """Near copies around the threshold, a chain of them, and texts that only share a passage."""
     base, passage, stream = prose(1, 150), prose(2, 60), prose(3, 400).split()
@@ -71,20 +76,19 @@ def test_awkward_long_repeated_and_unnamed_rows(spark):
     long, short = prose(4, 30_000), prose(5, 80)
     rows = [*enumerate([*AWKWARD_TEXTS, *AWKWARD_TEXTS, long, edited(long, 1, 300)])]
     rows += [(70, short), (70, short), (70, "other"), (None, edited(short, 2, 1)), (None, "alone")]
-    assert_same_rows(rows_of(find_near_copies(documents_of(spark, rows))), brute_force(rows))
+    assert_joined_as_by_brute_force(spark, rows)
 
 
 def test_sizes_exactly_at_the_threshold(spark):
     words = [f"w{number}" for number in range(130)]
     rows = [(count, " ".join(words[:count])) for count in range(130)]
-    assert_same_rows(rows_of(find_near_copies(documents_of(spark, rows))), brute_force(rows))
+    assert_joined_as_by_brute_force(spark, rows)
 
 
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (2, 50)])
 def test_families_that_fill_many_tiles(spark, monkeypatch, size, percent):
     monkeypatch.setattr(jaccard_join, "SIDE_SETS", 8)
-    result = find_near_copies(documents_of(spark, families()), size, percent)
-    assert_same_rows(rows_of(result), brute_force(families(), size, percent))
+    assert_joined_as_by_brute_force(spark, families(), size, percent)
 
 
 def test_pages_of_one_template_are_compared_once(spark):
@@ -98,13 +102,12 @@ def test_pages_of_one_template_are_compared_once(spark):
     documents = documents_of(spark, enumerate(texts))
     sets = linkable_sets(documents, name_sets(documents, 5), 5, 80)
     assert len(set(rows_of(sets, "profile"))) == 4
-    assert_same_rows(rows_of(find_near_copies(documents)), brute_force(list(enumerate(texts))))
+    assert_joined_as_by_brute_force(spark, list(enumerate(texts)))
 
 
 def test_more_links_than_a_task_may_hold(spark, configure):
     configure(MAX_GROUP_ROWS_SETTING, 5)
-    result = find_near_copies(documents_of(spark, families()))
-    assert_same_rows(rows_of(result), brute_force(families()))
+    assert_joined_as_by_brute_force(spark, families())
 
 
 def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
@@ -116,10 +119,14 @@ def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id") == [(2,), (4,), (5,), (6,)]
 
 
-def test_skipping_settled_pairs_splits_no_group(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "MAX_SIDE_SETS", 1)
-    kept = drop_near_copies(documents_of(spark, families()))
-    assert rows_of(kept, "doc_id") == sorted({(row[2],) for row in brute_force(families())})
+@pytest.mark.parametrize("side_sets", [1, 5])
+def test_skipping_settled_pairs_splits_no_group(spark, monkeypatch, side_sets):
+    monkeypatch.setattr(jaccard_join, "MAX_SIDE_SETS", side_sets)
+    # Twins that are alike only to each other, hidden in a crowd that they nearly resemble.
+    crowd = [edited(prose(1, 150), seed, 4) for seed in range(500, 560)]
+    rows = [*families(), *enumerate([*crowd, *(edited(text, 1, 1) for text in crowd)], 1000)]
+    result = find_near_copies(documents_of(spark, rows))
+    assert_same_rows(rows_of(result), [row[:3] for row in brute_force(rows)])
 
 
 def test_the_texts_are_shuffled_once(spark, small_dir):

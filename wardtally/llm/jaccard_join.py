@@ -39,7 +39,11 @@ _UNLESS_BOTH_SETTLED = "sequence(0, IF(side < open_sides, sides, open_sides) - 1
 
 
 def find_near_copies(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have at least ``min_percent`` of their union in common.
 
@@ -47,26 +51,25 @@ def find_near_copies(
     than ``shingle_words`` is one shingle. A null, empty or blank text has none and links with
     nothing. Rows that repeat or have no id link like any others.
 
-    Documents cost no more than one if they differ only in shingles that no other has. In any other
-    family every link is counted, in tiles of bounded size, but only a spanning forest leaves them.
+    Documents cost no more than one if they differ only in shingles that no other has. Any other
+    large family is first joined up along a chain of tiles, and then only the sets that this leaves
+    out are compared with all the rest. ``count_links`` gives up that saving, since every link of
+    the family has to be found. Either way, only a spanning forest leaves a tile.
 
     Returns:
-        Per input row: ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id that
-        links lead to, its own included, and ``n_links``, the rows that it is directly linked with.
+        Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
+        lead to, its own included. With ``count_links`` also ``n_links``, the rows that it is
+        directly linked with.
     """
-    return _join(documents, shingle_words, min_percent, every_link=True).selectExpr(
-        "row.doc_id", "n_shingles", "first.doc_id AS component_id", "n_links"
-    )
+    joined = _join(documents, shingle_words, min_percent, every_link=count_links)
+    columns = ["row.doc_id", "n_shingles", "first.doc_id AS component_id"]
+    return joined.selectExpr(*columns, *(["n_links"] if count_links else []))
 
 
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """Of each component of :func:`find_near_copies`, the row with the smallest id, all columns.
-
-    No link has to be counted for this. So a large family is first joined up along a chain of tiles,
-    and then only the sets that this has left out of it are compared with all others.
-    """
+    """Of each component of :func:`find_near_copies`, the row with the smallest id, all columns."""
     components = _join(documents, shingle_words, min_percent, every_link=False)
     return keep_rows(documents, components.where("row = first"))
 

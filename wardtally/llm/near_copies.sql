@@ -26,7 +26,6 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 )
-SELECT doc_id, n_shingles,
-       (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(other_id) AS component_id
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles

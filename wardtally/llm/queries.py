@@ -70,9 +70,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_corpus_table(spark, data_dir))
 
 
-def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_copies(spark: SparkSession, data_dir: str, *, count_links: bool = False) -> DataFrame:
     """Link the documents that share four fifths of their five-word shingles, and group them."""
-    return find_near_copies(read_corpus_table(spark, data_dir))
+    return find_near_copies(read_corpus_table(spark, data_dir), count_links=count_links)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
