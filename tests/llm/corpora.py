@@ -15,8 +15,8 @@ AWKWARD_TEXTS = [
     "ONE",
     "Two  words\n",
     "It's 12345, isn't it?!  Yes...\n\n\tand 'twas I'LL",
-    "ΟΔΟΣ İstanbul Straße café É é ñ",
-    "no break   em  space　 \u0085 next  line \x1c \x00 end  ",
+    "ΟΔΟΣ İstanbul Straße cafe\u0301 É é ñ",
+    "no\u00a0break \u00a0 em\u2003 space\u3000 \u0085 next\u2028 line \x1c \x00 end  ",
     "日本語のテキスト 😀😀 हिन्दी , ok",
     "a<|endoftext|>b <|endoftext|> c.<|startoftext|><|endoftext|> <|endoftext",
     "x" * 30_000,

@@ -53,11 +53,12 @@ def families() -> list[tuple[int, str]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("abAÉé\x00 \n ", max_size=60)), st.integers(1, 5))
+@given(st.lists(st.none() | st.text("abAÉé\x00 \n\u00a0", max_size=60)), st.integers(1, 5))
 def test_hashed_sets_overlap_as_their_words_do(texts, size):
     hashed = [set(found) for found in shingle_sets(pa.array(texts, pa.string()), size)]
     spelt = [shingles_of(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in spelt for b in spelt]
+    overlaps = [len(a & b) for a in spelt for b in spelt]
+    assert [len(a & b) for a in hashed for b in hashed] == overlaps
 
 
 @settings(deadline=None)

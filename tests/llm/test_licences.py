@@ -34,13 +34,14 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
 @given(st.lists(SEQUENCES, min_size=1, max_size=4), st.lists(st.integers(0, 3), max_size=20))
 def test_matching_statistics_equal_a_plain_search(sequences, tokens):
     automaton, text = SuffixAutomaton(sequences), bytes(tokens)
+    known = list(map(bytes, sequences))
     for end, (state, length) in enumerate(zip(*automaton.matching_statistics(tokens)), 1):
-        known = [n for n in range(end + 1) for own in sequences if text[end - n : end] in bytes(own)]
-        assert length == max(known)
+        found = [n for n in range(end + 1) for own in known if text[end - n : end] in own]
+        assert length == max(found)
         whole = [n for n in automaton.complete[state] if len(sequences[n]) <= length]
-        assert set(whole) == {n for n, own in enumerate(sequences) if text[:end].endswith(bytes(own))}
+        assert set(whole) == {n for n, own in enumerate(known) if text[:end].endswith(own)}
         for number, place in automaton.places[state]:
-            assert bytes(sequences[number][:place]).endswith(text[end - length : end])
+            assert known[number][:place].endswith(text[end - length : end])
 
 
 def test_base_names_in_odd_rows_and_the_sample(spark, small_dir, tmp_path):
@@ -63,7 +64,7 @@ def test_base_names_in_odd_rows_and_the_sample(spark, small_dir, tmp_path):
 
 
 def test_altered_notices_are_told_apart_and_fragments_left_alone(spark):
-    texts = [f"{prose(n, 50)} {edited(own.text, n, 2)} {prose(n, 9)}" for n, own in enumerate(NOTICES)]
+    texts = [f"{prose(n, 50)} {edited(own.text, n, 2)} End" for n, own in enumerate(NOTICES)]
     texts.append("You may obtain a copy of this software, in the hope that it will be useful.")
     scanned = scan_licences(documents_of(spark, enumerate(texts))).orderBy("doc_id").collect()
     found = [[one.label for one in row.findings if one.score > 0.5] for row in scanned]

@@ -21,5 +21,5 @@ def test_on_the_sample(spark, sample_dir, query):
 
 
 def test_the_command_line_saves_a_result(spark, small_dir, out_dir):
-    assert main(["licence_summary", "--data", small_dir, "--save", out_dir, "--show", "0"], JOBS) == 0
+    assert main(["licence_summary", "--data", small_dir, "--save", out_dir], JOBS) == 0
     assert spark.read.parquet(out_dir).count() == read_corpus_table(spark, small_dir).count()

@@ -35,7 +35,7 @@ COUNTER = MergeCounter(DEFINITIONS[COUNTING])
 MEMOS = {path: ChunkMemo(ChunkEncoder(definition)) for path, definition in DEFINITIONS.items()}
 
 ODD_ROWS = [*enumerate([*AWKWARD_TEXTS, prose(1, 30_000)]), (3, "one"), (3, "more"), (None, "anon")]
-FRAGMENTS = [*"aaB1 \n\t.,!?'|éΣ́  \u0085日😀", "the", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aaB1 \n\t.,!?'|éΣ\u0301\u00a0\u2003\u0085日😀", "the", "'s", "'ll", "<|endoftext|>"]
 LATIN = st.text(st.characters(max_codepoint=0x24F, categories=["L"]))
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2) | LATIN).map("".join)
 
@@ -142,7 +142,8 @@ def test_the_sample_is_packed_with_one_padded_sequence_at_most(spark, small_dir)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         assert piece["start"] == reached[piece["doc_id"]]
         reached[piece["doc_id"]] += piece["length"]
-        assert piece["ids_crc32"] == crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        own_ids = ids[piece["doc_id"]][piece["start"] : reached[piece["doc_id"]]]
+        assert piece["ids_crc32"] == crc32(own_ids)
     assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
     lengths = Counter(assert_sequences_are_gapless(pieces).values())
     assert lengths[1024] and lengths.total() - lengths[256] - lengths[1024] - lengths[4096] <= 1

@@ -9,7 +9,9 @@ WITH RECURSIVE worded AS (
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five_words AS shingle
     FROM numbered
-    WINDOW five_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW five_words AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    )
     QUALIFY place = 0 OR place + 5 <= n_words
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

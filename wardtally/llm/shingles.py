@@ -77,7 +77,7 @@ def linkable_sets(
     Returns:
         ``set_id``, its documents as ``copies``, its ``size``, its ``shared`` shingles in sorted
         order, and its ``prefix``: so many of the rarest that any similar set's prefix has one too.
-        Sets with equal size and shared shingles have one ``profile``; no other set tells them apart.
+        Sets with equal size and shared shingles have one ``profile``; no other tells them apart.
     """
     n_bytes, n_shingles = (total or 0 for total in named.groupBy().sum().first())
     blocks = max(n_bytes // BLOCK_TEXT_BYTES, named.sparkSession.sparkContext.defaultParallelism)
