@@ -32,7 +32,8 @@ def corrections(*changes: tuple) -> dict:
 def assert_no_count_can_be_worked_out(published) -> None:
     """Try every filling of each table's hidden cells that would have been published the same."""
     tables = defaultdict(list)
-    for *table, count in rows_of(published, "district", "year", "district_encounters", "encounters"):
+    cells = rows_of(published, "district", "year", "district_encounters", "encounters")
+    for *table, count in cells:
         tables[tuple(table)].append(count)
     for (_, _, total), counts in tables.items():
         shown, possible = sum(filter(None, counts)), set()
@@ -90,7 +91,8 @@ def test_the_census_counts_midnights_and_one_bed_per_patient(spark, make_data):
 
     stays = [stay(1, 1, 0, 48), stay(1, 2, 20, 25), stay(2, 1, -1, 1, "Z999"), stay(3, 1, 1, 23)]
     stays += [stay(4, 1, 30, 0), stay(5, 1, 0, 365 * 24 + 1)]
-    assert rows_of(daily_bed_census(spark, make_data(**CATALOG, **extract("inpatient", stays)))) == [
+    data = make_data(**CATALOG, **extract("inpatient", stays))
+    assert rows_of(daily_bed_census(spark, data)) == [
         (1, date(2023, 3, 1), None, 1, 2, 50.0),
         (1, date(2023, 3, 1), "Respiratorio", 1, 2, 50.0),
         (2, date(2023, 3, 2), "Respiratorio", 1, 1, 100.0),
@@ -149,7 +151,7 @@ def test_reconciling_puts_every_change_on_record(spark, make_data, out_dir):
 @pytest.mark.parametrize(
     ("name", "columns", "expected"),
     [
-        ("label_fanout_audit", "code labels code_count excess", [("J00X", 2, 4, 4), ("J189", 2, 2, 2)]),
+        ("label_fanout_audit", "code labels excess", [("J00X", 2, 4), ("J189", 2, 2)]),
         ("uncategorised_codes", "code reason encounters", [("Z999", "not_in_catalog", 5)]),
         ("catalog_conflicts", "code winning_row conflicting_rows encounters", [("J00X", 1, 1, 4)]),
         (

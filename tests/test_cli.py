@@ -50,5 +50,6 @@ def test_settings_of_the_launcher_win_over_the_defaults():
         assert settings.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
     """
     given = "--conf spark.sql.adaptive.enabled=false --conf spark.ui.enabled=false pyspark-shell"
-    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": given, "PYTHONPATH": os.pathsep.join(sys.path)}
+    search_path = os.pathsep.join(sys.path)
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": given, "PYTHONPATH": search_path}
     subprocess.run([sys.executable, "-c", script], env=environment, check=True, timeout=300)

@@ -247,7 +247,8 @@ def test_the_archive_types_any_number_of_columns(spark, make_data):
 
 def test_the_archive_changes_no_whole_number(spark, make_data):
     data = make_data(**delivered(workbook(("Peso",), (2**53 + 1,), (1.5,), (2**64 + 1,))))
-    assert rows_of(workbook_typed_archive(spark, data), "sheet_row", "peso", "peso_2", "peso_3") == [
+    archive = workbook_typed_archive(spark, data)
+    assert rows_of(archive, "sheet_row", "peso", "peso_2", "peso_3") == [
         (2, 2**53 + 1, None, None),
         (3, None, 1.5, None),
         (4, None, None, str(2**64 + 1)),

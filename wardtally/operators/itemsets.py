@@ -29,7 +29,7 @@ def frequent_pairs(baskets: DataFrame, min_patients: int) -> DataFrame:
 
     Such a pair cannot lie in the ``min_patients - 1`` largest baskets alone. So those baskets,
     whose pairs could outnumber everyone else's, propose none, and are only checked against the
-    pairs that the others propose. Nor does an item propose any if it is too rare by itself. The
+    pairs that the others propose. Items that are too rare by themselves are taken out first. The
     rest are dealt out to tasks in slices of a few items, and their pairs are counted as they arise.
     """
     largest = materialise(
@@ -46,13 +46,15 @@ def frequent_pairs(baskets: DataFrame, min_patients: int) -> DataFrame:
     )
     items = materialise(items.where(F.col("patients") >= min_patients))
 
+    held = marked.where("set_aside IS NULL").selectExpr("patient_id", "explode(items) AS item")
+    in_order = F.sort_array(F.collect_list("item"))
     proposals = (
-        marked.where("set_aside IS NULL AND size(items) > 1")
+        totals_by(held.join(items, "item", "semi"), ["patient_id"], items=in_order)
+        .where("size(items) > 1")
         .selectExpr("items", f"explode(sequence(1, size(items) - 1, {_ITEMS_PER_SLICE})) AS start")
         .selectExpr("slice(items, start, size(items)) AS items")
         .repartition(shuffle_partitions(baskets.sparkSession))
         .selectExpr("items", f"posexplode(slice(items, 1, {_ITEMS_PER_SLICE})) AS (place, item_a)")
-        .join(items.selectExpr("item AS item_a"), "item_a", "semi")
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
     )
     return (

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardtally.functions.text import word_fragments
 from wardtally.operators.catalog import classify
 from wardtally.operators.frequency import count_encounters
-from wardtally.scratch import materialise
 from wardtally.sources.catalog import read_entries
 from wardtally.sources.encounters import read_counted
 
