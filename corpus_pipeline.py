@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is stored as Parquet in the shared checkpoint folder and read again by the next stage, so a
 lost executor never costs a finished stage.
+
+Every stage reads whole texts of any length, takes a null text for an empty one, and gives no rows
+for none. All but the last return just the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,42 @@ from wardtally.scratch import keeping_only_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the data folder's quality labels rejects."""
+    """Drop the documents that a model of the data folder's quality labels rejects.
+
+    Only the text is scored, so repeated rows and rows with other nulls stay or go by it alone.
+    """
     return drop_low_quality(docs, learn_quality(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest."""
+    """Of texts that differ only in white space, keep the longest.
+
+    Ties go to the smallest id, null ids last. Of repeated rows one stays, as of all blank texts.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked near copies, keep the document with the smallest id."""
+    """Of each group of linked near copies, keep the document with the smallest id.
+
+    Null ids come last, and of repeated rows one stays. Texts without words link with nothing.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until each source weighs as the square root of its size."""
+    """Repeat and thin the documents until each source weighs as the square root of its size.
+
+    Copies keep their ``doc_id``. Null is a source of its own, and repeated rows draw alike.
+    """
     return mix_sources(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every copy in the mix, giving each piece its token ids, sequence and training step."""
+    """Pack every copy in the mix, giving each piece its token ids, sequence and training step.
+
+    Repeated rows and null ids are packed like any others; an empty text is the end id alone.
+    """
     return balance_steps(checksummed_pieces(docs))
 
 

@@ -27,6 +27,7 @@ def find_exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
 
     Of a group, the row with the most code points stays, then that with the smallest id, null ids
     last. Null, empty and blank texts are one group. Repeats of a row all count, and one stays.
+    Further columns are ignored, and no rows give no rows.
 
     Returns:
         Per input row: ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``, ``kept``,

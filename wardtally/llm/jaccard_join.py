@@ -49,7 +49,8 @@ def find_near_copies(
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer
     than ``shingle_words`` is one shingle. A null, empty or blank text has none and links with
-    nothing. Rows that repeat or have no id link like any others.
+    nothing. Rows that repeat or have no id link like any others. Further columns are ignored, and
+    no rows give no rows.
 
     Documents cost no more than one if they differ only in shingles that no other has. Any other
     large family is first joined up along a chain of tiles, and then only the sets that this leaves

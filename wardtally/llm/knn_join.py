@@ -54,6 +54,7 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int) -> DataFram
     never finds the item with its own id. Ties go to the smaller id. A row with a null id, vector
     or component takes no part. Rows that share an id count once, with the least of their vectors.
     Shorter vectors, also empty ones, are filled up with zeros. A score beyond 64 bits is an error.
+    Further columns are ignored.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; nothing if a table is empty.

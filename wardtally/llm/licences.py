@@ -75,7 +75,8 @@ def scan_licences(
     Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased, and are
     numbered from 0. Every place of a name is found, overlapping ones too. Where notices compete
     for the same words, that with the most matched words wins, then the best covered, then the
-    first listed. A null or empty text has no words and no findings.
+    first listed. A null or empty text has no words and no findings. Further columns are ignored,
+    and no rows give no rows.
 
     Returns:
         Per input row, repeated or without an id too: ``doc_id``, ``n_words``, the ``findings`` in

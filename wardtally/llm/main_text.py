@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A page is extracted at the first of its host's paths that it has. If it
-    has none, or its URL is null or names no host, its own best container stands.
+    has none, or its URL is null or names no host, its own best container stands. Further columns
+    are ignored, and no rows give no rows.
 
     Only votes are aggregated. The pages meet their hosts' paths in a join that Spark broadcasts if
     they are few, and otherwise splits where a host is large.

@@ -62,7 +62,8 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
     """Repeat each document as often as it draws at its source's rate, and shuffle all copies.
 
     The draw depends on the seed, ``doc_id`` and ``text`` alone, so repeats of a row draw alike,
-    and rows without an id draw by their text. A source that ``rates`` lacks is left out.
+    and rows without an id draw by their text. A source that ``rates`` lacks is left out. Further
+    columns are carried along whatever their names, and no rows give no rows.
 
     Returns:
         Per copy: the whole input row as the struct ``document``, ``copy`` from 1, and

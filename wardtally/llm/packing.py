@@ -62,7 +62,8 @@ def pack_documents(
     Every sequence fills its tier exactly, but for one per task, which is left to be padded and is
     given the longest tier. Documents stay whole unless they exceed the longest tier or a gap
     remains that none fits. A null or empty text is ``end_id`` alone. Rows that repeat or have no
-    id are packed like any other. Among equal lengths, the order of the rows decides.
+    id are packed like any other. Among equal lengths, the order of the rows decides. Further
+    columns are ignored, and no rows give no pieces.
 
     Args:
         documents: ``doc_id`` and ``text``.

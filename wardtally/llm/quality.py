@@ -60,7 +60,10 @@ def quality_score(model: Forest, text: Column | str = "text") -> Column:
 def drop_low_quality(
     documents: DataFrame, model: Forest, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows that score at least ``min_score``, with all their columns. Nothing is shuffled."""
+    """The rows that score at least ``min_score``, with all their columns. Nothing is shuffled.
+
+    Only the text counts, so repeats of a row share its fate, and null ids make no difference.
+    """
     require_columns(documents, ["text"], "The corpus")
     return documents.where(quality_score(model) >= min_score)
 

@@ -26,6 +26,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     ``tokenizer_file`` is a byte-level BPE in the JSON format of the ``tokenizers`` library. The
     counts are that library's: nothing is added, and a special string in a text is one token.
+    Further columns are ignored, and no rows give no rows.
 
     Returns:
         Per input row, repeated or without an id too: ``doc_id``, ``n_bytes`` in UTF-8 and

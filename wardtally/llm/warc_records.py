@@ -28,7 +28,7 @@ def page_records(
     ``min_revisit_bytes``, the page with the smallest id is a response, as are repeats of it. The
     others, pages without an id too, are revisits that refer to it and store no payload. A null URL
     is written as ``about:blank``, and control characters in a URL as ``%20``. All records are dated
-    ``captured_at``, by default now.
+    ``captured_at``, by default now. Further columns are ignored, and no rows give no records.
     """
     require_columns(pages, ["page_id", "url", "html"], "The pages")
     payloads = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
