@@ -92,6 +92,11 @@ def test_families_that_fill_many_tiles(spark, monkeypatch, size, percent):
     assert_joined_as_by_brute_force(spark, families(), size, percent)
 
 
+def test_a_side_that_stays_empty_doubles_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_SIDE_SETS", 1)
+    assert_joined_as_by_brute_force(spark, families())
+
+
 def test_pages_of_one_template_are_compared_once(spark):
     def filled(template: str, blanks: int, number: int) -> str:
         return " ".join([template, *(f"own{number}x{blank}" for blank in range(blanks))])

@@ -1,4 +1,4 @@
-"""The trees learn what they should, and are judged on labels that they have not seen."""
+"""The trees learn what they should, and are tested on labels that they have not seen."""
 
 import numpy as np
 import pyarrow as pa

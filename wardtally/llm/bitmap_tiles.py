@@ -21,8 +21,10 @@ def link_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """For each set that a tile links: the ``root`` of its tree there, and its linked documents."""
     for batch in batches:
         tiles, found = batch["members"], []
-        for first, tile in zip(offsets_of(tiles.value_lengths()), tiles):
-            found.append(first + similar_pairs(tile.values, _own_pairs(tile.values), min_percent))
+        firsts = offsets_of(tiles.value_lengths())
+        for first, tile, one_sided in zip(firsts, tiles, batch["one_sided"].to_pylist()):
+            pairs = _own_pairs(tile.values, one_sided)
+            found.append(first + similar_pairs(tile.values, pairs, min_percent))
         left, right = np.concatenate(found, axis=1)
         members = tiles.flatten()
         profiles, copies = members.field("profile"), members.field("copies").to_numpy()
@@ -34,12 +36,12 @@ def link_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield links.filter(n_links > 0)
 
 
-def _own_pairs(members: pa.StructArray) -> np.ndarray:
+def _own_pairs(members: pa.StructArray, one_sided: bool) -> np.ndarray:
     """The pairs of members that this tile compares and no other does."""
     at_home = members.field("at_home").to_numpy(zero_copy_only=False)
     own = np.triu(at_home[:, None] | at_home, 1)
-    sides = members.field("side").to_numpy()
-    if sides[0] != sides[-1]:
+    if not one_sided:
+        sides = members.field("side").to_numpy()
         own &= sides[:, None] != sides
     earlier, lengths = elements_of(members.field("earlier"))
     if len(earlier) > 1:

@@ -199,13 +199,13 @@ def _lay_tiles(profiles: DataFrame, seats: DataFrame, partners: str) -> DataFram
     # Near copies pack so well that their file size says nothing about what a broadcast would take.
     seated = seats.drop("size").join(profiles.drop("prefix").hint("merge"), "profile")
     member = F.struct("profile", "copies", "size", "shared", "earlier", "at_home", "side")
-    keys = [*_BAND, "sides", "open_sides", "side"]
+    keys, tile = [*_BAND, "sides", "open_sides", "side"], [*_BAND, "low", "high"]
     return (
         totals_by(seated, keys, members=F.collect_list(member))
         .selectExpr("*", f"explode({partners}) AS other")
-        .selectExpr("(cohort, band, least(side, other), greatest(side, other)) AS tile", "members")
-        .repartition(shuffle_partitions(profiles.sparkSession), "tile")
-        .groupBy("tile")
+        .selectExpr(*_BAND, "least(side, other) AS low", "greatest(side, other) AS high", "members")
+        .repartition(shuffle_partitions(profiles.sparkSession), *tile)
+        .groupBy(*tile)
         .agg(F.flatten(F.collect_list("members")).alias("members"))
-        .select("members")
+        .selectExpr("members", "low = high AS one_sided")
     )

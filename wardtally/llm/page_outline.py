@@ -199,7 +199,7 @@ class Outline:
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
-    """Make an element, and judge it by its tag and attributes."""
+    """Make an element, and rate it by its tag and attributes."""
     element = Element(tag, tag, parent, is_clutter=tag in CLUTTER_TAGS, has_title=tag == "h1")
     element.block = element if tag in BLOCKS else parent.block
     role, words = tag, set()

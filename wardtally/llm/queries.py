@@ -103,7 +103,7 @@ def learn_quality(spark: SparkSession, data_dir: str) -> Forest:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality, and mark those on which the model can be judged."""
+    """Score every document for quality, and mark those on which the model can be tested."""
     score = quality_score(learn_quality(spark, data_dir))
     return (
         read_corpus_table(spark, data_dir)

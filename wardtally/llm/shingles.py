@@ -79,7 +79,8 @@ def linkable_sets(
         order, and its ``prefix``: so many of the rarest that any similar set's prefix has one too.
         Sets with equal size and shared shingles have one ``profile``; no other tells them apart.
     """
-    n_bytes, n_shingles = (total or 0 for total in named.groupBy().sum().first())
+    totals = named.agg(F.sum("n_bytes"), F.sum("n_shingles")).first()
+    n_bytes, n_shingles = (total or 0 for total in totals)
     blocks = max(n_bytes // BLOCK_TEXT_BYTES, named.sparkSession.sparkContext.defaultParallelism)
     # A shingle is counted by its bucket and 32 more bits. Where two agree in those, they only seem
     # more frequent than they are, which loses no link.
