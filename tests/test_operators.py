@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, in_order, rows_of, table_of
 from wardtally.functions.text import fold, tidy_code, word_fragments
 from wardtally.operators.batches import in_arrival_order
+from wardtally.operators.catalog import numbered_categories
 from wardtally.operators.columns import require_columns, select_as, select_existing
 from wardtally.operators.eligibility import is_eligible
 from wardtally.operators.episodes import of_same_episodes
@@ -201,3 +202,8 @@ def test_tidy_codes_and_word_fragments(spark):
     assert dict(rows_of(typed.select("code", tidy_code("code")))) == tidy
     fragments = spark.range(1).select(word_fragments(F.lit("Tós, OTI\u0301TIS"), 5)).first()[0]
     assert fragments == ["tos", "otitis", "otiti", "titis"]
+
+
+def test_any_number_of_categories_is_numbered_in_order(spark):
+    entries = spark.range(150_000).selectExpr("format_string('%06d', id) AS category")
+    assert numbered_categories(entries).where("int(category) + 1 = number").count() == 150_000

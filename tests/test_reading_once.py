@@ -1,5 +1,6 @@
 """Incremental jobs read what is new, once, and little of what is stored."""
 
+import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -52,6 +53,7 @@ def test_a_refresh_takes_new_files_of_any_date_and_no_old_ones(spark, make_data,
     restore = spoil_pages(f"{data}/surgery_cases.parquet")
     earlier = {"loaded_at": START - timedelta(days=400), "label": "Catarro"}
     make_data(**extract("emergency", [{}] * 3), **extract("surgery", [earlier], first_row=3))
+    os.utime(f"{data}/surgery_cases.parquet/part-1.parquet", (0, START.timestamp()))
     refreshed = rows_of(incremental_report_refresh(spark, data, out_dir).drop("last_loaded"))
     restore()
     assert_same_rows(refreshed, rows_of(all_services_report(spark, data)))
