@@ -91,3 +91,18 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)
     assert shared_folder(configured) == "/shared"
+
+
+def test_a_writer_expires_only_its_own_superseded_versions(spark, out_dir, monkeypatch):
+    def versions() -> list[str]:
+        folders = Path(out_dir).glob("table_version=*")
+        return sorted(folder.name.split("-")[0][-2:] for folder in folders)
+
+    Table(spark, out_dir).replace(spark.range(1))
+    table = Table(spark, out_dir)
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    assert versions() == ["v1", "v2", "v3", "v4"]
+    monkeypatch.setattr("wardtally.sinks.table.GRACE_SECONDS", 0)
+    table.append(spark.range(1))
+    assert versions() == ["v1", "v4", "v5"] and table.read().count() == 5

@@ -85,7 +85,8 @@ class OwnFolder:
     """A folder with a fresh random name. It is the only kind that this package ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._located = _locate(spark, self.path)
 
     def remove(self) -> None:

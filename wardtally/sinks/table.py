@@ -7,17 +7,18 @@ names the folders now in force::
     reports/table_version=v1-3fa2c1d0/service=emergency/part-*.parquet
     reports/_manifests/1.json
 
-Nothing is overwritten or deleted, so a job can read a table while it writes the next version.
-A table has one writer at a time.
+Nothing is overwritten, so a job can read a table while it writes the next version. A job that runs
+for long, such as a stream, removes the versions that it wrote itself some hours after they are
+superseded. A table has one writer at a time.
 """
 
 import json
+import time
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,9 @@ from pyspark.sql.types import StructType
 from wardtally import files
 from wardtally.operators.columns import quoted
 
+# How long a reader may go on using a version that has been superseded.
+GRACE_SECONDS = 6 * 3600
+
 _WHOLE = ""
 
 
@@ -59,6 +63,7 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._options = {"format": "parquet", **options}
         self._known = _Manifest()
+        self._last_in_force: dict[files.OwnFolder, float] = {}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
@@ -125,14 +130,15 @@ class Table:
 
     def _write(self, rows: DataFrame, before: _Manifest) -> dict[str, list[str]]:
         # The random ending keeps this write apart from what a stopped attempt left behind.
-        folder = f"table_version=v{before.number + 1}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{folder}", **self._options)
+        folder = files.OwnFolder(self.spark, self.path, f"table_version=v{before.number + 1}")
+        rows.write.partitionBy(*self.partition_by).save(folder.path, **self._options)
+        self._last_in_force[folder] = time.monotonic()
         if not self.partition_by:
-            return {_WHOLE: [folder]}
+            return {_WHOLE: [folder.name]}
         prefix = f"{self.partition_by[0]}="
         return {
-            unquote(name.removeprefix(prefix)): [f"{folder}/{name}"]
-            for name in files.names_in(self.spark, f"{self.path}/{folder}")
+            unquote(name.removeprefix(prefix)): [f"{folder.name}/{name}"]
+            for name in files.names_in(self.spark, folder.path)
             if name.startswith(prefix)
         }
 
@@ -143,6 +149,16 @@ class Table:
         after = _Manifest(before.number + 1, rows.schema.jsonValue(), folders, batches)
         files.create_text(self.spark, self._manifest_path(after.number), json.dumps(asdict(after)))
         self._known = after
+        self._expire_own_folders([*self._paths(before, None), *self._paths(after, None)])
+
+    def _expire_own_folders(self, in_force: list[str]) -> None:
+        names = {path.removeprefix(f"{self.path}/").split("/")[0] for path in in_force}
+        for folder, last_time in list(self._last_in_force.items()):
+            if folder.name in names:
+                self._last_in_force[folder] = time.monotonic()
+            elif time.monotonic() - last_time > GRACE_SECONDS:
+                del self._last_in_force[folder]
+                folder.remove()
 
     def _current(self) -> _Manifest:
         def is_absent(ahead: int) -> bool:
