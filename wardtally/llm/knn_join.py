@@ -24,7 +24,7 @@ from wardtally.operators.joins import totals_by
 from wardtally.operators.picking import keep_top
 from wardtally.scratch import keeping_only_result, materialise
 
-# All that reaches the driver or is broadcast is bounded by the pivots: their square at most.
+# All that is collected or broadcast is bounded by the pivots: their square at most.
 MAX_PIVOTS = 1024
 CANDIDATES_PER_PIVOT = 8
 
@@ -233,14 +233,16 @@ def _solve_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
         else:
             raise OverflowError("An inner product does not fit in 64 bits")
         scores[query_ids[some, None] == item_ids] = _NO_SCORE
-        row, column = _highest(scores, min(k, len(items))).nonzero()
+        row, column = _highest(scores, min(k, len(items)))
         found.append(np.stack([query_ids[some][row], item_ids[column], scores[row, column]]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
 
-def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Flag the ``k`` highest scores in each row, and of equal ones the leftmost."""
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the ``k`` highest scores in each row; of equal ones, the leftmost."""
     kth = np.partition(scores, -k, axis=1)[:, -k, None]
-    above, level = scores > kth, scores == kth
-    room = k - above.sum(axis=1, keepdims=True)
-    return (above | level & (level.cumsum(axis=1) <= room)) & (scores != _NO_SCORE)
+    places = np.flatnonzero(scores >= np.maximum(kth, _NO_SCORE + 1))
+    row, column = np.divmod(places, scores.shape[1])
+    best_first = np.lexsort((-scores[row, column], row))
+    kept = best_first[np.arange(len(row)) - np.searchsorted(row, row) < k]
+    return row[kept], column[kept]
