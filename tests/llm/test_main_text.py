@@ -39,6 +39,9 @@ def text_alone(page: str) -> str:
         "<div>{article}<p hidden>{other}<p style='display: none'>{other}</div>",
         "<script>a = '<p>{other}</p>'</script><!-- <p>{other} --><div title='a>b'>{article}</div>",
         "<article><header><h1>Title</h1></header><div class=entry-content>{body}</div></article>",
+        "<div class=story><div class=header><h1>Title</h1></div><p>{body}</div>",
+        "<main>{article}<div class=z9><h2>12 Comments</h2><p>{other}</div></main>",
+        "<div class=z1>{article}<div class=z2><small>Advertisement</small><p>{other}</div></div>",
     ],
 )
 def test_layouts(layout):
@@ -46,6 +49,10 @@ def test_layouts(layout):
     assert text_alone(page) == f"Title\n{BODY}"
 
 
+def test_a_heading_within_the_article_is_no_caption():
+    assert text_alone(f"<div><p>{BODY}<h2>Comments</h2>End</div>") == f"{BODY}\nComments\nEnd"
+
+
 def test_blocks_references_and_white_space():
     page = """<article><p>A &amp;amp; <b>b</b>old\n&lt;p&gt;&nbsp; 1 < 2<br>caf&#233;<p> <p>
         <a href=x>Link</a><ul><li>one<li>two</ul><blockquote>said</blockquote>tail</article>"""

@@ -35,13 +35,22 @@ CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination
+    popup promo recommended related replies reply respond responses share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
+)
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+
+# Captions that give a container away as comments or an advert, if they are its first text.
+CLUTTER_CAPTION = re.compile(
+    r"""[\d\s]*+(reader\ )?
+        (advertisement|anzeige|comentarios|commentaires|comments|kommentare|leave\ a\ reply
+        |publicidad|publicité|replies|responses|sponsored|werbung)[\d\s():]*+""",
+    re.IGNORECASE | re.VERBOSE,
 )
-CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 # What a container's score gains from its markup, and how much of it the next one up inherits.
 ARTICLE_BONUS, CONTENT_BONUS, INHERITED_SHARE = 2.0, 1.25, 0.7
@@ -64,7 +73,18 @@ _INCIDENTAL = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. Its counts include those of its descendants once it is closed."""
+    """An element of a page. Once the page is scored, its counts include its descendants'.
+
+    Attributes:
+        step: Its part of a generalised path.
+        block: The nearest element, itself included, that breaks a line.
+        is_clutter: It is never part of an article.
+        is_suspect: It looks like clutter, but may turn out to be a wrapper around the article.
+        has_title: It is the nearest container of a top heading, or lies between the two.
+        holds_article: It is or contains what marks the article: a top heading or the main element.
+        texts_before: How many runs of text the page has before it.
+        prose: Its characters outside links.
+    """
 
     tag: str
     step: str = ""
@@ -75,6 +95,7 @@ class Element:
     in_article: bool = False
     has_title: bool = False
     holds_article: bool = False
+    texts_before: int = 0
     bonus: float = 1.0
     prose: int = 0
     link_text: int = 0
@@ -90,6 +111,7 @@ class Outline:
         root.block = root
         self.elements = [root]
         self._runs: list[tuple[int, Element, str]] = []
+        self._texts = 0
         self._open: Counter[str] = Counter()
         self._read(html)
         self._score()
@@ -136,10 +158,8 @@ class Outline:
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._runs.append((line, self._current, text))
-                if in_link:
-                    self._current.link_text += len(text.strip())
-                else:
-                    self._current.score += len(text.strip())
+            if visible := text.strip():
+                self._weigh(visible, in_link)
             if not tag or (tag := tag.lower()) in ("html", "head", "body"):
                 continue
             line += tag in BLOCKS
@@ -152,6 +172,18 @@ class Outline:
                 while self._close().tag != tag:
                     pass
 
+    def _weigh(self, text: str, in_link: bool) -> None:
+        holder = self._current
+        if in_link:
+            holder.link_text += len(text)
+        else:
+            holder.score += len(text)
+            if CLUTTER_CAPTION.fullmatch(text):
+                while holder.parent and holder.tag not in CONTAINERS:
+                    holder = holder.parent
+                holder.is_suspect |= holder.texts_before == self._texts and holder.bonus == 1
+        self._texts += 1
+
     def _start(self, tag: str, attributes: str) -> None:
         while tag in ENDED_BY.get((ended := self._current.block).tag, ()):
             while self._close() is not ended:
@@ -159,6 +191,7 @@ class Outline:
         if tag in VOID or tag not in BLOCKS and attributes.endswith("/"):
             return
         self._current = _element(tag, attributes, self._current)
+        self._current.texts_before = self._texts
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -219,10 +252,11 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
 
     named_as_content = role == "main" or not words.isdisjoint(CONTENT_WORDS)
     element.bonus = ARTICLE_BONUS if role == "article" else CONTENT_BONUS if named_as_content else 1
-    element.in_article = parent.in_article or role in ("article", "main")
+    is_article = role in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
+    element.in_article = parent.in_article or is_article
     element.holds_article = role in ("main", "h1")
     if role == "header" or "header" in words:
-        element.is_suspect = not (element.in_article or words & {"article", "entry", "post"})
+        element.is_suspect = not element.in_article
         element.is_clutter |= element.is_suspect and words <= {"header", "page", "site"}
     element.is_suspect |= role == "form" or role != "main" and not words.isdisjoint(CLUTTER_WORDS)
     return element
