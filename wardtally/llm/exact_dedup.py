@@ -38,7 +38,7 @@ def find_exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
 
 def drop_exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, with all their columns."""
-    return keep_rows(documents, _verdicts(documents, block_bytes).where("kept"))
+    return keep_rows(documents, _verdicts(documents, block_bytes))
 
 
 def without_white_space(text: Column) -> Column:

@@ -72,7 +72,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each component of :func:`find_near_copies`, the row with the smallest id, all columns."""
     components = _join(documents, shingle_words, min_percent, every_link=False)
-    return keep_rows(documents, components.where("row = first"))
+    return keep_rows(documents, components.selectExpr("row", "row = first AS kept"))
 
 
 @keeping_only_result

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardtally.operators.joins import totals_by
+from wardtally.scratch import materialise_lookup
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -19,10 +22,19 @@ def row_key() -> Column:
     ).alias("row")
 
 
-def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``documents``, with all its columns, for each :func:`row_key` in ``kept``."""
+def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that stay, with all their columns, and of repeats just one.
+
+    ``verdicts`` has a :func:`row_key` and ``kept`` for every row. Only the keys that lose a row are
+    joined, so the texts are not shuffled at all while those are few enough to broadcast.
+    """
     keyed = documents.select(row_key(), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["row"]).join(kept, "row", "left_semi").select("document.*")
+    tallies = totals_by(verdicts, ["row"], kept=F.bool_or("kept"), repeats=F.count("*") > 1)
+    thinned = materialise_lookup(tallies.where("repeats OR NOT kept"))
+    staying = keyed.join(thinned, "row", "left_anti")
+    if not (repeated := thinned.where("kept")).isEmpty():
+        staying = staying.union(keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return staying.select("document.*")
 
 
 def uniform(*columns: Column | str) -> Column:
