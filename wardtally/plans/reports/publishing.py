@@ -21,7 +21,7 @@ from wardtally.sinks.reports import (
     unescape_csv_texts,
 )
 from wardtally.sinks.table import Table
-from wardtally.sources.catalog import read_clean_catalog, read_entries
+from wardtally.sources.catalog import read_clean_catalog, read_report_entries
 from wardtally.sources.encounters import read_eligible
 
 
@@ -165,7 +165,7 @@ def facility_monthly_reports(
     by = ["service", "facility_id", "month"]
     encounters = read_eligible(spark, data_dir, "facility_id", "attended_at")
     label_counts = count_labels(encounters.withColumn("month", month_of("attended_at")), by)
-    reports = build_report(label_counts, read_entries(spark, data_dir, "subcategory"), by)
+    reports = build_report(label_counts, read_report_entries(spark, data_dir), by)
     table = Table(spark, f"{output_folder(spark, out_dir)}/monthly_reports", ["service", "month"])
     table.replace(in_even_files(reports.rows().select(*by, *REPORT_COLUMNS), table))
     return table.read()

@@ -20,7 +20,7 @@ from wardtally.operators.report import (
 from wardtally.scratch import output_folder
 from wardtally.services import SERVICE_NAMES
 from wardtally.sinks.table import Table
-from wardtally.sources.catalog import read_entries
+from wardtally.sources.catalog import read_report_entries
 from wardtally.sources.encounters import read_eligible
 
 
@@ -38,7 +38,7 @@ def stage_snapshots(
     """
     run = _run_folder(spark, output_folder(spark, out_dir))
     rows = read_eligible(spark, data_dir, services=services)
-    entries = read_entries(spark, data_dir, "subcategory")
+    entries = read_report_entries(spark, data_dir)
     stages = {
         "counted": _count,
         "classified": lambda counted: with_categories(counted, entries),

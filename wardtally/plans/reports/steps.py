@@ -28,7 +28,7 @@ from wardtally.operators.report import (
 )
 from wardtally.plans.reports.publishing import prepare_catalog
 from wardtally.services import SERVICES, service_named
-from wardtally.sources.catalog import read_entries
+from wardtally.sources.catalog import read_report_entries
 from wardtally.sources.encounters import read_eligible, read_encounters
 from wardtally.sources.tables import table_path
 
@@ -148,7 +148,7 @@ def _label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> Groups:
-    entries = read_entries(spark, data_dir, "subcategory")
+    entries = read_report_entries(spark, data_dir)
     labelled = attach_labels(_label_counts(spark, data_dir), _BY)
     return labelled.transform(lambda rows: with_categories(rows, entries))
 

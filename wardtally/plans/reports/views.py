@@ -17,7 +17,7 @@ from wardtally.operators.layout import blank_repeats, mark_runs, merge_spans
 from wardtally.operators.picking import position_within
 from wardtally.operators.report import REPORT_COLUMNS, Variant, build_report
 from wardtally.scratch import materialise
-from wardtally.sources.catalog import read_entries
+from wardtally.sources.catalog import read_entries, read_report_entries
 from wardtally.sources.encounters import read_eligible
 from wardtally.sources.footers import require_stored_columns
 from wardtally.sources.tables import table_path
@@ -46,7 +46,7 @@ def category_report_one_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each service's report with one row per code, so that labels don't inflate totals."""
     by = ["service"]
     label_counts = keep_one_label(count_labels(read_eligible(spark, data_dir), by), by)
-    report = build_report(label_counts, read_entries(spark, data_dir, "subcategory"), by)
+    report = build_report(label_counts, read_report_entries(spark, data_dir), by)
     return report.rows().select(*by, *REPORT_COLUMNS)
 
 
@@ -54,7 +54,7 @@ def run_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the row ranges to merge in each facility's matched-only report."""
     by = ["service", "facility_id"]
     encounters = read_eligible(spark, data_dir, "facility_id").where("facility_id IS NOT NULL")
-    entries = read_entries(spark, data_dir, "subcategory")
+    entries = read_report_entries(spark, data_dir)
     report = build_report(count_labels(encounters, by), entries, by, Variant.MATCHED)
     return merge_spans(mark_runs(report).rows(), by)
 
@@ -63,7 +63,7 @@ def suppress_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each service's matched-only report with group values only where their run starts."""
     by = ["service"]
     label_counts = count_labels(read_eligible(spark, data_dir), by)
-    entries = read_entries(spark, data_dir, "subcategory")
+    entries = read_report_entries(spark, data_dir)
     report = build_report(label_counts, entries, by, Variant.MATCHED)
     return blank_repeats(mark_runs(report).rows()).select(*by, *REPORT_COLUMNS)
 

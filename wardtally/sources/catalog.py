@@ -56,6 +56,11 @@ def read_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return materialise_lookup(catalog_entries(read_catalog(spark, data_dir, "category", *columns)))
 
 
+def read_report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that a report needs. They meet only counts, so they need not be stored."""
+    return catalog_entries(read_clean_catalog(spark, data_dir))
+
+
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that have an effect: those that set or retire a code from a known date."""
     revisions = select_as(read_table(spark, data_dir, "catalog_revisions"), REVISION_COLUMNS)
