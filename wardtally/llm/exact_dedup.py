@@ -73,8 +73,10 @@ def _verdicts(documents: DataFrame, block_bytes: int) -> DataFrame:
 
 def _identities(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Give each distinct ``row`` the ``identity`` of its content: a level and a name."""
-    blocks = f"""transform(sequence(0, width - 1),
-                           block -> substring(content, block * {block_bytes} + 1, {block_bytes}))"""
+    # Bound to a variable, the content is copied out of its row once and not for every block.
+    block = f"substring(whole, number * {block_bytes} + 1, {block_bytes})"
+    cut = f"transform(sequence(0, width - 1), number -> {block})"
+    blocks = f"flatten(transform(array(content), whole -> {cut}))"
     parts = texts.selectExpr(
         "row", "content", f"int(greatest(1, ceil(length(content) / {block_bytes}))) AS width"
     ).selectExpr("row", "width", f"posexplode({blocks}) AS (place, value)")
