@@ -26,6 +26,11 @@ def text_alone(page: str) -> str:
     return outline.text_in([outline.best_container()])
 
 
+def text_at_own_path(page: str) -> str:
+    outline = Outline(page)
+    return outline.text_in(outline.at_path(outline.path_to(outline.best_container())))
+
+
 @pytest.mark.parametrize(
     "layout",
     [
@@ -42,11 +47,46 @@ def text_alone(page: str) -> str:
         "<div class=story><div class=header><h1>Title</h1></div><p>{body}</div>",
         "<main>{article}<div class=z9><h2>12 Comments</h2><p>{other}</div></main>",
         "<div class=z1>{article}<div class=z2><small>Advertisement</small><p>{other}</div></div>",
+        "<div class=col>{menu}</div><div class=col>{article}</div><div class=col id=side>{other}",
+        "<div class=box>{article}</div><div class=box><h3>Comments</h3><p>{other}</div>",
+        "<article><h1>Title</h1><div class=row><div class=content><p>{body}</div></div></article>",
+        "<div class=post><div class=top><h1>Title</h1></div><div class=text><p>{body}</div></div>",
+        "<div class=topnav>{other}</div><div>{article}<p class=adslot>{other}</div>",
+        "<div>{article}<div id=commentbox>{other}</div></div><div class=sitefooter>{other}</div>",
+        "<div>{article}<div itemprop=comment><p>{other}</div></div>",
+        "<div>{article}<div><h3>Related articles</h3><p>{other}</div></div>",
+        "<div>{article}<video>No video here</video><label>Your address <input></label></div>",
     ],
 )
 def test_layouts(layout):
     page = layout.format(article=f"<h1>Title</h1><p>{BODY}</p>", body=BODY, other=OTHER, menu=MENU)
-    assert text_alone(page) == f"Title\n{BODY}"
+    assert text_alone(page) == text_at_own_path(page) == f"Title\n{BODY}"
+
+
+@pytest.mark.parametrize("name", ["commentary", "address", "shadow", "naval", "inside", "thread"])
+def test_names_that_only_resemble_clutter(name):
+    assert text_alone(f"<div><p>{BODY}<p class={name}>End</div>") == f"{BODY}\nEnd"
+
+
+def test_comments_in_highlighted_code_stay():
+    code = "<pre><code>x = 1 <span class='token comment'># one</span></code></pre>"
+    assert text_alone(f"<article><p>{BODY}{code}</article>") == f"{BODY}\nx = 1 # one"
+
+
+def test_inner_articles_are_comments_unless_they_are_all_there_is():
+    inner = f"<article><p>{BODY}</article>" * 2
+    assert text_alone(f"<article><h1>Title</h1><p>{OTHER}{inner}</article>") == f"Title\n{OTHER}"
+    assert text_alone(f"<article><h1>Live</h1>{inner}</article>") == f"Live\n{BODY}\n{BODY}"
+
+
+def test_the_name_of_the_site_is_no_title():
+    page = f"<div><div class=z1><h1>Site</h1></div><div class=post><p>{BODY}</div></div>"
+    assert text_alone(page) == BODY
+
+
+def test_an_article_in_several_parts_keeps_them_all():
+    page = f"<div class=part><p>{OTHER}</div><div class=ad>Buy</div><div class=part><p>End</div>"
+    assert text_at_own_path(page) == f"{OTHER}\nEnd"
 
 
 def test_a_heading_within_the_article_is_no_caption():

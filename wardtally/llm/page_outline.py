@@ -30,7 +30,10 @@ ENDED_BY = {
 }
 
 # Tags and roles that are never part of an article, and words of classes and ids that seldom are.
-CLUTTER_TAGS = frozenset("aside button canvas dialog footer menu nav select svg template".split())
+CLUTTER_TAGS = frozenset(
+    """aside audio button canvas datalist dialog footer label menu nav object select svg template
+    video""".split()
+)
 CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -41,14 +44,21 @@ CLUTTER_WORDS = frozenset(
     popup promo recommended related replies reply respond responses share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+# The same, where they are run together with another word, as in "topnav" or "commentbox".
+CLUTTER_COMPOUND = re.compile(
+    r"""advert|breadcrumb|comment(?!ar|at)|cookie|footer|newsletter|sidebar
+      | (?:menu|nav)\b | \bads?(?:block|box|slot|space|unit|wrap)""",
+    re.VERBOSE,
+)
 ARTICLE_WORDS = frozenset("article entry post story".split())
 CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 
-# Captions that give a container away as comments or an advert, if they are its first text.
+# Captions that give a container away as comments, an advert or teasers, if they are its first text.
 CLUTTER_CAPTION = re.compile(
     r"""[\d\s]*+(reader\ )?
         (advertisement|anzeige|comentarios|commentaires|comments|kommentare|leave\ a\ reply
-        |publicidad|publicité|replies|responses|sponsored|werbung)[\d\s():]*+""",
+        |most\ (popular|read)|publicidad|publicité|related\ (articles|posts|stories)|replies
+        |responses|share\ this|sponsored|werbung|you\ (may|might)\ also\ like)[\d\s():]*+""",
     re.IGNORECASE | re.VERBOSE,
 )
 
@@ -56,6 +66,9 @@ CLUTTER_CAPTION = re.compile(
 ARTICLE_BONUS, CONTENT_BONUS, INHERITED_SHARE = 2.0, 1.25, 0.7
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 
+# The most prose that a title, with its byline and summary, is taken to have.
+TITLE_BLOCK_CHARS = 300
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(iframe|noscript|script|style|textarea|title)(?=[\s>]).*?(?:</\1[^>]*>?|\Z)
@@ -80,10 +93,15 @@ class Element:
         block: The nearest element, itself included, that breaks a line.
         is_clutter: It is never part of an article.
         is_suspect: It looks like clutter, but may turn out to be a wrapper around the article.
+        in_article: It is or lies in something that is marked or named as an article.
+        articles: How many article elements it is or lies in.
+        in_code: It is or lies in source code, where classes only give colours.
         has_title: It is the nearest container of a top heading, or lies between the two.
+        shows_title: Its extracted text would include a top heading.
         holds_article: It is or contains what marks the article: a top heading or the main element.
         texts_before: How many runs of text the page has before it.
         prose: Its characters outside links.
+        shown_prose: Those of them that its extracted text would include.
     """
 
     tag: str
@@ -93,11 +111,15 @@ class Element:
     is_clutter: bool = False
     is_suspect: bool = False
     in_article: bool = False
+    articles: int = 0
+    in_code: bool = False
     has_title: bool = False
+    shows_title: bool = False
     holds_article: bool = False
     texts_before: int = 0
     bonus: float = 1.0
     prose: int = 0
+    shown_prose: int = 0
     link_text: int = 0
     links: int = 0
     score: float = 0.0
@@ -117,8 +139,16 @@ class Outline:
         self._score()
 
     def best_container(self) -> Element:
-        """The container with the highest score; of equal ones, the first."""
-        return max(self.elements, key=lambda element: element.score)
+        """The container with the highest score; of equal ones, the first.
+
+        If that is only the body of an article whose title stands apart, it is the whole article.
+        """
+        best = titled = max(self.elements, key=lambda element: element.score)
+        while titled.parent and not (titled.shows_title and titled.tag in CONTAINERS):
+            titled = titled.parent
+        adds_little = titled.shown_prose - best.shown_prose <= TITLE_BLOCK_CHARS
+        is_whole = titled.articles or titled.in_article and adds_little and not best.articles
+        return titled if is_whole else best
 
     def path_to(self, element: Element) -> str:
         """The tags and generalised classes that lead from the page to an element."""
@@ -129,7 +159,10 @@ class Outline:
         return " ".join(reversed(steps))
 
     def at_path(self, path: str) -> list[Element]:
-        """The best element at a path, along with its siblings there if a class marks them."""
+        """The best element at a path, along with its siblings there if a class marks them.
+
+        Layout classes are shared with menus and comments too, so suspect siblings are left out.
+        """
         steps, depths = path.split(), {self.elements[0]: 0}
         for element in self.elements[1:]:
             depth = depths.get(element.parent, len(steps))
@@ -140,7 +173,8 @@ class Outline:
         return [
             element
             for element in found
-            if element is best or element.parent is best.parent and "." in best.step
+            if element is best
+            or (element.parent is best.parent and "." in best.step and not element.is_suspect)
         ]
 
     def text_in(self, containers: Sequence[Element]) -> str:
@@ -200,16 +234,31 @@ class Outline:
         self._open[closed.tag] -= 1
         return closed
 
+    def _suspect_inner_articles(self) -> None:
+        """Articles within one that has a text of its own are comments on it, or teasers."""
+        inner: list[tuple[Element, list[Element]]] = []
+        for element in self.elements[1:]:
+            if element.articles > element.parent.articles == 0:
+                inner.append((element, []))
+            elif element.articles > element.parent.articles == 1:
+                inner[-1][1].append(element)
+        for outer, articles in inner:
+            has_own_text = outer.prose - sum(one.prose for one in articles) > TITLE_BLOCK_CHARS
+            for article in articles:
+                article.is_suspect |= has_own_text
+
     def _score(self) -> None:
         """Score each container by the prose in it, which counts less the deeper it lies."""
         page, *others = self.elements
         if not any(element.holds_article for element in others):
             next((element for element in others if element.in_article), page).holds_article = True
         for element in reversed(self.elements):
-            element.prose += int(element.score)
+            element.shown_prose = int(element.score)
+            element.prose += element.shown_prose
             if element.parent and not element.is_clutter:
                 element.parent.prose += element.prose
                 element.parent.holds_article |= element.holds_article
+        self._suspect_inner_articles()
         for element in reversed(others):
             # A wrapper around the whole article may well be a form, or be named for its sidebar.
             if element.holds_article and 2 * element.prose > page.prose:
@@ -221,6 +270,8 @@ class Outline:
                 is_container = element.tag in CONTAINERS
                 element.parent.score += element.score * (INHERITED_SHARE if is_container else 1)
                 element.parent.has_title |= element.has_title and not is_container
+                element.parent.shows_title |= element.shows_title
+                element.parent.shown_prose += element.shown_prose
                 element.parent.links += element.links
                 element.parent.link_text += element.link_text
         eligible = {page}
@@ -233,7 +284,9 @@ class Outline:
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     """Make an element, and rate it by its tag and attributes."""
-    element = Element(tag, tag, parent, is_clutter=tag in CLUTTER_TAGS, has_title=tag == "h1")
+    element = Element(tag, tag, parent, is_clutter=tag in CLUTTER_TAGS)
+    element.has_title = element.shows_title = tag == "h1"
+    element.in_code = parent.in_code or tag in ("code", "pre")
     element.block = element if tag in BLOCKS else parent.block
     role, words = tag, set()
     if attributes:
@@ -244,7 +297,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         element.step += _SERIAL_NUMBER.sub("*", "".join(marks))
         # A heading's id is usually made of its words, and says nothing about its part.
         telling = names if tag[1:].isdigit() else names + own_id
+        telling = [] if element.in_code else [*telling, values.get("itemprop", "")]
         words = {word.lower() for word in _NAME_WORD.findall(" ".join(telling))}
+        element.is_suspect = bool(CLUTTER_WORDS & words or CLUTTER_COMPOUND.search(" ".join(words)))
         role = values.get("role", tag).lower()
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
         if hidden or role in CLUTTER_ROLES or _INVISIBLE.search(values.get("style", "")):
@@ -254,9 +309,10 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     element.bonus = ARTICLE_BONUS if role == "article" else CONTENT_BONUS if named_as_content else 1
     is_article = role in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
     element.in_article = parent.in_article or is_article
+    element.articles = parent.articles + (role == "article")
     element.holds_article = role in ("main", "h1")
-    if role == "header" or "header" in words:
-        element.is_suspect = not element.in_article
-        element.is_clutter |= element.is_suspect and words <= {"header", "page", "site"}
-    element.is_suspect |= role == "form" or role != "main" and not words.isdisjoint(CLUTTER_WORDS)
+    element.is_suspect = role == "form" or role != "main" and element.is_suspect
+    if (role == "header" or "header" in words) and not element.in_article:
+        element.is_suspect = True
+        element.is_clutter |= words <= {"header", "page", "site"}
     return element
