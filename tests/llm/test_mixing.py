@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, table_of
 from tests.llm.corpora import AWKWARD_TEXTS, with_clashing_columns
@@ -58,6 +59,13 @@ def test_the_order_is_global_and_depends_only_on_the_seed(corpus):
     assert abs(np.corrcoef([row.doc_id for row in order], range(len(order)))[0, 1]) < 0.05
 
 
+def test_a_larger_mix_is_sorted_by_more_tasks(corpus):
+    copies = replicate(corpus, repetition_rates(corpus, epochs=2.9), partition_chars=10_000)
+    rows = copies.select("shuffle_key", F.spark_partition_id()).collect()
+    sizes = Counter(partition for _, partition in rows)
+    assert rows == sorted(rows) and len(sizes) == 24 and max(sizes.values()) < 1150
+
+
 def test_odd_rows_keep_all_their_columns(spark):
     rows = [(n, text, "web") for n, text in enumerate(AWKWARD_TEXTS)]
     rows += [(None, "anon", None), (40, None, "void"), (41, "twice", "web"), (41, "twice", "web")]

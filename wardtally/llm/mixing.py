@@ -22,6 +22,9 @@ from wardtally.session import shuffle_partitions
 
 SIZE_EXPONENT = 0.5
 
+# Spark never splits the partitions of a global shuffle, so their number follows the mix's size.
+PARTITION_CHARS = 512 << 20
+
 
 def repetition_rates(
     documents: DataFrame,
@@ -58,18 +61,27 @@ def repetition_rates(
     return sizes.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def replicate(
+    documents: DataFrame, rates: DataFrame, seed: int = 0, partition_chars: int = PARTITION_CHARS
+) -> DataFrame:
     """Repeat each document as often as it draws at its source's rate, and shuffle all copies.
 
     The draw depends on the seed, ``doc_id`` and ``text`` alone, so repeats of a row draw alike,
     and rows without an id draw by their text. A source that ``rates`` lacks is left out. Further
     columns are carried along whatever their names, and no rows give no rows.
 
+    Args:
+        documents: ``doc_id``, ``source`` and ``text``.
+        rates: Each ``source`` with its ``size`` and ``rate``, as from :func:`repetition_rates`.
+        seed: Another seed gives other counts and another order.
+        partition_chars: About the most text that one task has to sort.
+
     Returns:
         Per copy: the whole input row as the struct ``document``, ``copy`` from 1, and
         ``shuffle_key``. The rows are in that key's order, within and across partitions.
     """
     require_columns(documents, ["doc_id", "source", "text"], "The corpus")
+    require_columns(rates, ["source", "size", "rate"], "The rates")
     tabulate = F.arrow_udf(_poisson_tables, "least bigint, cumulative array<double>")
     tables = rates.select("source", tabulate(F.col("rate").cast("double")).alias("table"))
     drawn = documents.select(
@@ -82,8 +94,9 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
         .where("copy > 0")
         .select("document", "copy", uniform("draw", "copy").alias("shuffle_key"))
     )
+    mix_size = rates.selectExpr("sum(size * rate)").first()[0] or 0
+    partitions = max(shuffle_partitions(rates.sparkSession), math.ceil(mix_size / partition_chars))
     # The keys are uniform, so equal ranges of them need no sampling pass to be equally full.
-    partitions = shuffle_partitions(documents.sparkSession)
     ranges = copies.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
     return ranges.sortWithinPartitions("shuffle_key")
 
