@@ -2,12 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is stored as Parquet in the shared checkpoint folder and read again by the next stage, so a
-lost executor never costs a finished stage.
+lost executor never costs a finished stage. It is removed once the next one is stored, so the folder
+holds two stages' results at most.
 
 Every stage reads whole texts of any length, takes a null text for an empty one, and gives no rows
 for none. All but the last return just the columns that they were given, whatever their names.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardtally.llm.exact_dedup import drop_exact_copies
@@ -68,11 +71,13 @@ STAGES = [
 ]
 
 
-@keeping_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's documents, and return the packed pieces."""
-    docs = read_corpus_table(spark, sf_dir)
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = keeping_only_result(stage)(spark, docs, sf_dir)
+    return _result_of(spark, STAGES, sf_dir)
+
+
+@keeping_only_result
+def _result_of(spark: SparkSession, stages: list[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = stages
+    docs = _result_of(spark, earlier, sf_dir) if earlier else read_corpus_table(spark, sf_dir)
     return last(spark, docs, sf_dir)

@@ -5,13 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from tests.comparing import rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, documents_of, prose
 from tests.llm.test_exact_dedup import brute_force as exact_groups
 from tests.llm.test_jaccard_join import brute_force as near_groups
+from wardtally import files
 from wardtally.llm.queries import quality_scores, read_corpus_table
-from wardtally.scratch import materialise
+from wardtally.scratch import materialise, shared_folder
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir):
@@ -36,6 +38,20 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir):
     assert sum(piece[2] for piece in pieces) == sum(piece[3] for piece in starts)
 
 
+def test_a_result_is_removed_once_the_next_is_stored(spark, small_dir, monkeypatch):
+    def stored() -> set[str]:
+        return set(files.names_in(spark, shared_folder(spark)))
+
+    def counting(spark, docs, sf_dir):
+        held.append(len(stored() - before))
+        return docs
+
+    before, held = stored(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("counting", counting)] * 4)
+    assert run(spark, small_dir).count() == read_corpus_table(spark, small_dir).count()
+    assert held == [0, 1, 1, 1] and len(stored() - before) == 1
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, small_dir, name, stage):
     rows = [*enumerate(AWKWARD_TEXTS), *[(20, prose(1, 300)), (None, prose(2, 300))] * 2]
