@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, rows_of, table_of
 from tests.llm.corpora import AWKWARD_TEXTS, prose, with_clashing_columns
 from wardtally.llm.warc_archives import normalise_archives, read_index, read_records, write_archives
 from wardtally.llm.warc_records import page_captures, page_records
+from wardtally.session import shuffle_partitions
 
 
 def record(kind: str, block: bytes) -> bytes:
@@ -42,6 +43,15 @@ def round_trip(spark, rows, out_dir: str):
     return streams, page_captures(read_records(read_index(spark, f"{out_dir}/warc")))
 
 
+def test_as_many_archives_as_tasks_keep_every_task_busy(spark, tmp_path):
+    paths = [tmp_path / f"{number}.warc.gz" for number in range(shuffle_partitions(spark))]
+    for path in paths:
+        path.write_bytes(gzip.compress(RECORDS[0]))
+    listed = table_of(spark, [(f"file:{path}",) for path in paths], "path string")
+    listing = normalise_archives(listed, f"{tmp_path}/warc")
+    assert listing.select("_metadata.file_name").distinct().count() == len(paths)
+
+
 def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     whole = b"".join(RECORDS)
     halves = gzip.compress(whole[:99]) + gzip.compress(whole[99:])

@@ -69,10 +69,11 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """
     require_columns(archives, ["path"], "The archives")
     spark = archives.sparkSession
-    paths = archives.select("path").dropna().repartition(shuffle_partitions(spark), "path")
+    # Dealt out in turn: a hash would give some tasks several whole archives and others none.
+    paths = archives.select("path").dropna().distinct().repartition(shuffle_partitions(spark))
     normalise = partial(_normalise_files, _new_folder(spark, folder))
     listing = "source_path string, path string, records bigint, error string"
-    return materialise(paths.distinct().mapInArrow(normalise, listing))
+    return materialise(paths.mapInArrow(normalise, listing))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
