@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import assert_matches_statement
 from tests.made_up import START, catalog, extract
@@ -51,6 +51,18 @@ def test_one_scan_without_python_or_a_single_task(spark, small_dir, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_grouping_codes_scans_the_encounters_once(spark, odd_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(final_plan(JOBS["learn_code_grouping"](spark, odd_dir)))
+    assert "".join(plans).count("outpatient_visits.parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["coding_audit_sample", "top_codes", "top_codes_by_age_sex"])
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, name):
     assert re.search("WindowGroupLimit.*Partial", final_plan(JOBS[name](spark, small_dir)))

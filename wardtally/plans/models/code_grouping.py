@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.text import word_fragments
 from wardtally.functions.vectors import constant, difference, length, mean_vector, scaled
-from wardtally.operators.frequency import count_encounters
 from wardtally.operators.joins import totals_by, with_totals
 from wardtally.scratch import materialise
 from wardtally.services import SERVICE_NAMES
@@ -44,11 +43,10 @@ def learn_code_grouping(
     entries = read_entries(spark, data_dir, "description", "suggested_group")
     rows = read_counted(spark, data_dir, "patient_id")
     wording = _wording(entries, groups, seed)
-    shares = [F.avg((F.col("service") == name).cast("double")) for name in SERVICE_NAMES]
+    use = _company_and_setting(rows.join(entries, "code", "semi"), wording)
     codes = materialise(
         entries.join(wording, "code", "left")
-        .join(_company(rows, wording), "code", "left")
-        .join(count_encounters(rows, "code", setting=F.array(*shares)), "code", "left")
+        .join(use, "code", "left")
         .fillna(0, ["encounters", "patients"])
     )
     points = codes.select(
@@ -89,18 +87,29 @@ def _wording(entries: DataFrame, groups: int, seed: int) -> DataFrame:
     return centred.withColumn("wording", scaled("wording", to_unit))
 
 
-def _company(rows: DataFrame, wording: DataFrame) -> DataFrame:
-    described = rows.select("patient_id", "code").dropna().join(wording, "code", "semi").distinct()
+def _company_and_setting(rows: DataFrame, wording: DataFrame) -> DataFrame:
+    """Both from one scan. A patient, also the null one, has at most a row for each catalog code."""
+    by_service = {name: F.count_if(F.col("service") == name) for name in SERVICE_NAMES}
+    cases = totals_by(rows, ["patient_id", "code"], **by_service)
     # Shuffled by patient first, so that the vectors themselves need not travel.
-    cases = described.repartition("patient_id").join(wording, "code")
+    cases = cases.repartition("patient_id").join(wording, "code", "left")
+    has_company = F.isnotnull("patient_id") & (F.count("wording") > 1)
+    described = F.isnotnull("wording").alias("described")
     patients = totals_by(
-        cases, ["patient_id"], codes=F.collect_list("code"), mix=mean_vector("wording", _DIMENSIONS)
+        cases,
+        ["patient_id"],
+        cases=F.collect_list(F.struct("code", described, *SERVICE_NAMES)),
+        mix=F.when(has_company, mean_vector("wording", _DIMENSIONS)),
     )
+    uses = patients.selectExpr("inline(cases)", "mix")
+    encounters = F.sum(sum(map(F.col, SERVICE_NAMES)))
     return totals_by(
-        patients.where("size(codes) > 1").selectExpr("explode(codes) AS code", "mix"),
+        uses.withColumn("mix", F.when(F.col("described"), F.col("mix"))),
         ["code"],
-        patients=F.count("*"),
-        company=mean_vector("mix", _DIMENSIONS),
+        patients=F.count("mix"),
+        company=F.when(F.count("mix") > 0, mean_vector("mix", _DIMENSIONS)),
+        encounters=encounters,
+        setting=F.array(*(F.sum(name) / encounters for name in SERVICE_NAMES)),
     )
 
 
