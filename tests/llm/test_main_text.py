@@ -140,6 +140,19 @@ def test_odd_rows(spark, configure, broadcast_bytes):
     assert_same_rows(rows_of(result), [(*case[:2], case[3], len(case[3])) for case in cases])
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # These pages are deliberately corrupted for the test: one is Latin-1, and one is cut off.
+    raw = table_of(spark, [(1, b"<p>caf\xe9 noir"), (2, b"<p>5 \xe2\x82")], "id bigint, raw binary")
+    pages = raw.selectExpr("id AS page_id", "'http://a.example' AS url", "string(raw) AS html")
+    texts = rows_of(extract_main_text(pages), "page_id", "text")
+    assert texts == [(1, "caf\ufffd noir"), (2, "5 \ufffd")]
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = f"<p>a&#{'9' * 5000};b&#{'0' * 5000}233;c&#{'0' * 5000};d&#x{'0' * 5000}E9;"
+    assert text_alone(page) == "a\ufffdbéc\ufffddé"
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])

@@ -43,8 +43,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A page is extracted at the first of its host's paths that it has. If it
-    has none, or its URL is null or names no host, its own best container stands. Further columns
-    are ignored, and no rows give no rows.
+    has none, or its URL is null or names no host, its own best container stands. Bytes that are not
+    UTF-8 become U+FFFD. Further columns are ignored, and no rows give no rows.
 
     Only votes are aggregated. The pages meet their hosts' paths in a join that Spark broadcasts if
     they are few, and otherwise splits where a host is large.
@@ -73,17 +73,21 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
+def _outline_of(html: pa.Scalar) -> Outline:
+    return Outline(str(html.as_buffer() or b"", errors="replace"))
+
+
 def _best_paths(pages: pa.Array) -> pa.Array:
     def best_path(outline: Outline) -> str | None:
         best = outline.best_container()
         return outline.path_to(best) if best.score else None
 
-    return pa.array((best_path(Outline(html.as_py() or "")) for html in pages), pa.string())
+    return pa.array(map(best_path, map(_outline_of, pages)), pa.string())
 
 
 def _texts_at_paths(pages: pa.Array, host_paths: pa.Array) -> pa.Array:
     def text(html: pa.Scalar, paths: pa.Scalar) -> str:
-        outline = Outline(html.as_py() or "")
+        outline = _outline_of(html)
         agreed = next(filter(None, map(outline.at_path, paths.as_py() or ())), None)
         return outline.text_in(agreed or [outline.best_container()])
 

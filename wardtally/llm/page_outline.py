@@ -77,6 +77,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
@@ -184,7 +186,7 @@ class Outline:
             if element.parent in kept and not (element.is_clutter or element.is_suspect):
                 kept.add(element)
         blocks = groupby((run for run in self._runs if run[1] in kept), itemgetter(0))
-        lines = (" ".join("".join(unescape(run[2]) for run in runs).split()) for _, runs in blocks)
+        lines = (" ".join("".join(_decoded(run[2]) for run in runs).split()) for _, runs in blocks)
         return "\n".join(filter(None, lines))
 
     def _read(self, html: str) -> None:
@@ -282,6 +284,10 @@ class Outline:
             element.score *= bonus if element in eligible and element.tag in CONTAINERS else 0
 
 
+def _decoded(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     """Make an element, and rate it by its tag and attributes."""
     element = Element(tag, tag, parent, is_clutter=tag in CLUTTER_TAGS)
