@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, table_of
 from tests.llm.corpora import AWKWARD_TEXTS, documents_of, prose
 from wardtally.llm.exact_dedup import drop_exact_copies, find_exact_copies
 
@@ -46,6 +46,16 @@ def test_hot_blocks_that_span_batches_and_tasks(spark, configure, monkeypatch, c
     assert_same_rows(rows_of(result), brute_force(rows))
 
 
+def test_bytes_that_are_not_utf8_are_compared_as_they_are(spark):
+    # These texts are deliberately mis-encoded for the test.
+    texts = [text.encode("cp1251") for text in ("да нет", "да\nнет", "он тут")]
+    raw = table_of(spark, list(enumerate(texts)), "doc_id bigint, raw binary")
+    result = find_exact_copies(raw.selectExpr("doc_id", "string(raw) AS text"))
+    digests = [sha256(b"".join(text.split())).hexdigest() for text in texts]
+    expected = list(zip(range(3), [0, 0, 2], digests))
+    assert rows_of(result, "doc_id", "keep_id", "text_sha256") == expected
+
+
 def test_dropping_keeps_the_longest_once_with_all_its_columns(spark):
     rows = [(1, "ab"), (2, "a b"), (2, "a b"), (3, "a\nb"), (3, "c"), (4, None), (None, "d")]
     documents = documents_of(spark, rows)

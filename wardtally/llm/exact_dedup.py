@@ -6,7 +6,9 @@ text. Two texts end with the same name at the same level exactly if they are equ
 longer than a block, however long a text is.
 """
 
+import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ def find_exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
 
     Of a group, the row with the most code points stays, then that with the smallest id, null ids
     last. Null, empty and blank texts are one group. Repeats of a row all count, and one stays.
-    Further columns are ignored, and no rows give no rows.
+    Bytes that are not UTF-8 are compared as they are. Further columns are ignored, and no rows give
+    no rows.
 
     Returns:
         Per input row: ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``, ``kept``,
@@ -42,8 +45,9 @@ def drop_exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
 
 
 def without_white_space(text: Column) -> Column:
-    """A text's UTF-8 bytes, less spaces, tabs, line feeds, form feeds and carriage returns."""
-    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[\x09-\x0D]+", "").cast("binary")
+    """A text's bytes, less spaces, tabs, line feeds, form feeds and carriage returns."""
+    # A regular expression would decode the text, and so make all malformed bytes equal.
+    return reduce(F.replace, map(F.lit, string.whitespace), text).cast("binary")
 
 
 @keeping_only_result
