@@ -86,6 +86,23 @@ def test_damage_is_reported_and_whole_records_are_kept(spark, tmp_path):
         normalised(spark, tmp_path, archives)
 
 
+def test_paths_without_a_scheme_mean_what_they_mean_to_spark(spark, tmp_path):
+    archive = tmp_path / "rastreo del año 100%.warc.gz"
+    archive.write_bytes(gzip.compress(b"".join(RECORDS)))
+    listed = table_of(spark, [(str(archive),), (f"file:{archive}",)], "path string")
+    listing = normalise_archives(listed, f"{tmp_path}/warc")
+    assert rows_of(listing, "source_path", "records", "error") == [(f"file:{archive}", 3, None)]
+
+
+def test_a_missing_archive_is_reported_and_stops_no_other(spark, tmp_path):
+    (tmp_path / "here.warc.gz").write_bytes(gzip.compress(b"".join(RECORDS)))
+    paths = [(f"file:{tmp_path}/{name}.warc.gz",) for name in ("gone", "here")]
+    listing = normalise_archives(table_of(spark, paths, "path string"), f"{tmp_path}/warc")
+    gone, here = listing.orderBy("source_path").collect()
+    assert (gone.path, gone.records, gone.error) == (None, 0, "There is no such file")
+    assert rows_of(read_index(spark, f"{tmp_path}/warc"), "path") == [(here.path,)] * 3
+
+
 def test_odd_pages_and_revisits_come_back(spark, configure, out_dir):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     long, just_enough, too_small = prose(1, 50_000), "é" * 50, "x" * 99

@@ -21,7 +21,7 @@ from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +44,7 @@ _BATCH_BYTES = 1 << 21
 # What an index tells of a record besides its place, and the WARC field that each comes from.
 _INDEXED = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
 _RECORDS = "record_type string, fields map<string, string>, http_head string, payload binary"
+_LISTING = "source_path string, path string, records bigint, error string"
 
 
 def write_archives(records: DataFrame, folder: str, max_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -62,18 +63,18 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     An archive may be one gzip stream, several, or not compressed. Its records keep their bytes.
     If it is cut off or damaged, the whole records before that are kept and the fault is reported.
-    Null and repeated paths are ignored.
+    So is a missing archive, which gets no new file. A path without a scheme lies on the session's
+    default file system. Null and repeated paths are ignored.
 
     Returns:
         Per archive: its ``source_path``, the new ``path``, its ``records``, and ``error`` or null.
     """
     require_columns(archives, ["path"], "The archives")
     spark = archives.sparkSession
+    paths = archives.select(_with_scheme(spark, F.col("path")).alias("path")).dropna().distinct()
+    normalise = partial(_normalise_files, _new_folder(spark, folder), _arrow_schema(_LISTING))
     # Dealt out in turn: a hash would give some tasks several whole archives and others none.
-    paths = archives.select("path").dropna().distinct().repartition(shuffle_partitions(spark))
-    normalise = partial(_normalise_files, _new_folder(spark, folder))
-    listing = "source_path string, path string, records bigint, error string"
-    return materialise(paths.mapInArrow(normalise, listing))
+    return materialise(paths.repartition(shuffle_partitions(spark)).mapInArrow(normalise, _LISTING))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,10 +97,20 @@ def read_records(index: DataFrame) -> DataFrame:
         Per row: ``record_type``, the WARC ``fields`` by their names in lower case, the
         ``http_head`` if the record holds an HTTP message, and the ``payload`` after it.
     """
-    read = partial(_read_members, to_arrow_schema(StructType.fromDDL(_RECORDS)))
+    read = partial(_read_members, _arrow_schema(_RECORDS))
     return index.select("path", "offset", "length").mapInArrow(read, _RECORDS)
 
 
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def _with_scheme(spark: SparkSession, path: Column) -> Column:
+    root, here = (files.qualified(spark, folder).rstrip("/") for folder in ("/", "."))
+    prefix = F.when(path.rlike(r"^[\w+.-]+:/"), "").when(path.startswith("/"), root)
+    return F.concat(prefix.otherwise(f"{here}/"), path)
+
+
 def _new_folder(spark: SparkSession, folder: str) -> str:
     if files.exists(spark, folder) and files.names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -123,30 +134,37 @@ def _write_streams(
         yield pa.record_batch({"path": [path]})
 
 
-def _normalise_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _normalise_files(
+    folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for source_path in (path for batch in batches for path in batch["path"].to_pylist()):
-        # The name follows from the source, so a task that runs again makes no second copy.
-        name = f"{sha256(source_path.encode()).hexdigest()[:32]}.warc.gz"
-        path, records, error = f"{folder}/{name}", 0, None
-        with (
-            open_file(source_path) as source,
-            creating(path + INDEX_SUFFIX) as index,
-            creating(path) as target,
-        ):
-            is_gzip = source.read(2) == b"\x1f\x8b"
-            source.seek(0)
-            inflated = gzip.GzipFile(fileobj=source) if is_gzip else BufferedReader(source)
-            try:
-                for fields, member in _members(inflated):
-                    entry = {"file": name, "offset": target.tell(), "length": len(member)}
-                    entry |= {key: fields.get(field) for key, field in _INDEXED.items()}
-                    target.write(member)
-                    index.write(f"{json.dumps(entry)}\n".encode())
-                    records += 1
-            except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as fault:
-                error = str(fault)
-        listed = {"source_path": [source_path], "path": [path], "records": [records]}
-        yield pa.record_batch({**listed, "error": pa.array([error], pa.string())})
+        listed = source_path, *_normalise_file(folder, source_path)
+        yield pa.record_batch([[value] for value in listed], schema=schema)
+
+
+def _normalise_file(folder: str, source_path: str) -> tuple[str | None, int, str | None]:
+    """The new archive's path, its number of records, and what was wrong with the old one."""
+    try:
+        source = open_file(source_path)
+    except FileNotFoundError:
+        return None, 0, "There is no such file"
+    # The name follows from the source, so a task that runs again makes no second copy.
+    name = f"{sha256(source_path.encode()).hexdigest()[:32]}.warc.gz"
+    path, records, error = f"{folder}/{name}", 0, None
+    with source, creating(path + INDEX_SUFFIX) as index, creating(path) as target:
+        is_gzip = source.read(2) == b"\x1f\x8b"
+        source.seek(0)
+        inflated = gzip.GzipFile(fileobj=source) if is_gzip else BufferedReader(source)
+        try:
+            for fields, member in _members(inflated):
+                entry = {"file": name, "offset": target.tell(), "length": len(member)}
+                entry |= {key: fields.get(field) for key, field in _INDEXED.items()}
+                target.write(member)
+                index.write(f"{json.dumps(entry)}\n".encode())
+                records += 1
+        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as fault:
+            error = str(fault)
+    return path, records, error
 
 
 def _members(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
