@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardtally.llm.exact_dedup import drop_exact_copies
 from wardtally.llm.jaccard_join import drop_near_copies
 from wardtally.llm.mixing import mix_sources
-from wardtally.llm.packing import balance_steps
 from wardtally.llm.quality import drop_low_quality
-from wardtally.llm.queries import checksummed_pieces, learn_quality, read_corpus_table
+from wardtally.llm.queries import learn_quality, read_corpus_table, scheduled_pieces
 from wardtally.scratch import keeping_only_result
 
 
@@ -59,7 +58,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows and null ids are packed like any others; an empty text is the end id alone.
     """
-    return balance_steps(checksummed_pieces(docs))
+    return scheduled_pieces(docs)
 
 
 STAGES = [

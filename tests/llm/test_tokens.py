@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, documents_of, prose
-from wardtally.llm import queries, vocabularies
+from wardtally.llm import packing, queries, vocabularies
 from wardtally.llm.arrays import run_sums
 from wardtally.llm.packing import (
     Piece,
@@ -44,6 +44,17 @@ def library_ids(path: str, text: str | None) -> list[int]:
     return LIBRARY[path].encode(text or "", add_special_tokens=False).ids
 
 
+def assert_pieces_cover(pieces: list[dict], ids: dict[int, np.ndarray]) -> None:
+    reached = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert piece["start"] == reached[piece["doc_id"]]
+        reached[piece["doc_id"]] += piece["length"]
+        own_ids = ids[piece["doc_id"]][piece["start"] : reached[piece["doc_id"]]]
+        assert piece["ids_crc32"] == crc32(own_ids)
+        assert piece["doc_tokens"] == len(ids[piece["doc_id"]])
+    assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
 def assert_sequences_are_gapless(pieces: list[dict]) -> dict[int, int]:
     filled = Counter()
     for piece in sorted(pieces, key=lambda piece: piece["offset"]):
@@ -103,7 +114,7 @@ def test_counts_of_the_sample(spark, small_dir):
 def test_gaps_are_filled_from_shorter_tiers_before_anything_is_cut():
     pool = TieredPool([4, 16])
     for doc_id, length in enumerate([20, 9, 6, 1, 3, 2]):
-        pool.route(Piece(doc_id, b"", 0, length))
+        pool.route(Piece(doc_id, memoryview(b""), 0, length, length))
     windows = [
         (tier, [(piece.doc_id, piece.start, piece.length) for piece in window])
         for tier, window in pool.full_windows()
@@ -114,7 +125,7 @@ def test_gaps_are_filled_from_shorter_tiers_before_anything_is_cut():
         (4, [(0, 16, 4)]),
         (4, [(4, 0, 3), (5, 0, 1)]),
     ]
-    assert pool.remainder() == [Piece(5, b"", 1, 1)]
+    assert pool.remainder() == [Piece(5, memoryview(b""), 1, 1, 2)]
 
 
 @pytest.mark.parametrize("pool_tokens", [1, 10**6])
@@ -131,24 +142,30 @@ def test_every_id_of_odd_rows_is_packed_once(spark, pool_tokens):
         (doc_id, len(ids), *numbered) for doc_id, ids in documents for numbered in enumerate(ids)
     )
     filled = assert_sequences_are_gapless(pieces)
-    assert sum(tokens not in (8, 64) for tokens in filled.values()) <= 3
+    assert sum(tokens not in (8, 64) for tokens in filled.values()) <= 1
 
 
 def test_the_sample_is_packed_with_one_padded_sequence_at_most(spark, small_dir):
     texts = rows_of(queries.read_corpus_table(spark, small_dir), "doc_id", "text")
     ids = {doc_id: np.array([*library_ids(PACKING, text), 2], "<u4") for doc_id, text in texts}
     pieces = queries.packing_plan(spark, small_dir).toArrow().to_pylist()
-    reached = Counter()
-    for piece in sorted(pieces, key=lambda piece: piece["start"]):
-        assert piece["start"] == reached[piece["doc_id"]]
-        reached[piece["doc_id"]] += piece["length"]
-        own_ids = ids[piece["doc_id"]][piece["start"] : reached[piece["doc_id"]]]
-        assert piece["ids_crc32"] == crc32(own_ids)
-    assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert_pieces_cover(pieces, ids)
     lengths = Counter(assert_sequences_are_gapless(pieces).values())
     assert lengths[1024] and lengths.total() - lengths[256] - lengths[1024] - lengths[4096] <= 1
 
 
+def test_the_remainders_of_many_tasks_are_packed_level_by_level(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(packing, "TEAM_REMAINDERS", 3)
+    rows = [(seed, prose(seed, seed % 30)) for seed in range(60)]
+    documents = documents_of(spark, rows).repartition(12)
+    pieces = pack_documents(documents, PACKING, 2, (256,), keep_ids=False).toArrow().to_pylist()
+    ids = {doc_id: np.array([*library_ids(PACKING, text), 2], "<u4") for doc_id, text in rows}
+    assert_pieces_cover(pieces, ids)
+    filled = assert_sequences_are_gapless(pieces)
+    assert len(filled) == -(-sum(map(len, ids.values())) // 256) and "ids" not in pieces[0]
+
+
 def test_steps_are_full_and_even_and_sequences_are_padded(spark):
     rows = [(seed, prose(seed, seed % 40)) for seed in range(400)]
     packed = pack_documents(documents_of(spark, rows), PACKING, 2, (32, 128))

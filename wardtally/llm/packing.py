@@ -5,11 +5,13 @@ window. Each is routed to the smallest *tier* that holds it. Tiers are packed fr
 down, and the gaps in their windows are filled from the shorter tiers. Lastly the sequences of a
 tier are grouped into training steps whose devices have about the same work to do.
 
-A task tokenizes and packs the documents that it reads, so no token is shuffled for packing.
+A task tokenizes and packs the documents that it reads. Only its *remainder*, which is less than one
+sequence, is shuffled: teams of remainders are packed in the same way, until one is left.
 """
 
+import math
 from bisect import bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
 from operator import attrgetter
@@ -19,35 +21,46 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardtally.llm.arrays import text_slices
+from wardtally.llm.rows import dealt_to
 from wardtally.llm.token_ids import ID_BYTES, ChunkEncoder
 from wardtally.llm.vocabularies import SharedTokenizer
 from wardtally.operators.columns import require_columns
 from wardtally.operators.groups import Groups
-from wardtally.operators.joins import totals_by
+from wardtally.operators.joins import totals_by, union_all
 from wardtally.scratch import materialise, materialise_lookup
 
 TIERS = (256, 1024, 4096)
 POOL_TOKENS = 4_000_000
+TEAM_REMAINDERS = 1024
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier")
+_PACKED = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary(), "full": pa.bool_()})
 _PIECES_PER_BATCH = 1000
+# A sequence id holds, from its highest bits down: the level, the task, and a count within the task.
+_LEVEL_SHIFT, _TASK_SHIFT = 57, 32
 _length = attrgetter("length")
 
 
 class Piece(NamedTuple):
-    """Consecutive tokens of one document; ``ids`` are those of the whole document."""
+    """Consecutive tokens of one document. Its ``ids`` are a view, so cutting copies nothing."""
 
     doc_id: int | None
-    ids: bytes
+    ids: memoryview
     start: int
     length: int
+    doc_tokens: int
 
     def cut(self, length: int) -> tuple["Piece", "Piece"]:
         """The first ``length`` tokens, and the rest."""
-        rest = self._replace(start=self.start + length, length=self.length - length)
-        return self._replace(length=length), rest
+        first, others = self.ids[: length * ID_BYTES], self.ids[length * ID_BYTES :]
+        rest = self._replace(ids=others, start=self.start + length, length=self.length - length)
+        return self._replace(ids=first, length=length), rest
+
+
+ReadPieces = Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]]
 
 
 def pack_documents(
@@ -56,10 +69,12 @@ def pack_documents(
     end_id: int,
     tiers: Sequence[int] = TIERS,
     pool_tokens: int = POOL_TOKENS,
+    *,
+    keep_ids: bool = True,
 ) -> DataFrame:
-    """Tokenize every whole text, append ``end_id``, and pack the ids into sequences.
+    """Tokenize every whole text, append ``end_id``, and pack the ids into stored sequences.
 
-    Every sequence fills its tier exactly, but for one per task, which is left to be padded and is
+    Every sequence fills its tier exactly, but for one in all, which is left to be padded and is
     given the longest tier. Documents stay whole unless they exceed the longest tier or a gap
     remains that none fits. A null or empty text is ``end_id`` alone. Rows that repeat or have no
     id are packed like any other. Among equal lengths, the order of the rows decides. Further
@@ -71,19 +86,32 @@ def pack_documents(
         end_id: The id that ends a document.
         tiers: The sequence lengths.
         pool_tokens: How many tokens a task gathers before it packs them.
+        keep_ids: Whether to store the ids. Without them, the result is a small plan of the packing.
 
     Returns:
-        Per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``,
-        ``sequence_id``, ``offset`` in the sequence, ``tier``, and ``ids`` as little-endian 32-bit
-        integers. The packing follows the input's partitions, so store it before reading it twice.
+        Per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32``, ``doc_tokens``,
+        ``sequence_id``, ``offset`` in the sequence, ``tier``, and if kept its ``ids`` as
+        little-endian 32-bit integers.
     """
     require_columns(documents, ["doc_id", "text"], "The corpus")
     if min(tiers, default=0) < 1:
         raise ValueError("There must be at least one tier, and each must hold a token")
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file, ChunkEncoder)
-    pack = partial(_pack_partition, tokenizer, end_id, sorted(set(tiers)), pool_tokens)
-    schema = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "ids binary"])
-    return documents.select("doc_id", "text").mapInArrow(pack, schema)
+    columns = [*_NUMBERS[:3], "ids_crc32", *_NUMBERS[3:], *(["ids"] if keep_ids else [])]
+
+    def pack(rows: DataFrame, read: ReadPieces, level: int) -> DataFrame:
+        in_task = partial(_pack_partition, read, sorted(set(tiers)), pool_tokens, level)
+        packed = rows.mapInArrow(in_task, from_arrow_schema(_PACKED))
+        # In a column of their own, the remainders' ids can be read without all the others.
+        added = {"ids_crc32": F.crc32("ids"), "loose_ids": F.when(~F.col("full"), F.col("ids"))}
+        return materialise(packed.withColumns(added).select(*columns, "loose_ids"))
+
+    pieces = pack(documents.select("doc_id", "text"), partial(_tokenized, tokenizer, end_id), 0)
+    finished = []
+    while (remainders := pieces.where("loose_ids IS NOT NULL AND offset = 0").count()) > 1:
+        finished.append(pieces.where("loose_ids IS NULL"))
+        pieces = pack(_in_teams(pieces, remainders), _restored, len(finished))
+    return union_all([*finished, pieces]).select(*columns)
 
 
 def balance_steps(pieces: DataFrame, devices: int = 8, device_tokens: int = 16_384) -> DataFrame:
@@ -92,8 +120,10 @@ def balance_steps(pieces: DataFrame, devices: int = 8, device_tokens: int = 16_3
     A tier's sequences are ordered by their attention cost, the sum of their pieces' squared
     lengths. Neighbours in that order form a step of ``device_tokens`` for each device, and are
     dealt to the devices back and forth. Only a tier's last step can be short.
+
+    The plan reads ``pieces`` twice, so they should be stored, as :func:`pack_documents` does.
     """
-    pieces = materialise(pieces.drop("step", "device"))
+    pieces = pieces.drop("step", "device")
     costs = totals_by(pieces, ["tier", "sequence_id"], cost=F.expr("sum(length * length)"))
     # There are only a few tiers, so each is ranked in blocks without being measured first.
     tiers = Groups(("tier",), light=costs.limit(0), heavy=costs)
@@ -182,8 +212,25 @@ def _tokenized(
         for texts in text_slices(batch["text"]):
             data, offsets = tokenizer.memo().apply(texts)
             for start, end in pairwise(offsets.tolist()):
-                ids = data[start:end] + ending
-                yield Piece(next(doc_ids), ids, 0, len(ids) // ID_BYTES)
+                ids, length = memoryview(data[start:end] + ending), (end - start) // ID_BYTES + 1
+                yield Piece(next(doc_ids), ids, 0, length, length)
+
+
+def _in_teams(pieces: DataFrame, remainders: int) -> DataFrame:
+    """The fields of the loose pieces, with about ``TEAM_REMAINDERS`` remainders in each team."""
+    team = dealt_to("sequence_id", math.ceil(remainders / TEAM_REMAINDERS))
+    return (
+        pieces.where("loose_ids IS NOT NULL")
+        .repartition(team)
+        .sortWithinPartitions("sequence_id", "offset")
+        .select("doc_id", "loose_ids", "start", "length", "doc_tokens")
+    )
+
+
+def _restored(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    for batch in batches:
+        for doc_id, ids, *numbers in zip(*batch.to_pydict().values()):
+            yield Piece(doc_id, memoryview(ids), *numbers)
 
 
 def _windows(
@@ -200,21 +247,21 @@ def _windows(
 
 
 def _pack_partition(
-    tokenizer: SharedTokenizer,
-    end_id: int,
+    read: ReadPieces,
     tiers: Sequence[int],
     pool_tokens: int,
+    level: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    first_id = level << _LEVEL_SHIFT | TaskContext.get().partitionId() << _TASK_SHIFT
+
     def rows() -> Iterator[tuple]:
-        windows = _windows(_tokenized(tokenizer, end_id, batches), tiers, pool_tokens)
-        for sequence, (tier, window) in enumerate(windows, TaskContext.get().partitionId() << 32):
-            offset = 0
-            for doc_id, ids, start, length in window:
-                own_ids = ids[start * ID_BYTES : (start + length) * ID_BYTES]
-                yield doc_id, start, length, len(ids) // ID_BYTES, sequence, offset, tier, own_ids
+        windows = _windows(read(batches), tiers, pool_tokens)
+        for sequence, (tier, window) in enumerate(windows, first_id):
+            offset, full = 0, sum(map(_length, window)) == tier
+            for doc_id, ids, start, length, doc_tokens in window:
+                yield doc_id, start, length, doc_tokens, sequence, offset, tier, bytes(ids), full
                 offset += length
 
-    schema = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
     for some in batched(rows(), _PIECES_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=_PACKED)

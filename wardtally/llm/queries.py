@@ -128,16 +128,16 @@ def licence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents with the production tokenizer, and add each piece's ``ids_crc32``."""
-    pieces = pack_documents(documents, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID)
-    place, others = pieces.columns[:3], pieces.columns[3:]
-    return pieces.select(*place, F.crc32("ids").alias("ids_crc32"), *others)
+def scheduled_pieces(
+    documents: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = True
+) -> DataFrame:
+    """Pack documents with the production tokenizer, and give each piece its training step."""
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    return balance_steps(pack_documents(documents, tokenizer, END_ID, keep_ids=keep_ids))
 
 
 def packing_plan(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents, and list each piece's checksum, sequence and training step."""
-    pieces = checksummed_pieces(read_corpus_table(spark, data_dir), tokenizer_dir)
-    return balance_steps(pieces.drop("ids"))
+    return scheduled_pieces(read_corpus_table(spark, data_dir), tokenizer_dir, keep_ids=False)
