@@ -11,6 +11,7 @@ from wardtally.definitions import sql_definition
 from wardtally.jobs import all_jobs
 from wardtally.operators.corrections import correct_encounters, standing_corrections
 from wardtally.operators.frequency import count_labels
+from wardtally.operators.groups import MAX_GROUP_ROWS_SETTING
 from wardtally.sources.encounters import read_classified, read_eligible, read_encounters
 from wardtally.sources.tables import read_table
 
@@ -76,6 +77,56 @@ def test_the_catalog_is_broadcast_only_while_it_is_small_enough(spark, small_dir
     assert_matches_statement(job(spark, small_dir), small_dir, sql_definition(job))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the tables written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.fixture
+def many_codes(spark, tmp_path, configure):
+    """Made-up order lines and parts, with codes that fit the broadcast threshold only if packed."""
+    configure("spark.sql.autoBroadcastJoinThreshold", 300_000)
+    spark.range(9000).selectExpr(
+        "'N' AS l_returnflag",
+        "lpad(id % 4000, 200, '0') AS l_partkey",
+        "IF(id % 7 = 0, NULL, 'O') AS l_linestatus",
+    ).write.save(str(tmp_path / "lineitem.parquet"))
+    spark.range(10, 4010).selectExpr(
+        "lpad(id, 200, '0') AS p_partkey",
+        "string(nullif(id % 5, 0)) AS p_type",
+        "string(id % 3) AS p_brand",
+    ).write.save(str(tmp_path / "part.parquet"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("group_rows", [100_000, 100], ids=["light", "heavy"])
+def test_tables_that_are_small_only_when_packed_are_not_broadcast(
+    spark, many_codes, written_plans, configure, group_rows
+):
+    configure(MAX_GROUP_ROWS_SETTING, group_rows)
+    job = JOBS["custom_source_report"]
+    report = job(spark, many_codes)
+    plans = "\n".join([*written_plans, final_plan(report)])
+    assert not re.findall("BroadcastHashJoin.*code#.*", plans)
+    assert_matches_statement(report, many_codes, sql_definition(job))
+
+
+@pytest.mark.usefixtures("heavy_groups")
+def test_a_heavy_report_joins_its_code_counts_and_its_catalog_once(
+    spark, many_codes, written_plans
+):
+    JOBS["custom_source_report"](spark, many_codes)
+    assert len(re.findall("Join .*code#", "\n".join(written_plans))) == 2
+
+
 @pytest.fixture
 def shuffled_joins(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

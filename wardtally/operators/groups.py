@@ -80,6 +80,10 @@ class Groups:
         """Apply a step that works row by row, keeps the keys and adds no rows."""
         return self._apply(step, step)
 
+    def store_heavy(self) -> Self:
+        """Compute the heavy groups once, since each later total would repeat their joins so far."""
+        return self._apply(lambda rows: rows, materialise)
+
     def with_totals(self, within: Sequence[str] = (), **aggregates: Column) -> Self:
         """Add aggregates over each row's group, or over its part with equal ``within`` columns."""
         keys = [*self.keys, *within]
@@ -87,8 +91,7 @@ class Groups:
         windowed = {name: value.over(window) for name, value in aggregates.items()}
 
         def joined(rows: DataFrame) -> DataFrame:
-            totals = materialise_lookup(totals_by(rows, keys, **aggregates))
-            return join_null_safe(rows, totals, keys)
+            return _join_back(rows, totals_by(rows, keys, **aggregates), keys)
 
         return self._apply(lambda rows: rows.withColumns(windowed), joined)
 
@@ -132,6 +135,12 @@ class Groups:
         return type(self)(self.keys, to_light(self.light), heavy)
 
 
+def _join_back(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Every row has its totals, but an inner join would let Spark broadcast the rows themselves:
+    # they are stored packed, and so can look smaller than their totals.
+    return join_null_safe(rows, materialise_lookup(totals), keys, "left")
+
+
 def _so_far(
     fold: Fold, value: str | Column, keys: Sequence[str], order: Order, last_row: int = 0
 ) -> Column:
@@ -152,7 +161,7 @@ def _running_in_blocks(
     )
     # Each block goes to the task with its number. Hashing would leave some tasks several.
     return (
-        join_null_safe(blocks, materialise_lookup(carried), block_keys)
+        _join_back(blocks, carried, block_keys)
         .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
         .withColumn(name, _so_far(fold, value, block_keys, order))
         .withColumn(name, fold.combine(F.col("_before"), F.col(name)))

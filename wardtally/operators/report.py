@@ -102,7 +102,7 @@ def build_report(
     if variant == Variant.MATCHED:
         report = report.transform(only_categorised)
     return (
-        with_total_count(with_category_count(report))
+        with_total_count(with_category_count(report.store_heavy()))
         .with_position(report_order(variant))
         .transform(with_code_share)
         .transform(with_category_share)

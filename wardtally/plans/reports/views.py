@@ -16,7 +16,7 @@ from wardtally.operators.joins import totals_by
 from wardtally.operators.layout import blank_repeats, mark_runs, merge_spans
 from wardtally.operators.picking import position_within
 from wardtally.operators.report import REPORT_COLUMNS, Variant, build_report
-from wardtally.scratch import materialise
+from wardtally.scratch import materialise_lookup
 from wardtally.sources.catalog import read_entries, read_report_entries
 from wardtally.sources.encounters import read_eligible
 from wardtally.sources.footers import require_stored_columns
@@ -103,5 +103,5 @@ def custom_source_report(
         subcategory=subcategory,
     )
     label_counts = count_labels(events.where(is_eligible(kept_status)))
-    entries = materialise(catalog_entries(catalog))
+    entries = materialise_lookup(catalog_entries(catalog))
     return build_report(label_counts, entries).rows().select(*REPORT_COLUMNS)
