@@ -42,6 +42,7 @@ def test_on_the_sample_network(spark, sample_dir, name):
         "all_services_report",
         "code_rank_changes",
         "emergency_discharge_agreement",
+        "facility_monthly_reports",
         "pareto_codes",
         "readmissions_by_category",
         "run_spans",
@@ -60,6 +61,7 @@ def test_with_groups_too_large_for_one_task(spark, odd_dir, name):
         "category_rollup",
         "code_cooccurrence",
         "episode_upsert",
+        "facility_monthly_reports",
         "frequency_report",
         "stage_snapshots",
         "stream_care_spells",

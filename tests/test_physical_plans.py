@@ -1,6 +1,8 @@
 """The properties of Spark's plans that let the jobs run on very large data."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -153,3 +155,36 @@ def test_a_hot_episode_is_split_when_corrections_are_too_many_to_broadcast(spark
     encounters = read_encounters(spark, data, "source_row", "episode_id")
     standing = standing_corrections(read_table(spark, data, "coding_corrections"))
     assert "skew=true" in final_plan(correct_encounters(encounters, standing))
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_monthly_reports_are_written_by_the_tasks_that_build_them(spark, odd_dir, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def recording(writer, path, **options):
+        plans.append(final_plan(writer._df))
+        save(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    job = JOBS["facility_monthly_reports"]
+    assert_matches_statement(job(spark, odd_dir), odd_dir, sql_definition(job))
+    (plan,) = plans
+    assert "Exchange" not in plan.rpartition("Window")[0]
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_a_busy_month_gets_several_files_and_quiet_ones_few(spark, make_data):
+    quiet = [None, *(START + timedelta(days=31 * n) for n in range(1, 10))]
+    rows = [
+        {"facility_id": facility, "attended_at": moment, "code": f"C{code}"}
+        for facility in [None, *range(39)]
+        for moment in [START, *quiet]
+        for code in range(200 if moment == START else 1)
+    ]
+    data = make_data(**catalog(("C0", "Otras"), ("C0", None)), **extract("surgery", rows * 2))
+    job = JOBS["facility_monthly_reports"]
+    reports = job(spark, data)
+    assert_matches_statement(reports, data, sql_definition(job))
+    files = Counter(re.search("month=([^/]+)", path)[1] for path in reports.inputFiles())
+    assert files.pop("2023-03-01") > 1
+    assert list(files.values()) == [1] * len(quiet)

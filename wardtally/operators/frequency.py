@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.operators.columns import require_columns
-from wardtally.operators.groups import Groups
+from wardtally.operators.groups import Groups, Shuffle
 from wardtally.operators.joins import totals_by
 from wardtally.operators.picking import keep_top
 
@@ -39,10 +39,12 @@ def count_codes(label_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def attach_labels(label_counts: DataFrame, by: Sequence[str] = ()) -> Groups:
+def attach_labels(
+    label_counts: DataFrame, by: Sequence[str] = (), shuffle: Shuffle | None = None
+) -> Groups:
     """One group per report, in which each row of a code shows the whole ``code_count``."""
     return (
-        Groups.of(label_counts, by)
+        Groups.of(label_counts, by, shuffle)
         .with_totals(within=["code"], code_count=F.sum("label_count"))
         .transform(lambda rows: rows.drop("label_count"))
     )

@@ -32,6 +32,7 @@ _WHOLE_TABLE = "_whole_table"
 
 Order = Sequence[str | Column]
 Step = Callable[[DataFrame], DataFrame]
+Shuffle = Callable[[DataFrame, int], DataFrame]
 
 
 class Fold(NamedTuple):
@@ -55,15 +56,21 @@ class Groups:
     heavy: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str] = ()) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str] = (), shuffle: Shuffle | None = None) -> Self:
         """Compute ``rows`` once and measure their groups. Without keys they are one group."""
         if not keys:
             rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
-        return cls.of_stored(materialise(rows), keys)
+        return cls.of_stored(materialise(rows), keys, shuffle)
 
     @classmethod
-    def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Measure the groups of rows that are a plain scan, and so cheap to read again."""
+    def of_stored(
+        cls, rows: DataFrame, keys: Sequence[str], shuffle: Shuffle | None = None
+    ) -> Self:
+        """Measure the groups of rows that are a plain scan, and so cheap to read again.
+
+        ``shuffle`` deals the light groups out, each one whole, to the number of tasks that it is
+        given. By default their keys are hashed.
+        """
         spark, total = rows.sparkSession, rows.count()
         limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         light, heavy = rows, None
@@ -74,7 +81,8 @@ class Groups:
                 light = join_null_safe(rows, heavy_keys, keys, "left_anti")
                 heavy = join_null_safe(rows, heavy_keys, keys, "left_semi")
         tasks = min(shuffle_partitions(spark), 1 + total // _MIN_TASK_ROWS)
-        return cls(tuple(keys), light.repartition(tasks, *keys), heavy)
+        light = shuffle(light, tasks) if shuffle else light.repartition(tasks, *keys)
+        return cls(tuple(keys), light, heavy)
 
     def transform(self, step: Step) -> Self:
         """Apply a step that works row by row, keeps the keys and adds no rows."""

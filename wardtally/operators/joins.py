@@ -1,6 +1,6 @@
 """Joins and unions that the jobs share.
 
-No join in this package carries a broadcast hint. Spark broadcasts a side only after comparing its
+None of these joins carries a broadcast hint. Spark broadcasts a side only after comparing its
 size with ``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles both and splits hot keys.
 """
 

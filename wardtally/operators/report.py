@@ -15,7 +15,7 @@ from wardtally.functions.shares import percent
 from wardtally.operators.catalog import classify
 from wardtally.operators.columns import require_columns
 from wardtally.operators.frequency import attach_labels, frequency_order
-from wardtally.operators.groups import Groups
+from wardtally.operators.groups import Groups, Shuffle
 from wardtally.operators.joins import totals_by
 
 # The report's columns in sheet order, and the headers under which the hospital's staff know them.
@@ -92,13 +92,16 @@ def build_report(
     entries: DataFrame,
     by: Sequence[str] = (),
     variant: Variant = Variant.INCLUSIVE,
+    shuffle: Shuffle | None = None,
 ) -> Groups:
     """One category report for each value of ``by``, each with its own totals and positions.
 
-    Further columns of ``label_counts`` are carried along.
+    Further columns of ``label_counts`` are carried along. ``shuffle`` decides which task builds
+    which report, as in :meth:`Groups.of_stored`.
     """
     variant = Variant(variant)
-    report = attach_labels(label_counts, by).transform(lambda rows: with_categories(rows, entries))
+    labelled = attach_labels(label_counts, by, shuffle)
+    report = labelled.transform(lambda rows: with_categories(rows, entries))
     if variant == Variant.MATCHED:
         report = report.transform(only_categorised)
     return (

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardtally.functions.dates import month_of
 from wardtally.operators.catalog import catalog_entries
@@ -160,14 +161,23 @@ def facility_monthly_reports(
 ) -> DataFrame:
     """Publish the full category report of every service, facility and month in one run.
 
-    Rows without a facility or a date form reports of their own, so that none is lost.
+    Rows without a facility or a date form reports of their own, so that none is lost. A report is
+    built in the task that writes it, so its wide, finished rows are not shuffled.
     """
-    by = ["service", "facility_id", "month"]
+    # The table's partition columns come first, so that the reports' sort also serves the write.
+    by = ["service", "month", "facility_id"]
     encounters = read_eligible(spark, data_dir, "facility_id", "attended_at")
     label_counts = count_labels(encounters.withColumn("month", month_of("attended_at")), by)
-    reports = build_report(label_counts, read_report_entries(spark, data_dir), by)
+    # The catalog doesn't grow with the encounters, and a shuffled join would scatter the reports.
+    entries = F.broadcast(read_report_entries(spark, data_dir))
     table = Table(spark, f"{output_folder(spark, out_dir)}/monthly_reports", ["service", "month"])
-    table.replace(in_even_files(reports.rows().select(*by, *REPORT_COLUMNS), table))
+
+    def to_writers(counts: DataFrame, tasks: int) -> DataFrame:
+        # A task that also writes may have to sort once more, so it is given half as many rows.
+        return in_even_files(counts, table, together=["facility_id"], tasks=2 * tasks)
+
+    reports = build_report(label_counts, entries, by, shuffle=to_writers)
+    table.replace(reports.rows().select("service", "facility_id", "month", *REPORT_COLUMNS))
     return table.read()
 
 

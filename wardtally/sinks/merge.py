@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.operators.joins import totals_by
+from wardtally.session import shuffle_partitions
 from wardtally.sinks.table import Batch, Table
 
 
-def in_even_files(rows: DataFrame, table: Table) -> DataFrame:
-    """Shuffle rows so that small parts get one file each and large parts several."""
-    return rows.hint("rebalance", *table.partition_by)
+def in_even_files(
+    rows: DataFrame, table: Table, together: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """Shuffle rows so that small parts get one file each and large parts several.
+
+    Rows of a part that agree in the ``together`` columns stay in one task, so windows over them can
+    follow without another shuffle. The table is then cut into ``tasks`` even ranges, and each cut
+    adds at most one file. Finding the cuts reads ``rows`` once more, so they should be stored.
+    """
+    if not together:
+        return rows.hint("rebalance", *table.partition_by)
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
+    return rows.repartitionByRange(tasks, *table.partition_by, *together)
 
 
 def merge_into(
