@@ -99,6 +99,27 @@ def test_the_census_counts_midnights_and_one_bed_per_patient(spark, make_data):
     ]
 
 
+def test_the_census_settles_overlaps_across_the_end_of_a_month(spark, make_data):
+    def stay(patient: int, facility: int | None, start: int, end: int, **others) -> dict:
+        times = (START + timedelta(days=day) for day in (start, end))
+        places = {"patient_id": patient, "facility_id": facility}
+        return dict(zip(("attended_at", "discharged_at"), times), **places) | others
+
+    interrupted = [stay(1, 1, -2, 2), stay(1, None, -1, 1, code="Z999")]
+    resent = [stay(2, 1, 0, 2), stay(2, 1, 0, 2), stay(2, 2, 0, 1)]
+    blanks = ("patient_id", "code", "label", "attended_at", "discharged_at")
+    incomplete = [stay(3, 1, 0, 2, **{column: None}) for column in blanks]
+    stays = extract("inpatient", interrupted + resent + incomplete)
+    make_data(**CATALOG, **stays)
+    assert rows_of(daily_bed_census(spark, make_data(**stays))) == [
+        (None, date(2023, 2, 28), None, 1, 1, 100.0),
+        (None, date(2023, 3, 1), None, 1, 1, 100.0),
+        (1, date(2023, 2, 27), "Respiratorio", 1, 1, 100.0),
+        (1, date(2023, 3, 2), "Respiratorio", 2, 2, 100.0),
+        (2, date(2023, 3, 1), "Respiratorio", 1, 1, 100.0),
+    ]
+
+
 def test_a_new_edition_of_the_catalog(spark, make_data):
     old = catalog(("A", "x", "y"), ("B", "x", "y"), ("C", None, "y"), ("D", "x"), ("E",))
     headers = ("COD_4", "CATEGORÍA", "SUBCATEGORÍA")

@@ -1,8 +1,12 @@
 """Every job that has a SQL statement returns what that statement says."""
 
+import random
+from datetime import timedelta
+
 import pytest
 
 from tests.comparing import assert_matches_statement
+from tests.made_up import START, catalog, extract
 from wardtally.definitions import sql_definition
 from wardtally.jobs import all_jobs
 
@@ -60,6 +64,7 @@ def test_with_groups_too_large_for_one_task(spark, odd_dir, name):
         "all_services_report",
         "category_rollup",
         "code_cooccurrence",
+        "daily_bed_census",
         "episode_upsert",
         "facility_monthly_reports",
         "frequency_report",
@@ -70,3 +75,21 @@ def test_with_groups_too_large_for_one_task(spark, odd_dir, name):
 )
 def test_on_empty_tables(spark, make_data, name):
     check(spark, name, make_data())
+
+
+def test_the_census_of_long_overlapping_stays(spark, make_data):
+    pick = random.Random(7).choice
+
+    def made_up_stay() -> dict:
+        admitted = START + timedelta(hours=pick(range(0, 400 * 24, 12)))
+        return {
+            "patient_id": pick([*range(30), *[7] * 10, None]),
+            "facility_id": pick([1, 2, None]),
+            "code": pick(["A", "B", "C", "D", "E"]),
+            "attended_at": admitted,
+            "discharged_at": admitted + timedelta(days=pick([-1, 0, 1, 2, 5, 31, 70, 365, 366])),
+        }
+
+    entries = catalog(("A", "x"), ("A", "y"), ("B", ""), ("C", None), ("C", "x"), ("D", "x "))
+    stays = extract("inpatient", [made_up_stay() for _ in range(600)])
+    check(spark, "daily_bed_census", make_data(**entries, **stays))

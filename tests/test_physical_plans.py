@@ -14,6 +14,7 @@ from wardtally.jobs import all_jobs
 from wardtally.operators.corrections import correct_encounters, standing_corrections
 from wardtally.operators.frequency import count_labels
 from wardtally.operators.groups import MAX_GROUP_ROWS_SETTING
+from wardtally.plans.patients import census
 from wardtally.sources.encounters import read_classified, read_eligible, read_encounters
 from wardtally.sources.tables import read_table
 
@@ -188,3 +189,31 @@ def test_a_busy_month_gets_several_files_and_quiet_ones_few(spark, make_data):
     files = Counter(re.search("month=([^/]+)", path)[1] for path in reports.inputFiles())
     assert files.pop("2023-03-01") > 1
     assert list(files.values()) == [1] * len(quiet)
+
+
+@pytest.mark.parametrize("threshold", [-1, "10m"])
+def test_the_census_lists_nights_after_its_last_shuffle(spark, odd_dir, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = final_plan(census.daily_bed_census(spark, odd_dir))
+    assert "census_date" not in plan.partition("Exchange")[2]
+    assert len(re.findall(r"Exchange hashpartitioning\((patient|facility)_id", plan)) == 4
+
+
+def test_the_census_combines_a_hot_patient_and_facility_before_gathering_them(
+    spark, make_data, monkeypatch
+):
+    largest, gather = {}, census._gather_months
+
+    def recording(spans, key, tasks):
+        largest[key] = max(count for _, count in spans.groupBy(key).count().collect())
+        return gather(spans, key, tasks)
+
+    monkeypatch.setattr(census, "_gather_months", recording)
+    stay = {"facility_id": 1, "discharged_at": START + timedelta(days=3)}
+    stays = [
+        stay | {"patient_id": n if n % 2 else 0, "attended_at": START + timedelta(seconds=n)}
+        for n in range(1, 2001)
+    ]
+    beds = census.daily_bed_census(spark, make_data(**extract("inpatient", stays)))
+    assert largest == {"patient_id": 1, "facility_id": 1}
+    assert [row.patients for row in beds.collect()] == [1001, 1001]

Shuffle stays instead of single nights in daily_bed_census

Symptom: daily_bed_census wrote and read 94 MB of shuffle for 400,000 stays (0.01 GB).
Evidence: Stays became 1.3 million nights before three shuffles: 42 MB to pick each patient's bed, 23 MB to count by category and 19 MB to total by facility.
Fix: Stays travel as a start date and a number of nights within a month, overlaps are settled on those spans, and nights are listed after the last shuffle; equal spans are combined first, so a busy patient or facility cannot fill a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 296 -> 343 s, shuffle 0.80 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 103 MB; at 6 GB of input CPU 643 -> 621 s, shuffle 4.32 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 270 -> 368 s, shuffle 0.77 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 103 MB.

@@ -1,15 +1,22 @@
-"""Who is in the hospital's beds."""
+"""Who is in the hospital's beds.
+
+Stays travel through the shuffles as *spans*: a ``start`` date and a number of ``nights``, all in
+one month. Only the last stage lists the single nights. Equal spans are combined before a patient's
+or a facility's month is gathered, so the calendar and the catalog bound what a hot key holds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtally.functions.dates import SECONDS_PER_DAY, seconds_between
+from wardtally.functions.dates import SECONDS_PER_DAY, month_number, month_of, seconds_between
 from wardtally.functions.shares import percent
 from wardtally.operators.joins import totals_by
 from wardtally.operators.picking import keep_last
+from wardtally.session import shuffle_partitions
 from wardtally.sources.encounters import read_classified
 
 _STAY = ("source_row", "patient_id", "facility_id", "attended_at", "discharged_at")
+_ADMISSION_ORDER = ("attended_at", "source_row")
 
 
 def daily_bed_census(spark: SparkSession, data_dir: str, *, max_days: int = 365) -> DataFrame:
@@ -20,20 +27,62 @@ def daily_bed_census(spark: SparkSession, data_dir: str, *, max_days: int = 365)
     """
     stays = read_classified(spark, data_dir, *_STAY, services=["inpatient"])
     is_plausible = seconds_between("attended_at", "discharged_at") <= max_days * SECONDS_PER_DAY
+    beds = _without_overlaps(_spans(stays.where(F.isnotnull("patient_id") & is_plausible)))
+    counts = totals_by(beds, ["facility_id", "category", "start", "nights"], patients=F.count("*"))
+    # These tasks both count the nights and sort the counts, so each is given half the usual share.
+    months = _gather_months(counts, "facility_id", 2 * shuffle_partitions(spark))
+    dates = months.withColumn("census_date", F.expr("explode(sequence(start, start + nights - 1))"))
+    ward = ["facility_id", "month", "census_date"]
+    return (
+        totals_by(dates, [*ward, "category"], patients=F.sum("patients"))
+        .withColumn("occupied_beds", F.sum("patients").over(Window.partitionBy(*ward)))
+        .withColumn("pct_of_beds", percent("patients", "occupied_beds"))
+        .drop("month")
+    )
+
+
+def _spans(stays: DataFrame) -> DataFrame:
+    """A span for each month in which a stay covers a midnight."""
     first = F.expr("date(attended_at - INTERVAL 1 MICROSECOND) + 1")
     last = F.expr("date(discharged_at - INTERVAL 1 MICROSECOND)")
-    nights = stays.where(F.isnotnull("patient_id") & is_plausible & (first <= last)).select(
+    offsets = F.sequence(F.lit(0), month_number(last) - month_number(first))
+    months = stays.where(first <= last).withColumn("offset", F.explode(offsets))
+    month = F.add_months(month_of(first), "offset")
+    start, end = F.greatest(first, month), F.least(last, F.last_day(month))
+    return months.select(
         "patient_id",
-        F.explode(F.sequence(first, last)).alias("census_date"),
-        "attended_at",
-        "source_row",
+        start.alias("start"),
+        (F.datediff(end, start) + 1).alias("nights"),
+        *_ADMISSION_ORDER,
         "facility_id",
         "category",
     )
-    beds = keep_last(nights, ["patient_id", "census_date"], ["attended_at", "source_row"])
-    ward = ["facility_id", "census_date"]
-    return (
-        totals_by(beds, [*ward, "category"], patients=F.count("*"))
-        .withColumn("occupied_beds", F.sum("patients").over(Window.partitionBy(*ward)))
-        .withColumn("pct_of_beds", percent("patients", "occupied_beds"))
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Leave each of a patient's nights to the latest admission that covers it.
+
+    Cut wherever one of them starts or ends, a patient's spans are either equal or disjoint.
+    """
+    distinct = keep_last(spans, ["patient_id", "start", "nights"], _ADMISSION_ORDER)
+    patient_month = Window.partitionBy("patient_id", "month")
+    starts = F.collect_set("start").over(patient_month)
+    ends = F.collect_set(F.date_add("start", "nights")).over(patient_month)
+    pieces = (
+        _gather_months(distinct, "patient_id", shuffle_partitions(spans.sparkSession))
+        .withColumn("cuts", F.sort_array(F.array_union(starts, ends)))
+        .select("*", F.posexplode("cuts").alias("index", "cut"))
+        .where("start <= cut AND cut < start + nights")
+        .withColumns({"start": F.col("cut"), "nights": F.expr("datediff(cuts[index + 1], cut)")})
+        .drop("cuts", "index", "cut")
     )
+    return keep_last(pieces, ["patient_id", "month", "start"], _ADMISSION_ORDER)
+
+
+def _gather_months(spans: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Bring the spans of each ``key`` and ``month`` together, for all later steps that group so.
+
+    Without a number of ``tasks``, Spark would size them by the spans, not by what is made of them.
+    """
+    month = month_of("start")
+    return spans.repartition(tasks, key, month).withColumn("month", month)
