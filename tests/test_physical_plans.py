@@ -199,6 +199,12 @@ def test_the_census_lists_nights_after_its_last_shuffle(spark, odd_dir, configur
     assert len(re.findall(r"Exchange hashpartitioning\((patient|facility)_id", plan)) == 4
 
 
+@pytest.mark.usefixtures("shuffled_joins")
+def test_the_census_neither_counts_nor_shuffles_by_category_names(spark, odd_dir):
+    plan = final_plan(census.daily_bed_census(spark, odd_dir))
+    assert not re.search("(HashAggregate|Exchange hash).*category#", plan)
+
+
 def test_the_census_combines_a_hot_patient_and_facility_before_gathering_them(
     spark, make_data, monkeypatch
 ):

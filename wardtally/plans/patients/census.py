Carry categories by number in daily_bed_census

Symptom: daily_bed_census still wrote and read 53 MB of shuffle for 400,000 stays (0.01 GB).
Evidence: Every span carried its category's name, 32 characters on average, through the last three shuffles of 13, 8 and 8 MB.
Fix: Names are swapped for numbers once equal spans are combined, and restored on the result; only the catalog's list of categories is broadcast, which doesn't grow with the stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 296 -> 343 s, shuffle 0.80 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 103 MB; at 6 GB of input CPU 643 -> 621 s, shuffle 4.32 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 270 -> 368 s, shuffle 0.77 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 103 MB.

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.dates import SECONDS_PER_DAY, month_number, month_of, seconds_between
 from wardtally.functions.shares import percent
+from wardtally.operators.catalog import numbered_categories
 from wardtally.operators.joins import totals_by
 from wardtally.operators.picking import keep_last
 from wardtally.session import shuffle_partitions
+from wardtally.sources.catalog import read_catalog
 from wardtally.sources.encounters import read_classified
 
 _STAY = ("source_row", "patient_id", "facility_id", "attended_at", "discharged_at")
@@ -27,17 +29,22 @@ def daily_bed_census(spark: SparkSession, data_dir: str, *, max_days: int = 365)
     """
     stays = read_classified(spark, data_dir, *_STAY, services=["inpatient"])
     is_plausible = seconds_between("attended_at", "discharged_at") <= max_days * SECONDS_PER_DAY
-    beds = _without_overlaps(_spans(stays.where(F.isnotnull("patient_id") & is_plausible)))
-    counts = totals_by(beds, ["facility_id", "category", "start", "nights"], patients=F.count("*"))
+    spans = _spans(stays.where(F.isnotnull("patient_id") & is_plausible))
+    distinct = keep_last(spans, ["patient_id", "start", "nights"], _ADMISSION_ORDER)
+    # Categories have long names, and the catalog bounds how many there are: they travel by number.
+    categories = F.broadcast(numbered_categories(read_catalog(spark, data_dir, "category")))
+    beds = _without_overlaps(distinct.join(categories, "category", "left").drop("category"))
+    counts = totals_by(beds, ["facility_id", "number", "start", "nights"], patients=F.count("*"))
     # These tasks both count the nights and sort the counts, so each is given half the usual share.
     months = _gather_months(counts, "facility_id", 2 * shuffle_partitions(spark))
     dates = months.withColumn("census_date", F.expr("explode(sequence(start, start + nights - 1))"))
     ward = ["facility_id", "month", "census_date"]
     return (
-        totals_by(dates, [*ward, "category"], patients=F.sum("patients"))
+        totals_by(dates, [*ward, "number"], patients=F.sum("patients"))
         .withColumn("occupied_beds", F.sum("patients").over(Window.partitionBy(*ward)))
+        .join(categories, "number", "left")
+        .select("facility_id", "census_date", "category", "patients", "occupied_beds")
         .withColumn("pct_of_beds", percent("patients", "occupied_beds"))
-        .drop("month")
     )
 
 
@@ -64,12 +71,11 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
 
     Cut wherever one of them starts or ends, a patient's spans are either equal or disjoint.
     """
-    distinct = keep_last(spans, ["patient_id", "start", "nights"], _ADMISSION_ORDER)
     patient_month = Window.partitionBy("patient_id", "month")
     starts = F.collect_set("start").over(patient_month)
     ends = F.collect_set(F.date_add("start", "nights")).over(patient_month)
     pieces = (
-        _gather_months(distinct, "patient_id", shuffle_partitions(spans.sparkSession))
+        _gather_months(spans, "patient_id", shuffle_partitions(spans.sparkSession))
         .withColumn("cuts", F.sort_array(F.array_union(starts, ends)))
         .select("*", F.posexplode("cuts").alias("index", "cut"))
         .where("start <= cut AND cut < start + nights")
